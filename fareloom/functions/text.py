@@ -15,6 +15,15 @@ _PLAIN_LETTERS = {
     if not unicodedata.is_normalized("NFD", letter)
 }
 
+# Russian letters as passports spell them (ICAO Doc 9303).
+_ROMANIZED = dict(
+    zip(
+        "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
+        "A,B,V,G,D,E,E,ZH,Z,I,I,K,L,M,N,O,P,R,S,T,U,F,KH,TS,CH,SH,SHCH,IE,Y,,E,IU,IA".split(","),
+        strict=True,
+    )
+)
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null or holds only white space."""
@@ -38,9 +47,13 @@ def without_title(name: Column) -> Column:
 
 
 def name_key(name: Column) -> Column:
-    """Only the letters of a cleaned name, without accents: what survives in every reservation system."""
-    plain = F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.regexp_replace(plain, r"\P{L}", "")
+    """Only the letters of a cleaned name, romanized and without accents, as every system can hold them."""
+    spellings = _PLAIN_LETTERS | _ROMANIZED
+    one_for_one = {letter: plain for letter, plain in spellings.items() if len(plain) == 1}
+    letters = F.regexp_replace(name, r"\P{L}", "")
+    for letter in sorted(spellings.keys() - one_for_one.keys()):
+        letters = F.replace(letters, F.lit(letter), F.lit(spellings[letter]))
+    return F.translate(letters, "".join(one_for_one), "".join(one_for_one.values()))
 
 
 def percent_decode(text: Column) -> Column:

@@ -19,38 +19,39 @@ def with_offer(charges: DataFrame) -> DataFrame:
     return charges.withColumns({"item_name": F.col("base_product"), "currency": F.col("currency_native")})
 
 
-def renewal_price_audit(charges: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Each charge beside the list price in force when it was made: MATCH, BELOW, ABOVE or NO_PRICE.
+def with_list_price(offers: DataFrame, price_history: DataFrame, time_column: str, name: str) -> DataFrame:
+    """Add the list price that was in force for each row's offer at its time, null if there was none.
 
-    Intervals are first assigned to the months in which their offer was charged. A charge then meets
+    Intervals are first assigned to the months in which their offer is asked for. A row then meets
     only its own month's intervals, however long the history is.
     """
-    month, moment, ends = F.col("month"), F.col("event_ts_utc"), F.col("valid_to")
-    dated = with_offer(charges).withColumn("month", month_of("event_ts_utc"))
+    month, moment, ends = F.col("month"), F.col(time_column), F.col("valid_to")
+    dated = offers.withColumn("month", month_of(time_column))
     by_month = (
         dated.select(*OFFER, month)
         .distinct()
         .join(price_history, list(OFFER))
         .where((month_of("valid_from") <= month) & (ends.isNull() | (month_of("valid_to") >= month)))
     )
-    same_month = [F.col(f"charge.{name}") == F.col(f"price.{name}") for name in (*OFFER, "month")]
+    same_month = [F.col(f"asked.{key}") == F.col(f"listed.{key}") for key in (*OFFER, "month")]
     in_force = [F.col("valid_from") <= moment, ends.isNull() | (moment < ends)]
+    priced = dated.alias("asked").join(by_month.alias("listed"), same_month + in_force, "left")
+    return priced.select(*(f"asked.{column}" for column in offers.columns), F.col("listed.list_price").alias(name))
+
+
+def renewal_price_audit(charges: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Each charge beside the list price in force when it was made: MATCH, BELOW, ABOVE or NO_PRICE."""
     difference = F.col("amount_native") - F.col("list_price")
     outcome = F.when(difference == 0, "MATCH").when(difference < 0, "BELOW").when(difference > 0, "ABOVE")
-    return (
-        dated.alias("charge")
-        .join(by_month.alias("price"), same_month + in_force, "left")
-        .select(
-            "row_id",
-            "client_code",
-            "charge.hub",
-            "base_product",
-            "currency_native",
-            "amount_native",
-            "list_price",
-            difference.alias("difference"),
-            outcome.otherwise("NO_PRICE").alias("outcome"),
-        )
+    return with_list_price(with_offer(charges), price_history, "event_ts_utc", "list_price").select(
+        "row_id",
+        "client_code",
+        *PLAN_COLUMNS,
+        "currency_native",
+        "amount_native",
+        "list_price",
+        difference.alias("difference"),
+        outcome.otherwise("NO_PRICE").alias("outcome"),
     )
 
 
