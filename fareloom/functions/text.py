@@ -38,7 +38,7 @@ def null_if_marker(text: Column) -> Column:
 def clean_text(text: Column) -> Column:
     """Upper-case text with single spaces and none at its ends; null if empty or ``NULL``."""
     spaced = F.when(text.contains("  "), F.regexp_replace(text, " {2,}", " ")).otherwise(text)
-    return F.when(~text.rlike(r"(?i)\A *+(?:null *+)?\z"), F.upper(F.trim(spaced)))
+    return F.nullif(F.nullif(F.upper(F.trim(spaced)), F.lit("")), F.lit("NULL"))
 
 
 def without_title(name: Column) -> Column:

@@ -22,8 +22,8 @@ PASSENGER_RECORD = ("source_system", "booking_id", "passenger_name")
 
 def _evidence(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
     """Each ``node`` with a clue that the columns make up, where none of them is null."""
-    clue = F.array(F.lit(kind), *(F.col(name).cast("string") for name in columns))
-    return rows.dropna(subset=list(columns)).select(clue.alias("clue"), "node", "source_system")
+    clue = F.array(*(F.col(name).cast("string") for name in columns))
+    return rows.dropna(subset=list(columns)).select(clue.alias("clue"), F.lit(kind).alias("kind"), "node", "source_system")
 
 
 def _tickets(rows: DataFrame) -> DataFrame:
@@ -33,9 +33,12 @@ def _tickets(rows: DataFrame) -> DataFrame:
 
 def _links(evidence: DataFrame) -> DataFrame:
     """Link nodes with a common clue. A seat counts only if more than one system reports it."""
-    totals = {"anchor": F.min("node"), "corroborated": F.min("source_system") != F.max("source_system")}
-    anchored = with_key_totals(materialize(evidence.distinct()), ["clue"], totals, F.col("node"))
-    return anchored.where(F.col("corroborated") | (F.col("clue")[0] != "seat")).select("node", "anchor").toDF("a", "b")
+    corroborated = (F.col("kind") != "seat") | (F.min("source_system") != F.max("source_system"))
+    totals = {"anchor": F.min("node"), "is_link": (F.min("node") != F.max("node")) & corroborated}
+    # The hash adds nothing to the key, but lets Spark's sorts compare numbers instead of arrays.
+    keyed = evidence.withColumn("clue_hash", F.xxhash64("clue"))
+    anchored = with_key_totals(keyed, ["clue_hash", "kind", "clue"], totals, F.col("node")).where("is_link")
+    return anchored.select("node", "anchor").toDF("a", "b").distinct()
 
 
 def _with_group(nodes: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def booking_clusters(standardized: DataFrame) -> DataFrame:
 
     Two systems share a seat when they list the same name on the same departure.
     """
-    rows = materialize(standardized.dropna(subset="booking_id").select(*SEGMENT, "ticket_number"))
+    rows = materialize(standardized.dropna(subset="booking_id").select(*SEGMENT, "ticket_number").distinct())
     rows = rows.withColumn("node", booking_key())
     seats = _evidence(named_passengers(rows.dropna(subset=list(SEGMENT))), "seat", *DEPARTURE, "name")
     return _with_group(rows.select(*BOOKING, "node").distinct(), _tickets(rows).union(seats)).select(
@@ -94,7 +97,7 @@ def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame
         _record_node().alias("node"),
         name_key(without_title(F.col("passenger_name"))).alias("name"),
     )
-    rows = materialize(named_rows)
+    rows = materialize(named_rows.distinct())
     is_person = ~F.col("name").isin("", PLACEHOLDER_NAME)
     people = rows.where(is_person)
     seats = people.dropna(subset=list(DEPARTURE))
@@ -105,7 +108,7 @@ def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame
             _tickets(people),
             _evidence(people, "member", "frequent_flyer_number"),
             _evidence(seats, "seat", *DEPARTURE, "name"),
-            _evidence(_misspelt_seats(seats, max_edits), "seat", *DEPARTURE, "name"),
+            materialize(_evidence(_misspelt_seats(seats, max_edits), "seat", *DEPARTURE, "name")),
             _evidence(people.join(memberships.where("several"), "name", "left_anti"), "name", "name"),
         ]
     )

@@ -1,50 +1,49 @@
 """Flight segments chained into journeys, which show where passengers really start and end."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.operators.bookings.dimensions import BOOKING, FLIGHT
+from fareloom.operators.bookings.dimensions import BOOKING
 from fareloom.operators.bookings.traffic import ROUTE
-from fareloom.operators.grouping import OrderedRows, with_key_totals
-from fareloom.sources.scratch import materialize
 
 PASSENGER = (*BOOKING, "passenger_name")
 
 
-def _in_flying_order(segments: DataFrame) -> OrderedRows:
-    """The feeds give no times, so one day's flights are ordered by how they chain.
+def _legs(segments: DataFrame) -> DataFrame:
+    """Each passenger's distinct live routes per day, as a ``leg`` that sorts in flying order.
 
-    First comes a flight that no other flight of the day leads to, and last one that leads to none.
+    The feeds give no times, so a day's legs are ordered by how they chain: first one that no other
+    leg of the day leads to, last one that leads to none. Only distinct legs are brought together,
+    so the calendar and the route network bound a passenger's rows, not the size of the feeds.
     """
-    legs = materialize(segments.where("is_live").select(*PASSENGER, *FLIGHT))
-    airports = {"left_from": F.collect_set("origin"), "arrived_at": F.collect_set("destination")}
-    days = with_key_totals(legs, [*PASSENGER, "departure_date"], airports, F.struct(*FLIGHT))
-    is_fed = F.array_contains("arrived_at", F.col("origin"))
-    is_final = ~F.array_contains("left_from", F.col("destination"))
-    placed = days.select(*legs.columns, is_fed.alias("is_fed"), is_final.alias("is_final"))
-    return OrderedRows.of(placed, PASSENGER, F.struct("departure_date", "is_fed", "is_final", *ROUTE, "flight_number"))
+    legs = segments.where("is_live").select(*PASSENGER, "departure_date", *ROUTE).distinct().repartition(*PASSENGER)
+    day = Window.partitionBy(*PASSENGER, "departure_date")
+    is_fed = F.array_contains(F.collect_set("destination").over(day), F.col("origin"))
+    is_final = ~F.array_contains(F.collect_set("origin").over(day), F.col("destination"))
+    leg = F.struct("departure_date", is_fed.alias("is_fed"), is_final.alias("is_final"), *ROUTE)
+    return legs.select(*PASSENGER, leg.alias("leg"))
 
 
 def passenger_journeys(segments: DataFrame, max_layover_days: int = 1) -> DataFrame:
     """One row per journey of a passenger in a booking, with its true ends and its connecting airports.
 
-    A live segment continues a journey if it leaves where the previous one arrived, within the
-    layover limit, and does not simply fly back. Every live segment is in exactly one journey.
+    A leg continues a journey if it leaves where the previous one arrived, within the layover limit,
+    and does not simply fly back. Every leg is in exactly one journey.
     """
-    before = F.col("before")
+    in_order = Window.partitionBy(*PASSENGER).orderBy("leg")
+    leg, before = F.col("leg"), F.lag("leg").over(in_order)
     connects = (
-        (before["destination"] == F.col("origin"))
-        & (before["origin"] != F.col("destination"))
-        & (F.datediff("departure_date", before["departure_date"]) <= max_layover_days)
+        (before["destination"] == leg["origin"])
+        & (before["origin"] != leg["destination"])
+        & (F.datediff(leg["departure_date"], before["departure_date"]) <= max_layover_days)
     )
-    legs = (
-        _in_flying_order(segments)
-        .with_previous("before", F.struct(*ROUTE, "departure_date"))
-        .with_running_count("journey", ~F.coalesce(connects, F.lit(False)))
-        .rows
+    journeys = (
+        _legs(segments)
+        .withColumn("sets_out", ~F.coalesce(connects, F.lit(False)))
+        .withColumn("journey", F.count_if("sets_out").over(in_order))
+        .groupBy(*PASSENGER, "journey")
+        .agg(F.sort_array(F.collect_list(leg)).alias("chain"))
     )
-    leg = F.struct("departure_date", "is_fed", "is_final", *ROUTE)
-    journeys = legs.groupBy(*PASSENGER, "journey").agg(F.sort_array(F.collect_list(leg)).alias("chain"))
     first, last = F.element_at("chain", 1), F.element_at("chain", -1)
     stops = F.slice("chain.origin", 2, F.size("chain"))
     return journeys.select(

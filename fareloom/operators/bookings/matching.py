@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import without_title
+from fareloom.operators.grouping import with_key_totals
 from fareloom.sources.scratch import materialize
 
 DEPARTURE = ("flight_number", "departure_date")
@@ -54,8 +55,13 @@ def _signatures(names: DataFrame, probes: list[tuple[int, int, int]], pieces: in
 
 
 def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` of source and name, from different sources on one departure, with their distance."""
-    names = entries.select(*DEPARTURE, "source_system", "name").distinct()
+    """Pairs ``a`` and ``b`` of source and name, from different sources on one departure, with their distance.
+
+    The entries are read twice, so pass a stored copy.
+    """
+    sources = {"is_shared": F.min("source_system") != F.max("source_system")}
+    shared = with_key_totals(entries, DEPARTURE, sources, F.struct("booking_id", "name")).where("is_shared")
+    names = materialize(shared.select(*DEPARTURE, "source_system", "name").distinct())
     pieces = max_edits + 1
     longer = _signatures(names, [(0, piece, 0) for piece in range(pieces)], pieces, "longer")
     shorter = _signatures(names, _probes(max_edits), pieces, "shorter")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import epoch
+from fareloom.functions.expressions import built_once
 from fareloom.operators.bookings.dimensions import BOOKING, FLIGHT
 
 # Reservation status codes.
@@ -23,17 +24,24 @@ def latest_first(*tie_breakers: Column) -> Column:
     return F.struct(epoch() - F.col("landed_at"), F.bitwise_not("row_id"), *tie_breakers)
 
 
+@built_once
+def _latest_state() -> list[Column]:
+    """The status has an aggregate of its own: most reports need nothing else, and Spark skips the rest."""
+    order = latest_first(F.col("passenger_type").isNull(), F.col("passenger_type"))
+    details = ("passenger_type", "class", "ticket_number", "frequent_flyer_number", "row_id", "landed_at")
+    status, latest = F.min_by("status", order), F.min_by(F.struct(*details), order)
+    return [
+        F.min("booking_created_at").alias("booking_created_at"),
+        status.alias("status"),
+        (~status.eqNullSafe(CANCELLED)).alias("is_live"),
+        *(latest[name].alias(name) for name in details),
+    ]
+
+
 def current_segments(standardized: DataFrame) -> DataFrame:
     """One row per fully identified segment, in the state of its latest record.
 
     The result keeps that record's ``landed_at`` and ``row_id``, so it can be fed back in with any
     other records, older or newer, and gives what one run over all of them would.
     """
-    order = latest_first(F.col("passenger_type").isNull(), F.col("passenger_type"))
-    latest = [F.min_by(name, order).alias(name) for name in (*_STATE, "frequent_flyer_number", "row_id")]
-    return (
-        standardized.dropna(subset=list(SEGMENT))
-        .groupBy(*SEGMENT)
-        .agg(F.min("booking_created_at").alias("booking_created_at"), *latest, F.max("landed_at").alias("landed_at"))
-        .withColumn("is_live", ~F.col("status").eqNullSafe(CANCELLED))
-    )
+    return standardized.dropna(subset=list(SEGMENT)).groupBy(*SEGMENT).agg(*_latest_state())

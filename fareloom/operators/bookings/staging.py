@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.documents import parse_document, parse_json_as
+from fareloom.functions.expressions import built_once, evaluated_once, named
 from fareloom.functions.parsing import is_unreadable, parse_date, parse_double, parse_iso_time, parse_local_time
 from fareloom.functions.text import clean_text
-from fareloom.operators.frames import named, union_all, with_columns_once
-from fareloom.operators.screening import accepted, other_columns, verdict
+from fareloom.operators.frames import union_all
+from fareloom.operators.screening import Screen, accepted
 
 # The fields of a CSV record, in order. In both, the second is a time and the eighth a date.
 AMADEUS_FIELDS = (
@@ -84,23 +85,30 @@ _SYNONYMS = {
 
 PASSENGER_TYPES = {"A": "ADULT", "C": "CHILD", "I": "INFANT"}
 
+# The text columns that identify a segment. Nearly every report filters and groups on all of them.
+_IDENTIFYING_TEXTS = ("booking_id", "passenger_name", "origin", "destination", "flight_number")
 
-def _screen_csv(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+
+@built_once
+def _csv_screen(fields: tuple[str, ...]) -> Screen:
     """Split at every comma. Missing fields are empty and extra ones ignored; both dates must be real."""
     created, departs = fields[1], fields[7]
     texts = {name: F.coalesce(F.get("_fields", position), F.lit("")) for position, name in enumerate(fields)}
-    parsed = {created: parse_local_time(texts[created]), departs: parse_date(texts[departs])}
-    split = with_columns_once(lines, {"_fields": F.split("c1", ",", len(fields) + 1)})
-    return with_columns_once(split, parsed).select(
-        *other_columns(lines, "c1"),
-        *named(texts | {name: F.col(name) for name in parsed}),
-        *verdict(F.col("c1"), bad_values=[F.col(name).isNull() for name in parsed]),
+    return Screen(
+        "c1",
+        steps=[
+            {"_fields": F.split("c1", ",", len(fields) + 1)},
+            {created: parse_local_time(texts[created]), departs: parse_date(texts[departs])},
+        ],
+        values=texts | {created: F.col(created), departs: F.col(departs)},
+        bad_json=F.lit(False),
+        bad_values=[F.isnull(created), F.isnull(departs)],
     )
 
 
 def screen_amadeus(lines: DataFrame) -> DataFrame:
     """Judge Amadeus records."""
-    return _screen_csv(lines, AMADEUS_FIELDS)
+    return _csv_screen(AMADEUS_FIELDS).apply(lines)
 
 
 def flatten_amadeus(lines: DataFrame) -> DataFrame:
@@ -110,7 +118,7 @@ def flatten_amadeus(lines: DataFrame) -> DataFrame:
 
 def screen_sabre(lines: DataFrame) -> DataFrame:
     """Judge Sabre records."""
-    return _screen_csv(lines, SABRE_FIELDS)
+    return _csv_screen(SABRE_FIELDS).apply(lines)
 
 
 def flatten_sabre(lines: DataFrame) -> DataFrame:
@@ -132,54 +140,60 @@ def _loses_rows(booking: Column) -> Column:
     return has_rows & (_has_bad_header(booking) | F.exists(booking["flights"], _has_bad_date))
 
 
+@built_once
+def _vueling_screen() -> Screen:
+    payload = F.col("payload")
+    lenient = F.try_variant_get(parse_document(payload), "$", VUELING_SCHEMA)
+    return Screen(
+        "payload",
+        steps=[{"bookings": F.coalesce(parse_json_as(payload, VUELING_SCHEMA), lenient)}],
+        values={"bookings": F.col("bookings")},
+        bad_json=F.isnull("bookings"),
+        bad_values=[F.exists("bookings", _loses_rows)],
+    )
+
+
 def screen_vueling(documents: DataFrame) -> DataFrame:
     """Judge Vueling files. One with a bad value is reported, but keeps its ``bookings``.
 
     The schema-bound parser is the faster one, but gives up on a file in which anything has an
     unexpected shape. Only such files are read again as variants, which loses just that part.
     """
-    payload = F.col("payload")
-    lenient = F.try_variant_get(parse_document(payload), "$", VUELING_SCHEMA)
-    parsed = with_columns_once(documents, {"bookings": F.coalesce(parse_json_as(payload, VUELING_SCHEMA), lenient)})
-    return parsed.select(
-        *other_columns(documents, "payload"),
-        "bookings",
-        *verdict(payload, F.col("bookings").isNull(), [F.exists("bookings", _loses_rows)]),
-    )
+    return _vueling_screen().apply(documents)
+
+
+@built_once
+def _nested_levels() -> list[tuple[Column, Column, list[Column]]]:
+    """For bookings, then flights: the elements, which of them to keep, and their typed values."""
+    booking, flight = F.col("booking"), F.col("flight")
+    header = {
+        "creation_date": parse_iso_time(booking["created_at"]),
+        "price_total": parse_double(booking["price"]["total"]),
+    }
+    departure = {"dep_date": parse_date(flight["departure_date"])}
+    return [
+        (F.explode("bookings").alias("booking"), ~_has_bad_header(booking), named(header)),
+        (F.explode("booking.flights").alias("flight"), ~_has_bad_date(flight), named(departure)),
+    ]
 
 
 def vueling_rows(screened: DataFrame) -> DataFrame:
     """One row per booking, passenger and flight of screened files, except those with a bad value."""
-    lineage = screened.drop("bookings", "reason", "record").columns
-    booking, passenger, flight = F.col("booking"), F.col("passenger"), F.col("flight")
-    bookings = (
-        screened.select(*lineage, F.explode("bookings").alias("booking"))
-        .where(~_has_bad_header(booking))
-        .select(
-            *lineage,
-            "booking.*",
-            parse_iso_time(booking["created_at"]).alias("creation_date"),
-            parse_double(booking["price"]["total"]).alias("price_total"),
-        )
-    )
-    return (
-        bookings.withColumn("flight", F.explode("flights"))
-        .where(~_has_bad_date(flight))
-        .withColumn("dep_date", parse_date(flight["departure_date"]))
-        .withColumn("passenger", F.explode("passengers"))
-        .select(
-            *lineage,
-            "booking_reference",
-            "creation_date",
-            passenger["name"].alias("pax_name"),
-            passenger["type"].alias("pax_type"),
-            flight["origin"].alias("dep_stn"),
-            flight["destination"].alias("arr_stn"),
-            flight["flight_number"].alias("flight_num"),
-            "dep_date",
-            "price.currency",
-            "price_total",
-        )
+    rows = screened
+    for elements, is_sound, values in _nested_levels():
+        rows = rows.select("*", elements).where(is_sound).select("*", *values)
+    return rows.select("*", F.explode("booking.passengers").alias("passenger")).selectExpr(
+        *(name for name in screened.columns if name not in ("bookings", "reason", "record")),
+        "booking.booking_reference",
+        "creation_date",
+        "passenger.name AS pax_name",
+        "passenger.type AS pax_type",
+        "flight.origin AS dep_stn",
+        "flight.destination AS arr_stn",
+        "flight.flight_number AS flight_num",
+        "dep_date",
+        "booking.price.currency",
+        "price_total",
     )
 
 
@@ -190,11 +204,14 @@ def flatten_vueling(documents: DataFrame) -> DataFrame:
 
 def booking_records(flat: DataFrame, source_system: str) -> DataFrame:
     """One flattened feed in the shared columns, plus ``landed_at`` and ``frequent_flyer_number``."""
-    renamed = flat.withColumnsRenamed({own: shared for shared, names in _SYNONYMS.items() for own in names})
-    labelled = renamed.withColumn("source_system", F.lit(source_system))
     types = BOOKING_TYPES | {"landed_at": "timestamp_ntz", "frequent_flyer_number": "string"}
-    absent = {name: F.lit(None).cast(types[name]) for name in types if name not in labelled.columns}
-    return labelled.withColumns(absent).select(*types)
+    labelled = flat.withColumn("source_system", F.lit(source_system))
+
+    def source_of(shared: str) -> str:
+        present = (own for own in (shared, *_SYNONYMS.get(shared, ())) if own in labelled.columns)
+        return next(present, f"CAST(NULL AS {types[shared]})")
+
+    return labelled.selectExpr(*(f"{source_of(shared)} AS {shared}" for shared in types))
 
 
 def unify_bookings(
@@ -206,8 +223,16 @@ def unify_bookings(
     return records.select(*BOOKING_COLUMNS, (F.lit(loaded_at) if loaded_at else F.now()).alias("loaded_at"))
 
 
+@built_once
+def _cleaned(texts: tuple[str, ...]) -> list[Column]:
+    """The descriptive columns stay plain expressions, so that Spark skips those a report does not use."""
+    cleaned = {name: clean_text(F.col(name)) for name in texts}
+    identifying = {name: cleaned.pop(name) for name in _IDENTIFYING_TEXTS}
+    return [evaluated_once(identifying), *named(cleaned)]
+
+
 def standardize_bookings(bookings: DataFrame) -> DataFrame:
     """One text format, real nulls and one set of passenger types. Applying it twice changes nothing."""
-    texts = [name for name, data_type in bookings.dtypes if data_type == "string" and name != "source_system"]
-    cleaned = bookings.withColumns({name: clean_text(F.col(name)) for name in texts})
-    return cleaned.replace(PASSENGER_TYPES, subset=["passenger_type"])
+    texts = tuple(name for name, data_type in bookings.dtypes if data_type == "string" and name != "source_system")
+    cleaned = bookings.select(*(name for name in bookings.columns if name not in texts), *_cleaned(texts))
+    return cleaned.replace(PASSENGER_TYPES, subset=["passenger_type"]).select(*bookings.columns)

@@ -15,10 +15,9 @@ from fareloom.operators.grouping import OrderedRows, last_per_key
 _STEP = ("row_id", "hub", "effective_date", "previous_row_id")
 
 
-def _steps(versions: DataFrame, include_first: bool = False) -> DataFrame:
-    """The versions whose content differs from that of their predecessor."""
-    differs = F.coalesce(F.col("previous.catalog_hash") != F.col("catalog_hash"), F.lit(include_first))
-    return with_predecessor(versions).where(differs).withColumn("previous_row_id", F.col("previous.row_id"))
+def _steps(versions: DataFrame) -> DataFrame:
+    """The versions that have a predecessor."""
+    return with_predecessor(versions).dropna(subset="previous_row_id")
 
 
 def _both_sides(steps: DataFrame, contents: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def catalog_price_history(versions: DataFrame, prices: DataFrame) -> DataFrame:
     Of the versions that share an effective date only the last was ever in force.
     """
     in_force = last_per_key(versions.dropna(subset="effective_date"), ["hub", "effective_date"], version_order())
-    changes = _value_changes(_steps(in_force, include_first=True), _list_prices(prices))
+    changes = _value_changes(with_predecessor(in_force), _list_prices(prices))
     key = ("hub", *PRICE_KEY)
     starts = changes.select(*key, F.col("effective_date").alias("valid_from"), F.col("current_value").alias("list_price"))
     intervals = OrderedRows.of(starts, key, F.col("valid_from")).with_next("valid_to", F.col("valid_from")).rows

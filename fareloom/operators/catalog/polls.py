@@ -1,6 +1,8 @@
 """Polled snapshots of the live catalogs: which are new versions, and which was live when."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.documents import canonical_json
@@ -12,6 +14,10 @@ from fareloom.sources.scratch import materialize
 CONTENT = ["hub", "content_hash"]
 CAPTURE_COLUMNS = ("poll_id", "hub", "detected_ts", "effective_date", "content_hash")
 
+# Two meanings of a first poll: fetched first, or logged first.
+FETCH_ORDER = ("fetched_at", "poll_id")
+LOG_ORDER = ("poll_id",)
+
 
 def fingerprint(records: DataFrame) -> DataFrame:
     """Screen polls or archive files, and keep of each document only the SHA-256 of its content."""
@@ -19,26 +25,35 @@ def fingerprint(records: DataFrame) -> DataFrame:
     return screened.withColumn("content_hash", F.sha2(canonical_json(F.col("document")), 256)).drop("document")
 
 
-def detect_new_versions(fingerprints: DataFrame, known: DataFrame, order: Column | None = None) -> DataFrame:
-    """The first poll of each hub and content that is not among the ``known`` ones.
+def distinct_snapshots(polls: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+    """The first poll of each hub and exact text, fingerprinted, with its ``text`` and number of ``polls``.
+
+    Most polls repeat the last one byte for byte. They are merged before any shuffle and never parsed.
+    """
+    firsts = first_per_key(polls, ["hub", "payload"], F.struct(*order), polls=F.count("*"))
+    return fingerprint(firsts.withColumn("text", F.col("payload")))
+
+
+def detect_new_versions(snapshots: DataFrame, known: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+    """The first of the ``distinct_snapshots`` of each hub and content that is not among the ``known`` ones.
 
-    First means fetched first, unless another ``order`` is given. A return to older content is not new.
+    A return to older content is therefore no new version.
     """
-    polls = accepted(fingerprints).select("poll_id", "fetched_at", "effective_date", *CONTENT)
-    firsts = first_per_key(polls, CONTENT, F.struct("fetched_at", "poll_id") if order is None else order)
+    valid = accepted(snapshots).select("poll_id", "fetched_at", "effective_date", *CONTENT, "text")
     return (
-        firsts.join(known, CONTENT, "left_anti")
+        first_per_key(valid, CONTENT, F.struct(*order))
+        .join(known, CONTENT, "left_anti")
         .withColumns({"detected_ts": F.col("fetched_at"), "effective_date": F.col("effective_date").cast("date")})
-        .select(*CAPTURE_COLUMNS)
+        .select(*CAPTURE_COLUMNS, F.col("text").alias("payload"))
     )
 
 
 def catalog_activation_log(polls: DataFrame, archive_files: DataFrame) -> DataFrame:
     """Each hub's runs of polls with one content, marked if they are rollbacks or missing from the archive."""
     content = F.col("content_hash")
-    seen = accepted(fingerprint(polls)).select("poll_id", "fetched_at", *CONTENT).distinct()
+    seen = accepted(fingerprint(polls)).select("poll_id", "fetched_at", *CONTENT)
     runs = materialize(
-        OrderedRows.of(seen, ["hub"], F.struct("fetched_at", "poll_id"))
+        OrderedRows.of(seen, ["hub"], F.struct(*FETCH_ORDER))
         .with_previous("content_before", content)
         .with_running_count("activation", ~content.eqNullSafe(F.col("content_before")))
         .rows.groupBy(*CONTENT, F.col("activation").cast("int").alias("activation"))

@@ -4,28 +4,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.documents import canonical_json, parse_document, text_fields
+from fareloom.functions.expressions import built_once
 from fareloom.functions.parsing import is_unreadable, parse_boolean, parse_decimal, parse_integer, parse_iso_time
-from fareloom.operators.frames import with_columns_once
-from fareloom.operators.screening import accepted, other_columns, verdict
+from fareloom.operators.screening import Screen, accepted
 
 VERSION_COLUMNS = ("row_id", "hub", "catalog_type", "effective_date", "catalog_hash", "filename", "detected_ts")
 
 _PHASES = "array<struct<billingPeriod: string, recurringPrice: struct<prices: array<string>>>>"
 
 
+@built_once
+def _catalog_screen() -> Screen:
+    written = F.col("_header.effectiveDate")
+    effective = parse_iso_time(written)
+    return Screen(
+        "payload",
+        steps=[
+            {"document": parse_document(F.col("payload"))},
+            {"_header": F.try_variant_get("document", "$", text_fields("type", "effectiveDate"))},
+        ],
+        values={"document": F.col("document"), "catalog_type": F.col("_header.type"), "effective_date": effective},
+        bad_json=F.isnull("_header"),
+        bad_values=[is_unreadable(written, effective)],
+    )
+
+
 def screen_catalogs(records: DataFrame) -> DataFrame:
     """Judge archived or polled catalogs: each must be a JSON object with no unreadable effective date."""
-    payload, header = F.col("payload"), F.col("_header")
-    parsed = with_columns_once(records, {"document": parse_document(payload)})
-    headed = parsed.withColumn("_header", F.try_variant_get("document", "$", text_fields("type", "effectiveDate")))
-    effective = parse_iso_time(header["effectiveDate"])
-    return headed.select(
-        *other_columns(records, "payload"),
-        "document",
-        header["type"].alias("catalog_type"),
-        effective.alias("effective_date"),
-        *verdict(payload, header.isNull(), [is_unreadable(header["effectiveDate"], effective)]),
-    )
+    return _catalog_screen().apply(records)
 
 
 def detection_time(path: Column) -> Column:

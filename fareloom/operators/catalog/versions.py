@@ -32,10 +32,9 @@ def change_type(previous: Column, current: Column) -> Column:
 
 
 def with_predecessor(versions: DataFrame) -> DataFrame:
-    """Each version with ``previous``: the row id and hash of the hub's preceding one, null for its first."""
-    narrow = versions.select("hub", "row_id", "effective_date", "detected_ts", "catalog_hash")
-    in_order = OrderedRows.of(narrow, ["hub"], version_order())
-    return in_order.with_previous("previous", F.struct("row_id", "catalog_hash")).rows
+    """Each version with the ``previous_row_id`` of its hub's preceding one, null for the first."""
+    narrow = versions.select("hub", "row_id", "effective_date", "detected_ts")
+    return OrderedRows.of(narrow, ["hub"], version_order()).with_previous("previous_row_id", F.col("row_id")).rows
 
 
 def _latest(versions: DataFrame, count: int) -> DataFrame:

@@ -1,31 +1,17 @@
 """Small conveniences on whole DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import null_if_marker
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The expressions, each under its key."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
-
-    After ``withColumns`` the optimizer copies an expression into every filter that uses it, which
-    would parse a record again for each check. Filters cannot move below a generator.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
+    """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def normalize_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -3,14 +3,17 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.frames import union_all
 from fareloom.operators.grouping import with_key_totals
 from fareloom.sources.scratch import materialize
 
-# PageRank steps that run as one job, between two checks for convergence.
-_STEPS_PER_PASS = 10
+# PageRank uses enough blocks that about this many edges end in each; a task holds no more than those.
+EDGES_PER_BLOCK = 1_000_000
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -59,35 +62,54 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return known
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each ``node`` with its ``outgoing`` weight and its PageRank ``score``.
+def _settle_blocks(nodes: DataFrame, inner_moves: DataFrame, steps: int) -> DataFrame:
+    """Iterate each block's own moves to their fixed point, given the ``inflow`` from everywhere else."""
 
-    ``edges`` has one row per ``origin`` and ``destination``, with a positive ``weight``. The summed
-    error of the scores is below ``tolerance``. Jumps from dead ends only rescale the solution, so
-    the iteration leaves them out and needs no global sum between its steps.
+    def settle(members: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+        index = pd.Index(members["node"])
+        origins, destinations = index.get_indexer(moves["origin"]), index.get_indexer(moves["destination"])
+        chances, inflow = moves["chance"].to_numpy(), members["inflow"].to_numpy()
+        visits = inflow
+        for _ in range(steps):
+            visits = inflow + np.bincount(destinations, chances * visits[origins], len(index))
+        return members[["node", "outgoing", "before"]].assign(visits=visits)
+
+    schema = nodes.select("node", "outgoing", "before", F.lit(None).cast("double").alias("visits")).schema
+    return nodes.groupBy("block").cogroup(inner_moves.groupBy("block")).applyInPandas(settle, schema)
+
+
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
+    """Each ``node`` with its ``outgoing`` weight and its PageRank ``score``, off by ``tolerance`` in total.
+
+    ``edges`` has one row per ``origin`` and ``destination``, with a positive ``weight``. Nodes are
+    hashed into blocks of bounded size. A pass sums the flows between blocks with a join, then
+    settles every block in a task of its own (block Jacobi iteration). Jumps from dead ends only
+    rescale the solution, so they are left to the final normalization.
     """
     edges = materialize(edges)
-    ends = F.array(F.struct(F.col("origin").alias("node"), "weight"), F.struct(F.col("destination").alias("node"), F.lit(0).alias("weight")))
-    nodes = materialize(edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    moves = edges.withColumnRenamed("origin", "node").join(nodes, "node")
-    # A move of no weight from each node to itself keeps the nodes that nothing leads to.
-    moves = materialize(
-        moves.select("node", "destination", (damping * F.col("weight") / F.col("outgoing")).alias("chance")).union(
-            nodes.select("node", "node", F.lit(0.0))
-        )
-    )
-
-    state = nodes.select("node", F.lit(1.0).alias("visits"))
-    most_steps = math.log(tolerance * (1 - damping) / 4, damping)
-    for _ in range(math.ceil(most_steps / _STEPS_PER_PASS)):
-        for _ in range(_STEPS_PER_PASS):
-            arrivals = state.join(moves, "node").groupBy("destination")
-            state = arrivals.agg(
-                (1 - damping + F.sum(F.col("visits") * F.col("chance"))).alias("visits"),
-                F.max(F.when(F.col("node") == F.col("destination"), F.col("visits"))).alias("before"),
-            ).withColumnRenamed("destination", "node")
-        state = materialize(state)
+    blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    steps = math.ceil(math.log(tolerance * (1 - damping) / 100, damping))
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+    ends = edges.select("origin", "weight").union(edges.select("destination", F.lit(0)))
+    departures = ends.groupBy("origin").agg(F.sum("weight").alias("outgoing"))
+    chance = damping * F.col("weight") / F.col("outgoing")
+    moves = materialize(edges.join(departures, "origin").select("origin", "destination", chance.alias("chance")))
+    is_inner = block_of("origin") == block_of("destination")
+    inner_moves = moves.where(is_inner).withColumn("block", block_of("origin"))
+
+    state = departures.select(F.col("origin").alias("node"), "outgoing", F.lit(1.0).alias("visits"))
+    for _ in range(steps):
+        sent = moves.where(~is_inner).join(state.withColumnRenamed("node", "origin"), "origin")
+        flows = sent.select(F.col("destination").alias("node"), (F.col("visits") * F.col("chance")).alias("flow"))
+        nodes = union_all([state.withColumn("flow", F.lit(1 - damping)), flows]).groupBy("node")
+        fed = nodes.agg(F.max("outgoing").alias("outgoing"), F.max("visits").alias("before"), F.sum("flow").alias("inflow"))
+        state = materialize(_settle_blocks(fed.withColumn("block", block_of("node")), inner_moves, steps))
         total, change = state.agg(F.sum("visits"), F.sum(F.abs(F.col("visits") - F.col("before")))).first()
-        if total is None or 2 * change / (1 - damping) < tolerance * total:
+        if blocks == 1 or 2 * change / (1 - damping) < tolerance * total:
             break
-    return nodes.join(state, "node").select("node", "outgoing", (F.col("visits") / total).alias("score"))
+    return state.select("node", "outgoing", (F.col("visits") / total).alias("score"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fareloom.operators.frames import named
+from fareloom.functions.expressions import named
 from fareloom.sources.scratch import materialize
 
 # The most tasks that the rows of one key are spread over.
@@ -60,9 +60,10 @@ class OrderedRows:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Column) -> "OrderedRows":
         """Cut the rows into blocks and store them, which pins the sampled boundaries.
 
-        ``order`` must be unique within a key. Sampling evaluates the last stage of ``rows`` twice.
+        Identical rows count once; otherwise ``order`` must be unique within a key. Removing them also
+        ends the stage that produces the rows, which the sampling would else run a second time.
         """
-        ranged = rows.withColumn("_order", order).repartitionByRange(*keys, "_order")
+        ranged = rows.withColumn("_order", order).distinct().repartitionByRange(*keys, "_order")
         return cls(materialize(ranged.withColumn("_block", F.spark_partition_id())), tuple(keys))
 
     @property

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.currencies import ISO_4217_CODES
+from fareloom.functions.expressions import named
+from fareloom.functions.money import sum_or_zero
 from fareloom.operators.frames import union_all
 from fareloom.operators.quality.rules import ACCEPTED_VALUES, NOT_NULL, UNIQUE, WAREHOUSE_RULES, Rule
 
@@ -105,19 +107,22 @@ def catalog_quality_report(
     versions: DataFrame, items: DataFrame, prices: DataFrame, currencies: Sequence[str] = ISO_4217_CODES
 ) -> DataFrame:
     """Four checks per hub: items have a hash and a name, plans are unique, and currencies are real."""
-    offences = {
-        "hash_not_null": check_not_null(items, "catalog_hash"),
-        "item_name_not_null": check_not_null(items, "item_name"),
-        "item_unique": check_unique(items, ["hub", "catalog_hash", "item_name"]),
-        "currency_valid": prices.where(~F.col("currency").isin(*currencies)).select("hub", "currency").distinct(),
+    listings = items.groupBy("hub", "catalog_hash", "item_name").count()
+    unhashed, unnamed, rows = F.isnull("catalog_hash"), F.isnull("item_name"), F.col("count")
+    invalid = prices.where(~F.col("currency").isin(*currencies))
+    failures = {
+        "hash_not_null": sum_or_zero(F.when(unhashed, rows), "bigint"),
+        "item_name_not_null": sum_or_zero(F.when(unnamed, rows), "bigint"),
+        "item_unique": F.count_if(~unhashed & ~unnamed & (rows > 1)),
+        "currency_valid": F.count("currency"),
     }
-    every_check = versions.select("hub", F.explode(F.lit(list(offences))).alias("check_name"), F.lit(False).alias("failed"))
-    failed = [
-        rows.select("hub", F.lit(check).alias("check_name"), F.lit(True).alias("failed"))
-        for check, rows in offences.items()
-    ]
-    report = union_all([every_check, *failed]).groupBy("hub", "check_name").agg(F.count_if("failed").alias("failures"))
-    return report.withColumn("passed", F.col("failures") == 0)
+    return (
+        union_all([versions.select("hub"), listings, invalid.select("hub", "currency").distinct()])
+        .groupBy("hub")
+        .agg(*named(failures))
+        .unpivot("hub", list(failures), "check_name", "failures")
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
 
 def profile_tables(models: Models) -> DataFrame:

@@ -1,13 +1,15 @@
 """Typed rows from the three JSON Lines feeds: tenants, exchange rates and renewal events."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.documents import parse_json_as, text_fields
+from fareloom.functions.expressions import built_once
 from fareloom.functions.parsing import is_unreadable, parse_date, parse_decimal, parse_log_time
-from fareloom.operators.frames import named, with_columns_once
 from fareloom.operators.grouping import first_per_key
-from fareloom.operators.screening import accepted, other_columns, verdict
+from fareloom.operators.screening import Screen, accepted
 
 # Each staged column, in order, and the JSON key it comes from.
 CLIENT_KEYS = {
@@ -41,25 +43,52 @@ CLIENT_COLUMNS = tuple(CLIENT_KEYS)
 RATE_COLUMNS = ("row_id", *RATE_KEYS)
 EVENT_COLUMNS = ("row_id", *EVENT_KEYS)
 
+_Rules = dict[str, Callable[[Column], Column]]
+
 
-def _screen_json_lines(lines: DataFrame, keys: dict[str, str], parsers: dict) -> DataFrame:
-    """Read every key as text and type the columns that have a parser; an unreadable value is a fault."""
-    payload = F.col("payload")
-    texts = {column: F.col("_object")[key] for column, key in keys.items()}
-    objects = with_columns_once(lines, {"_object": parse_json_as(payload, text_fields(*keys.values()))})
-    if parsers:
-        objects = with_columns_once(objects, {column: parse(texts[column]) for column, parse in parsers.items()})
+def _json_screen(keys: dict[str, str], parsers: _Rules, rewrites: _Rules) -> Screen:
+    """Read every key as text. A value that its parser cannot read is a fault; rewrites cannot fail."""
+    texts = {column: F.col(f"_object.{key}") for column, key in keys.items()}
     typed = {column: F.col(column) for column in parsers}
-    return objects.select(
-        *other_columns(lines, "payload"),
-        *named(texts | typed),
-        *verdict(payload, F.col("_object").isNull(), [is_unreadable(texts[name], typed[name]) for name in typed]),
+    return Screen(
+        "payload",
+        steps=[
+            {"_object": parse_json_as(F.col("payload"), text_fields(*keys.values()))},
+            {column: parse(texts[column]) for column, parse in parsers.items()},
+        ],
+        values=texts | typed | {column: rewrite(texts[column]) for column, rewrite in rewrites.items()},
+        bad_json=F.isnull("_object"),
+        bad_values=[is_unreadable(texts[column], typed[column]) for column in parsers],
     )
 
 
+@built_once
+def _client_screen() -> Screen:
+    return _json_screen(CLIENT_KEYS, {}, {})
+
+
+@built_once
+def _rate_screen() -> Screen:
+    return _json_screen(RATE_KEYS, {"rate_date": parse_date, "eur_per_unit": lambda text: parse_decimal(text, 6)}, {})
+
+
+@built_once
+def _event_screen(amount_scale: int, apply_offset: bool) -> Screen:
+    parsers = {
+        "amount_native": lambda text: parse_decimal(text, amount_scale),
+        "event_ts_utc": lambda text: parse_log_time(text, apply_offset),
+        **dict.fromkeys(("invoice_date", "paid_from_date", "quota_from_date", "quota_to_date"), parse_date),
+    }
+    rewrites = {
+        "is_success": lambda text: F.lower(text) == "true",
+        "billing_period_hint": lambda text: F.coalesce(F.upper(text), F.lit("")),
+    }
+    return _json_screen(EVENT_KEYS, parsers, rewrites)
+
+
 def screen_clients(lines: DataFrame) -> DataFrame:
     """Judge tenant lines. Any complete JSON object passes."""
-    return _screen_json_lines(lines, CLIENT_KEYS, {})
+    return _client_screen().apply(lines)
 
 
 def stage_clients(lines: DataFrame) -> DataFrame:
@@ -69,8 +98,7 @@ def stage_clients(lines: DataFrame) -> DataFrame:
 
 def screen_fx_rates(lines: DataFrame) -> DataFrame:
     """Judge rate lines. An unreadable date or rate is a fault."""
-    parsers = {"rate_date": parse_date, "eur_per_unit": lambda text: parse_decimal(text, 6)}
-    return _screen_json_lines(lines, RATE_KEYS, parsers)
+    return _rate_screen().apply(lines)
 
 
 def dated_rates(screened: DataFrame) -> DataFrame:
@@ -89,17 +117,7 @@ def screen_events(lines: DataFrame, amount_scale: int = 2, apply_offset: bool =
     ``amount_scale`` is the number of decimals kept. Without ``apply_offset``, the event time is
     taken as written instead of being converted to UTC.
     """
-    parsers = {
-        "amount_native": lambda text: parse_decimal(text, amount_scale),
-        "event_ts_utc": lambda text: parse_log_time(text, apply_offset),
-        **dict.fromkeys(("invoice_date", "paid_from_date", "quota_from_date", "quota_to_date"), parse_date),
-    }
-    return _screen_json_lines(lines, EVENT_KEYS, parsers).withColumns(
-        {
-            "is_success": F.lower("is_success") == "true",
-            "billing_period_hint": F.coalesce(F.upper("billing_period_hint"), F.lit("")),
-        }
-    )
+    return _event_screen(amount_scale, apply_offset).apply(lines)
 
 
 def stage_events(lines: DataFrame, amount_scale: int = 2, apply_offset: bool = True) -> DataFrame:

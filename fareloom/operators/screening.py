@@ -4,13 +4,14 @@ Every feed has a ``screen_*`` function that gives one row per landed record, wit
 and a ``reason`` that is null unless the record is faulty. Other input columns pass through.
 """
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.expressions import evaluated_once, named
 from fareloom.functions.text import is_blank
 
 EMPTY = "EMPTY"
@@ -18,25 +19,40 @@ BAD_JSON = "BAD_JSON"
 BAD_VALUE = "BAD_VALUE"
 
 
-def other_columns(records: DataFrame, text_column: str) -> list[str]:
-    """The columns that describe a landed record, as opposed to its text."""
-    return [name for name in records.columns if name != text_column]
+class Screen:
+    """How one kind of record is parsed and judged.
 
+    Each of the ``steps`` adds columns that later steps, the ``values`` and the two tests may use.
+    ``reason`` is the first fault that applies, and ``record`` the unchanged text of a faulty record.
+    """
 
-def verdict(text: Column, bad_json: Column | None = None, bad_values: Iterable[Column] = ()) -> list[Column]:
-    """``reason``, the first fault that applies, and ``record``, the unchanged text of a faulty record."""
-    broken = F.lit(False) if bad_json is None else bad_json
-    faulty = reduce(or_, bad_values, broken)
-    reason = F.when(is_blank(text), EMPTY).when(broken, BAD_JSON).otherwise(BAD_VALUE)
-    return [F.when(faulty, reason).alias("reason"), F.when(faulty, text).alias("record")]
+    def __init__(
+        self,
+        text_column: str,
+        steps: Sequence[Mapping[str, Column]],
+        values: Mapping[str, Column],
+        bad_json: Column,
+        bad_values: Sequence[Column],
+    ):
+        text = F.col(text_column)
+        faulty = reduce(or_, bad_values, bad_json)
+        reason = F.when(is_blank(text), EMPTY).when(bad_json, BAD_JSON).otherwise(BAD_VALUE)
+        self._text_column = text_column
+        self._steps = [evaluated_once(step) for step in steps if step]
+        self._outputs = named({**values, "reason": F.when(faulty, reason), "record": F.when(faulty, text)})
+
+    def apply(self, records: DataFrame) -> DataFrame:
+        """Screen landed records, which may be a stream."""
+        parsed = reduce(lambda rows, step: rows.select("*", step), self._steps, records)
+        return parsed.select(*(name for name in records.columns if name != self._text_column), *self._outputs)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The records without a fault."""
-    return screened.where(F.col("reason").isNull()).drop("reason", "record")
+    return screened.where("reason IS NULL").drop("reason", "record")
 
 
 def rejected(screened: DataFrame, feed: str) -> DataFrame:
     """The faulty records, with what it takes to find, repair and resend them."""
-    faulty = screened.where(F.col("reason").isNotNull())
+    faulty = screened.where("reason IS NOT NULL")
     return faulty.select(F.lit(feed).alias("feed"), "row_id", "reason", "file_path", "landed_at", "record")

@@ -1,10 +1,19 @@
 """The catalog archive: one file for each content that a hub's catalog has ever had."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import percent_encode
-from fareloom.operators.catalog.polls import CAPTURE_COLUMNS, CONTENT, detect_new_versions, fingerprint
+from fareloom.operators.catalog.polls import (
+    CAPTURE_COLUMNS,
+    CONTENT,
+    FETCH_ORDER,
+    detect_new_versions,
+    distinct_snapshots,
+    fingerprint,
+)
 from fareloom.operators.catalog.staging import detection_time
 from fareloom.operators.screening import accepted
 from fareloom.sources import files
@@ -40,22 +49,21 @@ class CatalogArchive:
         self._index = StoredTable(spark, f"{landing_root}/_capture/versions")
         self._rejects = StoredTable(spark, f"{landing_root}/_capture/rejected_polls")
 
-    def capture(self, polls: DataFrame, batch: str, order: Column | None = None) -> None:
+    def capture(self, polls: DataFrame, batch: str, order: Sequence[str] = FETCH_ORDER) -> None:
         """Archive the first poll of every content not held yet, and set invalid polls aside.
 
-        Only hashes are shuffled to find the new versions; then just their payloads are fetched.
+        ``batch`` names this set of polls. Repeating it only completes what was left undone.
         """
         if not self._index.exists():
             self.reindex()
         self._export()
-        fingerprints = fingerprint(polls).persist()
+        snapshots = distinct_snapshots(polls, order).persist()
         try:
-            invalid = fingerprints.dropna(subset="reason").select("poll_id", "hub", "fetched_at", "reason", "record")
-            self._rejects.add(invalid.distinct(), batch)
-            new = detect_new_versions(fingerprints, self._index.read().select(*CONTENT), order)
-            self._index.add(new.join(polls.select("poll_id", "payload"), "poll_id").distinct(), batch)
+            invalid = snapshots.dropna(subset="reason")
+            self._rejects.add(invalid.select("poll_id", "hub", "fetched_at", "polls", "reason", "record"), batch)
+            self._index.add(detect_new_versions(snapshots, self._index.read().select(*CONTENT), order), batch)
         finally:
-            fingerprints.unpersist()
+            snapshots.unpersist()
         self._export()
 
     def reindex(self) -> None:
@@ -81,8 +89,8 @@ class CatalogArchive:
         return self._zone.read(CATALOGS)
 
     def rejected_polls(self) -> DataFrame:
-        """The polls that were no valid document, with the reason and their text."""
-        return self._rejects.read().distinct()
+        """Each batch's invalid texts, with the reason, their first poll and how many ``polls`` had them."""
+        return self._rejects.read()
 
     def _export(self) -> None:
         """Write the files of the latest batch, unless that is done. Earlier batches always are."""

@@ -8,7 +8,7 @@ import math
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,13 @@ from fareloom.operators.bookings.dimensions import BOOKING
 from fareloom.operators.bookings.pricing import PRICED_SYSTEM, booking_revenue
 from fareloom.operators.bookings.segments import SEGMENT
 from fareloom.operators.bookings.traffic import ROUTE
-from fareloom.operators.frames import named
+from fareloom.functions.expressions import named
 from fareloom.predictions.fitting import fit_and_store, flag, with_blank_examples
 from fareloom.sources.scratch import materialize
 
-_ROUTE_SLOTS = 2**15
+# The busiest routes get a factor of their own. This many still let one pass solve the regression.
+_PRICED_ROUTES = 4_000
+
 _TYPICAL_LEAD_DAYS = 30
 
 # How many bookings it takes for a route's own prices to count as much as the general level.
@@ -61,12 +63,11 @@ def _fit(examples: DataFrame, numbers: list[str], model_path: str) -> PipelineMo
     count = labelled.count()
     if not count:
         labelled = with_blank_examples(labelled, [0.0]).withColumn("routes", F.array(F.lit("")))
-    regression = LinearRegression(regParam=_RIDGE_WEIGHT / (count + 1), standardization=False, tol=1e-4)
     stages = [
-        HashingTF(numFeatures=_ROUTE_SLOTS, inputCol="routes", outputCol="route_counts"),
+        CountVectorizer(vocabSize=_PRICED_ROUTES, inputCol="routes", outputCol="route_counts"),
         Normalizer(p=1.0, inputCol="route_counts", outputCol="route_shares"),
         VectorAssembler(inputCols=[*numbers, "route_shares"], outputCol="features"),
-        regression,
+        LinearRegression(solver="normal", regParam=_RIDGE_WEIGHT / (count + 1), standardization=False),
     ]
     return fit_and_store(stages, labelled, model_path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import moment
 from fareloom.operators.bookings.dimensions import BOOKING
 from fareloom.operators.bookings.segments import CANCELLED, WAITLISTED
-from fareloom.operators.frames import named
+from fareloom.functions.expressions import named
 from fareloom.operators.grouping import first_per_key
 from fareloom.predictions.fitting import fit_classifier, flag
 from fareloom.sources.scratch import materialize

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import moment, month_number, shift_month
 from fareloom.functions.money import months_in
-from fareloom.operators.frames import named
+from fareloom.functions.expressions import named
+from fareloom.operators.frames import union_all
 from fareloom.operators.revenue.coverage import SUBSCRIPTION, subscription_months, with_covered_months
 from fareloom.operators.revenue.recognition import charges
 from fareloom.predictions.fitting import fit_classifier, flag
@@ -24,14 +25,13 @@ def _monthly_activity(payments: DataFrame, failures: DataFrame, wanted: DataFram
     """One row per subscription and month in which it paid, failed, was covered or is ``wanted``."""
     event_month, months = month_number("event_ts_utc").alias("month"), months_in(F.col("billing_period"))
     cover = F.struct((month_number("recognition_month") + months - 1).alias("until"), months.alias("months"))
-    facts = wanted
-    for more in (
+    facts = (
+        wanted,
         payments.select(*SUBSCRIPTION, event_month, cover.alias("cover")),
         failures.select(*SUBSCRIPTION, event_month, "event_id").distinct(),
         with_covered_months(payments).select(*SUBSCRIPTION, month_number("mrr_month").alias("month"), "mrr_month"),
-    ):
-        facts = facts.unionByName(more, allowMissingColumns=True)
-    return facts.groupBy(*SUBSCRIPTION, "month").agg(
+    )
+    return union_all(facts).groupBy(*SUBSCRIPTION, "month").agg(
         F.max("cover").alias("cover"),
         F.count("cover").alias("payments"),
         F.count("event_id").alias("failures"),

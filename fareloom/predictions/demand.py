@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import month_number
 from fareloom.operators.bookings.traffic import ROUTE, departure_month
-from fareloom.operators.frames import named
+from fareloom.functions.expressions import named
 
 # The months of sales that measure growth and a route's share, and the months that stand in for last year.
 _GROWTH_MONTHS = 6

@@ -1,7 +1,4 @@
-"""Fitting, storing and applying Spark ML pipelines.
-
-Categories are hashed, not indexed, so a model's size is fixed and unseen values need no handling.
-"""
+"""Fitting and storing Spark ML pipelines."""
 
 from collections.abc import Sequence
 
@@ -37,7 +34,8 @@ def fit_classifier(
     """A stored logistic model of a boolean column.
 
     Reweighted least squares reaches the optimum in a handful of passes over the examples, so the
-    fit is cheap on large data and does not depend on how the rows are partitioned.
+    fit is cheap on large data and does not depend on how the rows are partitioned. Categories are
+    hashed, so the model's size is fixed and unseen values need no handling.
     """
     labelled = examples.select(F.col(outcome).cast("double").alias("label"), *numbers, *categories)
     labelled = with_blank_examples(labelled, [0.0, 1.0]).persist()

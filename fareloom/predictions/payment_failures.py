@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import moment
-from fareloom.operators.frames import named
+from fareloom.functions.expressions import named
 from fareloom.operators.revenue.coverage import SUBSCRIPTION
 from fareloom.operators.revenue.recognition import with_billing_period
 from fareloom.operators.revenue.staging import deduplicate_events

@@ -105,7 +105,7 @@ class CatalogTables(NamedTuple):
 
 
 def catalog_tables(spark: SparkSession, store: str) -> CatalogTables:
-    """Versions, items and prices, from documents that are parsed once."""
-    documents = materialize(catalogs(spark, store))
+    """Versions, items and prices. Parsing a document again costs less than storing and reading it."""
+    documents = catalogs(spark, store)
     items = catalog_items(documents)
     return CatalogTables(catalog_versions(documents), items, catalog_prices(items))

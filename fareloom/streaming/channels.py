@@ -1,16 +1,16 @@
 """Several streams with different columns in one query, so that they share batches and a checkpoint."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.operators.frames import union_all
+
 
 def bundle(streams: Mapping[str, DataFrame]) -> DataFrame:
     """One stream with a struct column per named stream. Each row fills just one of them."""
-    wrapped = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
+    return union_all(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
 
 
 def channel(bundled: DataFrame, name: str) -> DataFrame:

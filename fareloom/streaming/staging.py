@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.operators.bookings.staging import unify_bookings
+from fareloom.operators.catalog.polls import LOG_ORDER
 from fareloom.operators.grouping import first_per_key
 from fareloom.operators.revenue.staging import EVENT_COLUMNS, screen_events, stage_events
 from fareloom.operators.screening import accepted, rejected
@@ -97,5 +98,5 @@ class CatalogCapture:
 
     def start(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of polls, which arrive in the order of their ids."""
-        capture = partial(self._archive.capture, order=F.col("poll_id"))
+        capture = partial(self._archive.capture, order=LOG_ORDER)
         return start_stream(polls, self._warehouse, "catalog_capture", capture, every)
