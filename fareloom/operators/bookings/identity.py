@@ -23,7 +23,8 @@ PASSENGER_RECORD = ("source_system", "booking_id", "passenger_name")
 def _evidence(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
     """Each ``node`` with a clue that the columns make up, where none of them is null."""
     clue = F.array(*(F.col(name).cast("string") for name in columns))
-    return rows.dropna(subset=list(columns)).select(clue.alias("clue"), F.lit(kind).alias("kind"), "node", "source_system")
+    complete = rows.dropna(subset=list(columns))
+    return complete.select(clue.alias("clue"), F.lit(kind).alias("kind"), "node", "source_system")
 
 
 def _tickets(rows: DataFrame) -> DataFrame:
@@ -102,14 +103,14 @@ def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame
     people = rows.where(is_person)
     seats = people.dropna(subset=list(DEPARTURE))
     member = F.col("frequent_flyer_number")
-    memberships = people.where(member.isNotNull()).groupBy("name").agg((F.min(member) != F.max(member)).alias("several"))
+    claims = people.where(member.isNotNull()).groupBy("name").agg((F.min(member) != F.max(member)).alias("several"))
     evidence = union_all(
         [
             _tickets(people),
             _evidence(people, "member", "frequent_flyer_number"),
             _evidence(seats, "seat", *DEPARTURE, "name"),
             materialize(_evidence(_misspelt_seats(seats, max_edits), "seat", *DEPARTURE, "name")),
-            _evidence(people.join(memberships.where("several"), "name", "left_anti"), "name", "name"),
+            _evidence(people.join(claims.where("several"), "name", "left_anti"), "name", "name"),
         ]
     )
     return _with_group(rows.select(*PASSENGER_RECORD, "node", "name").distinct(), evidence).select(

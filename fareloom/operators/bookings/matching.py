@@ -66,8 +66,9 @@ def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
     longer = _signatures(names, [(0, piece, 0) for piece in range(pieces)], pieces, "longer")
     shorter = _signatures(names, _probes(max_edits), pieces, "shorter")
     distance = F.levenshtein("shorter.name", "longer.name", max_edits)
+    # Both sides are many times larger than the names from which Spark would estimate them.
     return (
-        shorter.join(longer, ["signature", *DEPARTURE])
+        shorter.join(longer.hint("merge"), ["signature", *DEPARTURE])
         .where((F.col("shorter.source_system") != F.col("longer.source_system")) & (distance >= 0))
         .select(
             *DEPARTURE,
@@ -81,7 +82,8 @@ def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
 
 def cross_source_matches(segments: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair of bookings from different sources that list nearly the same name on one departure."""
-    entries = materialize(named_passengers(segments).select(*DEPARTURE, "source_system", "booking_id", "name").distinct())
+    listed = named_passengers(segments).select(*DEPARTURE, "source_system", "booking_id", "name")
+    entries = materialize(listed.distinct())
     matches = similar_names(entries, max_edits)
     described = []
     for side in "ab":

@@ -83,7 +83,11 @@ def passenger_mix(segments: DataFrame) -> DataFrame:
     per_source = (
         segments.where("is_live")
         .groupingSets(subsets, "source_system", *cabin)
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("seats"), F.count_distinct("booking_id").alias("bookings"))
+        .agg(
+            F.grouping_id().alias("level"),
+            F.count("*").alias("seats"),
+            F.count_distinct("booking_id").alias("bookings"),
+        )
     )
     rest = ("level", *cabin)
     cube = per_source.groupingSets([("source_system", *rest), rest], "source_system", *rest).agg(

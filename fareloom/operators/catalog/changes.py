@@ -21,9 +21,13 @@ def _steps(versions: DataFrame) -> DataFrame:
 
 
 def _both_sides(steps: DataFrame, contents: DataFrame) -> DataFrame:
-    """Each step with the ``contents`` rows of its two versions; ``is_later`` tells which is which."""
+    """Each step with the ``contents`` rows of its two versions; ``is_later`` tells which is which.
+
+    Spark takes the size of unnested rows from the compressed documents behind them, far too low.
+    The hint keeps it from broadcasting them.
+    """
     sides = steps.select(*_STEP, F.explode(F.array_compact(F.array("previous_row_id", "row_id"))).alias("version"))
-    joined = sides.join(contents.withColumnRenamed("row_id", "version"), "version")
+    joined = sides.join(contents.withColumnRenamed("row_id", "version").hint("merge"), "version")
     return joined.withColumn("is_later", F.col("version") == F.col("row_id"))
 
 
@@ -36,7 +40,7 @@ def _later(column: str) -> Column:
 
 
 def _list_prices(prices: DataFrame) -> DataFrame:
-    return prices.select("row_id", F.lit("PRICE").alias("attribute"), *PRICE_KEY, F.col("amount").alias("value")).dropna()
+    return prices.selectExpr("row_id", "'PRICE' AS attribute", *PRICE_KEY, "amount AS value").dropna()
 
 
 def _value_changes(steps: DataFrame, values: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def _value_changes(steps: DataFrame, values: DataFrame) -> DataFrame:
 
 def catalog_change_feed(versions: DataFrame, items: DataFrame, prices: DataFrame) -> DataFrame:
     """Every list price and quota that a version adds, removes or changes."""
-    quotas = items.select("row_id", F.lit("QUOTA").alias("attribute"), "item_name", F.col("quota_limit").alias("value"))
+    quotas = items.selectExpr("row_id", "'QUOTA' AS attribute", "item_name", "quota_limit AS value")
     values = _list_prices(prices).unionByName(quotas.dropna(), allowMissingColumns=True)
     changes = _value_changes(_steps(versions), values.withColumn("value", F.col("value").cast("decimal(21,2)")))
     return changes.withColumn("change_type", change_type(F.col("previous_value"), F.col("current_value")))
@@ -71,7 +75,7 @@ def catalog_price_history(versions: DataFrame, prices: DataFrame) -> DataFrame:
     in_force = last_per_key(versions.dropna(subset="effective_date"), ["hub", "effective_date"], version_order())
     changes = _value_changes(with_predecessor(in_force), _list_prices(prices))
     key = ("hub", *PRICE_KEY)
-    starts = changes.select(*key, F.col("effective_date").alias("valid_from"), F.col("current_value").alias("list_price"))
+    starts = changes.selectExpr(*key, "effective_date AS valid_from", "current_value AS list_price")
     intervals = OrderedRows.of(starts, key, F.col("valid_from")).with_next("valid_to", F.col("valid_from")).rows
     return intervals.dropna(subset="list_price").select(*key, "valid_from", "valid_to", "list_price")
 

@@ -57,7 +57,11 @@ def catalog_activation_log(polls: DataFrame, archive_files: DataFrame) -> DataFr
         .with_previous("content_before", content)
         .with_running_count("activation", ~content.eqNullSafe(F.col("content_before")))
         .rows.groupBy(*CONTENT, F.col("activation").cast("int").alias("activation"))
-        .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("polls"))
+        .agg(
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("polls"),
+        )
     )
     archived = materialize(accepted(fingerprint(archive_files)).select(*CONTENT).distinct())
     history = {"debut": F.min("activation"), "is_archived": F.bool_or(F.col("activation").isNull())}

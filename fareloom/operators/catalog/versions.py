@@ -69,28 +69,28 @@ def plan_dimension(documents: DataFrame) -> DataFrame:
     product_schema = f"array<{text_fields('name', 'category', 'network', 'tripType')}>"
     listings = with_items(documents.withColumn("products", F.try_variant_get("document", "$.products", product_schema)))
     product = F.get(F.filter("products", lambda candidate: candidate["name"] == F.col("product_code")), 0)
-    attributes = ("item_pretty_name", "visible", "product_code", "quota_limit")
+    description = F.struct(
+        "item_pretty_name",
+        "visible",
+        "product_code",
+        "quota_limit",
+        product["category"].alias("category"),
+        product["network"].alias("network"),
+        product["tripType"].alias("trip_type"),
+    )
+    recency = F.struct(version_order(), -F.col("item_position"))
     current = catalog_current(documents).select("row_id", F.lit(True).alias("is_current"))
     plans = (
         listings.dropna(subset="item_name")
-        .select("hub", "item_name", "row_id", "effective_date", "detected_ts", "item_position", *attributes, product.alias("product"))
-        .join(current, "row_id", "left")
         .groupBy("hub", "item_name")
         .agg(
-            F.max_by(F.struct(*attributes, "product"), F.struct(version_order(), -F.col("item_position"))).alias("last"),
+            F.max_by(F.struct("row_id", description.alias("plan")), recency).alias("last"),
             F.count_distinct("row_id").alias("versions"),
             F.min("effective_date").alias("first_effective_date"),
-            (F.count("is_current") > 0).alias("is_current"),
         )
     )
-    return plans.select(
-        "hub",
-        "item_name",
-        *(f"last.{name}" for name in attributes),
-        "last.product.category",
-        "last.product.network",
-        F.col("last.product.tripType").alias("trip_type"),
-        "versions",
-        "first_effective_date",
-        "is_current",
+    return (
+        plans.join(current, F.col("last.row_id") == F.col("row_id"), "left")
+        .select("hub", "item_name", "last.plan.*", "versions", "first_effective_date", "is_current")
+        .fillna({"is_current": False})
     )

@@ -106,8 +106,11 @@ def pagerank(
     for _ in range(steps):
         sent = moves.where(~is_inner).join(state.withColumnRenamed("node", "origin"), "origin")
         flows = sent.select(F.col("destination").alias("node"), (F.col("visits") * F.col("chance")).alias("flow"))
-        nodes = union_all([state.withColumn("flow", F.lit(1 - damping)), flows]).groupBy("node")
-        fed = nodes.agg(F.max("outgoing").alias("outgoing"), F.max("visits").alias("before"), F.sum("flow").alias("inflow"))
+        fed = (
+            union_all([state.withColumn("flow", F.lit(1 - damping)), flows])
+            .groupBy("node")
+            .agg(F.max("outgoing").alias("outgoing"), F.max("visits").alias("before"), F.sum("flow").alias("inflow"))
+        )
         state = materialize(_settle_blocks(fed.withColumn("block", block_of("node")), inner_moves, steps))
         total, change = state.agg(F.sum("visits"), F.sum(F.abs(F.col("visits") - F.col("before")))).first()
         if blocks == 1 or 2 * change / (1 - damping) < tolerance * total:

@@ -100,7 +100,8 @@ def quality_report(models: Models, rules: Sequence[Rule] = WAREHOUSE_RULES) -> D
         evaluate(_offending_values(models, rule), [outcome(rule, F.count("*"))])
         for rule in _applicable(models, rules, UNIQUE, ACCEPTED_VALUES)
     ]
-    return union_all(null_counts + value_counts).select(F.inline("outcomes")).withColumn("passed", F.col("failures") == 0)
+    report = union_all(null_counts + value_counts).select(F.inline("outcomes"))
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def catalog_quality_report(

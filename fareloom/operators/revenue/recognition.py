@@ -97,10 +97,11 @@ def charges(events: DataFrame, clients: DataFrame, *extra_columns: str) -> DataF
     payments = deduplicate_events(events, *needed).where("is_success").dropna(subset=list(identity))
     zones = clients.groupBy("client_code").agg(F.collect_set(known_zone(F.col("reporting_timezone"))).alias("zones"))
     local_date = F.array_min(F.transform("zones", lambda zone: date_in_zone(F.col("event_ts_utc"), zone)))
+    recognized = ("recognition_month", "billing_period", "mrr_native")
     return (
         _placed(payments.join(zones, "client_code", "left"), local_date)
         .dropna(subset="recognition_month")
         .transform(with_billing_period)
         .transform(with_monthly_amount)
-        .select("row_id", "event_ts_utc", *identity, "recognition_month", "billing_period", "mrr_native", *extra_columns)
+        .select("row_id", "event_ts_utc", *identity, *recognized, *extra_columns)
     )

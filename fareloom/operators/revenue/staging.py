@@ -135,4 +135,5 @@ def deduplicate_events(events: DataFrame, *columns: str) -> DataFrame:
         events = events.select("row_id", "event_id", "event_ts_utc", *columns)
     keyed = events.withColumn("_anonymous_row", F.when(F.col("event_id").isNull(), F.col("row_id")))
     earliest = F.struct(F.col("event_ts_utc").isNull(), "event_ts_utc", "row_id")
-    return first_per_key(keyed, ["event_id", "_anonymous_row"], earliest, deliveries=F.count("*")).drop("_anonymous_row")
+    firsts = first_per_key(keyed, ["event_id", "_anonymous_row"], earliest, deliveries=F.count("*"))
+    return firsts.drop("_anonymous_row")

@@ -15,7 +15,7 @@ from fareloom.operators.frames import union_all
 from fareloom.operators.quality.checks import quality_report
 from fareloom.operators.quality.rules import WAREHOUSE_RULES, Rule
 from fareloom.plans import intake
-from fareloom.plans.models import BOOKINGS, CATALOG, RAW_VIEWS, REVENUE, SUBJECTS, Models, Staged, Subject
+from fareloom.plans.models import BOOKINGS, CATALOG, RAW_VIEWS, REVENUE, SUBJECTS, TABLE_LAYERS, Models, Staged, Subject
 from fareloom.session import run_together
 from fareloom.sources.landing import LandingZone
 from fareloom.sources.warehouse import ANALYTICS, AUDIT, QUARANTINE, RAW, Warehouse
@@ -29,12 +29,11 @@ class Build:
 
     def summary(self) -> DataFrame:
         """One row per model: its layer, whether it is a table or a view, and the rows a reader finds."""
-        table_layers = {name: layer for subject in SUBJECTS for name, layer in subject.table_layers.items()}
         return union_all(
             rows.agg(
                 F.lit(name).alias("model"),
-                F.lit(RAW if name in RAW_VIEWS.values() else table_layers.get(name, ANALYTICS)).alias("layer"),
-                F.lit("table" if name in table_layers else "view").alias("materialization"),
+                F.lit(RAW if name in RAW_VIEWS.values() else TABLE_LAYERS.get(name, ANALYTICS)).alias("layer"),
+                F.lit("table" if name in TABLE_LAYERS else "view").alias("materialization"),
                 F.count("*").alias("row_count"),
             )
             for name, rows in self.models.items()
@@ -71,12 +70,14 @@ def build_warehouse(
     strict: bool = False,
     file_pattern: str | None = None,
     rules: Sequence[Rule] = WAREHOUSE_RULES,
+    database_prefix: str | None = None,
 ) -> Build:
     """Rebuild the subjects from all landed files whose names match ``file_pattern``.
 
     Each record is parsed once, for both the quarantine and the tables. Rejected records and failed
     assertions do not stop the build; they are stored and published as ``feed_quarantine`` and
     ``quality_report``. With ``strict``, a rejected record stops it before any table is replaced.
+    With ``database_prefix``, the tables are also registered in the metastore, one database per layer.
     """
     zone, warehouse = LandingZone(spark, landing_root, file_pattern), Warehouse(spark, output_root)
     screened = {feed: intake.screen(feed, zone.read(feed)) for subject in subjects for feed in subject.feeds}
@@ -90,6 +91,9 @@ def build_warehouse(
         for rows in screened.values():
             rows.unpersist()
 
+    if database_prefix:
+        for name in tables:
+            warehouse.register_table(TABLE_LAYERS[name], name, database_prefix)
     models = {subject.name: _publish(warehouse, subject, tables) for subject in subjects}
     if BOOKINGS in subjects:
         models[BOOKINGS.name] |= {name: warehouse.publish_view(name, staged[feed]) for feed, name in RAW_VIEWS.items()}

@@ -130,15 +130,23 @@ BOOKINGS = Subject(
 REVENUE = Subject(
     name="revenue",
     feeds=REVENUE_FEEDS,
-    table_layers=dict.fromkeys(("stg_subscription_events", "stg_clients", "stg_fx_rates", "stg_fx_rates_monthly"), STAGING),
+    table_layers={
+        "stg_subscription_events": STAGING,
+        "stg_clients": STAGING,
+        "stg_fx_rates": STAGING,
+        "stg_fx_rates_monthly": STAGING,
+    },
     write_tables=_revenue_tables,
     views=_revenue_views,
 )
 CATALOG = Subject(
     name="catalog",
     feeds=(CATALOGS,),
-    table_layers=dict.fromkeys(("stg_catalog_versions", "stg_catalog_items", "stg_catalog_prices"), STAGING),
+    table_layers={"stg_catalog_versions": STAGING, "stg_catalog_items": STAGING, "stg_catalog_prices": STAGING},
     write_tables=_catalog_tables,
     views=_catalog_views,
 )
 SUBJECTS = (BOOKINGS, REVENUE, CATALOG)
+
+# The layer of every stored table.
+TABLE_LAYERS = {name: layer for subject in SUBJECTS for name, layer in subject.table_layers.items()}

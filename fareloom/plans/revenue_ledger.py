@@ -26,12 +26,13 @@ def _native_totals(renewals: DataFrame) -> DataFrame:
 
 def _in_euros(totals: DataFrame, quotes: DataFrame) -> DataFrame:
     rate = F.col("rate")
+    unconverted = F.when(rate.isNull(), F.col("fact_rows")).otherwise(F.col("unpriced_rows"))
     return (
         with_monthly_rate(totals, quotes, "currency_native", "recognition_month", "rate")
         .groupBy(*TENANT_MONTH)
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
-            F.sum(F.when(rate.isNull(), F.col("fact_rows")).otherwise(F.col("unpriced_rows"))).alias("unconverted_rows"),
+            F.sum(unconverted).alias("unconverted_rows"),
             F.sum(total_to_eur(F.col("mrr_native"), rate)).cast(EUR_TOTAL).alias("mrr_eur"),
         )
     )

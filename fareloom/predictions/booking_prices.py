@@ -13,11 +13,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.expressions import named
 from fareloom.operators.bookings.dimensions import BOOKING
 from fareloom.operators.bookings.pricing import PRICED_SYSTEM, booking_revenue
 from fareloom.operators.bookings.segments import SEGMENT
 from fareloom.operators.bookings.traffic import ROUTE
-from fareloom.functions.expressions import named
 from fareloom.predictions.fitting import fit_and_store, flag, with_blank_examples
 from fareloom.sources.scratch import materialize
 
@@ -80,7 +80,10 @@ def estimate_prices(standardized: DataFrame, monthly_rates: DataFrame, cutoff: d
     """
     features = booking_features(standardized)
     actuals = booking_revenue(standardized, monthly_rates).select(
-        "booking_id", F.lit(PRICED_SYSTEM).alias("source_system"), "booking_month", F.col("total_eur").alias("actual_eur")
+        "booking_id",
+        F.lit(PRICED_SYSTEM).alias("source_system"),
+        "booking_month",
+        F.col("total_eur").alias("actual_eur"),
     )
     is_priced = F.col("actual_eur") > 0
     split = F.when(is_priced & (F.col("booking_month") < cutoff), "TRAIN").when(is_priced, "TEST").otherwise("UNPRICED")

@@ -46,8 +46,9 @@ def _log_odds(history: Column, prior_attempts: int) -> Column:
 def attempt_features(events: DataFrame) -> DataFrame:
     """Each distinct attempt with its outcome, and features that use nothing from its own time or later."""
     details = ("phase", "billing_period_hint", "paid_from_date", "quota_from_date", "quota_to_date")
-    once = deduplicate_events(events, "is_success", *SUBSCRIPTION, *details).dropna(subset=["is_success", "event_ts_utc"])
-    attempts = materialize(once.withColumns({"failed": ~F.col("is_success"), "day": F.col("event_ts_utc").cast("date")}))
+    once = deduplicate_events(events, "is_success", *SUBSCRIPTION, *details)
+    dated = once.withColumns({"failed": ~F.col("is_success"), "day": F.col("event_ts_utc").cast("date")})
+    attempts = materialize(dated.dropna(subset=["failed", "day"]).drop("event_id"))
     own, period = F.col("own"), F.col("billing_period")
     features = {
         "is_annual": flag(period == "ANNUAL"),

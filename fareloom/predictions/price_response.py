@@ -67,13 +67,13 @@ def price_response(decisions: DataFrame) -> DataFrame:
         F.count_if(raised & churned).alias("raised_churned"),
         F.avg(F.when(raised, F.col("price_change"))).alias("average_rise"),
     )
-    baseline, exposed = F.col("baseline_churn"), F.col("raised_renewals")
+    baseline, exposed, left = F.col("baseline_churn"), F.col("raised_renewals"), F.col("steady_churned")
     by_period = [["billing_period"], ["client_code", "billing_period"]]
-    plans = _pooled(materialize(plans), "baseline_churn", F.col("steady_churned"), "steady_renewals", BASELINE_PRIOR, by_period)
+    plans = _pooled(materialize(plans), "baseline_churn", left, "steady_renewals", BASELINE_PRIOR, by_period)
     excess = F.col("raised_churned") - exposed * baseline
     plans = _pooled(plans, "churn_uplift", excess, "raised_renewals", UPLIFT_PRIOR, [["client_code"]])
 
     unbounded = baseline + F.col("churn_uplift")
     after_rise = F.when(unbounded < 0, 0.0).when(unbounded > 1, 1.0).otherwise(unbounded)
-    kept_billing = (1 + F.col("average_rise")) * (1 - after_rise)
-    return plans.withColumns({"churn_after_rise": after_rise, "revenue_effect": F.try_divide(kept_billing, 1 - baseline) - 1})
+    billing_ratio = F.try_divide((1 + F.col("average_rise")) * (1 - after_rise), 1 - baseline)
+    return plans.withColumns({"churn_after_rise": after_rise, "revenue_effect": billing_ratio - 1})

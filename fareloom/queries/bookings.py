@@ -77,7 +77,8 @@ def booking_entities(spark: SparkSession, store: str) -> DataFrame:
         warehouse.write_table(ANALYTICS, "booking_passengers", parts.passengers),
         warehouse.write_table(ANALYTICS, "booking_flight_segments", parts.flight_segments),
     )
-    return warehouse.write_table(ANALYTICS, "booking_headers", dimensions.booking_headers(rows, stored)).drop("booking_sk")
+    headers = dimensions.booking_headers(rows, stored)
+    return warehouse.write_table(ANALYTICS, "booking_headers", headers).drop("booking_sk")
 
 
 def route_summary_approx(spark: SparkSession, store: str) -> DataFrame:

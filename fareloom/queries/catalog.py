@@ -8,9 +8,8 @@ from fareloom.operators.catalog.staging import catalog_items, catalog_prices, ca
 from fareloom.plans.build import build_catalog
 from fareloom.plans.catalog_archive import CatalogArchive
 from fareloom.queries import inputs
-from fareloom.session import run_together
 from fareloom.sources.feeds import CATALOGS
-from fareloom.sources.scratch import materialize, scratch_path
+from fareloom.sources.scratch import scratch_path
 from fareloom.sources.store import LandingStore
 from fareloom.sources.warehouse import ANALYTICS, Warehouse
 
@@ -50,18 +49,18 @@ def catalog_current(spark: SparkSession, store: str) -> DataFrame:
 
 def dim_plan(spark: SparkSession, store: str) -> DataFrame:
     """Store every plan ever offered, with its latest attributes and its product."""
-    plans = versions.plan_dimension(materialize(inputs.catalogs(spark, store)))
+    plans = versions.plan_dimension(inputs.catalogs(spark, store))
     return Warehouse.temporary(spark).write_table(ANALYTICS, "dim_plan", plans)
 
 
 def catalog_schema_drift(spark: SparkSession, store: str) -> DataFrame:
     """The JSON fields, at any depth, that appear or vanish between consecutive versions."""
-    return changes.catalog_schema_drift(materialize(inputs.catalogs(spark, store)))
+    return changes.catalog_schema_drift(inputs.catalogs(spark, store))
 
 
 def catalog_rule_changes(spark: SparkSession, store: str) -> DataFrame:
     """The fields of a plan, undeclared business rules included, that change between versions."""
-    return changes.catalog_rule_changes(materialize(inputs.catalogs(spark, store)))
+    return changes.catalog_rule_changes(inputs.catalogs(spark, store))
 
 
 def catalog_change_feed(spark: SparkSession, store: str) -> DataFrame:
@@ -84,18 +83,9 @@ def catalog_activation_log(spark: SparkSession, store: str) -> DataFrame:
 
 def renewal_price_audit(spark: SparkSession, store: str) -> DataFrame:
     """Every charge compared with the list price in force when it was made."""
-    charges, history = run_together(
-        spark, [lambda: inputs.charges(spark, store, *pricing.PLAN_COLUMNS), lambda: catalog_price_history(spark, store)]
-    )
-    return pricing.renewal_price_audit(charges, history)
+    return pricing.renewal_price_audit(*inputs.charges_beside(spark, store, changes.catalog_price_history))
 
 
 def price_change_exposure(spark: SparkSession, store: str) -> DataFrame:
     """Each price change with the subscribers on that plan, and the change in billing if all renew."""
-
-    def price_changes() -> DataFrame:
-        catalog = inputs.catalog_tables(spark, store)
-        return materialize(changes.price_changes(catalog.versions, catalog.prices))
-
-    charges, changed = run_together(spark, [lambda: inputs.charges(spark, store, *pricing.PLAN_COLUMNS), price_changes])
-    return pricing.price_change_exposure(charges, changed)
+    return pricing.price_change_exposure(*inputs.charges_beside(spark, store, changes.price_changes))

@@ -1,6 +1,6 @@
 """The staged relations that queries start from, derived on demand from a landing store."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import moment
 from fareloom.operators.bookings.segments import current_segments
 from fareloom.operators.bookings.staging import standardize_bookings
+from fareloom.operators.catalog.pricing import PLAN_COLUMNS
 from fareloom.operators.catalog.staging import catalog_items, catalog_prices, catalog_versions
 from fareloom.operators.revenue import recognition
 from fareloom.operators.revenue.fx import monthly_fx_rates
 from fareloom.operators.revenue.staging import stage_clients
 from fareloom.plans import intake
+from fareloom.session import run_together
 from fareloom.sources.feeds import BOOKING_FEEDS, CATALOGS, FX_QUOTES, RENEWALS, TENANTS, Feed
 from fareloom.sources.landing import LandingZone
 from fareloom.sources.scratch import materialize, scratch_path
@@ -109,3 +111,17 @@ def catalog_tables(spark: SparkSession, store: str) -> CatalogTables:
     documents = catalogs(spark, store)
     items = catalog_items(documents)
     return CatalogTables(catalog_versions(documents), items, catalog_prices(items))
+
+
+def charges_beside(
+    spark: SparkSession, store: str, price_report: Callable[[DataFrame, DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """The charges with their plans, and a report on the catalog's versions and prices, both stored."""
+    catalog = catalog_tables(spark, store)
+    return run_together(
+        spark,
+        [
+            lambda: charges(spark, store, *PLAN_COLUMNS),
+            lambda: materialize(price_report(catalog.versions, catalog.prices)),
+        ],
+    )

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators.bookings.segments import current_segments
-from fareloom.operators.catalog.pricing import PLAN_COLUMNS
+from fareloom.operators.catalog.changes import catalog_price_history
 from fareloom.predictions import booking_prices, cancellations, churn, demand, payment_failures, price_response
-from fareloom.queries import catalog, inputs
-from fareloom.session import run_together
+from fareloom.queries import inputs
 from fareloom.sources.feeds import AMADEUS, SABRE
 from fareloom.sources.scratch import materialize, scratch_path
 
@@ -39,13 +38,11 @@ def booking_price_model(spark: SparkSession, store: str, cutoff: date = inputs.H
 def route_demand_forecast(spark: SparkSession, store: str, first_month: date = date(2025, 10, 1)) -> DataFrame:
     """Three months of seats on every route, forecast from what had landed when the first began."""
     rows = materialize(inputs.standardized(spark, store))
-    forecast = demand.forecast_route_demand(current_segments(rows.where(inputs.landed_before(first_month))), first_month)
-    return demand.with_actual_seats(forecast, current_segments(rows))
+    known = current_segments(rows.where(inputs.landed_before(first_month)))
+    return demand.with_actual_seats(demand.forecast_route_demand(known, first_month), current_segments(rows))
 
 
 def price_response_model(spark: SparkSession, store: str) -> DataFrame:
     """How much list price rises add to churn, by tenant and plan."""
-    charges, history = run_together(
-        spark, [lambda: inputs.charges(spark, store, *PLAN_COLUMNS), lambda: catalog.catalog_price_history(spark, store)]
-    )
+    charges, history = inputs.charges_beside(spark, store, catalog_price_history)
     return price_response.price_response(price_response.renewal_decisions(charges, history))

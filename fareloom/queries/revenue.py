@@ -160,7 +160,8 @@ def subscription_spells(spark: SparkSession, store: str) -> DataFrame:
 def paying_subscriptions_approx(spark: SparkSession, store: str) -> DataFrame:
     """Store one small sketch per tenant and month, and estimate monthly and yearly payers from them."""
     summaries = estimates.payer_summaries(inputs.renewals(spark, store))
-    return estimates.paying_subscriptions(Warehouse.temporary(spark).write_table(ANALYTICS, "payer_summaries", summaries))
+    stored = Warehouse.temporary(spark).write_table(ANALYTICS, "payer_summaries", summaries)
+    return estimates.paying_subscriptions(stored)
 
 
 def charge_quantiles_approx(spark: SparkSession, store: str) -> DataFrame:

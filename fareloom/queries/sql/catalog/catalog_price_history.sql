@@ -13,10 +13,9 @@ SELECT
     hub, item_name, currency, billing_period,
     min(effective_date) AS valid_from, last(replaced_at ORDER BY step) AS valid_to, list_price
 FROM (
-    SELECT
-        *,
-        step - row_number() OVER (PARTITION BY hub, item_name, currency, billing_period, list_price ORDER BY step) AS run
+    SELECT *, step - row_number() OVER at_this_price AS run
     FROM in_force
     JOIN list_prices USING (row_id)
+    WINDOW at_this_price AS (PARTITION BY hub, item_name, currency, billing_period, list_price ORDER BY step)
 )
 GROUP BY hub, item_name, currency, billing_period, list_price, run

@@ -13,7 +13,9 @@ WITH RECURSIVE nodes (row_id, path, is_member, node) AS (
 shapes AS (
     SELECT row_id, coalesce(list(DISTINCT path) FILTER (is_member), []) AS paths FROM nodes GROUP BY row_id
 )
-SELECT hub, row_id, previous_row_id, json_path, if(list_contains(later_paths, json_path), 'ADDED', 'REMOVED') AS change_type
+SELECT
+    hub, row_id, previous_row_id, json_path,
+    if(list_contains(later_paths, json_path), 'ADDED', 'REMOVED') AS change_type
 FROM (
     SELECT
         version.*, earlier.paths AS earlier_paths, later.paths AS later_paths,

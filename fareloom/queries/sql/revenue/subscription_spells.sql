@@ -4,7 +4,9 @@ WITH days AS (
     FROM (SELECT *, unnest(range(quota_to_date - quota_from_date + 1)) AS step FROM paid_periods)
 ),
 spells AS (
-    SELECT client_code, subscription_id, min(day) AS spell_start, max(day) AS spell_end, count(DISTINCT row_id) AS renewals
+    SELECT
+        client_code, subscription_id,
+        min(day) AS spell_start, max(day) AS spell_end, count(DISTINCT row_id) AS renewals
     FROM (
         SELECT *, day - (dense_rank() OVER (PARTITION BY client_code, subscription_id ORDER BY day))::INTEGER AS spell
         FROM days

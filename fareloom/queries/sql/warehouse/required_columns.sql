@@ -9,7 +9,8 @@ FROM (VALUES
     ('stg_subscription_events', 'currency_native amount_native event_ts_utc'),
     ('dim_bookings', 'booking_sk booking_id source_system'),
     ('dim_client', 'client_code reporting_timezone reporting_currency'),
-    ('fct_mrr_alloc', 'client_code subscription_id recognition_month billing_period currency_native mrr_native mrr_eur'),
+    ('fct_mrr_alloc', 'client_code subscription_id recognition_month billing_period'),
+    ('fct_mrr_alloc', 'currency_native mrr_native mrr_eur'),
     ('mart_customer__mrr_monthly', 'client_code recognition_month'),
     ('mart_internal__mrr_monthly_eur', 'recognition_month')
 ) AS required (model, names)

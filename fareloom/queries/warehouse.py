@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fareloom.operators.bookings.dimensions import booking_dimension
 from fareloom.operators.frames import union_all
-from fareloom.operators.quality import audits, checks
+from fareloom.operators.quality import anomalies, audits, checks
 from fareloom.operators.revenue.fx import monthly_fx_rates
 from fareloom.operators.revenue.recognition import mrr_fact, recognized_renewals
 from fareloom.plans import intake
@@ -16,7 +16,7 @@ from fareloom.plans.build import build_warehouse, write_tables
 from fareloom.plans.models import BOOKINGS, REVENUE, Models
 from fareloom.queries import inputs
 from fareloom.session import run_together
-from fareloom.sources import files, registry
+from fareloom.sources import registry
 from fareloom.sources.feeds import ALL_FEEDS, CATALOGS, FX_QUOTES, RENEWALS, VUELING, WAREHOUSE_FEEDS
 from fareloom.sources.landing import LandingZone
 from fareloom.sources.scratch import materialize, scratch_path
@@ -49,16 +49,9 @@ def source_registration(spark: SparkSession, store: str, cutoff: date = inputs.H
 def landing_inventory(spark: SparkSession, store: str) -> DataFrame:
     """Restore the document feeds to their own paths, and publish a listing of the files with their sizes."""
     source, zone = LandingStore(spark, store), LandingZone(spark, scratch_path(spark, "landing"))
-    deliveries = union_all(
-        source.read(feed).select("file_path", F.struct("landed_at", "row_id", F.lit(feed.name).alias("feed"), "payload").alias("file"))
-        for feed in (VUELING, CATALOGS)
-    )
-    # As in any folder, a later delivery to the same path replaces the earlier one.
-    latest = deliveries.where(F.col("file.payload") != "").groupBy("file_path").agg(F.max("file").alias("file"))
-    documents = materialize(latest.select("file_path", "file.feed", "file.payload"))
-    files.make_folder(spark, zone.root)
-    files.write_documents(documents, zone.root)
-    listing = zone.inventory().drop("feed").join(documents.drop("payload"), "file_path", "left")
+    feeds = (VUELING, CATALOGS)
+    restored = zone.restore(union_all(source.read(feed).withColumn("feed", F.lit(feed.name)) for feed in feeds))
+    listing = zone.inventory().drop("feed").join(restored.select("file_path", "feed"), "file_path", "left")
     listing.createOrReplaceTempView("landing_inventory")
     return listing.select("feed", "file_path", "size_bytes")
 
@@ -90,10 +83,10 @@ def quality_null_rows(spark: SparkSession, store: str) -> DataFrame:
     events, rates = materialize(inputs.events(spark, store)), inputs.daily_rates(spark, store)
     fact = mrr_fact(events, inputs.clients(spark, store), monthly_fx_rates(rates))
     feed_names = {system: feed.name for feed, system in intake.SOURCE_SYSTEMS.items()}
-    bookings = inputs.bookings(spark, store).withColumn("feed", F.col("source_system")).replace(feed_names, subset=["feed"])
+    bookings = inputs.bookings(spark, store).withColumn("feed", F.col("source_system"))
     return checks.null_rows(
         {
-            "stg_bookings": bookings,
+            "stg_bookings": bookings.replace(feed_names, subset=["feed"]),
             "stg_fx_rates": rates.withColumn("feed", F.lit(FX_QUOTES.name)),
             "stg_subscription_events": events.withColumn("feed", F.lit(RENEWALS.name)),
             "fct_mrr_alloc": fact.withColumn("feed", F.lit(RENEWALS.name)),
@@ -117,9 +110,8 @@ def quality_duplicate_keys(spark: SparkSession, store: str) -> DataFrame:
 def quality_unaccepted_values(spark: SparkSession, store: str) -> DataFrame:
     """The values outside the declared value lists, with their frequency."""
     events, clients = materialize(inputs.events(spark, store)), inputs.clients(spark, store)
-    return checks.unaccepted_values(
-        {"stg_clients": clients, "stg_subscription_events": events, "fct_mrr_alloc": recognized_renewals(events, clients)}
-    )
+    fact = recognized_renewals(events, clients)
+    return checks.unaccepted_values({"stg_clients": clients, "stg_subscription_events": events, "fct_mrr_alloc": fact})
 
 
 def catalog_quality_report(spark: SparkSession, store: str) -> DataFrame:
@@ -141,3 +133,19 @@ def renewal_reconciliation(spark: SparkSession, store: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, store: str) -> DataFrame:
     """How late each tenant's events arrive, to decide when a month can be closed."""
     return audits.feed_freshness(inputs.events(spark, store))
+
+
+def fx_rate_outliers(spark: SparkSession, store: str) -> DataFrame:
+    """Quotes far from those of the neighbouring days, and whether they value a whole month."""
+    return anomalies.fx_rate_outliers(inputs.daily_rates(spark, store))
+
+
+def event_conflicts(spark: SparkSession, store: str) -> DataFrame:
+    """Event ids whose deliveries disagree, so that deduplication has to choose between them."""
+    return anomalies.event_conflicts(inputs.events(spark, store))
+
+
+def tenant_config_issues(spark: SparkSession, store: str) -> DataFrame:
+    """Tenants whose settings drop, double or misdate revenue, with the renewals that are affected."""
+    events, clients = inputs.events(spark, store), inputs.clients(spark, store)
+    return anomalies.tenant_config_issues(events, clients, inputs.daily_rates(spark, store))

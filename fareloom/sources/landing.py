@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import epoch
 from fareloom.functions.text import percent_decode, percent_encode
+from fareloom.operators.grouping import last_per_key
 from fareloom.session import run_together
 from fareloom.sources import files
 from fareloom.sources.feeds import ALL_FEEDS, Feed, FeedSource, Layout
+from fareloom.sources.scratch import materialize
 
 # A separator that never occurs keeps a record in one column, whether or not it is quoted whole.
 _CSV_OPTIONS = {"header": "true", "sep": "\x01", "escape": '"'}
@@ -54,8 +56,9 @@ class LandingZone:
         if feed.layout is Layout.DOCUMENTS:
             # Spark does not see empty files, and an empty delivery belongs in the quarantine.
             payload = F.when(text == "", "\n").otherwise(text)
+            documents = records.withColumns({"file_path": _numbered_path(feed), "payload": payload})
             files.make_folder(self.spark, self.folder(feed))
-            files.write_documents(records.withColumns({"file_path": _numbered_path(feed), "payload": payload}), self.root)
+            files.write_documents(documents, self.root)
             return
         # To JSON a tab is what a line break is: white space between values, an error inside a string.
         lines = records.select(F.regexp_replace(text, r"[\r\n]", "\t").alias("record")).write.mode("append")
@@ -70,6 +73,17 @@ class LandingZone:
         """Land whole feeds from another source, such as the landing store."""
         run_together(self.spark, [partial(self.land, feed, source.read(feed)) for feed in feeds])
 
+    def restore(self, documents: DataFrame) -> DataFrame:
+        """Write non-empty documents to exactly their own ``file_path``, and return those that are now files.
+
+        As in any folder, a later delivery to the same path replaces the earlier one.
+        """
+        delivered = documents.where(F.col("payload") != "")
+        latest = materialize(last_per_key(delivered, ["file_path"], F.struct("landed_at", "row_id")))
+        files.make_folder(self.spark, self.root)
+        files.write_documents(latest, self.root)
+        return latest
+
     def inventory(self) -> DataFrame:
         """One row per non-empty landed file, without opening any. Hidden files are left out.
 
@@ -113,8 +127,8 @@ def _in_utc(instant: Column) -> Column:
 
 
 def _folder_value(key: str) -> Column:
-    """The value of the path's first ``key=value`` folder, null without one."""
-    return percent_decode(F.get(F.regexp_extract_all("file_path", F.lit(f"/{key}=([^/]*)(?=/)")), 0))
+    """The value of the path's first ``key=value`` folder. Files without one share the empty value."""
+    return percent_decode(F.regexp_extract("file_path", f"/{key}=([^/]*)/", 1))
 
 
 def _numbered_path(feed: Feed) -> Column:

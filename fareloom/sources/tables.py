@@ -82,6 +82,12 @@ class StoredTable:
         """Fold all batches into one whole copy, which readers scan without combining."""
         self.replace(self.read())
 
+    def location(self) -> str:
+        """The one folder that holds the whole table, for plain Parquet readers. Compacts if need be."""
+        if len(_live(self.commits())) != 1:
+            self.compact()
+        return self.commits()[-1].path
+
     def superseded(self) -> list[str]:
         """The folders that a retention job may remove once no reader uses them.
 

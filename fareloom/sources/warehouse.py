@@ -45,6 +45,16 @@ class Warehouse:
         rows.createOrReplaceTempView(name)
         return rows
 
+    def register_table(self, layer: str, name: str, database_prefix: str) -> None:
+        """Point the external table ``<prefix>_<layer>.<name>`` at a stored table, for readers in other sessions."""
+        database = f"{database_prefix}_{layer}"
+        names = {"database": database, "table": f"{database}.{name}", "location": self.table(layer, name).location()}
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", names)
+        if self.spark.catalog.tableExists(names["table"]):
+            self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", names)
+        else:
+            self.spark.catalog.createTable(names["table"], names["location"], "parquet")
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables it feeds, so the two stay in step."""
         return f"{self.root}/checkpoints/{stream}"

@@ -12,17 +12,21 @@ from fareloom.operators.revenue.staging import stage_events, stage_fx_rates
 from fareloom.plans.revenue_ledger import RevenueLedger
 from fareloom.sources.warehouse import ANALYTICS, STATE, Warehouse
 from fareloom.streaming.channels import bundle, channel
+from fareloom.streaming.novelty import first_seen
 from fareloom.streaming.sinks import start_stream
 
 _ATTEMPT = ("event_id", "client_code", "is_success", "event_ts_utc")
 
 
 class MonthlyRevenue:
-    """Keeps each tenant's monthly MRR in euros current while events and exchange rates both arrive."""
+    """Keeps each tenant's monthly MRR in euros current while events and exchange rates both arrive.
+
+    The tenants' settings are stored when the job is created, and stay fixed while it runs.
+    """
 
     def __init__(self, warehouse: Warehouse, clients: DataFrame):
         self._warehouse = warehouse
-        self._clients = clients
+        self._clients = warehouse.table(STATE, "tenant_settings").replace(clients)
         self.ledger = RevenueLedger(warehouse)
 
     def start(self, lines: DataFrame, rate_lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -36,28 +40,32 @@ class MonthlyRevenue:
         self.ledger.merge(channel(rows, "renewals"), channel(rows, "rates"), batch)
 
 
+def _combine_rates(counts: DataFrame) -> DataFrame:
+    attempts, failures = F.sum("attempts"), F.sum("failures")
+    return counts.groupBy("client_code", "period_start").agg(
+        attempts.alias("attempts"), failures.alias("failures"), (failures / attempts).alias("failure_rate")
+    )
+
+
 class FailureRates:
     """Keeps each tenant's payment failure rate over a period that starts anew at every UTC midnight."""
 
     def __init__(self, warehouse: Warehouse, period_days: int = 7):
         self._warehouse = warehouse
         self._period_days = period_days
-        self.table = warehouse.keyed_table(ANALYTICS, "payment_failure_rates", ["client_code", "period_start"])
+        self.table = warehouse.table(ANALYTICS, "payment_failure_rates", combine=_combine_rates)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of renewal lines. An identical redelivery counts once."""
-        attempts, failures = F.count("*"), F.count_if(~F.col("is_success"))
-        day = F.col("event_ts_utc").cast("date")
-        rates = (
-            stage_events(lines)
-            .select(*_ATTEMPT)
-            .dropna()
-            .distinct()
-            .withColumn("first_day", F.explode(F.array(*(F.date_sub(day, age) for age in range(self._period_days)))))
-            .groupBy("client_code", F.col("first_day").cast("timestamp_ntz").alias("period_start"))
-            .agg(attempts.alias("attempts"), failures.alias("failures"), (failures / attempts).alias("failure_rate"))
+        attempts = first_seen(stage_events(lines), _ATTEMPT)
+        return start_stream(attempts, self._warehouse, "failure_rates", self._write, every, "update")
+
+    def _write(self, attempts: DataFrame, batch: str) -> None:
+        daily = attempts.groupBy("client_code", F.col("event_ts_utc").cast("date").alias("day")).agg(
+            F.count("*").alias("attempts"), F.count_if(~F.col("is_success")).alias("failures")
         )
-        return start_stream(rates, self._warehouse, "failure_rates", self.table.upsert, every, "update")
+        starts = F.sequence(F.date_sub("day", self._period_days - 1), "day").cast("array<timestamp_ntz>")
+        self.table.add(_combine_rates(daily.withColumn("period_start", F.explode(starts))), batch)
 
 
 class RetryMatches:

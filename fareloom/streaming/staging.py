@@ -19,6 +19,7 @@ from fareloom.sources.feeds import BOOKING_FEEDS, RENEWALS
 from fareloom.sources.tables import StoredTable
 from fareloom.sources.warehouse import QUARANTINE, STAGING, Warehouse
 from fareloom.streaming.channels import bundle, channel
+from fareloom.streaming.novelty import first_seen
 from fareloom.streaming.sinks import start_stream
 
 
@@ -51,7 +52,9 @@ class BookingStaging:
         self.table = warehouse.table(STAGING, "stg_bookings")
         self.quarantines = {feed: warehouse.table(QUARANTINE, feed.name) for feed in BOOKING_FEEDS}
 
-    def start(self, amadeus: DataFrame, sabre: DataFrame, vueling: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, amadeus: DataFrame, sabre: DataFrame, vueling: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Start on the three streams of landed records. A quiet feed does not hold up the others."""
         streams = zip(BOOKING_FEEDS, (amadeus, sabre, vueling))
         screened = bundle({feed.name: intake.screen(feed, records) for feed, records in streams})
@@ -67,8 +70,8 @@ class BookingStaging:
 class EventDeduplication:
     """Appends the first arrival of each event id to ``stg_events_first_arrival``, and drops later copies.
 
-    Spark's state holds the ids alone and announces each when it first sees it. Which of a batch's
-    copies came first is decided by aggregation, because the state would pick any one of them.
+    Spark's state holds the ids alone and announces each when it first sees it, so a batch never
+    reads the stored table. Which of that batch's copies came first is decided within the batch.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -78,8 +81,8 @@ class EventDeduplication:
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of renewal lines."""
         events = stage_events(lines)
-        new_ids = events.select("event_id").dropna().distinct()
-        return start_stream(bundle({"events": events, "new_ids": new_ids}), self._warehouse, "event_dedupe", self._write, every)
+        both = bundle({"events": events, "new_ids": first_seen(events, ["event_id"])})
+        return start_stream(both, self._warehouse, "event_dedupe", self._write, every, "update")
 
     def _write(self, rows: DataFrame, batch: str) -> None:
         events = channel(rows, "events").select(*EVENT_COLUMNS, "landed_at")

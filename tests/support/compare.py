@@ -41,3 +41,10 @@ def assert_matches_sql(columns, rows, connection, name):
     result = connection.execute(expected.sql(name))
     assert list(columns) == [column[0] for column in result.description]
     assert_same_rows(rows, result.fetchall())
+
+
+def assert_holds(table, store, name):
+    """A table, which may have further columns, holds the rows of the SQL statement of that name."""
+    with connect(store) as connection:
+        wanted = connection.sql(expected.sql(name))
+        assert_same_rows(table.select(*wanted.columns).collect(), wanted.fetchall())
