@@ -4,12 +4,18 @@ Everything that shares a piece of evidence is linked to one anchor among them, n
 the links grow with the rows even when thousands of bookings carry the same ticket number.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import name_key, without_title
 from fareloom.operators.bookings.dimensions import BOOKING, booking_key
-from fareloom.operators.bookings.matching import DEPARTURE, PLACEHOLDER_NAME, named_passengers, similar_names
+from fareloom.operators.bookings.matching import (
+    DEPARTURE,
+    PLACEHOLDER_NAME,
+    named_passengers,
+    on_shared_departures,
+    similar_names,
+)
 from fareloom.operators.bookings.segments import SEGMENT
 from fareloom.operators.bookings.traffic import ROUTE
 from fareloom.operators.frames import union_all
@@ -78,8 +84,19 @@ def _misspelt_seats(seats: DataFrame, max_edits: int) -> DataFrame:
     return seats.join(corrections, listed.columns).withColumn("name", F.col("other_spelling"))
 
 
-def _record_node() -> Column:
-    return F.to_json(F.array(*PASSENGER_RECORD))
+def _with_starting_node(standardized: DataFrame) -> DataFrame:
+    """Passenger rows with their ``name`` key, and the ``node`` under which they enter the graph.
+
+    All records of a name start as one node, which keeps the graph small. A name that several
+    membership numbers claim is known to have namesakes, so each of its records starts alone.
+    """
+    member = F.col("frequent_flyer_number")
+    distinct = standardized.select(*PASSENGER_RECORD, *DEPARTURE, "ticket_number", member).distinct()
+    keyed = distinct.withColumn("name", name_key(without_title(F.col("passenger_name"))))
+    rows = materialize(keyed.dropna(subset=list(PASSENGER_RECORD)))
+    claims = rows.where(member.isNotNull()).groupBy("name").agg((F.min(member) != F.max(member)).alias("is_shared"))
+    node = F.when(F.col("is_shared"), F.to_json(F.array(*PASSENGER_RECORD))).otherwise(F.col("name"))
+    return rows.join(materialize(claims.where("is_shared")), "name", "left").withColumn("node", node).drop("is_shared")
 
 
 def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -87,37 +104,22 @@ def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame
 
     Records are one person if they share a ticket or a frequent-flyer number, if two systems put
     nearly the same name on one departure, or if their names agree apart from title, accents and
-    spacing. That last rule is suspended for a name that several membership numbers claim, since it
-    is known to have namesakes. Placeholder records name nobody and get a null id.
+    spacing, unless that name is known to have namesakes. Placeholders name nobody and get a null id.
     """
-    named_rows = standardized.dropna(subset=list(PASSENGER_RECORD)).select(
-        *PASSENGER_RECORD,
-        *DEPARTURE,
-        "ticket_number",
-        "frequent_flyer_number",
-        _record_node().alias("node"),
-        name_key(without_title(F.col("passenger_name"))).alias("name"),
-    )
-    rows = materialize(named_rows.distinct())
+    rows = _with_starting_node(standardized)
     is_person = ~F.col("name").isin("", PLACEHOLDER_NAME)
     people = rows.where(is_person)
-    seats = people.dropna(subset=list(DEPARTURE))
-    member = F.col("frequent_flyer_number")
-    claims = people.where(member.isNotNull()).groupBy("name").agg((F.min(member) != F.max(member)).alias("several"))
+    seats = on_shared_departures(people)
     evidence = union_all(
         [
             _tickets(people),
             _evidence(people, "member", "frequent_flyer_number"),
             _evidence(seats, "seat", *DEPARTURE, "name"),
-            materialize(_evidence(_misspelt_seats(seats, max_edits), "seat", *DEPARTURE, "name")),
-            _evidence(people.join(claims.where("several"), "name", "left_anti"), "name", "name"),
+            _evidence(materialize(_misspelt_seats(seats, max_edits)), "seat", *DEPARTURE, "name"),
         ]
     )
-    return _with_group(rows.select(*PASSENGER_RECORD, "node", "name").distinct(), evidence).select(
-        *PASSENGER_RECORD,
-        F.when(is_person, F.md5("component")).alias("traveller_id"),
-        F.when(is_person, F.col("component_size")).alias("traveller_records"),
-    )
+    records = _with_group(rows.select(*PASSENGER_RECORD, "node", "name").distinct(), evidence)
+    return records.select(*PASSENGER_RECORD, F.when(is_person, F.md5("component")).alias("traveller_id"))
 
 
 def route_travellers(segments: DataFrame, identities: DataFrame) -> DataFrame:

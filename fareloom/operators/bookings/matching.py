@@ -54,14 +54,19 @@ def _signatures(names: DataFrame, probes: list[tuple[int, int, int]], pieces: in
     )
 
 
-def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` of source and name, from different sources on one departure, with their distance.
+def on_shared_departures(entries: DataFrame) -> DataFrame:
+    """A stored copy of the entries on departures that more than one system lists.
 
-    The entries are read twice, so pass a stored copy.
+    The entries should be distinct and stored themselves, since they are read twice.
     """
     sources = {"is_shared": F.min("source_system") != F.max("source_system")}
-    shared = with_key_totals(entries, DEPARTURE, sources, F.struct("booking_id", "name")).where("is_shared")
-    names = materialize(shared.select(*DEPARTURE, "source_system", "name").distinct())
+    shared = with_key_totals(entries, DEPARTURE, sources, F.struct(*entries.columns)).where("is_shared")
+    return materialize(shared.drop("is_shared"))
+
+
+def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of source and name, from different sources on one departure, with their distance."""
+    names = entries.select(*DEPARTURE, "source_system", "name").distinct()
     pieces = max_edits + 1
     longer = _signatures(names, [(0, piece, 0) for piece in range(pieces)], pieces, "longer")
     shorter = _signatures(names, _probes(max_edits), pieces, "shorter")
@@ -83,7 +88,7 @@ def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
 def cross_source_matches(segments: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair of bookings from different sources that list nearly the same name on one departure."""
     listed = named_passengers(segments).select(*DEPARTURE, "source_system", "booking_id", "name")
-    entries = materialize(listed.distinct())
+    entries = on_shared_departures(materialize(listed.distinct()))
     matches = similar_names(entries, max_edits)
     described = []
     for side in "ab":

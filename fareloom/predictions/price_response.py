@@ -38,7 +38,8 @@ def renewal_decisions(charges: DataFrame, price_history: DataFrame) -> DataFrame
         .agg(F.max((F.col("new") / F.col("old") - 1).cast("double")).alias("price_change"))
     )
     covered = with_covered_months(charges).select(*SUBSCRIPTION, "mrr_month", F.lit(False).alias("churned")).distinct()
-    return decisions.join(covered, [*SUBSCRIPTION, "mrr_month"], "left").fillna({"churned": True})
+    # Covered months are far more than the charges from which Spark would estimate them.
+    return decisions.join(covered.hint("merge"), [*SUBSCRIPTION, "mrr_month"], "left").fillna({"churned": True})
 
 
 def _pooled(plans: DataFrame, name: str, total: Column, count: str, prior: int, levels: list[list[str]]) -> DataFrame:

@@ -26,10 +26,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+def bytes_to_scan(scan: DataFrame) -> int:
+    """The total size of the files behind a plain read, from the listing that Spark has already made."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

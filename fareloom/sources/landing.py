@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import epoch
 from fareloom.functions.text import percent_decode, percent_encode
 from fareloom.operators.grouping import last_per_key
-from fareloom.session import run_together
+from fareloom.session import default_setting, run_together
 from fareloom.sources import files
 from fareloom.sources.feeds import ALL_FEEDS, Feed, FeedSource, Layout
 from fareloom.sources.scratch import materialize
@@ -24,6 +24,12 @@ _READER_OPTIONS = {
     Layout.DOCUMENTS: {"format": "text", "wholetext": "true"},
 }
 
+# Documents are small and many. Left alone, Spark would start a task for every folder that it lists
+# and for every few dozen files that it reads, and each of those would write a tiny output file.
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 4
+_DOCUMENT_BYTES_PER_TASK = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -42,8 +48,9 @@ class LandingZone:
 
         Lines are numbered in scan order, so their ``row_id`` is unique within one build.
         """
-        raw = self.spark.read.load(self.folder(feed), **self._reader_options(feed))
-        return self._records(feed, raw, F.monotonically_increasing_id())
+        raw = self._load(self.folder(feed), **self._reader_options(feed))
+        records = self._records(feed, raw, F.monotonically_increasing_id())
+        return records.coalesce(self._document_tasks(raw)) if feed.layout is Layout.DOCUMENTS else records
 
     def stream(self, feed: Feed, **options: str) -> DataFrame:
         """The records of a feed as its files arrive. Equal lines of one file share a ``row_id``."""
@@ -89,14 +96,22 @@ class LandingZone:
 
         ``feed`` is the feed in whose folder the file lies, null for a stray file.
         """
-        listing = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
+        listing = self._load(self.root, format="binaryFile", recursiveFileLookup="true")
         path = self._relative(F.col("_metadata.file_path"))
         return listing.select(
             F.coalesce(*(F.when(path.startswith(f"{feed.folder}/"), feed.name) for feed in ALL_FEEDS)).alias("feed"),
             path.alias("file_path"),
             F.col("length").alias("size_bytes"),
             _in_utc(F.col("modificationTime")).alias("modified_at"),
-        )
+        ).coalesce(self._document_tasks(listing))
+
+    def _load(self, path: str, **options: str) -> DataFrame:
+        listing_tasks = _LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        with default_setting(self.spark, _LISTING_TASKS_SETTING, str(listing_tasks)):
+            return self.spark.read.load(path, **options)
+
+    def _document_tasks(self, scan: DataFrame) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, files.bytes_to_scan(scan) // _DOCUMENT_BYTES_PER_TASK)
 
     def _reader_options(self, feed: Feed) -> dict[str, str]:
         pattern = {"pathGlobFilter": self.file_pattern} if self.file_pattern else {}

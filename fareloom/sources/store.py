@@ -29,13 +29,9 @@ class LandingStore:
 
     def _table(self, name: str, schema: str, id_column: str) -> DataFrame:
         """A table too small to give every core a scan task is spread out; larger ones are not shuffled."""
-        path = f"{self.root}/{name}.parquet"
-        records = self.spark.read.schema(schema).parquet(path)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(records.inputFiles()) >= cores:
-            return records
-        size = files.size_in_bytes(self.spark, path)
-        tasks = min(cores, size // _BYTES_PER_PARSE_TASK)
+        records = self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
+        size = files.bytes_to_scan(records)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
         if tasks > 2 * max(1, size // _BYTES_PER_SCAN_TASK):
             return records.repartition(tasks, id_column)
         return records

@@ -1,30 +1,18 @@
 """Starting a stream whose micro-batches are written to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fareloom.session import default_setting
 from fareloom.sources.warehouse import Warehouse
 
+# State that never expires outgrows the heap, so by default it is kept on disk.
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -49,5 +37,5 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
         return writer.start(checkpointLocation=warehouse.checkpoint(name))
