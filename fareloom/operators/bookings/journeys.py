@@ -1,6 +1,6 @@
 """Flight segments chained into journeys, which show where passengers really start and end."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.bookings.dimensions import BOOKING
@@ -24,12 +24,8 @@ def _legs(segments: DataFrame) -> DataFrame:
     return legs.select(*PASSENGER, leg.alias("leg"))
 
 
-def passenger_journeys(segments: DataFrame, max_layover_days: int = 1) -> DataFrame:
-    """One row per journey of a passenger in a booking, with its true ends and its connecting airports.
-
-    A leg continues a journey if it leaves where the previous one arrived, within the layover limit,
-    and does not simply fly back. Every leg is in exactly one journey.
-    """
+def _chains(legs: DataFrame, max_layover_days: int) -> DataFrame:
+    """Each passenger's runs of connecting legs."""
     in_order = Window.partitionBy(*PASSENGER).orderBy("leg")
     leg, before = F.col("leg"), F.lag("leg").over(in_order)
     connects = (
@@ -37,13 +33,33 @@ def passenger_journeys(segments: DataFrame, max_layover_days: int = 1) -> DataFr
         & (before["origin"] != leg["destination"])
         & (F.datediff(leg["departure_date"], before["departure_date"]) <= max_layover_days)
     )
-    journeys = (
-        _legs(segments)
-        .withColumn("sets_out", ~F.coalesce(connects, F.lit(False)))
-        .withColumn("journey", F.count_if("sets_out").over(in_order))
-        .groupBy(*PASSENGER, "journey")
+    return (
+        legs.withColumn("sets_out", ~F.coalesce(connects, F.lit(False)))
+        .withColumn("run", F.count_if("sets_out").over(in_order))
+        .groupBy(*PASSENGER, "run")
         .agg(F.sort_array(F.collect_list(leg)).alias("chain"))
     )
+
+
+def _out_and_back(chain: Column) -> Column:
+    """The chain alone, or its two halves if it comes full circle."""
+    legs = F.size(chain)
+    half = F.ceil(legs / 2).cast("int")
+    is_circle = (legs > 1) & (F.element_at(chain, 1)["origin"] == F.element_at(chain, -1)["destination"])
+    return F.when(is_circle, F.array(F.slice(chain, 1, half), F.slice(chain, half + 1, legs))).otherwise(F.array(chain))
+
+
+def passenger_journeys(segments: DataFrame, max_layover_days: int = 1) -> DataFrame:
+    """One row per journey of a passenger in a booking, with its true ends and its connecting airports.
+
+    A leg continues a journey if it leaves where the previous one arrived, within the layover limit,
+    and does not simply fly back. A circle counts as out and back. Every leg is in exactly one journey.
+    """
+    journeys = (
+        _chains(_legs(segments), max_layover_days)
+        .withColumn("chain", F.explode(_out_and_back(F.col("chain"))))
+        .withColumn("journey", F.row_number().over(Window.partitionBy(*PASSENGER).orderBy("chain")))
+    )
     first, last = F.element_at("chain", 1), F.element_at("chain", -1)
     stops = F.slice("chain.origin", 2, F.size("chain"))
     return journeys.select(

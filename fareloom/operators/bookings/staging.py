@@ -12,6 +12,8 @@ from fareloom.functions.text import clean_text
 from fareloom.operators.frames import union_all
 from fareloom.operators.screening import Screen, accepted
 
+SOURCE_SYSTEMS = ("Amadeus", "Sabre", "Vueling")
+
 # The fields of a CSV record, in order. In both, the second is a time and the eighth a date.
 AMADEUS_FIELDS = (
     "record_locator",
@@ -218,8 +220,7 @@ def unify_bookings(
     amadeus: DataFrame, sabre: DataFrame, vueling: DataFrame, loaded_at: datetime | None = None
 ) -> DataFrame:
     """All flattened rows in one table, neither cleaned nor deduplicated, stamped with the run's time."""
-    feeds = {"Amadeus": amadeus, "Sabre": sabre, "Vueling": vueling}
-    records = union_all(booking_records(flat, system) for system, flat in feeds.items())
+    records = union_all(map(booking_records, (amadeus, sabre, vueling), SOURCE_SYSTEMS))
     return records.select(*BOOKING_COLUMNS, (F.lit(loaded_at) if loaded_at else F.now()).alias("loaded_at"))
 
 

@@ -33,23 +33,24 @@ def with_covered_months(charges: DataFrame) -> DataFrame:
     return counted.withColumn("mrr_month", F.add_months("recognition_month", F.col("months_in_force") - 1))
 
 
-def _observed_months(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        with_covered_months(charges)
-        .where(F.col("mrr_month") <= last_month(charges))
-        .groupBy(*keys, "mrr_month")
-        .agg(F.count("*").alias("charges"), F.sum("mrr_native").cast(NATIVE_TOTAL).alias("mrr_native"))
-    )
+def with_observed_months(charges: DataFrame) -> DataFrame:
+    """``with_covered_months``, up to the last month."""
+    return with_covered_months(charges).where(F.col("mrr_month") <= last_month(charges))
+
+
+def _monthly_totals(charges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    by_month = with_observed_months(charges).groupBy(*keys, "mrr_month")
+    return by_month.agg(F.count("*").alias("charges"), F.sum("mrr_native").cast(NATIVE_TOTAL).alias("mrr_native"))
 
 
 def subscription_months(charges: DataFrame) -> DataFrame:
     """MRR per subscription, currency and covered month, up to the last month."""
-    return _observed_months(charges, SERIES)
+    return _monthly_totals(charges, SERIES)
 
 
 def constant_currency_mrr(charges: DataFrame, monthly_rates: DataFrame, base_month: date) -> DataFrame:
     """Each month's MRR at its own rate and at the base month's, and the gap that exchange rates made."""
-    totals = _observed_months(charges, TENANT_CURRENCY).withColumn("base_month", F.lit(base_month))
+    totals = _monthly_totals(charges, TENANT_CURRENCY).withColumn("base_month", F.lit(base_month))
     rated = with_monthly_rate(totals, monthly_rates, "currency_native", "mrr_month", "rate")
     rated = with_monthly_rate(rated, monthly_rates, "currency_native", "base_month", "base_rate")
     actual = total_to_eur(F.col("mrr_native"), F.col("rate")).cast("decimal(28,2)")
@@ -94,7 +95,7 @@ def mrr_trend_forecast(charges: DataFrame, history_months: int = 12, horizon_mon
     age = month_number("last_month") - month_number("mrr_month")
     twice_the_offset = history_months - 1 - 2 * age
     lines = (
-        _observed_months(charges, TENANT_CURRENCY)
+        _monthly_totals(charges, TENANT_CURRENCY)
         .withColumn("last_month", last_month(charges))
         .where(age < history_months)
         .groupBy(*TENANT_CURRENCY, "last_month")

@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import month_number
-from fareloom.functions.money import EUR_TOTAL, NATIVE_TOTAL, sum_or_zero, total_to_eur
-from fareloom.operators.revenue.coverage import SERIES, SUBSCRIPTION, TENANT_CURRENCY, last_month, subscription_months
+from fareloom.functions.money import EUR_TOTAL, NATIVE_TOTAL, sum_or_zero, to_eur
+from fareloom.operators.revenue.coverage import (
+    SERIES,
+    SUBSCRIPTION,
+    TENANT_CURRENCY,
+    last_month,
+    subscription_months,
+    with_observed_months,
+)
 from fareloom.operators.revenue.fx import with_monthly_rate
 
 
 def subscription_churn(charges: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     """Per tenant and month, the subscriptions covered the month before but not now, and their MRR."""
-    rated = with_monthly_rate(subscription_months(charges), monthly_rates, "currency_native", "mrr_month", "rate")
+    rated = with_monthly_rate(with_observed_months(charges), monthly_rates, "currency_native", "mrr_month", "rate")
     covered = rated.groupBy(*SUBSCRIPTION, "mrr_month").agg(
-        F.sum(total_to_eur(F.col("mrr_native"), F.col("rate"))).alias("mrr_eur")
+        F.sum(to_eur(F.col("mrr_native"), F.col("rate"))).alias("mrr_eur")
     )
     following_month = F.add_months("mrr_month", 1)
     next_covered = F.lead("mrr_month").over(Window.partitionBy(*SUBSCRIPTION).orderBy("mrr_month"))

@@ -26,7 +26,7 @@ _STEPS = {
     feeds.CATALOGS: (catalog.screen_catalogs, catalog.versioned_documents),
 }
 
-SOURCE_SYSTEMS = {feeds.AMADEUS: "Amadeus", feeds.SABRE: "Sabre", feeds.VUELING: "Vueling"}
+SOURCE_SYSTEMS = dict(zip(feeds.BOOKING_FEEDS, bookings.SOURCE_SYSTEMS))
 
 
 class RejectedRecordsError(ValueError):

@@ -1,11 +1,12 @@
 """How much a rise in the list price adds to churn, per tenant and plan.
 
-Each charge ends in a decision to renew or leave. Decisions taken after the plan's list price rose
-are compared with those taken at an unchanged price. Most plans have seen few rises, so a plan's
+Renewals are automatic, so subscribers react to a rise once they have been billed for it. Churn after
+the first bill at a higher list price is compared with churn after a bill at an unchanged one, and
+the excess is taken to grow in proportion to the rise. Most plans have seen few rises, so a plan's
 estimates lean on its tenant's, and those on all tenants', as far as its own evidence is thin.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.money import months_in
@@ -15,66 +16,76 @@ from fareloom.sources.scratch import materialize
 
 PLAN = ("client_code", "base_product", "billing_period")
 
-# The number of its own decisions at which a group's evidence weighs as much as its parent's estimate.
+# Sensitivity is reported for a rise of this size.
+STANDARD_RISE = 0.1
+
+# The bills, steady or with a standard rise, at which a group's own evidence weighs as much as its parent's.
 BASELINE_PRIOR = 50
-UPLIFT_PRIOR = 300
+UPLIFT_PRIOR = 200
 
 
 def renewal_decisions(charges: DataFrame, price_history: DataFrame) -> DataFrame:
-    """Each renewal that has fallen due: whether it ``churned``, and the list ``price_change`` it faced."""
-    months = months_in(F.col("billing_period"))
-    due = with_offer(charges).withColumns(
-        {
-            "mrr_month": F.add_months("recognition_month", months),
-            "due_at": F.col("event_ts_utc") + F.make_ym_interval(months=months),
-        }
-    )
-    observed = due.where((F.col("amount_native") > 0) & (F.col("mrr_month") <= last_month(charges)))
-    priced = materialize(with_list_price(observed, price_history, "event_ts_utc", "old").where(F.col("old") > 0))
-    decisions = (
-        with_list_price(priced, price_history, "due_at", "new")
-        .dropna(subset="new")
-        .groupBy(*PLAN, "subscription_id", "mrr_month")
-        .agg(F.max((F.col("new") / F.col("old") - 1).cast("double")).alias("price_change"))
+    """Each repeat bill whose period has ended: its list ``price_change``, and whether it was the last.
+
+    First bills are left out. They cannot bring a change, and they churn more for other reasons.
+    """
+    series = (*PLAN, "subscription_id", "hub", "currency")
+    paid = with_offer(charges).where(F.col("amount_native") > 0)
+    price = F.col("price")
+    due_month = F.add_months("recognition_month", months_in(F.col("billing_period")))
+    previous_price = F.lag(price).over(Window.partitionBy(*series).orderBy("mrr_month"))
+    bills = (
+        with_list_price(paid, price_history, "event_ts_utc", "price")
+        .where(price > 0)
+        .groupBy(*series, due_month.alias("mrr_month"))
+        .agg(F.max(price).alias("price"))
+        .withColumn("price_change", (price / previous_price - 1).cast("double"))
+        .where(F.col("price_change").isNotNull() & (F.col("mrr_month") <= last_month(charges)))
     )
     covered = with_covered_months(charges).select(*SUBSCRIPTION, "mrr_month", F.lit(False).alias("churned")).distinct()
     # Covered months are far more than the charges from which Spark would estimate them.
-    return decisions.join(covered.hint("merge"), [*SUBSCRIPTION, "mrr_month"], "left").fillna({"churned": True})
+    return bills.join(covered.hint("merge"), [*SUBSCRIPTION, "mrr_month"], "left").fillna({"churned": True})
 
 
-def _pooled(plans: DataFrame, name: str, total: Column, count: str, prior: int, levels: list[list[str]]) -> DataFrame:
-    """Add ``total / count`` per plan, shrunk towards the same ratio of ever wider groups."""
-    estimate = plans.select(F.try_divide(F.sum(total), F.sum(count))).scalar()
+def _pooled(
+    plans: DataFrame, name: str, total: Column, weight: Column, prior: int, levels: list[list[str]]
+) -> DataFrame:
+    """Add ``total / weight`` per plan, shrunk towards the same ratio of ever wider groups."""
+    estimate = plans.select(F.try_divide(F.sum(total), F.sum(weight))).scalar()
     pooled = plans
     for depth, keys in enumerate(levels):
-        group = F.struct(F.sum(total).alias("total"), F.sum(count).alias("count")).alias(f"level_{depth}")
+        group = F.struct(F.sum(total).alias("total"), F.sum(weight).alias("weight")).alias(f"level_{depth}")
         pooled = pooled.join(plans.groupBy(*keys).agg(group), keys)
-        estimate = (F.col(f"level_{depth}.total") + prior * estimate) / (F.col(f"level_{depth}.count") + prior)
-    return materialize(pooled.select(*plans.columns, ((total + prior * estimate) / (F.col(count) + prior)).alias(name)))
+        estimate = (F.col(f"level_{depth}.total") + prior * estimate) / (F.col(f"level_{depth}.weight") + prior)
+    return materialize(pooled.select(*plans.columns, ((total + prior * estimate) / (weight + prior)).alias(name)))
 
 
 def price_response(decisions: DataFrame) -> DataFrame:
-    """Per plan: the decisions seen, churn without and with a rise, and what a rise does to revenue.
+    """Per plan: the bills seen, its usual churn, and what a rise of ten percent would do.
 
-    ``churn_uplift`` is the added chance of leaving at the first renewal after a rise, null if no rise
-    has ever been seen. ``revenue_effect`` is the relative change in that renewal's expected billing
-    under the plan's average rise. Rises are not random, so read both as guidance, not as proof.
+    ``churn_uplift`` is the added chance of leaving after the first bill with that rise, null if no
+    rise has ever been seen. ``revenue_effect`` is the relative change in the next bill's expected
+    amount. Rises are not random, so read both as guidance, not as proof.
     """
     steady, raised, churned = F.col("price_change") == 0, F.col("price_change") > 0, F.col("churned")
-    plans = decisions.groupBy(*PLAN).agg(
-        F.count_if(steady).alias("steady_renewals"),
-        F.count_if(steady & churned).alias("steady_churned"),
-        F.count_if(raised).alias("raised_renewals"),
-        F.count_if(raised & churned).alias("raised_churned"),
-        F.avg(F.when(raised, F.col("price_change"))).alias("average_rise"),
+    plans = materialize(
+        decisions.groupBy(*PLAN).agg(
+            F.count_if(steady).alias("steady_bills"),
+            F.count_if(steady & churned).alias("steady_churned"),
+            F.count_if(raised).alias("raised_bills"),
+            F.count_if(raised & churned).alias("raised_churned"),
+            F.avg(F.when(raised, F.col("price_change"))).alias("average_rise"),
+        )
     )
-    baseline, exposed, left = F.col("baseline_churn"), F.col("raised_renewals"), F.col("steady_churned")
     by_period = [["billing_period"], ["client_code", "billing_period"]]
-    plans = _pooled(materialize(plans), "baseline_churn", left, "steady_renewals", BASELINE_PRIOR, by_period)
-    excess = F.col("raised_churned") - exposed * baseline
-    plans = _pooled(plans, "churn_uplift", excess, "raised_renewals", UPLIFT_PRIOR, [["client_code"]])
+    plans = _pooled(plans, "baseline_churn", F.col("steady_churned"), F.col("steady_bills"), BASELINE_PRIOR, by_period)
+
+    baseline, raised_bills = F.col("baseline_churn"), F.col("raised_bills")
+    excess = F.col("raised_churned") - raised_bills * baseline
+    standard_rises = raised_bills * F.coalesce("average_rise", F.lit(0.0)) / STANDARD_RISE
+    plans = _pooled(plans, "churn_uplift", excess, standard_rises, UPLIFT_PRIOR, [["client_code"]])
 
     unbounded = baseline + F.col("churn_uplift")
     after_rise = F.when(unbounded < 0, 0.0).when(unbounded > 1, 1.0).otherwise(unbounded)
-    billing_ratio = F.try_divide((1 + F.col("average_rise")) * (1 - after_rise), 1 - baseline)
+    billing_ratio = F.try_divide((1 + STANDARD_RISE) * (1 - after_rise), 1 - baseline)
     return plans.withColumns({"churn_after_rise": after_rise, "revenue_effect": billing_ratio - 1})

@@ -10,7 +10,7 @@ from fareloom.operators.bookings.dimensions import booking_dimension
 from fareloom.operators.frames import union_all
 from fareloom.operators.quality import anomalies, audits, checks
 from fareloom.operators.revenue.fx import monthly_fx_rates
-from fareloom.operators.revenue.recognition import mrr_fact, recognized_renewals
+from fareloom.operators.revenue.recognition import mrr_fact, successful_renewals, with_billing_period
 from fareloom.plans import intake
 from fareloom.plans.build import build_warehouse, write_tables
 from fareloom.plans.models import BOOKINGS, REVENUE, Models
@@ -109,8 +109,9 @@ def quality_duplicate_keys(spark: SparkSession, store: str) -> DataFrame:
 
 def quality_unaccepted_values(spark: SparkSession, store: str) -> DataFrame:
     """The values outside the declared value lists, with their frequency."""
-    events, clients = materialize(inputs.events(spark, store)), inputs.clients(spark, store)
-    fact = recognized_renewals(events, clients)
+    needed = ("event_name", "is_success", "client_code", "billing_period_hint", "quota_from_date", "quota_to_date")
+    events, clients = materialize(inputs.events(spark, store).select(*needed)), inputs.clients(spark, store)
+    fact = with_billing_period(successful_renewals(events, clients))
     return checks.unaccepted_values({"stg_clients": clients, "stg_subscription_events": events, "fct_mrr_alloc": fact})
 
 

@@ -26,17 +26,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of the block, unless the session has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """For the length of the block, apply those settings for which the session has not chosen a value."""
+    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unchosen:
+            spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import epoch
 from fareloom.functions.text import percent_decode, percent_encode
 from fareloom.operators.grouping import last_per_key
-from fareloom.session import default_setting, run_together
+from fareloom.session import default_settings, run_together
 from fareloom.sources import files
 from fareloom.sources.feeds import ALL_FEEDS, Feed, FeedSource, Layout
 from fareloom.sources.scratch import materialize
@@ -107,7 +107,7 @@ class LandingZone:
 
     def _load(self, path: str, **options: str) -> DataFrame:
         listing_tasks = _LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        with default_setting(self.spark, _LISTING_TASKS_SETTING, str(listing_tasks)):
+        with default_settings(self.spark, {_LISTING_TASKS_SETTING: listing_tasks}):
             return self.spark.read.load(path, **options)
 
     def _document_tasks(self, scan: DataFrame) -> int:
@@ -147,13 +147,16 @@ def _folder_value(key: str) -> Column:
 
 
 def _numbered_path(feed: Feed) -> Column:
-    """A document's path, with its ``row_id`` in front of the name so that no delivery replaces another."""
+    """A document's path, with its ``row_id`` in front of the name so that no delivery replaces another.
+
+    Folder names that Spark would hide, or that would lead elsewhere, get a tilde in front.
+    """
     folders = [F.lit(feed.folder)]
     known_prefix = f"(?:{feed.folder}/)?"
     if feed.origin_column:
         folders.append(F.concat(F.lit(f"{feed.origin_column}="), percent_encode(F.col(feed.origin_column))))
         known_prefix += f"(?:{feed.origin_column}=[^/]*/)?"
-    subfolders = F.regexp_extract("file_path", rf"\A{known_prefix}(.*/)?", 1)
+    subfolders = F.regexp_replace(F.regexp_extract("file_path", rf"\A{known_prefix}(.*/)?", 1), "(?<![^/])[._]", "~$0")
     name = percent_encode(F.substring_index("file_path", "/", -1))
     return F.concat_ws("/", *folders, F.concat(subfolders, F.col("row_id").cast("string"), F.lit("~"), name))
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-None of them uses a watermark: billing events land months late and must still count. Every job can be
+None of them drops late rows: billing events land months late and must still count. Every job can be
 stopped and started again on the same warehouse without losing or repeating a row.
 """

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_seen(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:
     """Each key without nulls, once, in the micro-batch that first brings it. Needs update mode.
 
     ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregation merges
     them before the shuffle. The current time is fixed per micro-batch, also when it is replayed,
     so a key is new exactly if all its rows so far carry one time.
+
+    ``forget_after``, such as ``"90 days"``, bounds the state instead: a key that returns later than
+    that after its arrival counts as new. The watermark is on arrival, so no row is ever too late.
     """
     stamped = stream.select(*keys).dropna().withColumn("batch_time", F.current_timestamp())
+    if forget_after:
+        return stamped.withWatermark("batch_time", forget_after).dropDuplicatesWithinWatermark(list(keys)).select(*keys)
     seen = stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     return seen.where("is_new").select(*keys)

@@ -2,15 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.session import default_setting
+from fareloom.session import default_settings, is_local
 from fareloom.sources.warehouse import Warehouse
 
-# State that never expires outgrows the heap, so by default it is kept on disk.
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires outgrows the heap, so it is kept on disk and only its changes are uploaded.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, object]:
+    """Every shuffle partition has state stores of its own, and Spark's 200 are too many for one machine."""
+    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    return _STATE_DEFAULTS | partitions
 
 
 def start_stream(
@@ -37,5 +48,5 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
+    with default_settings(stream.sparkSession, _stream_defaults(stream.sparkSession)):
         return writer.start(checkpointLocation=warehouse.checkpoint(name))

@@ -72,16 +72,18 @@ class EventDeduplication:
 
     Spark's state holds the ids alone and announces each when it first sees it, so a batch never
     reads the stored table. Which of that batch's copies came first is decided within the batch.
+    Ids are remembered for good, or for as long as ``forget_after`` says.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, forget_after: str | None = None):
         self._warehouse = warehouse
+        self._forget_after = forget_after
         self.table = warehouse.table(STAGING, "stg_events_first_arrival")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of renewal lines."""
         events = stage_events(lines)
-        both = bundle({"events": events, "new_ids": first_seen(events, ["event_id"])})
+        both = bundle({"events": events, "new_ids": first_seen(events, ["event_id"], self._forget_after)})
         return start_stream(both, self._warehouse, "event_dedupe", self._write, every, "update")
 
     def _write(self, rows: DataFrame, batch: str) -> None:

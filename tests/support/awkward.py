@@ -77,6 +77,13 @@ def _event(draw):
     return _line(draw, "payload", spread, sender=draw.choice(["AA", "BB", None]))
 
 
+def _loyal_subscriber():
+    """One well-behaved year of bills, which lives through the catalog's price changes."""
+    for day in (date(2024, month, 5) for month in range(1, 13)):
+        dates = {"quotaFromDate": str(day), "quotaToDate": MISSING, "eventDateTime": f"{day:%d/%b/%Y}:08:00:00 +0000"}
+        yield event(eventId=f"loyal-{day}", subscriptionId="loyal", baseProduct="A", hub="H1", **dates)
+
+
 def _quote(draw):
     day = f"{draw.choice([2024, 2025])}-{draw.randint(1, 12):02d}-{draw.choice([27, 28, 28, 31])}"
     rate = draw.choice([0.93, 0.93, 9.3, 1, 1.1234565, "0.051", 0.00001, 0, -1, None, "n/a", 1e13])
@@ -137,7 +144,7 @@ def tables(seed=7):
             _line(draw, "payload", json.dumps([_vueling_booking(draw) for _ in range(draw.randrange(6))], indent=1))
             for _ in range(70)
         ],
-        "renewal_lines": [_event(draw) for _ in range(700)],
+        "renewal_lines": [*(_event(draw) for _ in range(700)), *_loyal_subscriber()],
         "tenant_lines": [*settings, tenant("CC", "Mars/Base", "usd"), tenant("DD", None, None), tenant(None), *_JUNK],
         "fx_lines": [_quote(draw) for _ in range(500)],
         "catalog_files": [_archive_file(draw, number, draw.choice(documents)) for number in range(60)],

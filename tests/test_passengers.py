@@ -87,6 +87,7 @@ def test_journeys_chain_connections_and_break_at_turnarounds_and_stopovers(spark
         "via hub and back": [("Z", "H", 1), ("H", "A", 1), ("A", "H", 2), ("H", "Z", 3)],
         "three legs in a day": [("Z", "M", 1), ("M", "H", 1), ("H", "A", 1)],
         "day trip": [("A", "B", 1), ("B", "A", 1)],
+        "circle": [("A", "M", 1), ("M", "B", 1), ("B", "A", 2)],
         "stopover": [("Z", "H", 1), ("H", "A", 5)],
     }
     legs = [
@@ -97,6 +98,8 @@ def test_journeys_chain_connections_and_break_at_turnarounds_and_stopovers(spark
     cancelled = legs[-1] | {"origin": "A", "destination": "Q", "status": "XX"}
     found = journeys.passenger_journeys(current_segments(booking_rows(spark, *legs, cancelled)))
     assert values(found, "booking_id", "journey", "origin", "destination", "via") == [
+        ("circle", 1, "A", "B", "M"),
+        ("circle", 2, "B", "A", None),
         ("day trip", 1, "A", "B", None),
         ("day trip", 2, "B", "A", None),
         ("stopover", 1, "Z", "H", None),
@@ -106,7 +109,7 @@ def test_journeys_chain_connections_and_break_at_turnarounds_and_stopovers(spark
         ("via hub and back", 2, "A", "Z", "H"),
     ]
     hubs = journeys.connecting_airports(found)
-    assert values(hubs, "airport", "connections", "markets") == [("H", 3, 2), ("M", 1, 1)]
+    assert values(hubs, "airport", "connections", "markets") == [("H", 3, 2), ("M", 2, 2)]
     demand = journeys.origin_destination_demand(found).where("origin = 'Z'")
     markets = values(demand, "destination", "journeys", "connecting_journeys", "top_via")
     assert markets == [("A", 2, 2, "H"), ("H", 1, 0, None)]

@@ -120,7 +120,7 @@ def test_without_a_year_of_history_pickup_follows_the_latest_months(spark):
 
 
 def test_price_response_recovers_a_planted_effect_and_lends_it_to_an_untested_plan(spark):
-    """Plan A rises by a fifth in February. One in ten subscribers leaves, and two more where they face the rise."""
+    """In hub H1, February's bill is a fifth higher. After it one subscriber in ten leaves, but there three."""
     january = spark.range(6000).selectExpr(
         "id",
         "'AA' client_code",
@@ -132,8 +132,9 @@ def test_price_response_recovers_a_planted_effect_and_lends_it_to_an_untested_pl
         "10 amount_native",
         "DATE '2025-01-01' recognition_month",
     )
-    stays = january.where("id % 10 >= if(hub = 'H1', 3, 1)").withColumn("recognition_month", F.lit(date(2025, 2, 1)))
-    charges = january.union(stays).withColumn("event_ts_utc", F.col("recognition_month").cast("timestamp_ntz"))
+    stays = january.where("id % 10 >= if(hub = 'H1', 3, 1)").withColumn("recognition_month", F.lit(date(2025, 3, 1)))
+    bills = january.union(january.withColumn("recognition_month", F.lit(date(2025, 2, 1)))).union(stays)
+    charges = bills.withColumn("event_ts_utc", F.col("recognition_month").cast("timestamp_ntz"))
     start, rise = datetime(2024, 1, 1), datetime(2025, 1, 20)
     history = frame(
         spark,
@@ -148,6 +149,6 @@ def test_price_response_recovers_a_planted_effect_and_lends_it_to_an_untested_pl
 
     decisions = price_response.renewal_decisions(charges, history)
     tested, untested = price_response.price_response(decisions).sort("base_product").collect()
-    assert (tested.steady_renewals, tested.raised_renewals, untested.raised_renewals) == (2000, 2000, 0)
-    assert (tested.baseline_churn, tested.churn_uplift, untested.churn_uplift) == pytest.approx((0.1, 0.2, 0.2))
-    assert tested.revenue_effect == pytest.approx(1.2 * 0.7 / 0.9 - 1)
+    assert (tested.steady_bills, tested.raised_bills, untested.raised_bills) == (2000, 2000, 0)
+    assert (tested.baseline_churn, tested.churn_uplift, untested.churn_uplift) == pytest.approx((0.1, 0.1, 0.1))
+    assert tested.revenue_effect == pytest.approx(1.1 * 0.8 / 0.9 - 1)

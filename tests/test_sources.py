@@ -41,7 +41,7 @@ def test_lines_survive_landing_unchanged(spark, zone):
 
 
 def test_documents_keep_their_number_and_hub_even_when_paths_collide(spark, zone):
-    path = "catalog/hub=old/ts=2025-01-01T00:00:00Z/_a b.json"
+    path = "catalog/hub=old/../_hidden/ts=2025-01-01T00:00:00Z/_a b.json"
     zone.land(
         CATALOGS, records(spark, CATALOGS, *({"payload": text, "file_path": path, "hub": "H/1"} for text in "é\n"))
     )

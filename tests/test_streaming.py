@@ -13,7 +13,7 @@ from fareloom.streaming import payments, staging
 from fareloom.streaming.replay import replay
 from tests.support.compare import assert_holds
 from tests.support.faults import stop_after_writing, stop_before_writing
-from tests.support.feeds import amadeus, sabre, values, write_file
+from tests.support.feeds import amadeus, event, records, sabre, values, write_file
 
 
 @pytest.fixture
@@ -65,6 +65,13 @@ def test_known_event_ids_survive_a_crash_and_first_arrivals_are_never_rewritten(
     assert [commit.batch for commit in job.table.commits()] == [f"event_dedupe-{number}" for number in range(3)]
 
 
+def test_a_bounded_memory_lets_a_copy_through_once_its_id_is_forgotten(spark, warehouse):
+    job = staging.EventDeduplication(warehouse, forget_after="1 millisecond")
+    lines = records(spark, RENEWALS, *(event(eventId=name) for name in "aabbaa"))
+    replay([lines], F.col("row_id"), job.start, deliveries=3)
+    assert values(job.table.read(), "row_id", "event_id") == [(1, "a"), (3, "b"), (5, "a")]
+
+
 def test_late_quotes_revalue_events_that_arrived_before_them(spark, source, warehouse):
     job = payments.MonthlyRevenue(warehouse, inputs.clients(spark, source.root))
     crash = stop_before_writing("closing_quotes")
