@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.operators.revenue.staging import stage_clients
@@ -32,10 +33,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 STREAMS = {
     "events": (staging.EventStaging, [RENEWALS]),
     "bookings": (staging.BookingStaging, BOOKING_FEEDS),
-    "first-arrivals": (staging.EventDeduplication, [RENEWALS]),
-    "monthly-revenue": (payments.MonthlyRevenue, [RENEWALS, FX_QUOTES]),
-    "failure-rates": (payments.FailureRates, [RENEWALS]),
-    "retry-matches": (payments.RetryMatches, [RENEWALS]),
+    "first_arrivals": (staging.EventDeduplication, [RENEWALS]),
+    "monthly_revenue": (payments.MonthlyRevenue, [RENEWALS, FX_QUOTES]),
+    "failure_rates": (payments.FailureRates, [RENEWALS]),
+    "retry_matches": (payments.RetryMatches, [RENEWALS]),
     "standing": (payments.SubscriptionStanding, [RENEWALS]),
 }
 
@@ -67,12 +68,16 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement on the models of a built warehouse."""
-    open_warehouse(spark, args.output)
+    """Run a SQL statement on the models of a warehouse. Each stream's table is named live_<job>."""
     if args.landing:
         zone = LandingZone(spark, args.landing)
         register_sources(zone)
         zone.inventory().createOrReplaceTempView("landing_inventory")
+    open_warehouse(spark, args.output, args.landing)
+    for name, (job_type, _) in STREAMS.items():
+        table = job_type(Warehouse(spark, args.output)).table
+        if table.exists():
+            table.read().createOrReplaceTempView(f"live_{name}")
     _deliver(spark.sql(args.statement), args)
 
 
@@ -87,10 +92,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the landing folders."""
     zone = LandingZone(spark, args.landing)
     job_type, feeds = STREAMS[args.job]
-    lookups = [stage_clients(zone.read(TENANTS))] if job_type is payments.MonthlyRevenue else []
-    job = job_type(Warehouse(spark, args.output), *lookups)
     sources = [zone.stream(feed, maxBytesPerTrigger=str(args.batch_bytes)) for feed in feeds]
-    job.start(*sources, every=args.every).awaitTermination()
+    if job_type is payments.MonthlyRevenue:
+        sources.append(stage_clients(zone.read(TENANTS)))
+    job_type(Warehouse(spark, args.output)).start(*sources, every=args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql, query = command(_sql, "output"), command(_query, "store")
     sql.add_argument("statement")
-    sql.add_argument("--landing", metavar="PATH", help="also register the landing folders as sources")
+    sql.add_argument("--landing", metavar="PATH", help="also publish the landed feeds and the raw views")
     query.add_argument("name", choices=QUERIES, metavar="name")
     for subparser in (sql, query):
         subparser.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -146,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
         args.run(spark, args)
-    except RejectedRecordsError as error:
+    except (RejectedRecordsError, AnalysisException) as error:
         print(f"fareloom: {error}", file=sys.stderr)
         return 1
     return 0

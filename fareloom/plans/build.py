@@ -116,10 +116,16 @@ def build_catalog(spark: SparkSession, landing_root: str, output_root: str, **op
     return build_warehouse(spark, landing_root, output_root, subjects=[CATALOG], **options)
 
 
-def open_warehouse(spark: SparkSession, output_root: str) -> Build:
-    """Publish what earlier builds stored, and the views over it, in this session. Nothing is written."""
+def open_warehouse(spark: SparkSession, output_root: str, landing_root: str | None = None) -> Build:
+    """Publish what earlier builds stored, and the views over it, in this session. Nothing is written.
+
+    The raw views read the landed files, so they are published only with a ``landing_root``.
+    """
     warehouse = Warehouse(spark, output_root)
     models: Models = {}
+    if landing_root:
+        zone = LandingZone(spark, landing_root)
+        models |= {name: warehouse.publish_view(name, intake.stage(zone, feed)) for feed, name in RAW_VIEWS.items()}
     for subject in SUBJECTS:
         tables = {name: warehouse.table(layer, name) for name, layer in subject.table_layers.items()}
         if all(table.exists() for table in tables.values()):

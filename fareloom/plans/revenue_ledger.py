@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.money import EUR_TOTAL, NATIVE_TOTAL, total_to_eur
 from fareloom.operators.revenue.fx import closing_quotes, with_monthly_rate
 from fareloom.session import run_together
-from fareloom.sources.warehouse import ANALYTICS, STATE, Warehouse
+from fareloom.sources.warehouse import ANALYTICS, Warehouse
 
 TENANT_MONTH = ("client_code", "recognition_month")
 
@@ -39,17 +39,17 @@ def _in_euros(totals: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 class RevenueLedger:
-    """The stored report of MRR in euros per tenant and month, and what it takes to restate it.
+    """The stored ``table`` of MRR in euros per tenant and month, and what it takes to restate it.
 
     Conversion is exact and linear, so native totals per tenant, month and currency are all the
     history that is needed: a late quote revalues its month without any event being read again.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, layer: str = ANALYTICS):
         self._spark = warehouse.spark
-        self._totals = warehouse.table(STATE, "mrr_native_totals", combine=_combine_totals)
-        self._quotes = warehouse.table(STATE, "closing_quotes", combine=closing_quotes)
-        self._report = warehouse.keyed_table(ANALYTICS, "mrr_monthly_by_tenant", TENANT_MONTH)
+        self._totals = warehouse.table(layer, "mrr_native_totals", combine=_combine_totals)
+        self._quotes = warehouse.table(layer, "closing_quotes", combine=closing_quotes)
+        self.table = warehouse.keyed_table(layer, "mrr_monthly_by_tenant", TENANT_MONTH)
 
     def merge(self, renewals: DataFrame, rates: DataFrame, batch: str) -> None:
         """Take in recognized renewals and daily rates, and restate the months that they touch.
@@ -66,11 +66,7 @@ class RevenueLedger:
         touched = self._quotes.read_batch(batch).select(F.col("fx_month").alias("touched"))
         touched = touched.union(self._totals.read_batch(batch).select("recognition_month")).distinct()
         totals = self._totals.read().join(touched, F.col("recognition_month").eqNullSafe(F.col("touched")), "left_semi")
-        self._report.upsert(_in_euros(totals, self._quotes.read()), batch)
-
-    def report(self) -> DataFrame:
-        """The report as it stands. Later merges do not change the returned rows."""
-        return self._report.read()
+        self.table.upsert(_in_euros(totals, self._quotes.read()), batch)
 
 
 def compare_reports(reported: DataFrame, restated: DataFrame) -> DataFrame:

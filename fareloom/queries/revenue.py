@@ -98,7 +98,7 @@ def mrr_late_restatement(spark: SparkSession, store: str, cutoff: date = inputs.
     states = []
     for batch, landed in ((f"before-{cutoff}", early), (f"since-{cutoff}", ~early)):
         ledger.merge(recognition.recognized_renewals(events.where(landed), clients), rates.where(landed), batch)
-        states.append(ledger.report())
+        states.append(ledger.table.read())
     return compare_reports(*states)
 
 

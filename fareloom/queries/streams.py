@@ -1,6 +1,7 @@
 """The streaming jobs, run on a replay of the landing store. Each returns its table once it has caught up."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,9 @@ def stream_catalog_capture(spark: SparkSession, store: str) -> DataFrame:
 
 def stream_mrr_monthly(spark: SparkSession, store: str) -> DataFrame:
     """Keep each tenant's monthly revenue in euros current while events and rates arrive."""
-    job = payments.MonthlyRevenue(Warehouse.temporary(spark), inputs.clients(spark, store))
-    _replay_feeds(spark, store, job.start, RENEWALS, FX_QUOTES)
-    return job.ledger.report()
+    job = payments.MonthlyRevenue(Warehouse.temporary(spark))
+    _replay_feeds(spark, store, partial(job.start, clients=inputs.clients(spark, store)), RENEWALS, FX_QUOTES)
+    return job.table.read()
 
 
 def stream_failure_rates(spark: SparkSession, store: str) -> DataFrame:

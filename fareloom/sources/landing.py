@@ -43,19 +43,20 @@ class LandingZone:
         """Where the feed's files land, at any depth."""
         return f"{self.root}/{feed.folder}"
 
-    def read(self, feed: Feed) -> DataFrame:
-        """All records of a feed, in its declared schema. ``landed_at`` is the file's time.
-
-        Lines are numbered in scan order, so their ``row_id`` is unique within one build.
-        """
+    def scan(self, feed: Feed) -> DataFrame:
+        """All records of a feed with their ``file_path``, and the file's time as ``landed_at``."""
         raw = self._load(self.folder(feed), **self._reader_options(feed))
-        records = self._records(feed, raw, F.monotonically_increasing_id())
+        records = self._records(feed, raw)
         return records.coalesce(self._document_tasks(raw)) if feed.layout is Layout.DOCUMENTS else records
 
+    def read(self, feed: Feed) -> DataFrame:
+        """All records of a feed in its declared schema. A line's ``row_id`` is unique within one build."""
+        return _numbered(feed, self.scan(feed), F.monotonically_increasing_id())
+
     def stream(self, feed: Feed, **options: str) -> DataFrame:
         """The records of a feed as its files arrive. Equal lines of one file share a ``row_id``."""
         raw = self.spark.readStream.load(self.folder(feed), **self._reader_options(feed), **options)
-        return self._records(feed, raw, F.xxhash64("file_path", "value"))
+        return _numbered(feed, self._records(feed, raw), F.xxhash64("file_path", feed.text_column))
 
     def land(self, feed: Feed, records: DataFrame) -> None:
         """Add records to the feed's folder as new files, in the layout that its sender uses."""
@@ -68,7 +69,7 @@ class LandingZone:
             files.write_documents(documents, self.root)
             return
         # To JSON a tab is what a line break is: white space between values, an error inside a string.
-        lines = records.select(F.regexp_replace(text, r"[\r\n]", "\t").alias("record")).write.mode("append")
+        lines = records.select(F.regexp_replace(text, r"[\r\n]", "\t").alias("value")).write.mode("append")
         if feed.layout is Layout.CSV_LINES:
             lines.options(**_CSV_OPTIONS).csv(
                 self.folder(feed), quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
@@ -117,17 +118,12 @@ class LandingZone:
         pattern = {"pathGlobFilter": self.file_pattern} if self.file_pattern else {}
         return {**_READER_OPTIONS[feed.layout], "schema": "value string", "recursiveFileLookup": "true", **pattern}
 
-    def _records(self, feed: Feed, raw: DataFrame, line_id: Column) -> DataFrame:
-        located = raw.select(
-            "value",
-            self._relative(F.col("_metadata.file_path")).alias("file_path"),
+    def _records(self, feed: Feed, raw: DataFrame) -> DataFrame:
+        path = self._relative(F.col("_metadata.file_path"))
+        origin = [_folder_value(path, feed.origin_column).alias(feed.origin_column)] if feed.origin_column else []
+        return raw.select(
+            path.alias("file_path"),
             _in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        )
-        origin = [_folder_value(feed.origin_column).alias(feed.origin_column)] if feed.origin_column else []
-        return located.select(
-            (_document_id() if feed.layout is Layout.DOCUMENTS else line_id).alias("row_id"),
-            "file_path",
-            "landed_at",
             *origin,
             F.col("value").alias(feed.text_column),
         )
@@ -141,9 +137,9 @@ def _in_utc(instant: Column) -> Column:
     return epoch() + F.unix_millis(instant) * F.expr("INTERVAL 1 MILLISECOND")
 
 
-def _folder_value(key: str) -> Column:
+def _folder_value(path: Column, key: str) -> Column:
     """The value of the path's first ``key=value`` folder. Files without one share the empty value."""
-    return percent_decode(F.regexp_extract("file_path", f"/{key}=([^/]*)/", 1))
+    return percent_decode(F.regexp_extract(path, f"/{key}=([^/]*)/", 1))
 
 
 def _numbered_path(feed: Feed) -> Column:
@@ -161,7 +157,8 @@ def _numbered_path(feed: Feed) -> Column:
     return F.concat_ws("/", *folders, F.concat(subfolders, F.col("row_id").cast("string"), F.lit("~"), name))
 
 
-def _document_id() -> Column:
-    """The number that landing put in front of the file's name, else a hash of its path."""
-    number = F.regexp_extract("file_path", r"/(-?\d+)~[^/]*\z", 1).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64("file_path"))
+def _numbered(feed: Feed, records: DataFrame, line_id: Column) -> DataFrame:
+    """Add ``row_id``. A document's is the number that landing put before its name, else a hash of its path."""
+    prefix = F.regexp_extract("file_path", r"/(-?\d+)~[^/]*\z", 1).try_cast("bigint")
+    row_id = F.coalesce(prefix, F.xxhash64("file_path")) if feed.layout is Layout.DOCUMENTS else line_id
+    return records.select(row_id.alias("row_id"), "*")

@@ -24,7 +24,7 @@ def register_sources(zone: LandingZone, name: str | None = None) -> None:
     """
     for feed in _chosen(name):
         files.make_folder(zone.spark, zone.folder(feed))
-        zone.read(feed).where(~is_blank(F.col(feed.text_column))).createOrReplaceTempView(feed.name)
+        zone.scan(feed).where(~is_blank(F.col(feed.text_column))).createOrReplaceTempView(feed.name)
 
 
 def refresh_sources(spark: SparkSession, name: str | None = None) -> None:

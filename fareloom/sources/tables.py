@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from fareloom.sources import files
 
-# A merged table is folded into one folder when a reader would have to combine more than this many.
-MAX_LIVE_FOLDERS = 16
+# A merged table is folded into one folder once it has this many, and the later ones have grown to
+# this share of the first. So the cost of folding stays in proportion to what was added.
+COMPACT_AFTER_FOLDERS = 16
+COMPACT_AFTER_GROWTH = 0.25
 
 
 class Commit(NamedTuple):
@@ -73,7 +75,7 @@ class StoredTable:
         commits = self.commits()
         if any(commit.batch == batch for commit in commits):
             return False
-        if self._combine and len(_live(commits)) >= MAX_LIVE_FOLDERS:
+        if self._combine and self._is_worth_compacting(_live(commits)):
             self.compact()
         self._write(rows, batch)
         return True
@@ -101,6 +103,12 @@ class StoredTable:
         """The number that the next write will get."""
         return max((commit.number for commit in self.commits()), default=0) + 1
 
+    def _is_worth_compacting(self, live: list[Commit]) -> bool:
+        if len(live) < COMPACT_AFTER_FOLDERS:
+            return False
+        first, later = (files.bytes_to_scan(self._scan(part)) for part in (live[:1], live[1:]))
+        return later >= COMPACT_AFTER_GROWTH * first
+
     def _write(self, rows: DataFrame, batch: str) -> Commit:
         number = self.next_commit_number()
         path = "-".join(filter(None, [f"{self.path}/{number:010d}", uuid.uuid4().hex[:8], batch]))
@@ -124,6 +132,10 @@ class KeyedTable:
         """Insert or update one row per key. Returns false if the table already has the batch."""
         return self.stored.add(rows.withColumn("_revision", F.lit(self.stored.next_commit_number())), batch)
 
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return self.stored.exists()
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self.stored.read().drop("_revision")

@@ -15,6 +15,9 @@ QUARANTINE = "quarantine"
 AUDIT = "audit"
 STATE = "state"
 
+# Streams append to tables of their own, so that they never add to what a full build has loaded.
+LIVE = "live"
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -1,50 +1,49 @@
 """Live views of revenue and payments: monthly MRR, failure rates, recoveries and payment standing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.operators.grouping import with_key_totals
 from fareloom.operators.revenue.billing import INVOICE
 from fareloom.operators.revenue.coverage import SUBSCRIPTION
+from fareloom.operators.revenue.payments import (
+    ATTEMPT,
+    combine_failure_rates,
+    combine_signals,
+    failure_rates,
+    payment_signals,
+    payment_standing,
+    retry_matches,
+)
 from fareloom.operators.revenue.recognition import recognized_renewals
 from fareloom.operators.revenue.staging import stage_events, stage_fx_rates
 from fareloom.plans.revenue_ledger import RevenueLedger
-from fareloom.sources.warehouse import ANALYTICS, STATE, Warehouse
+from fareloom.sources.warehouse import LIVE, STATE, Warehouse
 from fareloom.streaming.channels import bundle, channel
 from fareloom.streaming.novelty import first_seen
 from fareloom.streaming.sinks import start_stream
 
-_ATTEMPT = ("event_id", "client_code", "is_success", "event_ts_utc")
-
 
 class MonthlyRevenue:
-    """Keeps each tenant's monthly MRR in euros current while events and exchange rates both arrive.
-
-    The tenants' settings are stored when the job is created, and stay fixed while it runs.
-    """
+    """Keeps each tenant's monthly MRR in euros current while events and exchange rates both arrive."""
 
-    def __init__(self, warehouse: Warehouse, clients: DataFrame):
+    def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._clients = warehouse.table(STATE, "tenant_settings").replace(clients)
-        self.ledger = RevenueLedger(warehouse)
-
-    def start(self, lines: DataFrame, rate_lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of renewal lines and a stream of rate lines."""
-        renewals = recognized_renewals(stage_events(lines), self._clients)
+        self._tenants = warehouse.table(STATE, "tenant_settings")
+        self._ledger = RevenueLedger(warehouse, LIVE)
+        self.table = self._ledger.table
+
+    def start(
+        self, lines: DataFrame, rate_lines: DataFrame, clients: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Start on streams of renewal and rate lines. The tenants' settings stay fixed until the next start."""
+        renewals = recognized_renewals(stage_events(lines), self._tenants.replace(clients))
         amounts = renewals.select("client_code", "recognition_month", "currency_native", "mrr_native")
         both = bundle({"renewals": amounts, "rates": stage_fx_rates(rate_lines)})
         return start_stream(both, self._warehouse, "monthly_revenue", self._write, every)
 
     def _write(self, rows: DataFrame, batch: str) -> None:
-        self.ledger.merge(channel(rows, "renewals"), channel(rows, "rates"), batch)
-
-
-def _combine_rates(counts: DataFrame) -> DataFrame:
-    attempts, failures = F.sum("attempts"), F.sum("failures")
-    return counts.groupBy("client_code", "period_start").agg(
-        attempts.alias("attempts"), failures.alias("failures"), (failures / attempts).alias("failure_rate")
-    )
+        self._ledger.merge(channel(rows, "renewals"), channel(rows, "rates"), batch)
 
 
 class FailureRates:
@@ -53,87 +52,45 @@ class FailureRates:
     def __init__(self, warehouse: Warehouse, period_days: int = 7):
         self._warehouse = warehouse
         self._period_days = period_days
-        self.table = warehouse.table(ANALYTICS, "payment_failure_rates", combine=_combine_rates)
+        self.table = warehouse.table(LIVE, "payment_failure_rates", combine=combine_failure_rates)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of renewal lines. An identical redelivery counts once."""
-        attempts = first_seen(stage_events(lines), _ATTEMPT)
+        attempts = first_seen(stage_events(lines), ATTEMPT)
         return start_stream(attempts, self._warehouse, "failure_rates", self._write, every, "update")
 
     def _write(self, attempts: DataFrame, batch: str) -> None:
-        daily = attempts.groupBy("client_code", F.col("event_ts_utc").cast("date").alias("day")).agg(
-            F.count("*").alias("attempts"), F.count_if(~F.col("is_success")).alias("failures")
-        )
-        starts = F.sequence(F.date_sub("day", self._period_days - 1), "day").cast("array<timestamp_ntz>")
-        self.table.add(_combine_rates(daily.withColumn("period_start", F.explode(starts))), batch)
+        self.table.add(failure_rates(attempts, self._period_days), batch)
 
 
 class RetryMatches:
-    """Pairs each failed attempt with the successes that follow on its invoice, whichever arrives first."""
+    """Pairs each failed attempt with the successes that follow on its invoice, whichever arrives first.
+
+    Any attempt may yet find a late partner, so all are kept. A stream-stream join would hold an
+    invoice's attempts in one task's state; in a table, a retry storm is split like any skewed join.
+    A batch reads only the part of that table that lies near its own event times.
+    """
 
     def __init__(self, warehouse: Warehouse, within_days: int = 14):
         self._warehouse = warehouse
         self._within_days = within_days
-        self.table = warehouse.table(ANALYTICS, "recovered_payments")
+        self._attempts = warehouse.table(STATE, "invoice_attempts")
+        self.table = warehouse.table(LIVE, "recovered_payments")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of renewal lines.
-
-        The join key includes a stretch of time as long as the limit, and a failure waits in its own
-        stretch and the next. So an invoice with a long history is spread out, not compared whole.
-        """
-        events = stage_events(lines).dropna(subset=[*INVOICE, "event_ts_utc"])
-        stretch = F.floor(F.unix_date(F.col("event_ts_utc").cast("date")) / self._within_days)
-
-        def attempts(outcome: str, succeeded: bool, key: Column) -> DataFrame:
-            chosen = events.where(F.col("is_success") == succeeded).select(*INVOICE, key, "row_id", "event_ts_utc")
-            return chosen.toDF(*INVOICE, "stretch", f"{outcome}_row_id", f"{outcome}_at")
-
-        deadline = F.col("failed_at") + F.make_dt_interval(F.lit(self._within_days))
-        pairs = (
-            attempts("failed", False, F.explode(F.array(stretch, stretch + 1)))
-            .join(attempts("paid", True, stretch), [*INVOICE, "stretch"])
-            .where(F.col("paid_at").between(F.col("failed_at"), deadline))
-            .select("failed_row_id", "paid_row_id", *INVOICE, "failed_at", "paid_at")
-        )
-        return start_stream(pairs, self._warehouse, "retry_matches", self.table.add, every)
-
-
-def _combine_signals(signals: DataFrame) -> DataFrame:
-    """One row for all of a subscription's payments, and one for each of its failed events."""
-    return signals.groupBy(*SUBSCRIPTION, "failed_event_id").agg(
-        *(F.max(name).alias(name) for name in ("failed_at", "paid_at", "paid_through"))
-    )
-
-
-def payment_signals(events: DataFrame) -> DataFrame:
-    """What events say about payment standing, in a form that merges whatever their order or repeats."""
-    paid = F.col("is_success")
-    return _combine_signals(
-        events.dropna(subset=[*_ATTEMPT, "subscription_id"]).select(
-            *SUBSCRIPTION,
-            F.when(~paid, F.col("event_id")).alias("failed_event_id"),
-            F.when(~paid, F.col("event_ts_utc")).alias("failed_at"),
-            F.when(paid, F.col("event_ts_utc")).alias("paid_at"),
-            F.when(paid, F.col("quota_to_date")).alias("paid_through"),
-        )
-    )
-
-
-def payment_standing(signals: DataFrame) -> DataFrame:
-    """Each subscription's last payment and the failures since: AT_RISK if there are any, else PAID."""
-    last_paid = F.col("last_paid")
-    open_failures = F.count(F.when(last_paid.isNull() | (F.col("failed_at") > last_paid), F.col("failed_event_id")))
-    return (
-        with_key_totals(signals, SUBSCRIPTION, {"last_paid": F.max("paid_at")}, F.col("failed_event_id"))
-        .groupBy(*SUBSCRIPTION)
-        .agg(
-            F.max("paid_at").alias("last_paid_at"),
-            F.max("paid_through").alias("paid_through"),
-            open_failures.alias("open_failures"),
-            F.when(open_failures > 0, "AT_RISK").otherwise("PAID").alias("standing"),
-        )
-    )
+        """Start on a stream of renewal lines."""
+        attempts = stage_events(lines).select("row_id", *INVOICE, "is_success", "event_ts_utc").dropna()
+        dated = attempts.withColumn("day", F.unix_date(F.col("event_ts_utc").cast("date")))
+        return start_stream(dated, self._warehouse, "retry_matches", self._write, every)
+
+    def _write(self, attempts: DataFrame, batch: str) -> None:
+        self._attempts.add(attempts.withColumn("batch", F.lit(batch)), batch)
+        new = self._attempts.read_batch(batch)
+        first_day, last_day = new.agg(F.min("day") - self._within_days, F.max("day") + self._within_days).first()
+        nearby = self._attempts.read().where(F.col("day").between(first_day, last_day))
+        earlier = nearby.where(F.col("batch") != batch)
+        pairs = retry_matches(new, nearby, self._within_days).union(retry_matches(earlier, new, self._within_days))
+        self.table.add(pairs, batch)
 
 
 class SubscriptionStanding:
@@ -145,12 +102,12 @@ class SubscriptionStanding:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._signals = warehouse.table(STATE, "payment_signals", combine=_combine_signals)
-        self.table = warehouse.keyed_table(ANALYTICS, "subscription_standing", SUBSCRIPTION)
+        self._signals = warehouse.table(STATE, "payment_signals", combine=combine_signals)
+        self.table = warehouse.keyed_table(LIVE, "subscription_standing", SUBSCRIPTION)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of renewal lines."""
-        events = stage_events(lines).select(*_ATTEMPT, "subscription_id", "quota_to_date")
+        events = stage_events(lines).select(*ATTEMPT, "subscription_id", "quota_to_date")
         return start_stream(events, self._warehouse, "subscription_standing", self._write, every)
 
     def _write(self, events: DataFrame, batch: str) -> None:

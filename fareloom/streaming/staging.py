@@ -17,7 +17,7 @@ from fareloom.plans.catalog_archive import CatalogArchive
 from fareloom.session import run_together
 from fareloom.sources.feeds import BOOKING_FEEDS, RENEWALS
 from fareloom.sources.tables import StoredTable
-from fareloom.sources.warehouse import QUARANTINE, STAGING, Warehouse
+from fareloom.sources.warehouse import LIVE, Warehouse
 from fareloom.streaming.channels import bundle, channel
 from fareloom.streaming.novelty import first_seen
 from fareloom.streaming.sinks import start_stream
@@ -32,8 +32,8 @@ class EventStaging:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self.table = warehouse.table(STAGING, "stg_subscription_events")
-        self.quarantine = warehouse.table(QUARANTINE, RENEWALS.name)
+        self.table = warehouse.table(LIVE, "stg_subscription_events")
+        self.quarantine = warehouse.table(LIVE, f"quarantine_{RENEWALS.name}")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of renewal lines."""
@@ -49,8 +49,8 @@ class BookingStaging:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self.table = warehouse.table(STAGING, "stg_bookings")
-        self.quarantines = {feed: warehouse.table(QUARANTINE, feed.name) for feed in BOOKING_FEEDS}
+        self.table = warehouse.table(LIVE, "stg_bookings")
+        self.quarantines = {feed: warehouse.table(LIVE, f"quarantine_{feed.name}") for feed in BOOKING_FEEDS}
 
     def start(
         self, amadeus: DataFrame, sabre: DataFrame, vueling: DataFrame, every: str | None = None
@@ -78,7 +78,7 @@ class EventDeduplication:
     def __init__(self, warehouse: Warehouse, forget_after: str | None = None):
         self._warehouse = warehouse
         self._forget_after = forget_after
-        self.table = warehouse.table(STAGING, "stg_events_first_arrival")
+        self.table = warehouse.table(LIVE, "stg_events_first_arrival")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of renewal lines."""

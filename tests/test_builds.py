@@ -91,14 +91,20 @@ def test_an_archive_without_hubs_builds_and_its_metastore_tables_follow_each_reb
     assert spark.table("trial_staging.stg_catalog_prices").count() == 5
 
 
-def test_the_command_line_builds_queries_and_streams(spark, landing, warehouse, tmp_path, capsys):
+def test_the_command_line_builds_queries_and_streams(spark, landing, warehouse, capsys):
     paths = ["--landing", str(landing), "--output", warehouse.root]
     assert cli.main(["build", *paths, "--subjects", "revenue"]) == 0
     assert cli.main(["sql", *paths, "SELECT round(mrr_eur, 2) FROM mart_internal__mrr_monthly_eur"]) == 0
     assert "273.09" in capsys.readouterr().out
 
-    assert cli.main(["stream", "monthly-revenue", *paths]) == 0
-    assert sum(values(RevenueLedger(warehouse).report(), "mrr_eur")) == Decimal("273.08899961")
+    for job in ("monthly_revenue", "events"):
+        assert cli.main(["stream", job, *paths]) == 0
+    spark.catalog.dropTempView("sabre_flat")
+    assert cli.main(["sql", *paths, "SELECT sum(mrr_eur) FROM live_monthly_revenue"]) == 0
+    assert "273.08899961" in capsys.readouterr().out
+    published = ("renewal_lines", "live_events", "stg_subscription_events", "sabre_flat")
+    assert [spark.table(name).count() for name in published] == [4] * 4
+    assert cli.main(["sql", *paths, "SELECT * FROM no_such_model"]) == 1
 
     write_file(landing, "catalog/error.json", "<html>")
     assert cli.main(["build", *paths, "--subjects", "catalog", "--strict"]) == 1
@@ -138,4 +144,4 @@ def test_the_ledger_equals_a_rebuild_after_a_stop_in_mid_merge(spark, awkward_st
         merge(1)
     for number in (2, 1, 3, 0):
         merge(number)
-    compare.assert_holds(RevenueLedger(warehouse).report(), awkward_store, "stream_mrr_monthly")
+    compare.assert_holds(RevenueLedger(warehouse).table.read(), awkward_store, "stream_mrr_monthly")

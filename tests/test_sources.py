@@ -109,7 +109,7 @@ def test_a_batch_counts_once_whether_it_was_complete_or_cut_short(spark, warehou
 
 
 def test_merged_tables_fold_their_batches_and_still_recognise_them(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 2)
+    monkeypatch.setattr(tables, "COMPACT_AFTER_FOLDERS", 2)
     table = warehouse.table("state", "totals", totals)
     for batch in "abca":
         table.add(amounts(spark, a=1), batch)
@@ -118,6 +118,15 @@ def test_merged_tables_fold_their_batches_and_still_recognise_them(spark, wareho
     assert values(spark.read.parquet(table.location()), "amount") == [3]
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_small_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_FOLDERS", 2)
+    table = warehouse.table("state", "totals", totals)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS amount"))
+    for batch in "abc":
+        table.add(amounts(spark, a=1), batch)
+    assert table.superseded() == []
+
+
 def test_an_upsert_replaces_whole_rows_even_with_nulls(spark, warehouse):
     table = warehouse.keyed_table("analytics", "latest", ["key"])
     table.upsert(amounts(spark, a=1, b=2), "one")

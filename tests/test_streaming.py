@@ -1,5 +1,7 @@
 """Streams end in the batch result whatever the arrival order, also when they crash on the way."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def replay_with_crash(tables, arrival, start, crash):
     "job_type, table_name, name",
     [
         (payments.FailureRates, "payment_failure_rates", "stream_failure_rates"),
-        (payments.RetryMatches, "recovered_payments", "stream_retry_matches"),
+        (payments.RetryMatches, "invoice_attempts", "stream_retry_matches"),
         (payments.SubscriptionStanding, "payment_signals", "stream_subscription_state"),
     ],
 )
@@ -51,7 +53,7 @@ def test_payment_streams_accept_any_arrival_order(source, warehouse, job_type, t
 
 def test_every_line_ends_up_once_in_the_table_or_the_quarantine(source, warehouse):
     job, lines = staging.EventStaging(warehouse), source.read(RENEWALS)
-    replay_with_crash([lines], F.hash("row_id"), job.start, stop_before_writing(RENEWALS.name))
+    replay_with_crash([lines], F.hash("row_id"), job.start, stop_before_writing("quarantine_renewal_lines"))
     assert_holds(job.table.read(), source.root, "stg_subscription_events")
     placed = values(job.table.read(), "row_id") + values(job.quarantine.read(), "row_id")
     assert sorted(placed) == values(lines, "row_id")
@@ -73,10 +75,10 @@ def test_a_bounded_memory_lets_a_copy_through_once_its_id_is_forgotten(spark, wa
 
 
 def test_late_quotes_revalue_events_that_arrived_before_them(spark, source, warehouse):
-    job = payments.MonthlyRevenue(warehouse, inputs.clients(spark, source.root))
-    crash = stop_before_writing("closing_quotes")
-    replay_with_crash([source.read(RENEWALS), source.read(FX_QUOTES)], F.hash("row_id"), job.start, crash)
-    assert_holds(job.ledger.report(), source.root, "stream_mrr_monthly")
+    job = payments.MonthlyRevenue(warehouse)
+    start, crash = partial(job.start, clients=inputs.clients(spark, source.root)), stop_before_writing("closing_quotes")
+    replay_with_crash([source.read(RENEWALS), source.read(FX_QUOTES)], F.hash("row_id"), start, crash)
+    assert_holds(job.table.read(), source.root, "stream_mrr_monthly")
 
 
 def test_a_replayed_batch_of_polls_archives_nothing_twice(spark, source, warehouse, tmp_path):
