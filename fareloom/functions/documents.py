@@ -20,10 +20,20 @@ def _enclosed(text: Column) -> Column:
     return F.concat(F.lit('{"body":'), text, F.lit(',"envelope_end":true}'))
 
 
+def json_envelope(text: Column, schema: str) -> Column:
+    """The first half of ``parse_json_as``. Taken in two steps, the parse stays inside generated code."""
+    return F.from_json(_enclosed(text), f"body {schema}, envelope_end boolean, corrupt string", _STANDARD_JSON)
+
+
+def envelope_body(envelope: Column) -> Column:
+    """The second half of ``parse_json_as``."""
+    return F.when(envelope["envelope_end"] & envelope["corrupt"].isNull(), envelope["body"])
+
+
 def parse_json_as(text: Column, schema: str) -> Column:
     """The value read with a declared schema; null unless the text is complete JSON of that shape."""
-    envelope = F.from_json(_enclosed(text), f"body {schema}, envelope_end boolean, corrupt string", _STANDARD_JSON)
-    return F.transform(F.array(envelope), lambda e: F.when(e.envelope_end & e.corrupt.isNull(), e.body))[0]
+    # Mapping over an array of one lets the envelope be used three times but parsed once.
+    return F.transform(F.array(json_envelope(text, schema)), envelope_body)[0]
 
 
 def parse_document(text: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.documents import parse_json_as, text_fields
+from fareloom.functions.documents import envelope_body, json_envelope, text_fields
 from fareloom.functions.expressions import built_once
 from fareloom.functions.parsing import is_unreadable, parse_date, parse_decimal, parse_log_time
 from fareloom.operators.grouping import first_per_key
@@ -53,7 +53,8 @@ def _json_screen(keys: dict[str, str], parsers: _Rules, rewrites: _Rules) -> Scr
     return Screen(
         "payload",
         steps=[
-            {"_object": parse_json_as(F.col("payload"), text_fields(*keys.values()))},
+            {"_envelope": json_envelope(F.col("payload"), text_fields(*keys.values()))},
+            {"_object": envelope_body(F.col("_envelope"))},
             {column: parse(texts[column]) for column, parse in parsers.items()},
         ],
         values=texts | typed | {column: rewrite(texts[column]) for column, rewrite in rewrites.items()},

@@ -1,4 +1,4 @@
-"""Staging, dimensions, segment states and prices of bookings."""
+"""Staging, dimensions, segment states and prices of bookings. All records, broken ones too, are made up."""
 
 import hashlib
 import json

@@ -14,6 +14,7 @@ from fareloom.sources.store import LandingStore
 from tests.support.compare import assert_same_rows
 from tests.support.feeds import MISSING, catalog, frame, plan, records, values, write_file
 
+# The catalogs, garbled prices and error pages in this module are made up for the tests.
 OLD, NEW = catalog(plan("A", "ZAR 4800.00")), catalog(plan("A", "ZAR 5200.00"))
 OLD_RESPELT = json.dumps(json.loads(OLD), sort_keys=True)
 

@@ -1,4 +1,4 @@
-"""Parsing, text, JSON and money rules on single values."""
+"""Parsing, text, JSON and money rules on single values. All names and faulty values are made up."""
 
 from datetime import date, datetime
 from decimal import Decimal, localcontext
