@@ -3,6 +3,9 @@
 Cut a name into one more piece than the edits allowed, and any name that close to it contains one of
 the pieces untouched, at nearly the same place. Joining on pieces therefore misses no pair and
 compares only names that share one (Pass-Join; Li, Deng, Wang and Feng, 2011).
+
+A piece that very many names share, such as a common first name, is split further: close names also
+become equal when as many letters as edits are deleted from each, so they meet on those variants.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +20,9 @@ DEPARTURE = ("flight_number", "departure_date")
 # Group bookings hold seats under this name until the passengers are known.
 PLACEHOLDER_NAME = "TBA"
 
+# A piece is split once it has this many times more names than a name has ways to lose letters.
+CROWD_FACTOR = 8
+
 
 def named_passengers(segments: DataFrame) -> DataFrame:
     """The segments of real passengers, with their ``name`` stripped of its title."""
@@ -54,6 +60,45 @@ def _signatures(names: DataFrame, probes: list[tuple[int, int, int]], pieces: in
     )
 
 
+def _shortened(names: Column) -> Column:
+    """The names, and each of them with any one letter deleted."""
+
+    def variants(name: Column) -> Column:
+        cuts = F.sequence(F.lit(1), F.length(name) + 1)
+        return F.transform(cuts, lambda position: F.overlay(name, F.lit(""), position, 1))
+
+    return F.array_distinct(F.flatten(F.transform(names, variants)))
+
+
+def _split_crowded(signatures: DataFrame, side: str, crowded: DataFrame, max_edits: int) -> DataFrame:
+    variants = F.array(F.col(side)["name"])
+    for _ in range(max_edits):
+        variants = _shortened(variants)
+    return (
+        signatures.join(crowded, "signature", "left")
+        .withColumn("variant", F.explode_outer(F.when(F.col("is_crowded"), variants)))
+        .select(F.xxhash64("signature", "variant").alias("signature"), *DEPARTURE, side)
+    )
+
+
+def _join_sides(names: DataFrame, max_edits: int) -> list[DataFrame]:
+    """Every name as the longer and as the shorter of a pair. Close names have a signature in common."""
+    pieces = max_edits + 1
+    sides = {"longer": [(0, piece, 0) for piece in range(pieces)], "shorter": _probes(max_edits)}
+    is_crowded = F.count("*") > CROWD_FACTOR * F.pow(F.max(F.length("longer.name")), max_edits)
+    by_piece = _signatures(names, sides["longer"], pieces, "longer").groupBy("signature")
+    crowded = materialize(by_piece.agg(is_crowded.alias("is_crowded")).where("is_crowded"))
+    if crowded.isEmpty():
+        return [_signatures(names, probes, pieces, side) for side, probes in sides.items()]
+
+    # Variants multiply a name a hundredfold, so Spark must not merge partitions by their present size.
+    spread = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), *DEPARTURE, "name")
+    return [
+        _split_crowded(_signatures(spread, probes, pieces, side), side, crowded, max_edits)
+        for side, probes in sides.items()
+    ]
+
+
 def on_shared_departures(entries: DataFrame) -> DataFrame:
     """A stored copy of the entries on departures that more than one system lists.
 
@@ -66,10 +111,7 @@ def on_shared_departures(entries: DataFrame) -> DataFrame:
 
 def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
     """Pairs ``a`` and ``b`` of source and name, from different sources on one departure, with their distance."""
-    names = entries.select(*DEPARTURE, "source_system", "name").distinct()
-    pieces = max_edits + 1
-    longer = _signatures(names, [(0, piece, 0) for piece in range(pieces)], pieces, "longer")
-    shorter = _signatures(names, _probes(max_edits), pieces, "shorter")
+    longer, shorter = _join_sides(entries.select(*DEPARTURE, "source_system", "name").distinct(), max_edits)
     distance = F.levenshtein("shorter.name", "longer.name", max_edits)
     # Both sides are many times larger than the names from which Spark would estimate them.
     return (

@@ -28,10 +28,13 @@ def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counted.where(F.col("occurrences") > 1)
 
 
+def _is_outside(column: str, values: Iterable[object]) -> Column:
+    return F.isnotnull(column) & ~F.col(column).isin(*values)
+
+
 def check_accepted_values(rows: DataFrame, column: str, values: Iterable[object]) -> DataFrame:
     """The non-null values outside the list, with their ``occurrences``."""
-    outside = F.col(column).isNotNull() & ~F.col(column).isin(*values)
-    return rows.where(outside).groupBy(column).agg(F.count("*").alias("occurrences"))
+    return rows.where(_is_outside(column, values)).groupBy(column).agg(F.count("*").alias("occurrences"))
 
 
 def _applicable(models: Iterable[str], rules: Iterable[Rule], *checks: str) -> list[Rule]:
@@ -79,29 +82,28 @@ def null_rows(models: Models, rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataFr
     return traced.groupBy(*traced.columns).agg(F.count("*").alias("null_rows"))
 
 
+def _failures(rule: Rule) -> Column:
+    """The aggregate that counts a rule's failures: over the repeated keys for uniqueness, else over the model."""
+    if rule.check == NOT_NULL:
+        return F.count_if(F.isnull(rule.column))
+    if rule.check == ACCEPTED_VALUES:
+        return F.count_distinct(F.when(_is_outside(rule.column, rule.values), F.col(rule.column)))
+    return F.count("*")
+
+
 def quality_report(models: Models, rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataFrame:
     """One row per rule with its ``failures``: null rows, or distinct offending values.
 
-    All not-null rules of a model share one scan, and a failed rule never stops the others.
+    A model's not-null and accepted-values rules share one scan, and a failed rule never stops the others.
     """
 
-    def outcome(rule: Rule, failures: Column) -> Column:
-        return F.struct(*_subject(rule), F.lit(rule.check).alias("check_name"), failures.alias("failures"))
-
-    def evaluate(rows: DataFrame, outcomes: Iterable[Column]) -> DataFrame:
-        return rows.agg(F.array(*outcomes).alias("outcomes"))
+    def outcome(rule: Rule) -> Column:
+        return F.struct(*_subject(rule), F.lit(rule.check).alias("check_name"), _failures(rule).alias("failures"))
 
-    null_counts = [
-        evaluate(models[model], (outcome(rule, F.count_if(F.col(rule.column).isNull())) for rule in of_model))
-        for model in models
-        if (of_model := _applicable([model], rules, NOT_NULL))
-    ]
-    value_counts = [
-        evaluate(_offending_values(models, rule), [outcome(rule, F.count("*"))])
-        for rule in _applicable(models, rules, UNIQUE, ACCEPTED_VALUES)
-    ]
-    report = union_all(null_counts + value_counts).select(F.inline("outcomes"))
-    return report.withColumn("passed", F.col("failures") == 0)
+    scans = [(rows, _applicable([model], rules, NOT_NULL, ACCEPTED_VALUES)) for model, rows in models.items()]
+    scans += [(_offending_values(models, rule), [rule]) for rule in _applicable(models, rules, UNIQUE)]
+    outcomes = union_all(rows.agg(F.array(*map(outcome, due)).alias("outcomes")) for rows, due in scans if due)
+    return outcomes.select(F.inline("outcomes")).withColumn("passed", F.col("failures") == 0)
 
 
 def catalog_quality_report(
@@ -110,7 +112,7 @@ def catalog_quality_report(
     """Four checks per hub: items have a hash and a name, plans are unique, and currencies are real."""
     listings = items.groupBy("hub", "catalog_hash", "item_name").count()
     unhashed, unnamed, rows = F.isnull("catalog_hash"), F.isnull("item_name"), F.col("count")
-    invalid = prices.where(~F.col("currency").isin(*currencies))
+    invalid = prices.where(_is_outside("currency", currencies))
     failures = {
         "hash_not_null": sum_or_zero(F.when(unhashed, rows), "bigint"),
         "item_name_not_null": sum_or_zero(F.when(unnamed, rows), "bigint"),

@@ -5,6 +5,8 @@ from collections import defaultdict
 from datetime import date
 from itertools import combinations
 
+import pytest
+
 from fareloom.operators.bookings import identity, journeys, matching
 from fareloom.operators.bookings.segments import current_segments
 from fareloom.queries import inputs
@@ -21,7 +23,9 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def test_piecewise_matching_finds_exactly_the_pairs_that_comparing_all_does(spark):
+@pytest.mark.parametrize("crowd_factor", [1000, 0.3, 0], ids=["no piece split", "some split", "all split"])
+def test_piecewise_matching_finds_exactly_the_pairs_that_comparing_all_does(spark, monkeypatch, crowd_factor):
+    monkeypatch.setattr(matching, "CROWD_FACTOR", crowd_factor)
     draw = random.Random(3)
     names = ["".join(draw.choices("AÉ𝒳", k=draw.randint(1, 9))) for _ in range(240)]
     entries = sorted((draw.choice(["Amadeus", "Sabre", "Vueling"]), f"B{n}", name) for n, name in enumerate(names))
