@@ -1,12 +1,12 @@
-"""Payment health from staged events: failure rates, recoveries and each subscription's standing.
+"""Payment health from staged events: failure rates, outages, recoveries and each subscription's standing.
 
 The results of separate batches merge with the ``combine_*`` functions, which is how streams use them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.operators.grouping import with_key_totals
+from fareloom.operators.grouping import first_per_key, with_key_totals
 from fareloom.operators.revenue.billing import INVOICE
 from fareloom.operators.revenue.coverage import SUBSCRIPTION
 
@@ -31,6 +31,24 @@ def combine_failure_rates(counts: DataFrame) -> DataFrame:
     )
 
 
+def gateway_outages(events: DataFrame, min_failures: int = 5, deviations: float = 4) -> DataFrame:
+    """The UTC days on which a tenant's invoices failed far more often than its usual rate explains.
+
+    Only an invoice's first attempt counts, so one card's retry storm does not look like an outage.
+    Failures must exceed those expected by more than ``deviations`` binomial standard deviations.
+    """
+    attempts = events.select("row_id", *INVOICE, "is_success", "event_ts_utc").dropna()
+    tenant, usual, failures = Window.partitionBy("client_code"), F.col("usual_failure_rate"), F.col("failures")
+    expected = F.col("invoices") * usual
+    return (
+        first_per_key(attempts, INVOICE, F.struct("event_ts_utc", "row_id"))
+        .groupBy("client_code", F.col("event_ts_utc").cast("date").alias("day"))
+        .agg(F.count("*").alias("invoices"), F.count_if(~F.col("is_success")).alias("failures"))
+        .withColumn("usual_failure_rate", F.sum(failures).over(tenant) / F.sum("invoices").over(tenant))
+        .where((failures >= min_failures) & (failures > expected + deviations * F.sqrt(expected * (1 - usual))))
+    )
+
+
 def retry_matches(failures_among: DataFrame, successes_among: DataFrame, within_days: int) -> DataFrame:
     """Each failure paired with every success on its invoice from the same moment to ``within_days`` later.
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.operators.revenue import billing, coverage, estimates, fx, recognition, reports, retention
+from fareloom.operators.revenue import billing, coverage, estimates, fx, payments, recognition, reports, retention
 from fareloom.operators.revenue.staging import EVENT_COLUMNS, deduplicate_events
 from fareloom.plans import models
 from fareloom.plans.build import build_revenue
@@ -152,6 +152,11 @@ def invoice_recovery(spark: SparkSession, store: str) -> DataFrame:
     return billing.invoice_recovery(inputs.events(spark, store))
 
 
+def gateway_outages(spark: SparkSession, store: str) -> DataFrame:
+    """The days on which a tenant's payments failed wholesale, so that its cards are not to blame."""
+    return payments.gateway_outages(inputs.events(spark, store))
+
+
 def subscription_spells(spark: SparkSession, store: str) -> DataFrame:
     """Unbroken spells of paid coverage, and the lapses between them."""
     return billing.subscription_spells(inputs.events(spark, store))

@@ -84,6 +84,13 @@ def _loyal_subscriber():
         yield event(eventId=f"loyal-{day}", subscriptionId="loyal", baseProduct="A", hub="H1", **dates)
 
 
+def _outage():
+    """A tenant whose invoices are all paid on one day and all fail on the next."""
+    for number, (day, success) in enumerate([(1, "true")] * 40 + [(2, "false")] * 6):
+        ids = dict.fromkeys(("eventId", "subscriptionId", "invoiceId"), f"outage-{number}")
+        yield event(clientCode="EE", success=success, eventDateTime=f"0{day}/Jul/2025:09:00:00 +0000", **ids)
+
+
 def _quote(draw):
     day = f"{draw.choice([2024, 2025])}-{draw.randint(1, 12):02d}-{draw.choice([27, 28, 28, 31])}"
     rate = draw.choice([0.93, 0.93, 9.3, 1, 1.1234565, "0.051", 0.00001, 0, -1, None, "n/a", 1e13])
@@ -144,7 +151,7 @@ def tables(seed=7):
             _line(draw, "payload", json.dumps([_vueling_booking(draw) for _ in range(draw.randrange(6))], indent=1))
             for _ in range(70)
         ],
-        "renewal_lines": [*(_event(draw) for _ in range(700)), *_loyal_subscriber()],
+        "renewal_lines": [*(_event(draw) for _ in range(700)), *_loyal_subscriber(), *_outage()],
         "tenant_lines": [*settings, tenant("CC", "Mars/Base", "usd"), tenant("DD", None, None), tenant(None), *_JUNK],
         "fx_lines": [_quote(draw) for _ in range(500)],
         "catalog_files": [_archive_file(draw, number, draw.choice(documents)) for number in range(60)],

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from fareloom.operators.quality import anomalies
-from fareloom.operators.revenue import billing, coverage, fx, recognition, retention, staging
+from fareloom.operators.revenue import billing, coverage, fx, payments, recognition, retention, staging
 from fareloom.sources.feeds import FX_QUOTES, RENEWALS, TENANTS
 from fareloom.sources.scratch import materialize
 from tests.support.feeds import MISSING, event, quote, records, tenant, values
@@ -106,10 +106,10 @@ def test_a_misplaced_decimal_point_in_a_closing_quote_is_reported(rates):
 @pytest.fixture
 def charges(events, clients):
     """One subscription grows, lapses for a month and returns; another pays for a quarter and leaves."""
-    payments = [("s1", 1, "10", ""), ("s1", 2, "15", ""), ("s1", 4, "12", ""), ("s2", 1, "100", "QUARTERLY")]
+    bills = [("s1", 1, "10", ""), ("s1", 2, "15", ""), ("s1", 4, "12", ""), ("s2", 1, "100", "QUARTERLY")]
     lines = [
         event(eventId=None, subscriptionId=name, quotaFromDate=f"2025-0{month}-15", amount=amount, billingPeriod=hint)
-        for name, month, amount, hint in payments
+        for name, month, amount, hint in bills
     ]
     return materialize(recognition.charges(events(*lines), clients()))
 
@@ -154,3 +154,14 @@ def test_only_a_success_after_the_first_failure_recovers_an_invoice(events):
     ]
     recovery = values(billing.invoice_recovery(events(*lines)), "failed_attempts", "recovered_at", "seconds_to_recover")
     assert recovery == [(2, datetime(2025, 7, 4), 2 * 86400)]
+
+
+def test_many_failing_invoices_are_an_outage_but_one_invoices_retries_are_not(events):
+    def attempt(day, invoice, success):
+        return event(invoiceId=invoice, success=success, eventDateTime=f"0{day}/Jul/2025:09:00:00 +0000")
+
+    normal = [attempt(1, f"paid-{number}", "true") for number in range(93)]
+    storm = [attempt(2, "one card", "false")] * 30
+    outage = [attempt(3, f"refused-{number}", "false") for number in range(6)]
+    found = payments.gateway_outages(events(*normal, *storm, *outage))
+    assert values(found, "day", "failures", "usual_failure_rate") == [(date(2025, 7, 3), 6, 0.07)]
