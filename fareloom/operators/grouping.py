@@ -16,6 +16,9 @@ from fareloom.sources.scratch import materialize
 # The most tasks that the rows of one key are spread over.
 SALTS = 1024
 
+# A task of a spread join pairs about this many rows of a key from one side with as many from the other.
+ROWS_PER_STRIPE = 256
+
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order: Column, totals: Mapping[str, Column]) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
@@ -45,6 +48,35 @@ def with_key_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, C
     return salted.join(per_salt, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Deal rows out over all shuffle partitions. Spark does not merge those again, however few bytes they hold."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which the pairs of one key are made by many tasks. It reads each side twice.
+
+    Spark splits a join by the bytes that go in, and so misses a small key with a vast output. Here each
+    side of a crowded key is hashed into stripes, and every two stripes meet in a cell of their own.
+    Identical rows share a stripe, so count them beforehand where there can be many.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    stripes = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("_left") / ROWS_PER_STRIPE).alias("_down"),
+        F.ceil(F.count_if(~F.col("_left")) / ROWS_PER_STRIPE).alias("_across"),
+    )
+    crowded = materialize(stripes.where(F.greatest("_down", "_across") > 1))
+    cell = [*keys, "_down", "_across"]
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = rows.dropna(subset=list(keys)).join(crowded, list(keys), "left")
+        striped = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.greatest(own, F.lit(1))))
+        return spread(striped.withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))), *cell)
+
+    paired = in_cells(left, "_down", "_across").join(in_cells(right, "_across", "_down").hint("merge"), cell)
+    return paired.drop("_down", "_across")
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows in order within non-null keys, for ``lag``, ``lead`` and running counts.
