@@ -37,10 +37,17 @@ def _chain(words: Words) -> np.ndarray:
     return np.insert(words.codes, words.bounds, -1)
 
 
+def _without_copies(sample: pa.Table) -> pa.Table:
+    """One text per min-hash, so that the harmless words of a much copied toxic text do not look toxic."""
+    shingles, bounds = Words.of(sample["text"]).shingles(5)
+    return sample.take(np.unique(np.minimum.reduceat(np.append(shingles, ~np.uint64(0)), bounds[:-1]), return_index=True)[1])
+
+
 def _cue_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
     """Which distinct words have a feature that is typical of toxic texts.
 
-    A word counts once per word that it follows, so copies and near copies of a text add no evidence.
+    A word counts once per word that it follows, so repeated passages add no evidence. A stem must
+    stand out without its most toxic word, or that word would taint all that begin like it.
     """
     uses = words.codes.astype(np.int64) << 32 | np.roll(words.codes, 1)
     in_toxic = toxic_texts[owners(words.bounds)]
@@ -48,11 +55,13 @@ def _cue_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
     toxic, clean = (np.bincount(each >> 32, minlength=len(words.vocabulary)) for each in distinct)
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     cues = np.zeros(len(words.vocabulary), bool)
-    for form in _forms(words):
+    for is_stem, form in enumerate(_forms(words)):
         groups = form.dictionary_encode().indices.to_numpy()
         hits, others = np.bincount(groups, toxic), np.bincount(groups, clean)
+        if is_stem:
+            np.minimum.at(hits, groups, hits[groups] - toxic)
         evidence = sum(
-            seen * np.log(np.maximum(seen, 1) / (chance * (hits + others)))
+            seen * np.log(np.maximum(seen, 1) / (chance * np.maximum(hits + others, 1)))
             for seen, chance in ((hits, share), (others, 1 - share))
         )
         cues |= ((hits / share >= _CUE_RATIO * others / (1 - share)) & (evidence >= _CUE_LOG_LIKELIHOOD))[groups]
@@ -137,7 +146,7 @@ class ToxicityModel:
         with both labels is toxic. Without any label, every text scores 0.5.
         """
         known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-        sample = training_sample(docs, known, max_rows, max_chars)
+        sample = _without_copies(training_sample(docs, known, max_rows, max_chars))
         words, toxic = Words.of(sample["text"], NOT_PUNCTUATION), sample["label"].to_numpy()
         forms = _forms(words)
         listed = pc.is_in(forms[0], pa.array([word.lower() for word in lexicon], pa.large_string()))
