@@ -1,8 +1,8 @@
-"""Readers for JSON text that accept exactly one complete value."""
+"""Readers for JSON text that accept exactly one complete value and keep its numbers exact."""
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {
@@ -11,35 +11,83 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_WHOLE = r"-?(?:0|[1-9]\d*+)"
+_ENDS_VALUE = r"(?=\s*+[,\]}])"
+_NUMBER = rf"{_WHOLE}(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-def _enclosed(text: Column) -> Column:
+# Everything up to the next number that has a fraction or an exponent, and that number.
+UP_TO_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|{_WHOLE}{_ENDS_VALUE})*+)({_NUMBER}){_ENDS_VALUE}'
+
+# Beyond this exponent no spelling of a number fits a decimal.
+_MAX_SHIFT = 100
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win in variants, as in Spark's other JSON readers, for this session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def quote_fractions(text: Column, unless_key: str | None = None) -> Column:
+    """JSON with its fractional numbers in quotes, so that they read as written and never pass through a double.
+
+    Few records have any, so a quick search comes first. It passes over ``unless_key``, for which a double will do.
+    """
+    exempt = f'(?<!"{unless_key}")' if unless_key else ""
+    has_fraction = text.rlike(rf'"{exempt}\s*+:\s*+-?\d++[.eE]')
+    return F.when(has_fraction, F.regexp_replace(text, UP_TO_FRACTION, '$1"$2"')).otherwise(text)
+
+
+def _plain_number(token: Column) -> Column:
+    """A number without exponent or needless zeros. Any other token stays as it is."""
+    sign, whole, fraction, exponent = (F.regexp_extract(token, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", part) for part in range(1, 5))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    zeros = F.lit("0" * _MAX_SHIFT)
+    pointed = F.overlay(F.concat(zeros, whole, fraction, zeros), F.lit("."), _MAX_SHIFT + F.length(whole) + shift + 1, 0)
+    plain = F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=\d)|\.?0*+\z", ""))
+    return F.when(token.rlike(rf"\A{_NUMBER}\z") & shift.between(-_MAX_SHIFT, _MAX_SHIFT), plain).otherwise(token)
+
+
+def plain_numbers(text: Column) -> Column:
+    """JSON in which equal numbers are spelt alike. A variant holds those of up to 38 digits exactly."""
+    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}|[\w.+-]++|[^"\w.+-]++|"'), 0)
+    has_odd_number = text.rlike(rf"\d(?:[eE][+-]?\d++{_ENDS_VALUE}|[\d.]{{38}})")
+    return F.when(has_odd_number, F.array_join(F.transform(tokens, _plain_number), "")).otherwise(text)
+
+
+def _seal(text: Column) -> Column:
     """Spark's parsers stop after the first value and ignore what follows it.
 
-    Inside an envelope, trailing text is a syntax error or keeps the closing member from being read.
+    So a text is read as the first of exactly two elements of an array. The second is this seal, which
+    the text cannot hold itself.
     """
-    return F.concat(F.lit('{"body":'), text, F.lit(',"envelope_end":true}'))
+    return F.xxhash64(text).cast("string")
 
 
 def json_envelope(text: Column, schema: str) -> Column:
-    """The first half of ``parse_json_as``. Taken in two steps, the parse stays inside generated code."""
-    return F.from_json(_enclosed(text), f"body {schema}, envelope_end boolean, corrupt string", _STANDARD_JSON)
+    """Read an object with a declared schema, for ``envelope_body``. As a step of its own, it stays in generated code."""
+    sealed = F.concat(F.lit('{"body":['), quote_fractions(text), F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    element = schema.replace("struct<", "struct<_seal:string,", 1)
+    return F.from_json(sealed, f"body array<{element}>, corrupt string", _STANDARD_JSON)
+
 
+def envelope_body(envelope: Column, text: Column) -> Column:
+    """The object in the ``json_envelope`` of a text; null unless the text is complete JSON of that shape."""
+    body = envelope["body"]
+    return F.when((F.get(body, 1)["_seal"] == _seal(text)) & envelope["corrupt"].isNull(), F.get(body, 0))
 
-def envelope_body(envelope: Column) -> Column:
-    """The second half of ``parse_json_as``."""
-    return F.when(envelope["envelope_end"] & envelope["corrupt"].isNull(), envelope["body"])
 
+def parse_document(text: Column, respelt: Column | None = None) -> Column:
+    """The value as a variant, whatever its shape; null unless the text is complete JSON.
 
-def parse_json_as(text: Column, schema: str) -> Column:
-    """The value read with a declared schema; null unless the text is complete JSON of that shape."""
-    # Mapping over an array of one lets the envelope be used three times but parsed once.
-    return F.transform(F.array(json_envelope(text, schema)), envelope_body)[0]
+    Numbers are read as in ``respelt``, by default the ``plain_numbers`` of the text. See ``allow_repeated_keys``.
+    """
+    sealed = F.concat(F.lit("["), plain_numbers(text) if respelt is None else respelt, F.lit(","), _seal(text), F.lit("]"))
 
+    def body(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _seal(text), F.try_variant_get(pair, "$[0]", "variant"))
 
-def parse_document(text: Column) -> Column:
-    """The value as a variant, whatever its shape; null unless the text is complete JSON."""
-    envelope = F.try_variant_get(F.try_parse_json(_enclosed(text)), "$", "struct<body:variant,envelope_end:boolean>")
-    return F.transform(F.array(envelope), lambda e: F.when(e.envelope_end, e.body))[0]
+    return F.transform(F.array(F.try_parse_json(sealed)), body)[0]
 
 
 def text_fields(*keys: str) -> str:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import epoch
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d:\d\d"
+DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+CLOCK = r"\d\d:\d\d:\d\d"
 _ZONE_SUFFIX = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
-_ISO_TIME = rf"\A({_DATE}(?:\z|T\d\d:\d\d(?::\d\d(?:\.\d+)?)?))(?:{_ZONE_SUFFIX})?\z"
-_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d{1,3})?"
+ISO_TIME = rf"\A({DATE}(?:\z|T\d\d:\d\d(?::\d\d(?:\.\d+)?)?))(?:{_ZONE_SUFFIX})?\z"
+NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d{1,3})?"
 
 # The billing system writes times like 14/Mar/2025:09:30:00 +0200.
-_LOG_TIME = rf"\d\d/[A-Z][a-z][a-z]/(?!0000)\d{{4}}:{_CLOCK} [+-]\d{{4}}"
+_LOG_TIME = rf"\d\d/[A-Z][a-z][a-z]/(?!0000)\d{{4}}:{CLOCK} [+-]\d{{4}}"
 _LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
@@ -26,17 +26,17 @@ def _shaped(text: Column, pattern: str) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real date written ``yyyy-MM-dd``."""
-    return _shaped(text, _DATE).try_cast("date")
+    return _shaped(text, DATE).try_cast("date")
 
 
 def parse_local_time(text: Column) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss``, not shifted."""
-    return _shaped(text, f"{_DATE} {_CLOCK}").try_cast("timestamp_ntz")
+    return _shaped(text, f"{DATE} {CLOCK}").try_cast("timestamp_ntz")
 
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 time as written: a zone suffix is dropped, not applied."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
 def parse_log_time(text: Column, apply_offset: bool = True) -> Column:
@@ -50,12 +50,12 @@ def parse_log_time(text: Column, apply_offset: bool = True) -> Column:
 
 def parse_decimal(text: Column, scale: int) -> Column:
     """A number as ``decimal(18, scale)``, rounded half away from zero; null if it does not fit."""
-    return _shaped(text, _NUMBER).try_cast(f"decimal(18,{scale})")
+    return _shaped(text, NUMBER).try_cast(f"decimal(18,{scale})")
 
 
 def parse_double(text: Column) -> Column:
     """A number as a double. ``NaN`` and ``Infinity`` are not numbers."""
-    return _shaped(text, _NUMBER).try_cast("double")
+    return _shaped(text, NUMBER).try_cast("double")
 
 
 def parse_integer(text: Column) -> Column:

@@ -56,11 +56,6 @@ def name_key(name: Column) -> Column:
     return F.translate(letters, "".join(one_for_one), "".join(one_for_one.values()))
 
 
-def percent_decode(text: Column) -> Column:
-    """Undo the ``%XX`` escapes of a path. A plus sign stays, and so does a malformed escape."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
 def percent_encode(text: Column) -> Column:
     """Escape text so that it is safe as one part of a path."""
     return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))

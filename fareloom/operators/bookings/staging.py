@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.documents import parse_document, parse_json_as
+from fareloom.functions.documents import allow_repeated_keys, parse_document, quote_fractions
 from fareloom.functions.expressions import built_once, evaluated_once, named
 from fareloom.functions.parsing import is_unreadable, parse_date, parse_double, parse_iso_time, parse_local_time
 from fareloom.functions.text import clean_text
@@ -145,10 +145,10 @@ def _loses_rows(booking: Column) -> Column:
 @built_once
 def _vueling_screen() -> Screen:
     payload = F.col("payload")
-    lenient = F.try_variant_get(parse_document(payload), "$", VUELING_SCHEMA)
+    document = parse_document(payload, quote_fractions(payload, unless_key="total"))
     return Screen(
         "payload",
-        steps=[{"bookings": F.coalesce(parse_json_as(payload, VUELING_SCHEMA), lenient)}],
+        steps=[{"bookings": F.try_variant_get(document, "$", VUELING_SCHEMA)}],
         values={"bookings": F.col("bookings")},
         bad_json=F.isnull("bookings"),
         bad_values=[F.exists("bookings", _loses_rows)],
@@ -158,9 +158,9 @@ def _vueling_screen() -> Screen:
 def screen_vueling(documents: DataFrame) -> DataFrame:
     """Judge Vueling files. One with a bad value is reported, but keeps its ``bookings``.
 
-    The schema-bound parser is the faster one, but gives up on a file in which anything has an
-    unexpected shape. Only such files are read again as variants, which loses just that part.
+    Files are read as variants, so a part with an unexpected shape loses just that part.
     """
+    allow_repeated_keys(documents.sparkSession)
     return _vueling_screen().apply(documents)
 
 

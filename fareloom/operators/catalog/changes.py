@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.documents import canonical_json, member_paths
-from fareloom.operators.catalog.staging import with_items
+from fareloom.operators.catalog.staging import VERSION_COLUMNS, versions_and_items
 from fareloom.operators.catalog.versions import PRICE_KEY, change_type, version_order, with_predecessor
 from fareloom.operators.grouping import OrderedRows, last_per_key
+from fareloom.sources.scratch import materialize
 
 _STEP = ("row_id", "hub", "effective_date", "previous_row_id")
 
@@ -82,10 +83,10 @@ def catalog_price_history(versions: DataFrame, prices: DataFrame) -> DataFrame:
 
 def catalog_rule_changes(documents: DataFrame) -> DataFrame:
     """The top-level fields, declared or not, that differ in a plan named by two consecutive versions."""
-    plans = with_items(documents).dropna(subset="item_name")
-    texts = plans.select("row_id", "item_name", "item_position", canonical_json(F.col("item")).alias("plan"))
+    versions, plans = versions_and_items(documents, canonical_json(F.col("item")).alias("plan"))
+    texts = plans.dropna(subset="item_name").select("row_id", "item_name", "item_position", "plan")
     edited = (
-        _both_sides(_steps(documents), texts)
+        _both_sides(_steps(versions), texts)
         .groupBy("row_id", "hub", "item_name")
         .agg(
             F.min_by("plan", _earlier("item_position")).alias("earlier"),
@@ -101,9 +102,10 @@ def catalog_rule_changes(documents: DataFrame) -> DataFrame:
 
 def catalog_schema_drift(documents: DataFrame) -> DataFrame:
     """The JSON paths, at any depth, that appear in or vanish from a version."""
-    paths = documents.select("row_id", member_paths(canonical_json(F.col("document"))).alias("paths"))
+    paths = member_paths(canonical_json(F.col("document"))).alias("paths")
+    versions = materialize(documents.select(*VERSION_COLUMNS, paths))
     pairs = (
-        _both_sides(_steps(documents), paths)
+        _both_sides(_steps(versions), versions.select("row_id", "paths"))
         .groupBy(*_STEP)
         .agg(F.max(_earlier("paths")).alias("earlier"), F.max(_later("paths")).alias("later"))
         .withColumns({"added": F.array_except("later", "earlier"), "removed": F.array_except("earlier", "later")})

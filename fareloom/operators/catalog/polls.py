@@ -26,25 +26,31 @@ def fingerprint(records: DataFrame) -> DataFrame:
 
 
 def distinct_snapshots(polls: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
-    """The first poll of each hub and exact text, fingerprinted, with its ``text`` and number of ``polls``.
+    """The first poll of each hub and content, with its number of ``polls``. An invalid text is its own content.
 
-    Most polls repeat the last one byte for byte. They are merged before any shuffle and never parsed.
+    Documents are hashed as they are scanned, so only a few narrow columns are shuffled.
     """
-    firsts = first_per_key(polls, ["hub", "payload"], F.struct(*order), polls=F.count("*"))
-    return fingerprint(firsts.withColumn("text", F.col("payload")))
+    hashed = fingerprint(polls).withColumn("content_hash", F.coalesce(F.sha2("record", 256), "content_hash"))
+    narrow = hashed.select("poll_id", "fetched_at", "effective_date", "reason", *CONTENT)
+    return first_per_key(narrow, CONTENT, F.struct(*order), polls=F.count("*"))
 
 
-def detect_new_versions(snapshots: DataFrame, known: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
-    """The first of the ``distinct_snapshots`` of each hub and content that is not among the ``known`` ones.
+def with_payload(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
+    """Fetch the text of a few chosen snapshots. They are stored first, so that Spark knows how few they are."""
+    fetched = materialize(snapshots).join(polls.select("poll_id", "payload"), "poll_id")
+    return fetched.dropDuplicates(["poll_id"])
+
+
+def detect_new_versions(snapshots: DataFrame, known: DataFrame) -> DataFrame:
+    """The valid ``distinct_snapshots`` whose content is not among their hub's ``known`` ones.
 
     A return to older content is therefore no new version.
     """
-    valid = accepted(snapshots).select("poll_id", "fetched_at", "effective_date", *CONTENT, "text")
     return (
-        first_per_key(valid, CONTENT, F.struct(*order))
+        accepted(snapshots)
         .join(known, CONTENT, "left_anti")
         .withColumns({"detected_ts": F.col("fetched_at"), "effective_date": F.col("effective_date").cast("date")})
-        .select(*CAPTURE_COLUMNS, F.col("text").alias("payload"))
+        .select(*CAPTURE_COLUMNS)
     )
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.documents import canonical_json, parse_document, text_fields
+from fareloom.functions.documents import allow_repeated_keys, canonical_json, parse_document, text_fields
 from fareloom.functions.expressions import built_once
 from fareloom.functions.parsing import is_unreadable, parse_boolean, parse_decimal, parse_integer, parse_iso_time
 from fareloom.operators.screening import Screen, accepted
+from fareloom.sources.scratch import materialize
 
 VERSION_COLUMNS = ("row_id", "hub", "catalog_type", "effective_date", "catalog_hash", "filename", "detected_ts")
 
@@ -31,6 +32,7 @@ def _catalog_screen() -> Screen:
 
 def screen_catalogs(records: DataFrame) -> DataFrame:
     """Judge archived or polled catalogs: each must be a JSON object with no unreadable effective date."""
+    allow_repeated_keys(records.sparkSession)
     return _catalog_screen().apply(records)
 
 
@@ -65,9 +67,10 @@ def _item_text(path: str) -> Column:
     return F.try_variant_get("item", f"$.{path}", "string")
 
 
-def with_items(documents: DataFrame) -> DataFrame:
-    """One row per element of a document's items: the ``item`` itself and its typed attributes."""
-    elements = F.posexplode(F.try_variant_get("document", "$.items", "array<variant>")).alias("item_position", "item")
+def _with_items(documents: DataFrame) -> DataFrame:
+    """One row per element of a document's items: the ``item`` and its typed attributes, or nulls if it has none."""
+    items = F.try_variant_get("document", "$.items", "array<variant>")
+    elements = F.posexplode_outer(items).alias("item_position", "item")
     phases = F.try_variant_get("item", "$.phases", "variant")
     return documents.select("*", elements).withColumns(
         {
@@ -83,9 +86,16 @@ def with_items(documents: DataFrame) -> DataFrame:
     )
 
 
+def versions_and_items(documents: DataFrame, *item_columns: str | Column) -> tuple[DataFrame, DataFrame]:
+    """The versions, and the name, position and given columns of their items, stored after a single parse."""
+    stored = materialize(_with_items(documents).select(*VERSION_COLUMNS, "item_position", "item_name", *item_columns))
+    return catalog_versions(stored.where("item_position IS NULL OR item_position = 1")), stored.where("item_position > 0")
+
+
 def catalog_items(documents: DataFrame) -> DataFrame:
     """One row per version and plan, unnamed and repeated ones too. ``phases`` stays nested."""
-    return with_items(documents).select(
+    items = _with_items(documents).where("item_position > 0")
+    return items.select(
         "row_id",
         "item_position",
         "hub",
@@ -114,3 +124,20 @@ def catalog_prices(items: DataFrame) -> DataFrame:
             parse_decimal(F.get(pieces, 1), 2).alias("amount"),
         )
     )
+
+
+def catalog_sizes(filed: DataFrame) -> DataFrame:
+    """Each valid one among archive files with a ``folder_date``, and its numbers of ``items`` and ``prices``."""
+    items = F.coalesce(F.try_variant_get("document", "$.items", "array<variant>"), F.array())
+    phases = F.flatten(F.array_compact(F.transform(items, lambda item: F.try_variant_get(item, "$.phases", _PHASES))))
+    prices = F.flatten(F.array_compact(phases["recurringPrice"]["prices"]))
+    return accepted(screen_catalogs(filed)).select(
+        F.col("file_path").alias("filename"),
+        "hub",
+        "folder_date",
+        "catalog_type",
+        "effective_date",
+        detection_time(F.col("file_path")).alias("detected_ts"),
+        F.size(items).cast("bigint").alias("items"),
+        F.size(prices).cast("bigint").alias("prices"),
+    )

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.documents import text_fields
-from fareloom.operators.catalog.staging import VERSION_COLUMNS, with_items
-from fareloom.operators.grouping import OrderedRows
+from fareloom.operators.catalog.staging import VERSION_COLUMNS, versions_and_items
+from fareloom.operators.grouping import OrderedRows, spread
 
 PRICE_KEY = ("item_name", "currency", "billing_period")
 
@@ -37,15 +37,15 @@ def with_predecessor(versions: DataFrame) -> DataFrame:
     return OrderedRows.of(narrow, ["hub"], version_order()).with_previous("previous_row_id", F.col("row_id")).rows
 
 
-def _latest(versions: DataFrame, count: int) -> DataFrame:
-    """Spark applies this rank limit in every task before the shuffle, so a hub's size does not matter."""
+def latest_versions(versions: DataFrame, count: int) -> DataFrame:
+    """Each hub's last versions, ranked as ``rn``. Spark applies the limit before the shuffle, whatever a hub's size."""
     rank = F.row_number().over(Window.partitionBy("hub").orderBy(version_order().desc()))
     return versions.withColumn("rn", rank).where(F.col("rn") <= count)
 
 
 def catalog_current(versions: DataFrame) -> DataFrame:
     """Each hub's last version. There is no cutoff: one that takes effect in the future is current."""
-    return _latest(versions, 1).select("hub", *(name for name in VERSION_COLUMNS if name != "hub"), "rn")
+    return latest_versions(versions, 1).select("hub", *(name for name in VERSION_COLUMNS if name != "hub"), "rn")
 
 
 def catalog_diff(versions: DataFrame, prices: DataFrame) -> DataFrame:
@@ -53,21 +53,44 @@ def catalog_diff(versions: DataFrame, prices: DataFrame) -> DataFrame:
 
     Prices belong to content, so a document stored twice contributes them twice. A price with a null
     in its key matches nothing, and an unreadable current price reads REMOVED.
+
+    Equal prices are counted and joined once. The previous side's copies are then dealt out over all
+    tasks, and each of those makes the rows for the current side's copies.
     """
-    content = ["hub", "catalog_hash"]
-    recent = prices.join(_latest(versions, 2).select(*content, "rn"), content)
+    content, key = ["hub", "catalog_hash"], ["hub", *PRICE_KEY]
+    recent = prices.join(latest_versions(versions, 2).select(*content, "rn"), content).groupBy("rn", *key, "amount").count()
 
     def side(rank: int, name: str) -> DataFrame:
-        return recent.where(F.col("rn") == rank).select("hub", *PRICE_KEY, F.col("amount").alias(name))
+        return recent.where(F.col("rn") == rank).drop("rn").toDF(*key, f"{name}_amount", f"{name}_copies")
+
+    def copied(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("copy", F.explode_outer(F.sequence(F.lit(1), f"{name}_copies")))
+
+    compared = side(2, "previous").join(side(1, "current"), key, "full")
+    pairs = copied(spread(copied(compared, "previous"), *key, "copy"), "current")
+    amounts = F.col("previous_amount"), F.col("current_amount")
+    return pairs.select(*key, *amounts, change_type(*amounts).alias("change_type"))
+
 
-    compared = side(2, "previous_amount").join(side(1, "current_amount"), ["hub", *PRICE_KEY], "full")
-    return compared.withColumn("change_type", change_type(F.col("previous_amount"), F.col("current_amount")))
+def price_listing(versions: DataFrame, items: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every price with its version, that version's number of ``items`` and whether it ``is_current``.
+
+    A version without prices has one row, with nulls for the price.
+    """
+    current = catalog_current(versions).select("row_id", F.lit(True).alias("is_current"))
+    return (
+        versions.select("row_id", "hub", "effective_date", "detected_ts")
+        .join(current, "row_id", "left")
+        .join(items.groupBy("row_id").agg(F.count("*").alias("items")), "row_id", "left")
+        .fillna({"is_current": False, "items": 0})
+        .join(prices.select("row_id", "item_name", "billing_period", "currency", "amount"), "row_id", "left")
+    )
 
 
 def plan_dimension(documents: DataFrame) -> DataFrame:
     """Every plan a hub ever offered, as its last version describes it, with that version's product."""
     product_schema = f"array<{text_fields('name', 'category', 'network', 'tripType')}>"
-    listings = with_items(documents.withColumn("products", F.try_variant_get("document", "$.products", product_schema)))
+    with_products = documents.withColumn("products", F.try_variant_get("document", "$.products", product_schema))
     product = F.get(F.filter("products", lambda candidate: candidate["name"] == F.col("product_code")), 0)
     description = F.struct(
         "item_pretty_name",
@@ -78,13 +101,14 @@ def plan_dimension(documents: DataFrame) -> DataFrame:
         product["network"].alias("network"),
         product["tripType"].alias("trip_type"),
     )
+    versions, listings = versions_and_items(with_products, description.alias("plan"))
     recency = F.struct(version_order(), -F.col("item_position"))
-    current = catalog_current(documents).select("row_id", F.lit(True).alias("is_current"))
+    current = catalog_current(versions).select("row_id", F.lit(True).alias("is_current"))
     plans = (
         listings.dropna(subset="item_name")
         .groupBy("hub", "item_name")
         .agg(
-            F.max_by(F.struct("row_id", description.alias("plan")), recency).alias("last"),
+            F.max_by(F.struct("row_id", "plan"), recency).alias("last"),
             F.count_distinct("row_id").alias("versions"),
             F.min("effective_date").alias("first_effective_date"),
         )

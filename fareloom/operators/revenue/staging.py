@@ -54,7 +54,7 @@ def _json_screen(keys: dict[str, str], parsers: _Rules, rewrites: _Rules) -> Scr
         "payload",
         steps=[
             {"_envelope": json_envelope(F.col("payload"), text_fields(*keys.values()))},
-            {"_object": envelope_body(F.col("_envelope"))},
+            {"_object": envelope_body(F.col("_envelope"), F.col("payload"))},
             {column: parse(texts[column]) for column, parse in parsers.items()},
         ],
         values=texts | typed | {column: rewrite(texts[column]) for column, rewrite in rewrites.items()},

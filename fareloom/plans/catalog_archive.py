@@ -13,12 +13,15 @@ from fareloom.operators.catalog.polls import (
     detect_new_versions,
     distinct_snapshots,
     fingerprint,
+    with_payload,
 )
 from fareloom.operators.catalog.staging import detection_time
 from fareloom.operators.screening import accepted
+from fareloom.session import run_together
 from fareloom.sources import files
 from fareloom.sources.feeds import CATALOGS
 from fareloom.sources.landing import LandingZone
+from fareloom.sources.scratch import materialize
 from fareloom.sources.tables import StoredTable
 
 _EXPORTED = "_EXPORTED"
@@ -57,13 +60,16 @@ class CatalogArchive:
         if not self._index.exists():
             self.reindex()
         self._export()
-        snapshots = distinct_snapshots(polls, order).persist()
-        try:
-            invalid = snapshots.dropna(subset="reason")
-            self._rejects.add(invalid.select("poll_id", "hub", "fetched_at", "polls", "reason", "record"), batch)
-            self._index.add(detect_new_versions(snapshots, self._index.read().select(*CONTENT), order), batch)
-        finally:
-            snapshots.unpersist()
+        snapshots = materialize(distinct_snapshots(polls, order))
+        invalid = snapshots.dropna(subset="reason").select("poll_id", "hub", "fetched_at", "polls", "reason")
+        new = detect_new_versions(snapshots, self._index.read().select(*CONTENT))
+        run_together(
+            self._spark,
+            [
+                lambda: self._rejects.add(with_payload(invalid, polls).withColumnRenamed("payload", "record"), batch),
+                lambda: self._index.add(with_payload(new, polls), batch),
+            ],
+        )
         self._export()
 
     def reindex(self) -> None:

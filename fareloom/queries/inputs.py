@@ -11,7 +11,7 @@ from fareloom.functions.dates import moment
 from fareloom.operators.bookings.segments import current_segments
 from fareloom.operators.bookings.staging import standardize_bookings
 from fareloom.operators.catalog.pricing import PLAN_COLUMNS
-from fareloom.operators.catalog.staging import catalog_items, catalog_prices, catalog_versions
+from fareloom.operators.catalog.staging import catalog_prices, versions_and_items
 from fareloom.operators.revenue import recognition
 from fareloom.operators.revenue.fx import monthly_fx_rates
 from fareloom.operators.revenue.staging import stage_clients
@@ -107,10 +107,9 @@ class CatalogTables(NamedTuple):
 
 
 def catalog_tables(spark: SparkSession, store: str) -> CatalogTables:
-    """Versions, items and prices. Parsing a document again costs less than storing and reading it."""
-    documents = catalogs(spark, store)
-    items = catalog_items(documents)
-    return CatalogTables(catalog_versions(documents), items, catalog_prices(items))
+    """Versions, items and prices, from one parse of the archive."""
+    versions, items = versions_and_items(catalogs(spark, store), "quota_limit", "phases")
+    return CatalogTables(versions, items, catalog_prices(items))
 
 
 def charges_beside(

@@ -3,6 +3,7 @@
 import posixpath
 import re
 import uuid
+from contextlib import closing
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,11 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same in any session."""
+    return _locate(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _locate(spark, path)
@@ -31,6 +37,37 @@ def bytes_to_scan(scan: DataFrame) -> int:
     return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder, at any depth."""
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside a folder."""
+    filesystem, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in filesystem.listStatus(location) if status.isDirectory()]
+
+
+def literal(path: str) -> str:
+    """A path escaped so that no part of it reads as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that is not there yet."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, path)
@@ -54,8 +91,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def folders_with(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that hold a file named ``marker``."""
-    literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
-    filesystem, pattern = _locate(spark, f"{literal_parent}/*/{marker}")
+    filesystem, pattern = _locate(spark, f"{literal(parent)}/*/{marker}")
     return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(pattern) or ())
 
 

@@ -1,14 +1,16 @@
 """The landing zone: folders of CSV and JSON files, read in place with declared schemas."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.functions.dates import epoch
-from fareloom.functions.text import percent_decode, percent_encode
+from fareloom.functions.text import percent_encode
 from fareloom.operators.grouping import last_per_key
 from fareloom.session import default_settings, run_together
 from fareloom.sources import files
@@ -24,6 +26,14 @@ _READER_OPTIONS = {
     Layout.DOCUMENTS: {"format": "text", "wholetext": "true"},
 }
 
+# A record with a line break is landed as this character and its percent-encoded text. So it takes one line,
+# files can be split at any line, and it reads back unchanged.
+_ESCAPE = "\x1b"
+
+_FILE_TIME = "TIMESTAMP_NTZ '1970-01-01' + unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND"
+
+_DATE_FOLDER = "effective_date=([^/]*)"
+
 # Documents are small and many. Left alone, Spark would start a task for every folder that it lists
 # and for every few dozen files that it reads, and each of those would write a tiny output file.
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -43,20 +53,53 @@ class LandingZone:
         """Where the feed's files land, at any depth."""
         return f"{self.root}/{feed.folder}"
 
-    def scan(self, feed: Feed) -> DataFrame:
-        """All records of a feed with their ``file_path``, and the file's time as ``landed_at``."""
-        raw = self._load(self.folder(feed), **self._reader_options(feed))
-        records = self._records(feed, raw)
+    def scan(self, feed: Feed, *folders: str) -> DataFrame:
+        """The records of a feed, or of some of its folders, before ``number_copies``."""
+        raw = self._load(folders or [self.folder(feed)], schema="value string", **self.reader_options(feed))
+        records = raw.selectExpr(*self.record_columns(feed))
         return records.coalesce(self._document_tasks(raw)) if feed.layout is Layout.DOCUMENTS else records
 
     def read(self, feed: Feed) -> DataFrame:
-        """All records of a feed in its declared schema. A line's ``row_id`` is unique within one build."""
-        return _numbered(feed, self.scan(feed), F.monotonically_increasing_id())
+        """All records of a feed in its declared schema, each with a ``row_id`` of its own."""
+        return self.scan(feed) if feed.layout is Layout.DOCUMENTS else number_copies(self.scan(feed))
 
     def stream(self, feed: Feed, **options: str) -> DataFrame:
-        """The records of a feed as its files arrive. Equal lines of one file share a ``row_id``."""
-        raw = self.spark.readStream.load(self.folder(feed), **self._reader_options(feed), **options)
-        return _numbered(feed, self._records(feed, raw), F.xxhash64("file_path", feed.text_column))
+        """The records of a feed as its files arrive. Jobs apply ``number_copies`` to each batch."""
+        raw = self.spark.readStream.load(self.folder(feed), schema="value string", **self.reader_options(feed), **options)
+        return raw.selectExpr(*self.record_columns(feed))
+
+    def read_effective(self, feed: Feed, first: date, last: date) -> DataFrame:
+        """The documents filed under an ``effective_date=`` folder in a range, ends included, with that ``folder_date``.
+
+        The folders of other dates are neither listed nor opened.
+        """
+        dated = self._dated_folders(self.folder(feed)) if files.exists(self.spark, self.folder(feed)) else ()
+        folders = [folder for folder, day in dated if first <= day <= last]
+        records = self.scan(feed, *folders) if folders else self.spark.createDataFrame([], feed.schema)
+        return records.withColumn("folder_date", F.regexp_extract("file_path", _DATE_FOLDER, 1).cast("date"))
+
+    def reader_options(self, feed: Feed) -> dict[str, str]:
+        """How Spark reads a feed's files into one column named ``value``."""
+        pattern = {"pathGlobFilter": self.file_pattern} if self.file_pattern else {}
+        return {**_READER_OPTIONS[feed.layout], "recursiveFileLookup": "true", **pattern}
+
+    def record_columns(self, feed: Feed) -> list[str]:
+        """SQL for a landed record's columns, from the ``value`` and the metadata of its file.
+
+        A line's ``row_id`` is ``xxhash64(file_path, text)``, whatever else has landed and however files are
+        split. A document's is the number that landing put before its name, else a hash of its path. The
+        sender is in the path's first ``key=value`` folder; files without one share the empty value.
+        """
+        path, text = self._relative_path(), "value"
+        if feed.layout is Layout.DOCUMENTS:
+            row_id = rf"coalesce(try_cast(regexp_extract({path}, r'/(-?\d+)~[^/]*\z') AS BIGINT), xxhash64({path}))"
+        else:
+            text = f"if(startswith(value, chr({ord(_ESCAPE)})), coalesce(try_url_decode(substr(value, 2)), value), value)"
+            row_id = f"xxhash64({path}, {text})"
+        columns = {"row_id": row_id, "file_path": path, "landed_at": _FILE_TIME}
+        if feed.origin_column:
+            columns[feed.origin_column] = _percent_decoded(f"regexp_extract({path}, '/{feed.origin_column}=([^/]*)/')")
+        return [f"{sql} AS {name}" for name, sql in (columns | {feed.text_column: text}).items()]
 
     def land(self, feed: Feed, records: DataFrame) -> None:
         """Add records to the feed's folder as new files, in the layout that its sender uses."""
@@ -68,8 +111,8 @@ class LandingZone:
             files.make_folder(self.spark, self.folder(feed))
             files.write_documents(documents, self.root)
             return
-        # To JSON a tab is what a line break is: white space between values, an error inside a string.
-        lines = records.select(F.regexp_replace(text, r"[\r\n]", "\t").alias("value")).write.mode("append")
+        line = F.when(text.rlike(f"[\r\n{_ESCAPE}\ufeff]"), F.concat(F.lit(_ESCAPE), F.url_encode(text))).otherwise(text)
+        lines = records.select(line.alias("value")).write.mode("append")
         if feed.layout is Layout.CSV_LINES:
             lines.options(**_CSV_OPTIONS).csv(
                 self.folder(feed), quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
@@ -77,17 +120,17 @@ class LandingZone:
         else:
             lines.text(self.folder(feed))
 
-    def land_from(self, source: FeedSource, feeds: Iterable[Feed]) -> None:
-        """Land whole feeds from another source, such as the landing store."""
-        run_together(self.spark, [partial(self.land, feed, source.read(feed)) for feed in feeds])
+    def land_from(self, source: FeedSource, feeds: Iterable[Feed], due: Column | str = "true") -> None:
+        """Land feeds from another source, such as the landing store: all records, or those that are ``due``."""
+        run_together(self.spark, [partial(self.land, feed, source.read(feed).where(due)) for feed in feeds])
 
-    def restore(self, documents: DataFrame) -> DataFrame:
+    def restore(self, documents: DataFrame, *tie_breakers: str) -> DataFrame:
         """Write non-empty documents to exactly their own ``file_path``, and return those that are now files.
 
         As in any folder, a later delivery to the same path replaces the earlier one.
         """
         delivered = documents.where(F.col("payload") != "")
-        latest = materialize(last_per_key(delivered, ["file_path"], F.struct("landed_at", "row_id")))
+        latest = materialize(last_per_key(delivered, ["file_path"], F.struct("landed_at", "row_id", *tie_breakers)))
         files.make_folder(self.spark, self.root)
         files.write_documents(latest, self.root)
         return latest
@@ -97,49 +140,57 @@ class LandingZone:
 
         ``feed`` is the feed in whose folder the file lies, null for a stray file.
         """
-        listing = self._load(self.root, format="binaryFile", recursiveFileLookup="true")
-        path = self._relative(F.col("_metadata.file_path"))
-        return listing.select(
-            F.coalesce(*(F.when(path.startswith(f"{feed.folder}/"), feed.name) for feed in ALL_FEEDS)).alias("feed"),
-            path.alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            _in_utc(F.col("modificationTime")).alias("modified_at"),
-        ).coalesce(self._document_tasks(listing))
-
-    def _load(self, path: str, **options: str) -> DataFrame:
+        listing, path = self.contents(self.root), F.col("file_path")
+        feed = F.coalesce(*(F.when(path.startswith(f"{feed.folder}/"), feed.name) for feed in ALL_FEEDS))
+        return listing.select(feed.alias("feed"), "file_path", "size_bytes", "modified_at")
+
+    def contents(self, folder: str) -> DataFrame:
+        """The ``file_path``, ``size_bytes``, ``modified_at`` and exact ``content`` of the files in a folder of the zone."""
+        listing = self._load([folder], format="binaryFile", recursiveFileLookup="true")
+        columns = [f"{self._relative_path()} AS file_path", "length AS size_bytes", f"{_FILE_TIME} AS modified_at", "content"]
+        return listing.selectExpr(*columns).coalesce(self._document_tasks(listing))
+
+    def _load(self, folders: Iterable[str], **options: str) -> DataFrame:
         listing_tasks = _LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
         with default_settings(self.spark, {_LISTING_TASKS_SETTING: listing_tasks}):
-            return self.spark.read.load(path, **options)
+            return self.spark.read.load([files.literal(folder) for folder in folders], **options)
 
     def _document_tasks(self, scan: DataFrame) -> int:
         return max(self.spark.sparkContext.defaultParallelism, files.bytes_to_scan(scan) // _DOCUMENT_BYTES_PER_TASK)
 
-    def _reader_options(self, feed: Feed) -> dict[str, str]:
-        pattern = {"pathGlobFilter": self.file_pattern} if self.file_pattern else {}
-        return {**_READER_OPTIONS[feed.layout], "schema": "value string", "recursiveFileLookup": "true", **pattern}
+    def _relative_path(self) -> str:
+        """SQL for a file's path below the root. A URI has two more slashes if it names a host."""
+        depth = files.absolute_path(self.spark, self.root).rstrip("/").count("/") + 1
+        uri = "_metadata.file_path"
+        prefix = f"substring_index({uri}, '/', {depth} + if(contains({uri}, '://'), 2, 0))"
+        return _percent_decoded(f"substr({uri}, length({prefix}) + 2)")
+
+    def _dated_folders(self, parent: str) -> Iterator[tuple[str, date]]:
+        """Walk down to the first folder on each path that claims a date, and yield those whose date is real."""
+        for name in files.subfolders(self.spark, parent):
+            if not (claim := re.search(_DATE_FOLDER, name)):
+                yield from self._dated_folders(f"{parent}/{name}")
+            elif re.fullmatch(r"\d{4}-\d\d-\d\d", claim[1]):
+                with suppress(ValueError):
+                    yield f"{parent}/{name}", date.fromisoformat(claim[1])
 
-    def _records(self, feed: Feed, raw: DataFrame) -> DataFrame:
-        path = self._relative(F.col("_metadata.file_path"))
-        origin = [_folder_value(path, feed.origin_column).alias(feed.origin_column)] if feed.origin_column else []
-        return raw.select(
-            path.alias("file_path"),
-            _in_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-            *origin,
-            F.col("value").alias(feed.text_column),
-        )
 
-    def _relative(self, uri: Column) -> Column:
-        path = percent_decode(F.regexp_replace(uri, r"\A[\w+.-]+:(//[^/]*)?", ""))
-        return F.substr(path, F.lit(len(files.absolute_path(self.spark, self.root).rstrip("/")) + 2))
+def number_copies(records: DataFrame) -> DataFrame:
+    """Tell equal lines of one file apart: the n-th gets their common ``row_id`` XOR n, counting from zero."""
+    copy = F.row_number().over(Window.partitionBy("row_id").orderBy("row_id")) - 1
+    return records.withColumn("row_id", F.col("row_id").bitwiseXOR(copy))
 
 
-def _in_utc(instant: Column) -> Column:
-    return epoch() + F.unix_millis(instant) * F.expr("INTERVAL 1 MILLISECOND")
+def number_stored_copies(records: DataFrame) -> DataFrame:
+    """``number_copies`` for rows that are cheap to read again. Only ids and repeated lines are shuffled."""
+    repeated = materialize(records.groupBy("row_id").count().where("count > 1").select("row_id"))
+    single, copies = (records.join(repeated, "row_id", how) for how in ("left_anti", "left_semi"))
+    return records if repeated.isEmpty() else single.union(number_copies(copies))
 
 
-def _folder_value(path: Column, key: str) -> Column:
-    """The value of the path's first ``key=value`` folder. Files without one share the empty value."""
-    return percent_decode(F.regexp_extract(path, f"/{key}=([^/]*)/", 1))
+def _percent_decoded(text: str) -> str:
+    """SQL that undoes the ``%XX`` escapes of a path. A plus sign stays, and so does a malformed escape."""
+    return f"if(contains({text}, '%'), coalesce(try_url_decode(replace({text}, '+', '%2B')), {text}), {text})"
 
 
 def _numbered_path(feed: Feed) -> Column:
@@ -155,10 +206,3 @@ def _numbered_path(feed: Feed) -> Column:
     subfolders = F.regexp_replace(F.regexp_extract("file_path", rf"\A{known_prefix}(.*/)?", 1), "(?<![^/])[._]", "~$0")
     name = percent_encode(F.substring_index("file_path", "/", -1))
     return F.concat_ws("/", *folders, F.concat(subfolders, F.col("row_id").cast("string"), F.lit("~"), name))
-
-
-def _numbered(feed: Feed, records: DataFrame, line_id: Column) -> DataFrame:
-    """Add ``row_id``. A document's is the number that landing put before its name, else a hash of its path."""
-    prefix = F.regexp_extract("file_path", r"/(-?\d+)~[^/]*\z", 1).try_cast("bigint")
-    row_id = F.coalesce(prefix, F.xxhash64("file_path")) if feed.layout is Layout.DOCUMENTS else line_id
-    return records.select(row_id.alias("row_id"), "*")

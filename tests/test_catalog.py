@@ -39,6 +39,19 @@ def test_hashes_ignore_spelling_but_not_the_order_of_items(archived):
     assert hashes[0] == hashes[1] and len(set(hashes)) == 3
 
 
+def test_numbers_compare_by_value_and_the_last_of_a_repeated_key_wins(spark, archived):
+    texts = [
+        '{"items": [{"name": "A", "fee": 0.00001, "cap": 100}]}',
+        '{"items": [{"name": "A", "fee": 1e-05, "cap": 1e2}]}',
+        '{"items": [], "items": [{"name": "A", "fee": 7, "fee": 0.00001, "cap": 100.0}]}',
+        '{"items": []},"x":1',
+    ]
+    hashes = values(archived(*texts), "catalog_hash")
+    assert hashes == hashes[:1] * 3
+    assert changes.catalog_rule_changes(archived(*texts)).isEmpty()
+    assert values(polls.distinct_snapshots(poll_log(spark, *texts)), "poll_id", "polls", "reason") == [(1, 3, None), (4, 1, "BAD_JSON")]
+
+
 def test_detection_time_comes_from_the_first_ts_folder(archived):
     folders = ["ts=2025-08-15T09:00:00Z", "ts=2025-08-15T09%3A00%3A00Z", "ts=latest/ts=2025-08-15T09:00:00Z", "none"]
     documents = archived(*({"payload": OLD, "file_path": f"catalog/{folder}/a.json"} for folder in folders))

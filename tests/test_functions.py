@@ -75,7 +75,7 @@ def test_name_keys_ignore_accents_script_and_punctuation(check):
 
 
 def test_percent_encoding_round_trips(check):
-    check(lambda value: text.percent_decode(text.percent_encode(value)), {name: name for name in ["a b+c/%3A=é", ""]})
+    check(text.percent_encode, {"a b+c/%3A=é": "a%20b%2Bc%2F%253A%3D%C3%A9", "": ""})
 
 
 def test_unknown_zones_give_no_date(check):
@@ -92,14 +92,39 @@ def test_seconds_are_rounded_down(check):
 
 # Made-up JSON, broken on purpose.
 INCOMPLETE_JSON = [
-    '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}}', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": "', "", None
+    '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}}', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": "', "", None,
+    '{"a": 1},"x":1', '{"a": 1},{"a": 2}', '{"a": 1},null],"x":[1', '{"a": 1},1]',
 ]
 
 
 def test_schema_bound_json_must_be_one_complete_value_of_that_shape(check):
     cases = {' {"a": 1.5, "b": [{}]}\n': '{"a":"1.5"}', '{"A": 1}': "{}", '[{"a": 1}]': None, "null": None}
     schema = documents.text_fields("a")
-    check(lambda value: F.to_json(documents.parse_json_as(value, schema)), cases | dict.fromkeys(INCOMPLETE_JSON))
+    check(
+        lambda value: F.to_json(documents.envelope_body(documents.json_envelope(value, schema), value)),
+        cases | dict.fromkeys(INCOMPLETE_JSON),
+    )
+
+
+def test_only_fractions_outside_strings_are_quoted(check):
+    cases = {
+        r'{"a": 12345678.50, "b": "x\": 1.5,", "c": [7, -1e-05]}': r'{"a": "12345678.50", "b": "x\": 1.5,", "c": [7, "-1e-05"]}',
+        '{"a": 01.5}': '{"a": 01.5}',
+        '{"a": 1.5, 2.5: 1}': '{"a": "1.5", 2.5: 1}',
+    }
+    check(documents.quote_fractions, cases)
+
+
+def test_equal_numbers_have_one_canonical_spelling(check):
+    spellings = {
+        "100": ["100", "100.0", "1e2", "1E+2", "0.1e3", "100." + "0" * 50],
+        "0.00001": ["0.00001", "1e-05", "10.0e-6"],
+        "-1.00000000000000000001": ["-1.00000000000000000001", "-100000000000000000001e-20"],
+        "0": ["0", "-0.0", "0e5"],
+        "1.0E300": ["1e300", "1" + "0" * 300],
+    }
+    cases = {f'["1e2,", {each}]': f'["1e2,",{canonical}]' for canonical, forms in spellings.items() for each in forms}
+    check(lambda value: documents.canonical_json(documents.parse_document(value)), cases | {"[1e2, 01e2]": None})
 
 
 def test_canonical_json_sorts_keys_but_not_arrays(check):
