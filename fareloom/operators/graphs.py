@@ -1,19 +1,18 @@
 """Graph algorithms as repeated joins. Every pass is stored, so a lost executor costs one pass at most."""
 
-import math
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.operators.frames import union_all
 from fareloom.operators.grouping import with_key_totals
 from fareloom.sources.scratch import materialize
 
-# PageRank uses enough blocks that about this many edges end in each; a task holds no more than those.
-EDGES_PER_BLOCK = 1_000_000
+_STEPS_PER_PASS = 6
+
+# The share of its visits that a node holds on to in each step. This leaves the solution as it is,
+# but stops visits from swinging between hubs and spokes.
+_LINGERING = 0.25
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -62,57 +61,34 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return known
 
 
-def _settle_blocks(nodes: DataFrame, inner_moves: DataFrame, steps: int) -> DataFrame:
-    """Iterate each block's own moves to their fixed point, given the ``inflow`` from everywhere else."""
-
-    def settle(members: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        origins, destinations = index.get_indexer(moves["origin"]), index.get_indexer(moves["destination"])
-        chances, inflow = moves["chance"].to_numpy(), members["inflow"].to_numpy()
-        visits = inflow
-        for _ in range(steps):
-            visits = inflow + np.bincount(destinations, chances * visits[origins], len(index))
-        return members[["node", "outgoing", "before"]].assign(visits=visits)
-
-    schema = nodes.select("node", "outgoing", "before", F.lit(None).cast("double").alias("visits")).schema
-    return nodes.groupBy("block").cogroup(inner_moves.groupBy("block")).applyInPandas(settle, schema)
-
-
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_passes: int = 100) -> DataFrame:
     """Each ``node`` with its ``outgoing`` weight and its PageRank ``score``, off by ``tolerance`` in total.
 
-    ``edges`` has one row per ``origin`` and ``destination``, with a positive ``weight``. Nodes are
-    hashed into blocks of bounded size. A pass sums the flows between blocks with a join, then
-    settles every block in a task of its own (block Jacobi iteration). Jumps from dead ends only
-    rescale the solution, so they are left to the final normalization.
+    ``edges`` has one row per ``origin`` and ``destination``, with a positive ``weight``. A step joins the
+    visits to the edges and sums them by destination; a pass takes a few steps and stores the result.
+    Jumps from dead ends only rescale the solution, so they are made up for between passes. Raises
+    ``RuntimeError`` if ``max_passes`` do not reach the tolerance.
     """
     edges = materialize(edges)
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 100, damping))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
     ends = edges.select("origin", "weight").union(edges.select("destination", F.lit(0)))
-    departures = ends.groupBy("origin").agg(F.sum("weight").alias("outgoing"))
-    chance = damping * F.col("weight") / F.col("outgoing")
-    moves = materialize(edges.join(departures, "origin").select("origin", "destination", chance.alias("chance")))
-    is_inner = block_of("origin") == block_of("destination")
-    inner_moves = moves.where(is_inner).withColumn("block", block_of("origin"))
-
-    state = departures.select(F.col("origin").alias("node"), "outgoing", F.lit(1.0).alias("visits"))
-    for _ in range(steps):
-        sent = moves.where(~is_inner).join(state.withColumnRenamed("node", "origin"), "origin")
-        flows = sent.select(F.col("destination").alias("node"), (F.col("visits") * F.col("chance")).alias("flow"))
-        fed = (
-            union_all([state.withColumn("flow", F.lit(1 - damping)), flows])
-            .groupBy("node")
-            .agg(F.max("outgoing").alias("outgoing"), F.max("visits").alias("before"), F.sum("flow").alias("inflow"))
-        )
-        state = materialize(_settle_blocks(fed.withColumn("block", block_of("node")), inner_moves, steps))
-        total, change = state.agg(F.sum("visits"), F.sum(F.abs(F.col("visits") - F.col("before")))).first()
-        if blocks == 1 or 2 * change / (1 - damping) < tolerance * total:
-            break
-    return state.select("node", "outgoing", (F.col("visits") / total).alias("score"))
+    nodes = materialize(ends.groupBy("origin").agg(F.sum("weight").alias("outgoing")))
+    chance = (1 - _LINGERING) * damping * F.col("weight") / F.col("outgoing")
+    onward = edges.join(nodes, "origin").select("origin", "destination", chance.alias("chance"))
+    moves = materialize(onward.union(nodes.select("origin", "origin", F.lit(_LINGERING))))
+    jumps = (1 - _LINGERING) * (1 - damping)
+    shrinkage = (1 - jumps) ** _STEPS_PER_PASS
+
+    state, scale = nodes.withColumn("visits", F.lit(1.0)), 1.0
+    for _ in range(max_passes):
+        visits = before = state.select("origin", "outgoing", (F.col("visits") * scale).alias("visits"))
+        for _ in range(_STEPS_PER_PASS):
+            arriving = moves.join(visits, "origin").groupBy("destination")
+            visits = arriving.agg(jumps + F.sum(F.col("visits") * F.col("chance"))).toDF("origin", "visits")
+        state = materialize(before.withColumnRenamed("visits", "before").join(visits, "origin"))
+        jumping = F.col("visits") * F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
+        total, change, scale = state.agg(
+            F.sum("visits"), F.sum(F.abs(F.col("visits") - F.col("before"))), (1 - damping) / F.avg(jumping)
+        ).first()
+        if total is None or 2 * change * shrinkage / (1 - shrinkage) < tolerance * total:
+            return state.select(F.col("origin").alias("node"), "outgoing", (F.col("visits") / total).alias("score"))
+    raise RuntimeError(f"PageRank has not converged after {max_passes} passes")

@@ -1,14 +1,13 @@
 """What a booking is worth, learned from the one feed with prices and applied to all three.
 
-The model is a ridge regression of the logarithm of the price per seat, so route, season, lead time
-and passenger mix each act as a factor.
+The logarithm of the price per seat is a ridge regression on season, lead time and passenger mix, plus
+the mean price level of the booking's routes. Levels are a table with a row for every priced route.
 """
 
-import math
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +20,16 @@ from fareloom.operators.bookings.traffic import ROUTE
 from fareloom.predictions.fitting import fit_and_store, flag, with_blank_examples
 from fareloom.sources.scratch import materialize
 
-# The busiest routes get a factor of their own. This many still let one pass solve the regression.
-_PRICED_ROUTES = 4_000
+# The columns of standardized bookings that the model reads.
+INPUT_COLUMNS = (*SEGMENT, "row_id", "landed_at", "booking_created_at", "passenger_type", "currency", "price_total")
 
 _TYPICAL_LEAD_DAYS = 30
 
 # How many bookings it takes for a route's own prices to count as much as the general level.
 _RIDGE_WEIGHT = 0.2
 
-# Estimates per seat stay within these bounds, in euros, whatever the features.
-_SEAT_PRICE_RANGE = (0.01, 1e9)
+# The regression and the route levels are fitted in turns, each to what the other leaves unexplained.
+_TURNS = 3
 
 
 def booking_features(standardized: DataFrame) -> DataFrame:
@@ -57,19 +56,37 @@ def booking_features(standardized: DataFrame) -> DataFrame:
     return seats.groupBy(*BOOKING).agg(F.count("*").alias("seats"), routes.alias("routes"), *named(averages))
 
 
-def _fit(examples: DataFrame, numbers: list[str], model_path: str) -> PipelineModel:
-    label = F.log(F.col("actual_eur").cast("double") / F.col("seats")).alias("label")
-    labelled = examples.select(label, "routes", *numbers)
-    count = labelled.count()
-    if not count:
-        labelled = with_blank_examples(labelled, [0.0]).withColumn("routes", F.array(F.lit("")))
+def _with_route_level(bookings: DataFrame, levels: DataFrame) -> DataFrame:
+    """Set ``route_level`` to the mean level of each booking's routes. An unseen route has the general level, 0."""
+    flown = bookings.select(*BOOKING, F.explode("routes").alias("route")).join(levels, "route", "left")
+    means = flown.groupBy(*BOOKING).agg(F.avg(F.coalesce("level", F.lit(0.0))).alias("route_level"))
+    return bookings.drop("route_level").join(means, list(BOOKING))
+
+
+def _refit_levels(predicted: DataFrame, levels: DataFrame) -> DataFrame:
+    """Move each route's level by the mean error of its bookings, shrunk towards 0 where those are few."""
+    share, error = 1 / F.size("routes"), F.col("label") - F.col("prediction")
+    flown = predicted.select(F.explode("routes").alias("route"), share.alias("share"), (share * error).alias("error"))
+    errors = flown.groupBy("route").agg(F.sum("share").alias("bookings"), F.sum("error").alias("error"))
+    level = (F.col("bookings") * F.coalesce("level", F.lit(0.0)) + F.col("error")) / (F.col("bookings") + _RIDGE_WEIGHT)
+    return errors.join(levels, "route", "left").select("route", level.alias("level"))
+
+
+def _fit(examples: DataFrame, numbers: list[str], model_path: str) -> tuple[PipelineModel, DataFrame]:
+    """The stored regression and the stored table of route levels."""
+    spark, count = examples.sparkSession, examples.count()
     stages = [
-        CountVectorizer(vocabSize=_PRICED_ROUTES, inputCol="routes", outputCol="route_counts"),
-        Normalizer(p=1.0, inputCol="route_counts", outputCol="route_shares"),
-        VectorAssembler(inputCols=[*numbers, "route_shares"], outputCol="features"),
+        VectorAssembler(inputCols=numbers, outputCol="features"),
         LinearRegression(solver="normal", regParam=_RIDGE_WEIGHT / (count + 1), standardization=False),
     ]
-    return fit_and_store(stages, labelled, model_path)
+    log_price = F.log(F.col("actual_eur").cast("double") / F.col("seats"))
+    levels, labelled = spark.createDataFrame([], "route string, level double"), examples.withColumn("label", log_price)
+    for _ in range(_TURNS if count else 0):
+        levels = materialize(_refit_levels(Pipeline(stages=stages).fit(labelled).transform(labelled), levels))
+        labelled = materialize(_with_route_level(examples, levels).withColumn("label", log_price - F.col("route_level")))
+    levels.write.parquet(f"{model_path}/route_levels")
+    regression = fit_and_store(stages, labelled if count else with_blank_examples(labelled, [0.0]), f"{model_path}/regression")
+    return regression, spark.read.parquet(f"{model_path}/route_levels")
 
 
 def estimate_prices(standardized: DataFrame, monthly_rates: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -90,9 +107,8 @@ def estimate_prices(standardized: DataFrame, monthly_rates: DataFrame, cutoff: d
     bookings = materialize(features.join(actuals, list(BOOKING), "left").withColumn("data_split", split))
 
     numbers = features.drop(*BOOKING, "seats", "routes").columns
-    model = _fit(bookings.where(F.col("data_split") == "TRAIN"), numbers, model_path)
-    lowest, highest = (F.lit(math.log(price)) for price in _SEAT_PRICE_RANGE)
-    per_seat = F.exp(F.least(F.greatest("prediction", lowest), highest))
-    return model.transform(bookings).select(
+    regression, levels = _fit(bookings.where(F.col("data_split") == "TRAIN"), numbers, model_path)
+    per_seat = F.exp(F.col("prediction") + F.col("route_level"))
+    return regression.transform(_with_route_level(bookings, levels)).select(
         "source_system", "booking_id", "data_split", "actual_eur", (per_seat * F.col("seats")).alias("estimated_eur")
     )

@@ -21,7 +21,7 @@ def first_deliveries(standardized: DataFrame) -> DataFrame:
     """Each booking that was not cancelled on arrival: its first state, and when a cancellation landed."""
     lead_days = F.datediff(F.min("departure_date"), F.min("booking_created_at").cast("date"))
     features = {
-        "lead_time": F.least(F.greatest(lead_days, F.lit(0)), F.lit(365)) / 100,
+        "lead_time": F.log1p(F.greatest(lead_days, F.lit(0)) / 100),
         "is_waitlisted": F.max(flag(F.col("status") == WAITLISTED)),
         "unticketed_share": F.avg(flag(F.col("ticket_number").isNull())),
         # A fare basis starts with the booking class; the letters after it name the fare's conditions.

@@ -14,10 +14,16 @@ from fareloom.functions.expressions import named
 from fareloom.functions.money import months_in
 from fareloom.operators.frames import union_all
 from fareloom.operators.revenue.coverage import SUBSCRIPTION, subscription_months, with_covered_months
-from fareloom.operators.revenue.recognition import charges
+from fareloom.operators.revenue.recognition import RECOGNITION_DATES, charges
 from fareloom.predictions.fitting import fit_classifier, flag
 from fareloom.sources.scratch import materialize
 
+# The columns of staged events that the model reads.
+INPUT_COLUMNS = (
+    *("row_id", "event_id", "event_ts_utc", "is_success", *SUBSCRIPTION),
+    *("currency_native", "amount_native", *RECOGNITION_DATES, "quota_to_date", "billing_period_hint"),
+)
+
 _SNAPSHOT = (*SUBSCRIPTION, "month", "is_covered", "gone_later")
 
 

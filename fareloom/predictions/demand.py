@@ -6,12 +6,13 @@ to learn per route, so it is learned for the network and shared out by each rout
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import month_number
 from fareloom.functions.expressions import named
 from fareloom.operators.bookings.traffic import ROUTE, departure_month
+from fareloom.sources.scratch import materialize
 
 # The months of sales that measure growth and a route's share, and the months that stand in for last year.
 _GROWTH_MONTHS = 6
@@ -50,21 +51,17 @@ def forecast_route_demand(known_segments: DataFrame, first_month: date, horizon_
         "pickup_last_year": seats((departs + 12 == ahead) & (booked >= -12)),
         "pickup_lately": seats(departs.between(-_FALLBACK_MONTHS, -1) & (departs - booked <= ahead)),
     }
-
-    def network(measure: str) -> Column:
-        return F.sum(measure).over(Window.partitionBy("ahead"))
+    routes = materialize(sales.groupBy(*ROUTE, "ahead").agg(*named(measures)))
+    totals = materialize(routes.groupBy("ahead").agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias("network")))
+    network = F.col("network").getField
 
     growth = F.when(network("sold_even_earlier") > 0, F.try_divide(network("sold_lately"), network("sold_a_year_ago")))
     pickup = F.coalesce(network("pickup_last_year") * growth, network("pickup_lately") / _FALLBACK_MONTHS)
     share = F.coalesce(F.try_divide("sold", network("sold")), F.lit(0.0))
-    return (
-        sales.groupBy(*ROUTE, "ahead")
-        .agg(*named(measures))
-        .select(
-            *ROUTE,
-            F.add_months(F.lit(first_month), ahead).alias("departure_month"),
-            (F.col("held") + pickup * share).alias("forecast_seats"),
-        )
+    return routes.join(totals, "ahead").select(
+        *ROUTE,
+        F.add_months(F.lit(first_month), ahead).alias("departure_month"),
+        (F.col("held") + pickup * share).alias("forecast_seats"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CATEGORY_SLOTS = 128
+from fareloom.sources.scratch import materialize
 
 
 def flag(condition: Column) -> Column:
@@ -29,23 +29,26 @@ def with_blank_examples(examples: DataFrame, labels: Sequence[float]) -> DataFra
 
 
 def fit_classifier(
-    examples: DataFrame, outcome: str, numbers: Sequence[str], path: str, categories: Sequence[str] = ()
+    examples: DataFrame,
+    outcome: str,
+    numbers: Sequence[str],
+    path: str,
+    categories: Sequence[str] = (),
+    category_slots: int = 128,
 ) -> PipelineModel:
     """A stored logistic model of a boolean column.
 
     Reweighted least squares reaches the optimum in a handful of passes over the examples, so the
     fit is cheap on large data and does not depend on how the rows are partitioned. Categories are
-    hashed, so the model's size is fixed and unseen values need no handling.
+    hashed into ``category_slots`` features, so the model's size is fixed and unseen values need no
+    handling. Values that share a slot share a weight, so allow several slots per value.
     """
     labelled = examples.select(F.col(outcome).cast("double").alias("label"), *numbers, *categories)
-    labelled = with_blank_examples(labelled, [0.0, 1.0]).persist()
-    try:
-        hashing = [FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=list(categories), outputCol="hashed")]
-        stages = [
-            *(hashing if categories else []),
-            VectorAssembler(inputCols=[*numbers, "hashed"] if categories else [*numbers], outputCol="features"),
-            GeneralizedLinearRegression(family="binomial", regParam=1 / labelled.count()),
-        ]
-        return fit_and_store(stages, labelled, path)
-    finally:
-        labelled.unpersist()
+    labelled = materialize(with_blank_examples(labelled, [0.0, 1.0]))
+    hashing = [FeatureHasher(numFeatures=category_slots, inputCols=list(categories), outputCol="hashed")]
+    stages = [
+        *(hashing if categories else []),
+        VectorAssembler(inputCols=[*numbers, "hashed"] if categories else [*numbers], outputCol="features"),
+        GeneralizedLinearRegression(family="binomial", regParam=1 / labelled.count()),
+    ]
+    return fit_and_store(stages, labelled, path)

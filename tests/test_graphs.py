@@ -45,11 +45,17 @@ def test_shortest_paths_are_directed_and_prefer_the_least_first_stop(spark):
     assert ways == direct | {"AD": (2, "B"), "AE": (3, "B"), "BE": (2, "D"), "CE": (2, "D")}
 
 
-@pytest.mark.parametrize("edges_per_block, tolerance", [(graphs.EDGES_PER_BLOCK, 1e-10), (3, 1e-3)])
-def test_pagerank_with_dead_ends_and_unreachable_nodes(spark, edges_per_block, tolerance):
-    edges = [("A", "B", 1), ("B", "A", 1), ("B", "C", 4), ("A", "D", 3), ("E", "A", 2), ("D", "C", 1), ("F", "G", 9)]
-    ranks = graphs.pagerank(frame(spark, WEIGHTED, edges), tolerance=tolerance, edges_per_block=edges_per_block)
-    assert {row.node: row.score for row in ranks.collect()} == pytest.approx(solved_pagerank(edges), abs=tolerance)
+UNEVEN = [("A", "B", 1), ("B", "A", 1), ("B", "C", 4), ("A", "D", 3), ("E", "A", 2), ("D", "C", 1), ("F", "G", 9)]
+
+
+def test_pagerank_with_dead_ends_and_unreachable_nodes(spark):
+    ranks = graphs.pagerank(frame(spark, WEIGHTED, UNEVEN))
+    assert {row.node: row.score for row in ranks.collect()} == pytest.approx(solved_pagerank(UNEVEN), abs=1e-10)
+
+
+def test_pagerank_that_has_not_converged_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not converged"):
+        graphs.pagerank(frame(spark, WEIGHTED, UNEVEN), max_passes=1)
 
 
 def test_airport_rank_equals_the_solved_system(spark, sample_store):
