@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import without_title
-from fareloom.operators.grouping import with_key_totals
+from fareloom.operators.grouping import spread, spread_join, with_key_totals
 from fareloom.sources.scratch import materialize
 
 DEPARTURE = ("flight_number", "departure_date")
@@ -92,9 +92,9 @@ def _join_sides(names: DataFrame, max_edits: int) -> list[DataFrame]:
         return [_signatures(names, probes, pieces, side) for side, probes in sides.items()]
 
     # Variants multiply a name a hundredfold, so Spark must not merge partitions by their present size.
-    spread = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), *DEPARTURE, "name")
+    dealt = spread(names, *DEPARTURE, "name")
     return [
-        _split_crowded(_signatures(spread, probes, pieces, side), side, crowded, max_edits)
+        _split_crowded(_signatures(dealt, probes, pieces, side), side, crowded, max_edits)
         for side, probes in sides.items()
     ]
 
@@ -136,6 +136,7 @@ def cross_source_matches(segments: DataFrame, max_edits: int = 2) -> DataFrame:
     for side in "ab":
         source, booking, name = f"source_{side}", f"booking_id_{side}", f"name_{side}"
         matches = matches.withColumns({source: F.col(side)["source_system"], name: F.col(side)["name"]})
-        matches = matches.join(entries.toDF(*DEPARTURE, source, booking, name), [*DEPARTURE, source, name])
+        holders = entries.toDF(*DEPARTURE, source, booking, name)
+        matches = spread_join(materialize(matches), holders, [*DEPARTURE, source, name])
         described += [source, booking, name]
     return matches.select(*DEPARTURE, *described, "distance")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import seconds_between
-from fareloom.operators.grouping import with_key_totals
+from fareloom.operators.grouping import spread_join, with_key_totals
 from fareloom.operators.revenue.coverage import SUBSCRIPTION
 from fareloom.operators.revenue.staging import deduplicate_events
 from fareloom.sources.scratch import materialize
@@ -14,6 +14,10 @@ INVOICE = ("client_code", "invoice_id")
 # Paid periods meet only those that touch the same stretch of this many days.
 _STRETCH_DAYS = 64
 
+# A period longer than this many stretches, such as an open-ended one, is filed once, under a stretch of all time.
+_LONG_PERIOD = 32
+_ALL_TIME = -(2**31)
+
 
 def paid_periods(events: DataFrame, *extra_columns: str) -> DataFrame:
     """Successful payments, once each, that name a subscription and the days they pay for."""
@@ -36,14 +40,19 @@ def double_billing(events: DataFrame) -> DataFrame:
     periods = paid_periods(events, "invoice_id", "amount_native").where(F.col("amount_native") > 0)
     periods = materialize(periods.drop("amount_native"))
     period = F.struct("quota_from_date", "row_id", "quota_to_date", "invoice_id")
-    stretches = F.sequence(_stretch("quota_from_date"), _stretch("quota_to_date"))
+    first, last = _stretch("quota_from_date"), _stretch("quota_to_date")
+    is_long = last - first > _LONG_PERIOD
+    stretches = F.when(is_long, F.lit([_ALL_TIME])).otherwise(F.sequence(first, last))
     spans = periods.select(*SUBSCRIPTION, F.explode(stretches).alias("stretch"), period.alias("earlier"))
-    starts = periods.select(*SUBSCRIPTION, _stretch("quota_from_date").alias("stretch"), period.alias("later"))
+    beside_long = periods.join(materialize(periods.where(is_long).select(*SUBSCRIPTION).distinct()), list(SUBSCRIPTION))
+    starts = periods.select(*SUBSCRIPTION, first.alias("stretch"), period.alias("later")).union(
+        beside_long.select(*SUBSCRIPTION, F.lit(_ALL_TIME), period)
+    )
 
     earlier, later = F.col("earlier"), F.col("later")
     overlap_end = F.least(earlier.quota_to_date, later.quota_to_date)
     return (
-        spans.join(starts, [*SUBSCRIPTION, "stretch"])
+        spread_join(spans, starts, [*SUBSCRIPTION, "stretch"])
         .where((earlier < later) & (later.quota_from_date <= earlier.quota_to_date))
         .select(
             F.least(earlier.row_id, later.row_id).alias("first_row_id"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import month_of
 from fareloom.functions.money import from_eur, to_eur
+from fareloom.operators.frames import union_all
+from fareloom.sources.scratch import materialize
 
 
 def closing_quotes(rates: DataFrame) -> DataFrame:
@@ -44,36 +46,29 @@ def with_monthly_fx(renewals: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     return _converted(both)
 
 
-def rate_calendar(rates: DataFrame) -> DataFrame:
-    """The quote in force on every ``day`` from a currency's first usable quote to its last."""
-    quotes = (
-        rates.dropna(subset=["currency", "eur_per_unit"])
-        .groupBy("currency", "rate_date")
-        .agg(F.max("eur_per_unit").alias("eur_per_unit"))
-    )
-    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    spans = quotes.withColumn("last_day", F.coalesce(F.date_sub(next_quote, 1), "rate_date"))
-    return spans.select(*quotes.columns, F.explode(F.sequence("rate_date", "last_day")).alias("day"))
+def quotes_in_force(days: DataFrame, rates: DataFrame) -> DataFrame:
+    """For each distinct ``currency`` and ``day``, the latest usable quote up to then. On one date the highest wins."""
+    quote = F.struct("rate_date", "eur_per_unit").alias("quote")
+    quoted = rates.dropna(subset="eur_per_unit").select("currency", F.col("rate_date").alias("day"), quote)
+    timeline = union_all([days, quoted]).dropna(subset=["currency", "day"]).groupBy("currency", "day")
+    daily = timeline.agg(F.max("quote").alias("quote"), F.bool_or(F.isnull("quote")).alias("is_asked"))
+    in_force = F.last("quote", ignorenulls=True).over(Window.partitionBy("currency").orderBy("day"))
+    return daily.withColumn("quote", in_force).where("is_asked").select("currency", "day", "quote.*")
 
 
 def with_daily_fx(renewals: DataFrame, rates: DataFrame) -> DataFrame:
     """Value ``mrr_native`` at the latest quotes on or before the recognition date, however old.
 
-    Filling the gaps between quotes turns this as-of lookup into an equi-join. Dates after a
-    currency's last quote look up the day of that quote, so the calendar needs no end date.
+    Only the currencies and days that renewals ask for are resolved, however far apart the quotes lie.
+    That turns the as-of lookup into an equi-join with a table of measured size.
     """
-    calendar = rate_calendar(rates)
-    last_days = calendar.groupBy("currency").agg(F.max("day"))
+    renewals = materialize(renewals)
+    currencies = F.explode(F.array("currency_native", "reporting_currency"))
+    lookup = materialize(quotes_in_force(renewals.select(currencies, "recognition_date").toDF("currency", "day"), rates))
 
     def with_quote(rows: DataFrame, currency: str, date_name: str, rate_name: str) -> DataFrame:
-        day = F.col("recognition_date")
-        lookup = calendar.select("currency", "day", "rate_date", "eur_per_unit")
-        return (
-            rows.join(last_days.toDF(currency, "_last_day"), currency, "left")
-            .withColumn("_day", F.when(day > F.col("_last_day"), F.col("_last_day")).otherwise(day))
-            .join(lookup.toDF(currency, "_day", date_name, rate_name), [currency, "_day"], "left")
-            .select(*rows.columns, date_name, rate_name)
-        )
+        key = [currency, "recognition_date"]
+        return rows.join(lookup.toDF(*key, date_name, rate_name), key, "left").select(*rows.columns, date_name, rate_name)
 
     native = with_quote(renewals, "currency_native", "rate_date", "eur_per_unit_native")
     return _converted(with_quote(native, "reporting_currency", "reporting_rate_date", "eur_per_unit_reporting"))

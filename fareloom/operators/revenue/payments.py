@@ -6,7 +6,7 @@ The results of separate batches merge with the ``combine_*`` functions, which is
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.operators.grouping import first_per_key, with_key_totals
+from fareloom.operators.grouping import first_per_key, spread_join, with_key_totals
 from fareloom.operators.revenue.billing import INVOICE
 from fareloom.operators.revenue.coverage import SUBSCRIPTION
 
@@ -53,7 +53,8 @@ def retry_matches(failures_among: DataFrame, successes_among: DataFrame, within_
     """Each failure paired with every success on its invoice from the same moment to ``within_days`` later.
 
     The join key includes a stretch of time as long as that limit, and a failure looks in its own
-    stretch and the next. So an invoice with a long history is spread out, not compared whole.
+    stretch and the next. So an invoice with a long history is not compared whole, and the pairs of a
+    retry storm are made by many tasks.
     """
     stretch = F.floor(F.unix_date(F.col("event_ts_utc").cast("date")) / within_days)
 
@@ -62,9 +63,9 @@ def retry_matches(failures_among: DataFrame, successes_among: DataFrame, within_
         return chosen.toDF(*INVOICE, "stretch", f"{outcome}_row_id", f"{outcome}_at")
 
     deadline = F.col("failed_at") + F.make_dt_interval(F.lit(within_days))
+    failures = side(failures_among.where("NOT is_success"), "failed", F.explode(F.array(stretch, stretch + 1)))
     return (
-        side(failures_among.where("NOT is_success"), "failed", F.explode(F.array(stretch, stretch + 1)))
-        .join(side(successes_among.where("is_success"), "paid", stretch), [*INVOICE, "stretch"])
+        spread_join(failures, side(successes_among.where("is_success"), "paid", stretch), [*INVOICE, "stretch"])
         .where(F.col("paid_at").between(F.col("failed_at"), deadline))
         .select("failed_row_id", "paid_row_id", *INVOICE, "failed_at", "paid_at")
     )
