@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.operators.revenue.staging import stage_clients
 from fareloom.plans.build import build_warehouse, open_warehouse
 from fareloom.plans.catalog_archive import CatalogArchive
+from fareloom.plans.catalog_tiers import CatalogTiers
 from fareloom.plans.intake import RejectedRecordsError
 from fareloom.plans.models import SUBJECTS
+from fareloom.plans.tenant_export import export_tenant_data
 from fareloom.queries import bookings, catalog, predictions, revenue, streams, warehouse
 from fareloom.session import build_session
-from fareloom.sources.feeds import ALL_FEEDS, BOOKING_FEEDS, FX_QUOTES, POLLS_SCHEMA, RENEWALS, TENANTS
+from fareloom.sources.feeds import ALL_FEEDS, BOOKING_FEEDS, CATALOGS, FX_QUOTES, POLLS_SCHEMA, RENEWALS, TENANTS
 from fareloom.sources.landing import LandingZone
 from fareloom.sources.registry import register_sources
 from fareloom.sources.store import LandingStore
@@ -33,6 +35,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 STREAMS = {
     "events": (staging.EventStaging, [RENEWALS]),
     "bookings": (staging.BookingStaging, BOOKING_FEEDS),
+    "catalogs": (staging.CatalogStaging, [CATALOGS]),
     "first_arrivals": (staging.EventDeduplication, [RENEWALS]),
     "monthly_revenue": (payments.MonthlyRevenue, [RENEWALS, FX_QUOTES]),
     "failure_rates": (payments.FailureRates, [RENEWALS]),
@@ -82,12 +85,30 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Archive the new catalog versions in a Parquet log of polls."""
+    """Archive the new catalog versions in a Parquet log of polls, as one named batch or as its files arrive."""
     archive = CatalogArchive(spark, args.landing)
-    archive.capture(spark.read.schema(POLLS_SCHEMA).parquet(args.polls), args.batch)
+    if args.batch:
+        archive.capture(spark.read.schema(POLLS_SCHEMA).parquet(args.polls), args.batch)
+    else:
+        job = staging.CatalogCapture(Warehouse(spark, f"{args.landing}/_capture"), archive)
+        job.start(spark.readStream.schema(POLLS_SCHEMA).parquet(args.polls), args.every).awaitTermination()
     print(f"the archive holds {archive.versions().count()} versions")
 
 
+def _cool(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move all but each hub's two latest catalog versions to cold storage."""
+    tiers = CatalogTiers(spark, args.landing)
+    tiers.cool()
+    print(f"the hot archive is now {tiers.hot_zone().root}", *(f"superseded: {path}" for path in tiers.superseded()), sep="\n")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Deliver each tenant its own rows of a warehouse whose revenue and catalog subjects are built."""
+    models = open_warehouse(spark, args.output).models
+    needed = ("stg_subscription_events", "stg_clients", "stg_fx_rates_monthly", "stg_catalog_prices")
+    export_tenant_data(args.deliveries, *(models[name] for name in needed)).groupBy("dataset").sum("row_count").show()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the landing folders."""
     zone = LandingZone(spark, args.landing)
@@ -123,9 +144,14 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--subjects", nargs="+", choices=subjects, default=subjects)
     build.add_argument("--strict", action="store_true", help="fail on a rejected record")
     build.add_argument("--file-pattern", help="read only files whose names match this glob")
-    build.add_argument("--database-prefix", help="also register the tables as PREFIX_<layer>.<name>")
+    build.add_argument("--database-prefix", help="also publish sources, tables and views as PREFIX_<layer>.<name>")
+
+    capture = command(_capture, "polls", "landing").add_mutually_exclusive_group()
+    capture.add_argument("--batch", help="a name for this set of polls; without it, only files not seen before are read")
+    capture.add_argument("--every", help="keep running at this interval, like '1 minute'")
 
-    command(_capture, "polls", "landing").add_argument("--batch", required=True, help="a name for this set of polls")
+    command(_cool, "landing")
+    command(_export, "output", "deliveries")
 
     stream = command(_stream, "landing", "output")
     stream.add_argument("job", choices=STREAMS)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from fareloom.operators.frames import union_all
 from fareloom.operators.quality.checks import quality_report
 from fareloom.operators.quality.rules import WAREHOUSE_RULES, Rule
-from fareloom.plans import intake
+from fareloom.plans import intake, publishing
 from fareloom.plans.models import BOOKINGS, CATALOG, RAW_VIEWS, REVENUE, SUBJECTS, TABLE_LAYERS, Models, Staged, Subject
 from fareloom.session import run_together
-from fareloom.sources.landing import LandingZone
+from fareloom.sources.feeds import Feed, Layout
+from fareloom.sources.landing import LandingZone, number_stored_copies
+from fareloom.sources.scratch import materialize
 from fareloom.sources.warehouse import ANALYTICS, AUDIT, QUARANTINE, RAW, Warehouse
 
 
@@ -61,6 +63,12 @@ def _write_quality_reports(warehouse: Warehouse, models_by_subject: dict[str, Mo
         warehouse.publish_view("quality_report", union_all(run_together(warehouse.spark, writes)))
 
 
+def _screen_once(zone: LandingZone, feed: Feed) -> DataFrame:
+    """Parse a feed into shared storage, from where the quarantine and the tables each read their own columns."""
+    screened = materialize(intake.screen(feed, zone.scan(feed)))
+    return screened if feed.layout is Layout.DOCUMENTS else number_stored_copies(screened)
+
+
 def build_warehouse(
     spark: SparkSession,
     landing_root: str,
@@ -77,23 +85,17 @@ def build_warehouse(
     Each record is parsed once, for both the quarantine and the tables. Rejected records and failed
     assertions do not stop the build; they are stored and published as ``feed_quarantine`` and
     ``quality_report``. With ``strict``, a rejected record stops it before any table is replaced.
-    With ``database_prefix``, the tables are also registered in the metastore, one database per layer.
+    With ``database_prefix``, sources, tables and views also become lasting catalog objects, one database per layer.
     """
     zone, warehouse = LandingZone(spark, landing_root, file_pattern), Warehouse(spark, output_root)
-    screened = {feed: intake.screen(feed, zone.read(feed)) for subject in subjects for feed in subject.feeds}
+    feeds = [feed for subject in subjects for feed in subject.feeds]
+    screened = dict(zip(feeds, run_together(spark, [partial(_screen_once, zone, feed) for feed in feeds])))
     staged = {feed: intake.staged_rows(feed, rows) for feed, rows in screened.items()}
-    try:
-        for rows in screened.values():
-            rows.persist()
-        intake.write_quarantine(warehouse, screened, strict)
-        tables = write_tables(warehouse, staged, subjects)
-    finally:
-        for rows in screened.values():
-            rows.unpersist()
+    intake.write_quarantine(warehouse, screened, strict)
+    tables = write_tables(warehouse, staged, subjects)
 
     if database_prefix:
-        for name in tables:
-            warehouse.register_table(TABLE_LAYERS[name], name, database_prefix)
+        publishing.publish(warehouse, zone, subjects, database_prefix)
     models = {subject.name: _publish(warehouse, subject, tables) for subject in subjects}
     if BOOKINGS in subjects:
         models[BOOKINGS.name] |= {name: warehouse.publish_view(name, staged[feed]) for feed, name in RAW_VIEWS.items()}

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from fareloom.functions.dates import month_of
 from fareloom.operators.bookings.dimensions import booking_dimension
 from fareloom.operators.bookings.staging import unify_bookings
 from fareloom.operators.bookings.traffic import route_summary
@@ -24,6 +25,9 @@ Models = dict[str, DataFrame]
 # The raw layer: views that parse the booking feeds in place.
 RAW_VIEWS = dict(zip(BOOKING_FEEDS, ("amadeus_flat", "sabre_flat", "vueling_flat")))
 
+# What stored tables have beyond their feeds' own columns: the time of the load, and the months that name folders.
+STORAGE_COLUMNS = ("loaded_at", "departure_month", "event_month")
+
 
 class Subject(NamedTuple):
     """A part of the warehouse that can be built alone. Its views belong to the analytics layer."""
@@ -35,9 +39,20 @@ class Subject(NamedTuple):
     views: Callable[[Models], Models]
 
 
+def booking_table(staged: Staged) -> DataFrame:
+    """The rows of ``stg_bookings``."""
+    bookings = unify_bookings(*(staged[feed] for feed in BOOKING_FEEDS))
+    return bookings.withColumn("departure_month", month_of("departure_date"))
+
+
+def event_table(events: DataFrame) -> DataFrame:
+    """The rows of ``stg_subscription_events``."""
+    return events.select(*EVENT_COLUMNS, month_of("event_ts_utc").alias("event_month"))
+
+
 def write_bookings(warehouse: Warehouse, staged: Staged) -> DataFrame:
     """Replace ``stg_bookings``."""
-    return warehouse.write_table(STAGING, "stg_bookings", unify_bookings(*(staged[feed] for feed in BOOKING_FEEDS)))
+    return warehouse.write_table(STAGING, "stg_bookings", booking_table(staged))
 
 
 def write_booking_dimension(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
@@ -47,7 +62,7 @@ def write_booking_dimension(warehouse: Warehouse, bookings: DataFrame) -> DataFr
 
 def write_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Replace ``stg_subscription_events``."""
-    return warehouse.write_table(STAGING, "stg_subscription_events", events.select(*EVENT_COLUMNS))
+    return warehouse.write_table(STAGING, "stg_subscription_events", event_table(events))
 
 
 def write_clients(warehouse: Warehouse, clients: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """Catalog models, change reports and price audits."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators.catalog import changes, polls, pricing, versions
-from fareloom.operators.catalog.staging import catalog_items, catalog_prices, catalog_versions
+from fareloom.operators.catalog.staging import catalog_items, catalog_prices, catalog_sizes, catalog_versions
 from fareloom.plans.build import build_catalog
 from fareloom.plans.catalog_archive import CatalogArchive
+from fareloom.plans.catalog_tiers import CatalogTiers
 from fareloom.queries import inputs
 from fareloom.sources.feeds import CATALOGS
+from fareloom.sources.landing import LandingZone
 from fareloom.sources.scratch import scratch_path
 from fareloom.sources.store import LandingStore
 from fareloom.sources.warehouse import ANALYTICS, Warehouse
@@ -27,6 +31,28 @@ def catalog_build(spark: SparkSession, store: str) -> DataFrame:
     return build_catalog(spark, landing_root, scratch_path(spark, "warehouse")).models["catalog_diff"]
 
 
+def _restored_archive(spark: SparkSession, store: str) -> tuple[LandingZone, DataFrame]:
+    """The archive as files under their own paths, and the hub and number that the store has for each."""
+    zone = LandingZone(spark, scratch_path(spark, "landing"))
+    return zone, zone.restore(LandingStore(spark, store).read(CATALOGS)).select("file_path", "hub", "row_id")
+
+
+def catalog_archive_range(
+    spark: SparkSession, store: str, first: date = date(2025, 1, 1), last: date = date(2025, 6, 30)
+) -> DataFrame:
+    """The valid documents filed under a range of effective dates, read from those dates' folders alone."""
+    zone, register = _restored_archive(spark, store)
+    return catalog_sizes(zone.read_effective(CATALOGS, first, last).drop("hub", "row_id").join(register, "file_path"))
+
+
+def catalog_cold_storage(spark: SparkSession, store: str) -> DataFrame:
+    """Move all but each hub's two latest versions to compressed cold storage, and read every file back."""
+    zone, register = _restored_archive(spark, store)
+    tiers = CatalogTiers(spark, zone.root)
+    tiers.cool(register)
+    return tiers.audit()
+
+
 def stg_catalog_versions(spark: SparkSession, store: str) -> DataFrame:
     """Every archived document with its content hash, effective date and detection time."""
     return catalog_versions(inputs.catalogs(spark, store))

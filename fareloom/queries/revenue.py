@@ -39,7 +39,7 @@ def stg_fx_rates_monthly(spark: SparkSession, store: str) -> DataFrame:
 
 def stg_subscription_events(spark: SparkSession, store: str) -> DataFrame:
     """Store the renewal events as typed rows with UTC times."""
-    return models.write_events(Warehouse.temporary(spark), inputs.events(spark, store))
+    return models.write_events(Warehouse.temporary(spark), inputs.events(spark, store)).drop(*models.STORAGE_COLUMNS)
 
 
 def events_deduplicated(spark: SparkSession, store: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, run on a replay of the landing store. Each returns its table once it has caught up."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareloom.functions.dates import epoch, seconds_between
+from fareloom.operators.catalog.versions import price_listing
 from fareloom.plans.catalog_archive import CatalogArchive
+from fareloom.plans.models import STORAGE_COLUMNS
 from fareloom.queries import inputs
-from fareloom.sources.feeds import BOOKING_FEEDS, FX_QUOTES, RENEWALS, Feed
+from fareloom.sources.feeds import BOOKING_FEEDS, CATALOGS, FX_QUOTES, RENEWALS, Feed
+from fareloom.sources.landing import LandingZone
 from fareloom.sources.scratch import scratch_path
 from fareloom.sources.store import LandingStore
 from fareloom.sources.warehouse import Warehouse
@@ -27,14 +31,14 @@ def stream_events_staging(spark: SparkSession, store: str) -> DataFrame:
     """Stage renewal events as their files arrive."""
     job = staging.EventStaging(Warehouse.temporary(spark))
     _replay_feeds(spark, store, job.start, RENEWALS)
-    return job.table.read()
+    return job.table.read().drop(*STORAGE_COLUMNS)
 
 
 def stream_bookings_staging(spark: SparkSession, store: str) -> DataFrame:
     """Feed the unified booking table from all three sources as their files arrive."""
     job = staging.BookingStaging(Warehouse.temporary(spark))
     _replay_feeds(spark, store, job.start, *BOOKING_FEEDS)
-    return job.table.read().drop("loaded_at")
+    return job.table.read().drop(*STORAGE_COLUMNS)
 
 
 def stream_events_dedupe(spark: SparkSession, store: str) -> DataFrame:
@@ -52,6 +56,15 @@ def stream_catalog_capture(spark: SparkSession, store: str) -> DataFrame:
     return archive.versions()
 
 
+def stream_catalog_staging(spark: SparkSession, store: str, cutoff: date = inputs.HALF_YEAR_CLOSE) -> DataFrame:
+    """Stage catalog versions, items and prices as archive files arrive, and list each price with its version."""
+    zone, job = LandingZone(spark, scratch_path(spark, "landing")), staging.CatalogStaging(Warehouse.temporary(spark))
+    for due in (inputs.landed_before(cutoff), ~inputs.landed_before(cutoff)):
+        zone.land_from(LandingStore(spark, store), [CATALOGS], due)
+        job.start(zone.stream(CATALOGS)).awaitTermination()
+    return price_listing(*(table.read() for table in job.tables.values()))
+
+
 def stream_mrr_monthly(spark: SparkSession, store: str) -> DataFrame:
     """Keep each tenant's monthly revenue in euros current while events and rates arrive."""
     job = payments.MonthlyRevenue(Warehouse.temporary(spark))

@@ -1,27 +1,28 @@
 """The warehouse as a whole: its sources, its full refresh and the quality of what it holds."""
 
+import uuid
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators.bookings.dimensions import booking_dimension
+from fareloom.operators.catalog.staging import catalog_items, catalog_prices
 from fareloom.operators.frames import union_all
 from fareloom.operators.quality import anomalies, audits, checks
 from fareloom.operators.revenue.fx import monthly_fx_rates
 from fareloom.operators.revenue.recognition import mrr_fact, successful_renewals, with_billing_period
-from fareloom.plans import intake
+from fareloom.plans import intake, publishing
 from fareloom.plans.build import build_warehouse, write_tables
-from fareloom.plans.models import BOOKINGS, REVENUE, Models
+from fareloom.plans.models import BOOKINGS, REVENUE, STORAGE_COLUMNS, Models
+from fareloom.plans.tenant_export import export_tenant_data
 from fareloom.queries import inputs
-from fareloom.session import run_together
 from fareloom.sources import registry
 from fareloom.sources.feeds import ALL_FEEDS, CATALOGS, FX_QUOTES, RENEWALS, VUELING, WAREHOUSE_FEEDS
 from fareloom.sources.landing import LandingZone
 from fareloom.sources.scratch import materialize, scratch_path
 from fareloom.sources.store import LandingStore
-from fareloom.sources.warehouse import Warehouse
+from fareloom.sources.warehouse import AUDIT, Warehouse
 
 
 def warehouse_full_refresh(spark: SparkSession, store: str) -> DataFrame:
@@ -33,24 +34,44 @@ def warehouse_full_refresh(spark: SparkSession, store: str) -> DataFrame:
 def source_registration(spark: SparkSession, store: str, cutoff: date = inputs.HALF_YEAR_CLOSE) -> DataFrame:
     """Register the landing folders as of the cutoff, land the later files, and count before and after a refresh."""
     zone = LandingZone(spark, scratch_path(spark, "landing"))
-    records = {feed: LandingStore(spark, store).read(feed) for feed in WAREHOUSE_FEEDS}
-
-    def land(due: Column) -> None:
-        run_together(spark, [partial(zone.land, feed, rows.where(due)) for feed, rows in records.items()])
-
-    land(inputs.landed_before(cutoff))
+    source, early = LandingStore(spark, store), inputs.landed_before(cutoff)
+    zone.land_from(source, WAREHOUSE_FEEDS, early)
     registry.register_sources(zone)
     before = materialize(registry.source_row_counts(spark).withColumnRenamed("row_count", "rows_before"))
-    land(~inputs.landed_before(cutoff))
+    zone.land_from(source, WAREHOUSE_FEEDS, ~early)
     registry.refresh_sources(spark)
     return before.join(registry.source_row_counts(spark).withColumnRenamed("row_count", "rows_after"), "source_name")
 
 
+def warehouse_publish(spark: SparkSession, store: str, cutoff: date = inputs.HALF_YEAR_CLOSE) -> DataFrame:
+    """Publish the warehouse in the catalog, load it again, and count each object from another session both times."""
+    zone, warehouse = LandingZone(spark, scratch_path(spark, "landing")), Warehouse.temporary(spark)
+    source, early, prefix = LandingStore(spark, store), inputs.landed_before(cutoff), f"fareloom_{uuid.uuid4().hex[:12]}"
+    zone.land_from(source, WAREHOUSE_FEEDS, early)
+    build_warehouse(spark, zone.root, warehouse.root, rules=(), database_prefix=prefix)
+    before = publishing.census(spark.newSession(), prefix).select("object_name", F.col("row_count").alias("rows_before"))
+    before = warehouse.table(AUDIT, "first_load").replace(before)
+
+    zone.land_from(source, WAREHOUSE_FEEDS, ~early)
+    build_warehouse(spark, zone.root, warehouse.root, rules=())
+    publishing.refresh(warehouse, [BOOKINGS, REVENUE], prefix)
+    after = warehouse.table(AUDIT, "second_load").replace(publishing.census(spark.newSession(), prefix))
+    counts = ["rows_before", F.col("row_count").alias("rows_after")]
+    return before.join(after, "object_name").select("object_name", "layer", "kind", *counts, "mrr_eur")
+
+
+def tenant_data_export(spark: SparkSession, store: str) -> DataFrame:
+    """Deliver each tenant its own renewals, revenue and catalog prices, and return the manifest."""
+    prices = catalog_prices(catalog_items(inputs.catalogs(spark, store)))
+    revenue = inputs.events(spark, store), inputs.clients(spark, store), inputs.monthly_rates(spark, store)
+    return export_tenant_data(scratch_path(spark, "export"), *revenue, prices).drop("folder")
+
+
 def landing_inventory(spark: SparkSession, store: str) -> DataFrame:
     """Restore the document feeds to their own paths, and publish a listing of the files with their sizes."""
     source, zone = LandingStore(spark, store), LandingZone(spark, scratch_path(spark, "landing"))
-    feeds = (VUELING, CATALOGS)
-    restored = zone.restore(union_all(source.read(feed).withColumn("feed", F.lit(feed.name)) for feed in feeds))
+    documents = union_all(source.read(feed).withColumn("feed", F.lit(feed.name)) for feed in (VUELING, CATALOGS))
+    restored = zone.restore(documents, "feed")
     listing = zone.inventory().drop("feed").join(restored.select("file_path", "feed"), "file_path", "left")
     listing.createOrReplaceTempView("landing_inventory")
     return listing.select("feed", "file_path", "size_bytes")
@@ -69,7 +90,8 @@ def _stored_tables(spark: SparkSession, store: str) -> Models:
 
 def warehouse_profile(spark: SparkSession, store: str) -> DataFrame:
     """Store the six tables and describe their columns, types, row counts and nulls."""
-    return checks.profile_tables({name: rows.drop("loaded_at") for name, rows in _stored_tables(spark, store).items()})
+    tables = _stored_tables(spark, store)
+    return checks.profile_tables({name: rows.drop(*STORAGE_COLUMNS) for name, rows in tables.items()})
 
 
 def warehouse_quality_report(spark: SparkSession, store: str) -> DataFrame:

@@ -59,3 +59,10 @@ ALL_FEEDS = (*WAREHOUSE_FEEDS, CATALOGS)
 # Catalog polls are a fetch log, not landed files.
 POLLS_TABLE = "catalog_polls"
 POLLS_SCHEMA = "poll_id bigint, hub string, fetched_at timestamp_ntz, payload string"
+
+# The timetable arrives typed. A flight leaves ``departure_minute`` after midnight UTC on every day of a period.
+SCHEDULE_TABLE = "flight_schedule"
+SCHEDULE_SCHEMA = (
+    "row_id bigint, landed_at timestamp_ntz, flight_number string, origin string, destination string, "
+    "valid_from date, valid_to date, departure_minute int, duration_minutes int"
+)

@@ -4,12 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.sources import files
-from fareloom.sources.feeds import POLLS_SCHEMA, POLLS_TABLE, Feed
-
-# Spark gives a scan task at least 4 MiB of Parquet, which can hold a hundred times as much text.
-_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
-_BYTES_PER_PARSE_TASK = 64 * 1024
+from fareloom.sources.feeds import POLLS_SCHEMA, POLLS_TABLE, SCHEDULE_SCHEMA, SCHEDULE_TABLE, Feed
 
 
 @dataclass(frozen=True)
@@ -21,17 +16,15 @@ class LandingStore:
 
     def read(self, feed: Feed) -> DataFrame:
         """All landed records of a feed."""
-        return self._table(feed.name, feed.schema, "row_id")
+        return self._table(feed.name, feed.schema)
 
     def polls(self) -> DataFrame:
         """The log of catalog fetches."""
-        return self._table(POLLS_TABLE, POLLS_SCHEMA, "poll_id")
-
-    def _table(self, name: str, schema: str, id_column: str) -> DataFrame:
-        """A table too small to give every core a scan task is spread out; larger ones are not shuffled."""
-        records = self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
-        size = files.bytes_to_scan(records)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
-        if tasks > 2 * max(1, size // _BYTES_PER_SCAN_TASK):
-            return records.repartition(tasks, id_column)
-        return records
+        return self._table(POLLS_TABLE, POLLS_SCHEMA)
+
+    def schedule(self) -> DataFrame:
+        """Every published period of the timetable."""
+        return self._table(SCHEDULE_TABLE, SCHEDULE_SCHEMA)
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")

@@ -1,5 +1,6 @@
 """Parquet tables that stay whole when a job stops halfway or runs twice."""
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -11,18 +12,21 @@ from pyspark.sql.types import StructType
 
 from fareloom.sources import files
 
-# A merged table is folded into one folder once it has this many, and the later ones have grown to
-# this share of the first. So the cost of folding stays in proportion to what was added.
+# Once a table has this many folders, the latest are folded into one. The fold reaches back to the oldest
+# folder that the later ones have grown to this share of, so its cost stays in proportion to what was added.
 COMPACT_AFTER_FOLDERS = 16
 COMPACT_AFTER_GROWTH = 0.25
 
+_SCHEMA_FILE = "_SCHEMA"
+
 
 class Commit(NamedTuple):
-    """One completed write. ``batch`` is empty if it holds the whole table."""
+    """One completed write. Without a ``batch``, it stands for all writes from number ``since`` on."""
 
     number: int
     batch: str
     path: str
+    since: int = 0
 
 
 class StoredTable:
@@ -34,30 +38,41 @@ class StoredTable:
     With ``combine``, adding a batch is a merge. It must reduce rows to one per key, keep their
     columns, and give the same result however the rows are grouped, as sums and maxima do. A merge
     then costs as much as its batch, not as much as the table.
+
+    Each write is split into folders by the ``layout`` columns, so a filter on those skips the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        layout: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self._combine = combine
-        self._schema: StructType | None = None
+        self._layout = layout
 
     def commits(self) -> list[Commit]:
         """All completed writes, oldest first."""
         names = files.folders_with(self.spark, self.path, "_SUCCESS")
-        matches = filter(None, (re.fullmatch(r"(\d+)-[0-9a-f]+(?:-(.+))?", name) for name in names))
-        return [Commit(int(match[1]), match[2] or "", f"{self.path}/{match[0]}") for match in matches]
+        matches = filter(None, (re.fullmatch(r"(\d+)-[0-9a-f]+(?:-(.+)|_since(\d+))?", name) for name in names))
+        return [Commit(int(match[1]), match[2] or "", f"{self.path}/{match[0]}", int(match[3] or 0)) for match in matches]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.commits())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        ``choose_keys`` narrows the stored rows to some of the keys before they are combined.
+        """
         live = _live(self.commits())
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self._scan(live)
+        rows = choose_keys(self._scan(live))
         return self._combine(rows) if self._combine and len(live) > 1 else rows
 
     def read_batch(self, batch: str) -> DataFrame:
@@ -75,8 +90,8 @@ class StoredTable:
         commits = self.commits()
         if any(commit.batch == batch for commit in commits):
             return False
-        if self._combine and self._is_worth_compacting(_live(commits)):
-            self.compact()
+        if len(live := _live(commits)) >= COMPACT_AFTER_FOLDERS:
+            self._fold_latest(live)
         self._write(rows, batch)
         return True
 
@@ -103,21 +118,30 @@ class StoredTable:
         """The number that the next write will get."""
         return max((commit.number for commit in self.commits()), default=0) + 1
 
-    def _is_worth_compacting(self, live: list[Commit]) -> bool:
-        if len(live) < COMPACT_AFTER_FOLDERS:
-            return False
-        first, later = (files.bytes_to_scan(self._scan(part)) for part in (live[:1], live[1:]))
-        return later >= COMPACT_AFTER_GROWTH * first
+    def _fold_latest(self, live: list[Commit]) -> None:
+        sizes = [files.bytes_in(self.spark, commit.path) for commit in live]
+        outgrown = (at for at, size in enumerate(sizes[:-1]) if sum(sizes[at + 1 :]) >= COMPACT_AFTER_GROWTH * size)
+        folded = live[next(outgrown, max(len(live) - 2, 1)) :]
+        if len(folded) > 1:
+            rows = self._scan(folded)
+            since = folded[0].number if folded[0].batch else folded[0].since
+            self._write(self._combine(rows) if self._combine else rows, "", since)
 
-    def _write(self, rows: DataFrame, batch: str) -> Commit:
+    def _write(self, rows: DataFrame, batch: str, since: int = 0) -> Commit:
         number = self.next_commit_number()
-        path = "-".join(filter(None, [f"{self.path}/{number:010d}", uuid.uuid4().hex[:8], batch]))
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schema = rows.schema
-        return Commit(number, batch, path)
+        suffix = f"-{batch}" if batch else f"_since{since}" if since else ""
+        path = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}{suffix}"
+        # A write without rows leaves no file to take the columns from, and folder names have no types.
+        files.write_text(self.spark, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
+        writer = (rows.hint("rebalance", *self._layout) if self._layout else rows).write.partitionBy(*self._layout)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, "append")
+        return Commit(number, batch, path, since)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        reader, declared = self.spark.read.option("ignoreInvalidPartitionPaths", "true"), f"{commits[-1].path}/{_SCHEMA_FILE}"
+        if files.exists(self.spark, declared):
+            schema = StructType.fromJson(json.loads(files.read_text(self.spark, declared)))
+            return reader.schema(schema).parquet(*(commit.path for commit in commits)).select(*schema.names)
         return reader.parquet(*(commit.path for commit in commits))
 
 
@@ -146,5 +170,8 @@ class KeyedTable:
 
 
 def _live(commits: list[Commit]) -> list[Commit]:
-    whole_copies = [position for position, commit in enumerate(commits) if not commit.batch]
-    return commits[max(whole_copies, default=0) :]
+    """The commits that no later one stands for."""
+    live: list[Commit] = []
+    for commit in commits:
+        live = [earlier for earlier in live if commit.batch or earlier.number < commit.since] + [commit]
+    return live

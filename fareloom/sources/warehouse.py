@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.session import default_settings
+from fareloom.sources import files
 from fareloom.sources.scratch import scratch_path
 from fareloom.sources.tables import KeyedTable, StoredTable
 
@@ -18,6 +20,14 @@ STATE = "state"
 # Streams append to tables of their own, so that they never add to what a full build has loaded.
 LIVE = "live"
 
+# The columns by which large tables are split into folders, in whichever layer they are stored.
+LAYOUTS = {
+    "stg_subscription_events": ("event_month",),
+    "stg_bookings": ("source_system", "departure_month"),
+    "invoice_attempts": ("period",),
+    "payment_signals": ("bucket",),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -33,7 +43,7 @@ class Warehouse:
 
     def table(self, layer: str, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> StoredTable:
         """A stored table, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.root}/{layer}/{name}", combine)
+        return StoredTable(self.spark, f"{self.root}/{layer}/{name}", combine, LAYOUTS.get(name, ()))
 
     def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
         """A stored table that is updated by key, which need not exist yet."""
@@ -48,15 +58,24 @@ class Warehouse:
         rows.createOrReplaceTempView(name)
         return rows
 
+    def database(self, layer: str, prefix: str) -> str:
+        """The name of a layer's database in the catalog, which is created if need be."""
+        names = {"name": f"{prefix}_{layer}", "location": files.qualified(self.spark, f"{self.root}/databases/{layer}")}
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", names)
+        return names["name"]
+
     def register_table(self, layer: str, name: str, database_prefix: str) -> None:
         """Point the external table ``<prefix>_<layer>.<name>`` at a stored table, for readers in other sessions."""
-        database = f"{database_prefix}_{layer}"
-        names = {"database": database, "table": f"{database}.{name}", "location": self.table(layer, name).location()}
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", names)
+        location = files.qualified(self.spark, self.table(layer, name).location())
+        names = {"table": f"{self.database(layer, database_prefix)}.{name}", "location": location}
         if self.spark.catalog.tableExists(names["table"]):
             self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", names)
-        else:
-            self.spark.catalog.createTable(names["table"], names["location"], "parquet")
+            return
+        columns = self.table(layer, name).read().schema.toNullable().toDDL()
+        partitions = f"PARTITIONED BY ({', '.join(LAYOUTS[name])})" if name in LAYOUTS else ""
+        # Readers find the partitions below the location, so one change of location switches them all at once.
+        with default_settings(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+            self.spark.sql(f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {partitions} LOCATION :location", names)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables it feeds, so the two stay in step."""

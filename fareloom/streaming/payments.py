@@ -1,5 +1,7 @@
 """Live views of revenue and payments: monthly MRR, failure rates, recoveries and payment standing."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,11 +20,21 @@ from fareloom.operators.revenue.payments import (
 from fareloom.operators.revenue.recognition import recognized_renewals
 from fareloom.operators.revenue.staging import stage_events, stage_fx_rates
 from fareloom.plans.revenue_ledger import RevenueLedger
+from fareloom.sources.landing import number_stored_copies
+from fareloom.sources.scratch import materialize
 from fareloom.sources.warehouse import LIVE, STATE, Warehouse
 from fareloom.streaming.channels import bundle, channel
 from fareloom.streaming.novelty import first_seen
 from fareloom.streaming.sinks import start_stream
 
+# Stored attempts are filed in folders of this many days.
+_PERIOD_DAYS = 16
+
+
+def _distinct(rows: DataFrame, folder_column: str) -> list[int]:
+    """The folders that a batch has rows in. The calendar or the number of buckets bounds them."""
+    return [value for (value,) in rows.select(folder_column).distinct().collect()]
+
 
 class MonthlyRevenue:
     """Keeps each tenant's monthly MRR in euros current while events and exchange rates both arrive."""
@@ -67,8 +79,8 @@ class RetryMatches:
     """Pairs each failed attempt with the successes that follow on its invoice, whichever arrives first.
 
     Any attempt may yet find a late partner, so all are kept. A stream-stream join would hold an
-    invoice's attempts in one task's state; in a table, a retry storm is split like any skewed join.
-    A batch reads only the part of that table that lies near its own event times.
+    invoice's attempts in one task's state; in a table, a retry storm is split over many tasks.
+    A batch reads only the folders near its own event times, so a late event adds three and no more.
     """
 
     def __init__(self, warehouse: Warehouse, within_days: int = 14):
@@ -80,14 +92,15 @@ class RetryMatches:
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of renewal lines."""
         attempts = stage_events(lines).select("row_id", *INVOICE, "is_success", "event_ts_utc").dropna()
-        dated = attempts.withColumn("day", F.unix_date(F.col("event_ts_utc").cast("date")))
+        dated = attempts.withColumn("period", F.floor(F.unix_date(F.col("event_ts_utc").cast("date")) / _PERIOD_DAYS))
         return start_stream(dated, self._warehouse, "retry_matches", self._write, every)
 
     def _write(self, attempts: DataFrame, batch: str) -> None:
-        self._attempts.add(attempts.withColumn("batch", F.lit(batch)), batch)
+        self._attempts.add(number_stored_copies(attempts).withColumn("batch", F.lit(batch)), batch)
         new = self._attempts.read_batch(batch)
-        first_day, last_day = new.agg(F.min("day") - self._within_days, F.max("day") + self._within_days).first()
-        nearby = self._attempts.read().where(F.col("day").between(first_day, last_day))
+        reach = math.ceil(self._within_days / _PERIOD_DAYS)
+        periods = {period + step for period in _distinct(new, "period") for step in range(-reach, reach + 1)}
+        nearby = self._attempts.read().where(F.col("period").isin(periods))
         earlier = nearby.where(F.col("batch") != batch)
         pairs = retry_matches(new, nearby, self._within_days).union(retry_matches(earlier, new, self._within_days))
         self.table.add(pairs, batch)
@@ -98,11 +111,15 @@ class SubscriptionStanding:
 
     A retry storm can leave one subscription with any number of open failures. They are therefore
     kept as rows of a merged table, not as a list in one key's streaming state.
+
+    The table is split into ``buckets`` folders by subscription, a number that must not change once it
+    has rows. A batch opens only its own subscriptions' buckets, and merges only their rows.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, buckets: int = 32):
         self._warehouse = warehouse
-        self._signals = warehouse.table(STATE, "payment_signals", combine=combine_signals)
+        self._bucket = F.pmod(F.hash(*SUBSCRIPTION), F.lit(buckets))
+        self._signals = warehouse.table(STATE, "payment_signals", combine=lambda rows: self._filed(combine_signals(rows)))
         self.table = warehouse.keyed_table(LIVE, "subscription_standing", SUBSCRIPTION)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -111,6 +128,11 @@ class SubscriptionStanding:
         return start_stream(events, self._warehouse, "subscription_standing", self._write, every)
 
     def _write(self, events: DataFrame, batch: str) -> None:
-        self._signals.add(payment_signals(events), batch)
-        touched = self._signals.read_batch(batch).select(*SUBSCRIPTION)
-        self.table.upsert(payment_standing(self._signals.read().join(touched, list(SUBSCRIPTION), "left_semi")), batch)
+        self._signals.add(self._filed(payment_signals(events)), batch)
+        touched = self._signals.read_batch(batch)
+        is_open = F.col("bucket").isin(_distinct(touched, "bucket"))
+        signals = self._signals.read(lambda rows: rows.where(is_open).join(touched, list(SUBSCRIPTION), "left_semi"))
+        self.table.upsert(payment_standing(materialize(signals)), batch)
+
+    def _filed(self, signals: DataFrame) -> DataFrame:
+        return signals.withColumn("bucket", self._bucket)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.session import default_settings, is_local
+from fareloom.session import default_settings
 from fareloom.sources.warehouse import Warehouse
 
 # State that never expires outgrows the heap, so it is kept on disk and only its changes are uploaded.
@@ -18,12 +18,6 @@ _STATE_DEFAULTS = {
 }
 
 
-def _stream_defaults(spark: SparkSession) -> dict[str, object]:
-    """Every shuffle partition has state stores of its own, and Spark's 200 are too many for one machine."""
-    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
-    return _STATE_DEFAULTS | partitions
-
-
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -48,5 +42,5 @@ def start_stream(
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, _stream_defaults(stream.sparkSession)):
+    with default_settings(stream.sparkSession, _STATE_DEFAULTS):
         return writer.start(checkpointLocation=warehouse.checkpoint(name))

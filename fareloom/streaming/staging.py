@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareloom.operators.bookings.staging import unify_bookings
 from fareloom.operators.catalog.polls import LOG_ORDER
+from fareloom.operators.catalog.staging import catalog_items, catalog_prices, catalog_versions
 from fareloom.operators.grouping import first_per_key
 from fareloom.operators.revenue.staging import EVENT_COLUMNS, screen_events, stage_events
 from fareloom.operators.screening import accepted, rejected
-from fareloom.plans import intake
+from fareloom.plans import intake, models
 from fareloom.plans.catalog_archive import CatalogArchive
 from fareloom.session import run_together
-from fareloom.sources.feeds import BOOKING_FEEDS, RENEWALS
+from fareloom.sources.feeds import BOOKING_FEEDS, CATALOGS, RENEWALS
+from fareloom.sources.landing import number_stored_copies
 from fareloom.sources.tables import StoredTable
 from fareloom.sources.warehouse import LIVE, Warehouse
 from fareloom.streaming.channels import bundle, channel
@@ -40,7 +41,8 @@ class EventStaging:
         return start_stream(screen_events(lines), self._warehouse, "event_staging", self._write, every)
 
     def _write(self, screened: DataFrame, batch: str) -> None:
-        events, rejects = accepted(screened).select(*EVENT_COLUMNS), rejected(screened, RENEWALS.name)
+        screened = number_stored_copies(screened)
+        events, rejects = models.event_table(accepted(screened)), rejected(screened, RENEWALS.name)
         _add_all(self._warehouse, {self.table: events, self.quarantine: rejects}, batch)
 
 
@@ -61,8 +63,8 @@ class BookingStaging:
         return start_stream(screened, self._warehouse, "booking_staging", self._write, every)
 
     def _write(self, rows: DataFrame, batch: str) -> None:
-        screened = {feed: channel(rows, feed.name) for feed in BOOKING_FEEDS}
-        bookings = unify_bookings(*(intake.staged_rows(feed, screened[feed]) for feed in BOOKING_FEEDS))
+        screened = {feed: number_stored_copies(channel(rows, feed.name)) for feed in BOOKING_FEEDS}
+        bookings = models.booking_table({feed: intake.staged_rows(feed, screened[feed]) for feed in BOOKING_FEEDS})
         rejects = {self.quarantines[feed]: rejected(screened[feed], feed.name) for feed in BOOKING_FEEDS}
         _add_all(self._warehouse, {self.table: bookings, **rejects}, batch)
 
@@ -87,7 +89,7 @@ class EventDeduplication:
         return start_stream(both, self._warehouse, "event_dedupe", self._write, every, "update")
 
     def _write(self, rows: DataFrame, batch: str) -> None:
-        events = channel(rows, "events").select(*EVENT_COLUMNS, "landed_at")
+        events = number_stored_copies(channel(rows, "events").select(*EVENT_COLUMNS, "landed_at"))
         firsts = first_per_key(events.dropna(subset="event_id"), ["event_id"], F.struct("landed_at", "row_id"))
         new = firsts.join(channel(rows, "new_ids"), "event_id", "left_semi")
         anonymous = events.where(F.col("event_id").isNull())
@@ -105,3 +107,38 @@ class CatalogCapture:
         """Start on a stream of polls, which arrive in the order of their ids."""
         capture = partial(self._archive.capture, order=LOG_ORDER)
         return start_stream(polls, self._warehouse, "catalog_capture", capture, every)
+
+
+class CatalogStaging:
+    """Appends arriving archive files to the version, item and price tables, and invalid ones to the quarantine.
+
+    After every batch, the session's views ``catalog_current`` and ``catalog_diff`` show its effect.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.tables = {name: warehouse.table(LIVE, name) for name in models.CATALOG.table_layers}
+        self.table = self.tables["stg_catalog_versions"]
+        self.quarantine = warehouse.table(LIVE, f"quarantine_{CATALOGS.name}")
+
+    def start(self, archive_files: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of archive files."""
+        if self.table.exists():
+            self._publish()
+        return start_stream(intake.screen(CATALOGS, archive_files), self._warehouse, "catalog_staging", self._write, every)
+
+    def _write(self, screened: DataFrame, batch: str) -> None:
+        """Versions are added last, so that a reader never finds one without its items and prices."""
+        documents = intake.staged_rows(CATALOGS, screened)
+        contents = {
+            self.tables["stg_catalog_items"]: catalog_items(documents),
+            self.tables["stg_catalog_prices"]: catalog_prices(catalog_items(documents)),
+            self.quarantine: rejected(screened, CATALOGS.name),
+        }
+        _add_all(self._warehouse, {table: rows.hint("rebalance") for table, rows in contents.items()}, batch)
+        self.table.add(catalog_versions(documents).hint("rebalance"), batch)
+        self._publish()
+
+    def _publish(self) -> None:
+        for name, rows in models.CATALOG.views({name: table.read() for name, table in self.tables.items()}).items():
+            self._warehouse.publish_view(name, rows)

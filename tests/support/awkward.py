@@ -127,7 +127,8 @@ def _respelt(draw, document):
 def _archive_file(draw, number, document):
     stamp = draw.choice(["ts=2025-03-09T02:30:00Z/", "ts=2025-03-10T09%3A30%3A00Z/", "ts=latest/", ""])
     hub = draw.choice(["H1", "H1", "H 2+%", f"H{number}"])
-    path = f"catalog/hub={hub}/effective_date=x/{stamp}snapshot é{number % 50}.json"
+    day = ("x", "2025-06-30", "2025-07-01", "2025-01-01", "2025-02-30")[number % 5]
+    path = f"catalog/hub={hub}/effective_date={day}/{stamp}snapshot é{number % 50}.json"
     return _line(draw, "payload", _respelt(draw, document), hub=hub, file_path=path)
 
 
@@ -136,6 +137,13 @@ def _poll(draw, poll_id, document):
     return poll_id, draw.choice(["H1", "H 2+%"]), _landing(draw) + timedelta(microseconds=draw.randrange(2)), text
 
 
+def _period(draw, row_id):
+    origin, destination = (*draw.choice(_ROUTES).split(","), None)[:2]
+    days = draw.choice([date(2024, 1, 1), date(2025, 3, 1), None]), draw.choice([date(2025, 2, 1), date(2099, 12, 31)])
+    times = draw.choice([0, 600, 700, 1439, 1440, None]), draw.choice([90, 90, 1500, 0])
+    return row_id, _landing(draw), draw.choice(["ZZ101", "zz101 ", None]), origin, destination, *days, *times
+
+
 def tables(seed=7):
     """The records of every table, by table name."""
     draw = random.Random(seed)
@@ -156,4 +164,5 @@ def tables(seed=7):
         "fx_lines": [_quote(draw) for _ in range(500)],
         "catalog_files": [_archive_file(draw, number, draw.choice(documents)) for number in range(60)],
         "catalog_polls": polls + polls[::7],
+        "flight_schedule": [_period(draw, row_id) for row_id in range(200)],
     }

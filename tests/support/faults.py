@@ -12,11 +12,11 @@ from fareloom.sources.tables import StoredTable
 def _stop_at(table_name, after_write):
     write = StoredTable._write
 
-    def stopping_write(table, rows, batch):
+    def stopping_write(table, *commit):
         if not table.path.endswith(f"/{table_name}"):
-            return write(table, rows, batch)
+            return write(table, *commit)
         if after_write:
-            write(table, rows, batch)
+            write(table, *commit)
         raise InterruptedError("stopped for the test")
 
     stopped = pytest.raises((InterruptedError, StreamingQueryException), match="stopped for the test")

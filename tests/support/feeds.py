@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fareloom.operators.bookings.staging import BOOKING_TYPES
-from fareloom.sources.feeds import ALL_FEEDS, POLLS_SCHEMA, POLLS_TABLE
+from fareloom.sources.feeds import ALL_FEEDS, POLLS_SCHEMA, POLLS_TABLE, SCHEDULE_SCHEMA, SCHEDULE_TABLE
 
 LANDED = datetime(2025, 8, 1)
 
@@ -19,6 +19,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "double": pa.float64(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -135,7 +136,8 @@ def write_store(folder, **tables):
     """Write a landing store in which every table that is not given is empty."""
     for feed in ALL_FEEDS:
         pq.write_table(_arrow(_landed(feed, tables.get(feed.name, [])), feed.schema), folder / f"{feed.name}.parquet")
-    pq.write_table(_arrow(tables.get(POLLS_TABLE, []), POLLS_SCHEMA), folder / f"{POLLS_TABLE}.parquet")
+    for name, schema in ((POLLS_TABLE, POLLS_SCHEMA), (SCHEDULE_TABLE, SCHEDULE_SCHEMA)):
+        pq.write_table(_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -1,6 +1,7 @@
 """Full builds and incremental merges: worked examples, reruns, stops and the command line."""
 
 import json
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -14,10 +15,11 @@ from fareloom.plans.booking_merges import merge_booking_dimension, merge_segment
 from fareloom.plans.intake import RejectedRecordsError
 from fareloom.plans.revenue_ledger import RevenueLedger
 from fareloom.queries import inputs
+from fareloom.sources.feeds import POLLS_SCHEMA
 from fareloom.sources.scratch import materialize
 from tests.support import compare
 from tests.support.faults import stop_before_writing
-from tests.support.feeds import amadeus, catalog, event, plan, quote, sabre, tenant, values, vueling, write_file
+from tests.support.feeds import amadeus, catalog, event, frame, plan, quote, sabre, tenant, values, vueling, write_file
 
 
 @pytest.fixture
@@ -91,6 +93,15 @@ def test_an_archive_without_hubs_builds_and_its_metastore_tables_follow_each_reb
     assert spark.table("trial_staging.stg_catalog_prices").count() == 5
 
 
+def test_a_build_caches_nothing_and_a_month_filter_skips_folders(spark, landing, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(type(spark.range(1)), "persist", None)
+    models = build.build_warehouse(spark, str(landing), warehouse.root, rules=()).models
+    for name, month, count in (("stg_subscription_events", "event_month", 4), ("stg_bookings", "departure_month", 0)):
+        july = models[name].where(F.col(month) == date(2025, 7, 1))
+        july.explain("formatted")
+        assert july.count() == count and re.search(f"PartitionFilters: .*{month}", capsys.readouterr().out)
+
+
 def test_the_command_line_builds_queries_and_streams(spark, landing, warehouse, capsys):
     paths = ["--landing", str(landing), "--output", warehouse.root]
     assert cli.main(["build", *paths, "--subjects", "revenue"]) == 0
@@ -111,6 +122,16 @@ def test_the_command_line_builds_queries_and_streams(spark, landing, warehouse,
     assert "catalog/error.json" in capsys.readouterr().err
 
 
+def test_the_command_line_captures_exports_and_cools(spark, landing, warehouse, tmp_path, capsys):
+    frame(spark, POLLS_SCHEMA, [(1, "H1", datetime(2025, 8, 1), catalog())]).write.parquet(str(tmp_path / "polls"))
+    assert cli.main(["capture", "--polls", str(tmp_path / "polls"), "--landing", str(landing)]) == 0
+    assert cli.main(["build", "--landing", str(landing), "--output", warehouse.root, "--subjects", "revenue", "catalog"]) == 0
+    assert cli.main(["export", "--output", warehouse.root, "--deliveries", str(tmp_path / "out")]) == 0
+    assert cli.main(["cool", "--landing", str(landing)]) == 0
+    printed = capsys.readouterr().out
+    assert all(part in printed for part in ("holds 3 versions", "tenant_mrr_report", f"superseded: {landing}/catalog"))
+
+
 def test_the_command_line_lists_and_saves_named_queries(spark, small_store, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(cli.QUERIES)

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fareloom.cli import QUERIES
+from fareloom.operators.catalog import polls
 from fareloom.queries import inputs
+from fareloom.sources.feeds import RENEWALS
+from fareloom.sources.store import LandingStore
 
 # The JVM leaves larger methods to its interpreter, which makes a stage several times slower.
 JIT_LIMIT_BYTES = 8000
@@ -52,3 +56,23 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, small_store, pla
 
 def test_the_current_version_is_picked_before_the_shuffle(spark, small_store, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["catalog_current"](spark, small_store)))
+
+
+def test_a_store_is_scanned_without_a_shuffle(spark, sample_store, plan_of):
+    assert "Exchange" not in plan_of(LandingStore(spark, sample_store).read(RENEWALS))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["catalog_change_feed", "catalog_quality_report", "catalog_price_history", "catalog_rule_changes", "catalog_schema_drift", "dim_plan"],
+)
+def test_the_archive_is_scanned_once_over_all_steps_of_a_report(spark, small_store, plan_of, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *to: plans.append(plan_of(writer._df)) or write(writer, *to))
+    plans.append(plan_of(QUERIES[name](spark, small_store)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*payload", "".join(plans))) == 1
+
+
+def test_polls_are_grouped_without_their_documents(spark, small_store, plan_of):
+    steps = plan_of(polls.distinct_snapshots(LandingStore(spark, small_store).polls())).splitlines()
+    assert not any("payload" in step for step in steps if "Aggregate" in step or "Exchange" in step)

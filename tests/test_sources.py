@@ -1,7 +1,7 @@
 """Landing files, registered sources, stored tables and scratch space."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareloom.sources import files, registry, scratch, tables
 from fareloom.sources.feeds import AMADEUS, CATALOGS, RENEWALS, SABRE
-from fareloom.sources.landing import LandingZone
+from fareloom.sources.landing import LandingZone, number_stored_copies
 from tests.support.feeds import frame, records, values, write_file
 
 
@@ -34,12 +34,38 @@ def test_csv_records_may_be_quoted_whole_or_not_with_any_line_ending(zone, root)
 
 
 def test_lines_survive_landing_unchanged(spark, zone):
-    texts = [' a,"b" ,\\', "record", '"', "#,é\x01", "x" * 100_000]
+    texts = [' a,"b" ,\\', "record", '"', "#,é\x01", "x" * 100_000, "JED\r", "A\nB+%41", "A\tB", "\x1b%41", "\ufeffa"]
     for feed in (SABRE, RENEWALS):
         zone.land(feed, records(spark, feed, *texts))
         assert sorted(values(zone.read(feed), feed.text_column)) == sorted(texts)
 
 
+def test_a_line_keeps_an_id_of_its_own_however_files_are_split_and_whatever_else_lands(zone, root, settings):
+    write_file(root, "json/mrr/events/b.jsonl", "".join(f"line {number % 40}\n" for number in range(42)))
+    before = values(zone.read(RENEWALS), "row_id", "payload")
+    assert len(dict(before)) == 42
+    write_file(root, "json/mrr/events/a.jsonl", "line 0\n" * 1000)
+    settings({"spark.sql.files.maxPartitionBytes": "200b"})
+    for numbered in (zone.read(RENEWALS), number_stored_copies(zone.scan(RENEWALS))):
+        assert values(numbered.where("file_path LIKE '%b.jsonl'"), "row_id", "payload") == before
+
+
+def test_a_range_of_effective_dates_lists_and_opens_no_other_folder(zone, root, monkeypatch):
+    inside = ["hub=A[1]/effective_date=2025-01-01/ts=09:30/a", "x/y/effective_date=2025-06-30/effective_date=2020-01-01/b"]
+    outside = [f"hub=A[1]/effective_date={day}/effective_date=2025-02-02/c" for day in ("2025-07-01", "2025-02-30", "20250202")]
+    for path in [*inside, *outside, "undated"]:
+        write_file(root, f"catalog/{path}", "{}")
+    listed, list_folders = [], files.subfolders
+    monkeypatch.setattr(files, "subfolders", lambda spark, folder: listed.append(folder) or list_folders(spark, folder))
+    found = zone.read_effective(CATALOGS, date(2025, 1, 1), date(2025, 6, 30))
+    assert sorted(values(found, "folder_date", "file_path")) == [
+        (date(2025, 1, 1), f"catalog/{inside[0]}"),
+        (date(2025, 6, 30), f"catalog/{inside[1]}"),
+    ]
+    assert len(found.inputFiles()) == 2 and not any("effective_date=" in folder for folder in listed)
+    assert zone.read_effective(CATALOGS, date(2030, 1, 1), date(2030, 1, 1)).isEmpty()
+
+
 def test_documents_keep_their_number_and_hub_even_when_paths_collide(spark, zone):
     path = "catalog/hub=old/../_hidden/ts=2025-01-01T00:00:00Z/_a b.json"
     zone.land(
@@ -118,13 +144,16 @@ def test_merged_tables_fold_their_batches_and_still_recognise_them(spark, wareho
     assert values(spark.read.parquet(table.location()), "amount") == [3]
 
 
-def test_a_large_table_is_not_rewritten_for_a_few_small_batches(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_FOLDERS", 2)
-    table = warehouse.table("state", "totals", totals)
+@pytest.mark.parametrize("combine", [totals, None], ids=["merged", "appended"])
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, warehouse, monkeypatch, combine):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_FOLDERS", 3)
+    table = warehouse.table("state", "totals", combine)
     table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS amount"))
-    for batch in "abc":
+    for batch in "abcdefga":
         table.add(amounts(spark, a=1), batch)
-    assert table.superseded() == []
+    assert table.commits()[0].path not in table.superseded()
+    assert len(table.commits()) - len(table.superseded()) <= 3
+    assert values(totals(table.read()).where("key IN ('a', '7')"), "amount") == [7, 7]
 
 
 def test_an_upsert_replaces_whole_rows_even_with_nulls(spark, warehouse):

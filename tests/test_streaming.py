@@ -1,6 +1,7 @@
 """Streams end in the batch result whatever the arrival order, also when they crash on the way."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from fareloom.functions.dates import epoch, seconds_between
 from fareloom.plans.catalog_archive import CatalogArchive
 from fareloom.queries import inputs
-from fareloom.sources.feeds import BOOKING_FEEDS, FX_QUOTES, RENEWALS, SABRE
+from fareloom.sources import tables
+from fareloom.sources.feeds import BOOKING_FEEDS, CATALOGS, FX_QUOTES, RENEWALS, SABRE
 from fareloom.sources.landing import LandingZone
 from fareloom.sources.store import LandingStore
 from fareloom.streaming import payments, staging
@@ -23,7 +25,7 @@ def source(spark, awkward_store):
     return LandingStore(spark, awkward_store)
 
 
-def replay_with_crash(tables, arrival, start, crash):
+def replay_with_crash(feeds, arrival, start, crash):
     """Three deliveries. The second batch crashes once, so Spark replays it from the checkpoint."""
     deliveries = iter([None, crash, None])
 
@@ -33,7 +35,7 @@ def replay_with_crash(tables, arrival, start, crash):
                 start(*streams).awaitTermination()
         return start(*streams)
 
-    replay(tables, arrival, start_after_crash, deliveries=3)
+    replay(feeds, arrival, start_after_crash, deliveries=3)
 
 
 @pytest.mark.parametrize(
@@ -102,3 +104,57 @@ def test_a_running_stream_picks_up_raw_files_while_another_feed_stays_quiet(spar
         query.stop()
     assert sorted(values(job.table.read(), "source_system")) == ["Amadeus", "Sabre"]
     assert values(job.quarantines[SABRE].read(), "file_path", "record") == [("csv/sabre/1.csv", "END OF EXTRACT")]
+
+
+def test_bookings_resume_after_a_stop_without_losing_or_repeating_rows(source, warehouse):
+    job = staging.BookingStaging(warehouse)
+    replay_with_crash(list(map(source.read, BOOKING_FEEDS)), F.hash("row_id"), job.start, stop_after_writing("stg_bookings"))
+    assert_holds(job.table.read(), source.root, "stg_bookings")
+
+
+def test_catalog_tables_and_views_end_as_a_build_would_leave_them(spark, source, warehouse):
+    job, archive_files = staging.CatalogStaging(warehouse), source.read(CATALOGS)
+    replay_with_crash([archive_files], F.hash("row_id"), job.start, stop_before_writing("stg_catalog_versions"))
+    assert_holds(job.table.read(), source.root, "stg_catalog_versions")
+    assert_holds(job.tables["stg_catalog_prices"].read(), source.root, "stg_catalog_prices")
+    assert_holds(spark.table("catalog_current"), source.root, "catalog_current")
+    assert_holds(spark.table("catalog_diff"), source.root, "catalog_build")
+    assert job.table.read().count() + job.quarantine.read().count() == archive_files.count()
+
+
+def test_a_stream_gives_equal_lines_the_ids_that_a_build_does(spark, warehouse, tmp_path):
+    zone, job = LandingZone(spark, str(tmp_path / "landing")), staging.EventStaging(warehouse)
+    write_file(tmp_path / "landing", "json/mrr/events/a.jsonl", f"{event()}\n" * 3)
+    job.start(zone.stream(RENEWALS)).awaitTermination()
+    ids = values(job.table.read(), "row_id")
+    assert len(set(ids)) == 3 and ids == values(zone.read(RENEWALS), "row_id")
+
+
+@pytest.mark.parametrize(
+    "job_type, state, column, wanted",
+    [
+        (payments.SubscriptionStanding, "payment_signals", "open_failures", [0, 0, 1, 1, 1, 1]),
+        (payments.RetryMatches, "invoice_attempts", "invoice_id", ["i0", "i5"]),
+    ],
+)
+def test_a_small_batch_opens_only_the_state_that_it_touches(spark, warehouse, tmp_path, monkeypatch, job_type, state, column, wanted):
+    zone, job, stored = LandingZone(spark, str(tmp_path / "landing")), job_type(warehouse), warehouse.table("state", state)
+
+    def deliver(success, *numbers):
+        lines = (
+            event(success=success, subscriptionId=f"s{n}", invoiceId=f"i{n}", eventDateTime=f"09/Jul/202{n}:12:00:00 +0000")
+            for n in numbers
+        )
+        write_file(tmp_path / "landing", f"json/mrr/events/{success}{len(stored.commits())}.jsonl", "\n".join(lines))
+        job.start(zone.stream(RENEWALS)).awaitTermination()
+        return {folder.name for folder in Path(stored.commits()[-1].path).glob("*=*")}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "COMPACT_AFTER_FOLDERS", 2)
+        needed, *_ = [deliver("false", *numbers) for numbers in ((0, 5), (1, 2), (3, 4))]
+    assert len(stored.commits()) - len(stored.superseded()) == 2
+    # All other state files are corrupted on purpose, so that opening one would fail the batch.
+    others = [path for path in Path(stored.path).rglob("*.parquet") if path.parent.name not in needed]
+    assert [path.write_bytes(b"unreadable") for path in others]
+    deliver("true", 0, 5)
+    assert values(job.table.read(), column) == wanted
