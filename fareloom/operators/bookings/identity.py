@@ -4,7 +4,7 @@ Everything that shares a piece of evidence is linked to one anchor among them, n
 the links grow with the rows even when thousands of bookings carry the same ticket number.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import name_key, without_title
@@ -23,14 +23,22 @@ from fareloom.operators.graphs import connected_components
 from fareloom.operators.grouping import with_key_totals
 from fareloom.sources.scratch import materialize
 
-PASSENGER_RECORD = ("source_system", "booking_id", "passenger_name")
+# A parent and a child of one name are two records of their booking.
+PASSENGER_RECORD = ("source_system", "booking_id", "passenger_name", "passenger_type")
+
+# A name is evidence only where fewer than this many other people are expected to share it.
+_MAX_NAMESAKES = 0.05
 
 
 def _evidence(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
-    """Each ``node`` with a clue that the columns make up, where none of them is null."""
+    """Each ``node`` with a clue that the columns make up, where none of them is null, and its ``passenger_type``."""
     clue = F.array(*(F.col(name).cast("string") for name in columns))
     complete = rows.dropna(subset=list(columns))
-    return complete.select(clue.alias("clue"), F.lit(kind).alias("kind"), "node", "source_system")
+    return complete.select(clue.alias("clue"), F.lit(kind).alias("kind"), "node", "source_system", "passenger_type")
+
+
+def _varies(column: str) -> Column:
+    return F.coalesce(F.min(column) != F.max(column), F.lit(False))
 
 
 def _tickets(rows: DataFrame) -> DataFrame:
@@ -39,9 +47,9 @@ def _tickets(rows: DataFrame) -> DataFrame:
 
 
 def _links(evidence: DataFrame) -> DataFrame:
-    """Link nodes with a common clue. A seat counts only if more than one system reports it."""
-    corroborated = (F.col("kind") != "seat") | (F.min("source_system") != F.max("source_system"))
-    totals = {"anchor": F.min("node"), "is_link": (F.min("node") != F.max("node")) & corroborated}
+    """Link nodes with a common clue. A seat counts only if several systems report it, for one type of passenger."""
+    corroborated = (F.col("kind") != "seat") | _varies("source_system") & ~_varies("passenger_type")
+    totals = {"anchor": F.min("node"), "is_link": _varies("node") & corroborated}
     # The hash adds nothing to the key, but lets Spark's sorts compare numbers instead of arrays.
     keyed = evidence.withColumn("clue_hash", F.xxhash64("clue"))
     anchored = with_key_totals(keyed, ["clue_hash", "kind", "clue"], totals, F.col("node")).where("is_link")
@@ -60,7 +68,7 @@ def booking_clusters(standardized: DataFrame) -> DataFrame:
     Two systems share a seat when they list the same name on the same departure.
     """
     rows = materialize(standardized.dropna(subset="booking_id").select(*SEGMENT, "ticket_number").distinct())
-    rows = rows.withColumn("node", booking_key())
+    rows = rows.withColumns({"node": booking_key(), "passenger_type": F.lit(None).cast("string")})
     seats = _evidence(named_passengers(rows.dropna(subset=list(SEGMENT))), "seat", *DEPARTURE, "name")
     return _with_group(rows.select(*BOOKING, "node").distinct(), _tickets(rows).union(seats)).select(
         "source_system",
@@ -84,49 +92,85 @@ def _misspelt_seats(seats: DataFrame, max_edits: int) -> DataFrame:
     return seats.join(corrections, listed.columns).withColumn("name", F.col("other_spelling"))
 
 
-def _with_starting_node(standardized: DataFrame) -> DataFrame:
-    """Passenger rows with their ``name`` key, and the ``node`` under which they enter the graph.
+def _uncontested(people: DataFrame) -> DataFrame:
+    """The rows whose name is not known to have namesakes.
 
-    All records of a name start as one node, which keeps the graph small. A name that several
-    membership numbers claim is known to have namesakes, so each of its records starts alone.
+    It has if it comes with two membership numbers or passenger types, or if on one day it leaves from
+    two airports under two tickets.
     """
-    member = F.col("frequent_flyer_number")
-    distinct = standardized.select(*PASSENGER_RECORD, *DEPARTURE, "ticket_number", member).distinct()
-    keyed = distinct.withColumn("name", name_key(without_title(F.col("passenger_name"))))
-    rows = materialize(keyed.dropna(subset=list(PASSENGER_RECORD)))
-    claims = rows.where(member.isNotNull()).groupBy("name").agg((F.min(member) != F.max(member)).alias("is_shared"))
-    node = F.when(F.col("is_shared"), F.to_json(F.array(*PASSENGER_RECORD))).otherwise(F.col("name"))
-    return rows.join(materialize(claims.where("is_shared")), "name", "left").withColumn("node", node).drop("is_shared")
+    by_day = people.groupBy("name", "departure_date").agg((_varies("ticket_number") & _varies("origin")).alias("clashes"))
+    by_name = people.groupBy("name").agg((_varies("frequent_flyer_number") | _varies("passenger_type")).alias("clashes"))
+    return people.join(union_all([by_day, by_name]).where("clashes").select("name"), "name", "left_anti")
+
+
+def _expected_namesakes(people: DataFrame) -> DataFrame:
+    """Per ``name``, how many other people would bear it if the words of all other names were combined at random."""
+    spelt = people.groupBy("name").agg(F.split(F.min(without_title(F.col("passenger_name"))), "[ /]").alias("words"))
+    names = materialize(spelt)
+    count = names.count()
+    words = names.select("name", F.explode("words").alias("word")).withColumn("word", name_key(F.col("word")))
+    shares = with_key_totals(words, ["word"], {"share": (F.count("*") - 1) / count}, F.col("name"))
+    return shares.groupBy("name").agg((count * F.product("share")).alias("namesakes"))
+
+
+def _circumstances(people: DataFrame) -> DataFrame:
+    """Clues from a name that is rare enough: alone, at the airport a trip starts from, or beside a companion's."""
+    start = F.min(F.struct("departure_date", "origin"))["origin"].alias("home")
+    records = materialize(_uncontested(people).groupBy(*BOOKING, "passenger_type", "name", "node").agg(start))
+    homes = records.groupBy("home").agg((F.count("*") / records.count()).alias("home_share"))
+    parties = people.groupBy(*BOOKING).agg(F.min("name").alias("first"), F.max("name").alias("last"))
+    companion = F.coalesce(F.nullif(F.col("first"), F.col("name")), F.nullif(F.col("last"), F.col("name")))
+    described = records.join(parties, list(BOOKING)).join(_expected_namesakes(people), "name").join(homes, "home", "left")
+    described = materialize(described.withColumn("companion", companion))
+    return union_all(
+        [
+            _evidence(described.where(F.col("namesakes") < _MAX_NAMESAKES), "name", "name"),
+            _evidence(described.where(F.col("namesakes") * F.col("home_share") < _MAX_NAMESAKES), "home", "name", "home"),
+            _evidence(described, "party", "name", "companion"),
+        ]
+    )
 
 
 def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each passenger record with the ``traveller_id`` of the person behind it.
 
-    Records are one person if they share a ticket or a frequent-flyer number, if two systems put
-    nearly the same name on one departure, or if their names agree apart from title, accents and
-    spacing, unless that name is known to have namesakes. Placeholders name nobody and get a null id.
+    Every record starts as a person of its own. Records are joined if they share a ticket or a
+    frequent-flyer number, or if two systems put nearly the same name on one departure. Equal names, apart
+    from title, accents and spacing, join records only where nothing contradicts it and chance is unlikely:
+    the name is rare, or rare at its home airport, or travels with the same companion. The larger the
+    population, the fewer names are rare. Placeholders name nobody and get a null id.
     """
-    rows = _with_starting_node(standardized)
+    distinct = standardized.select(*PASSENGER_RECORD, *DEPARTURE, "origin", "ticket_number", "frequent_flyer_number").distinct()
+    keys = {
+        "name": name_key(without_title(F.col("passenger_name"))),
+        "node": F.md5(F.to_json(F.array(*PASSENGER_RECORD))),
+        "ticket_number": F.when(F.col("ticket_number").rlike("[^0]"), F.col("ticket_number")),
+    }
+    rows = materialize(distinct.dropna(subset=["booking_id", "passenger_name"]).withColumns(keys))
     is_person = ~F.col("name").isin("", PLACEHOLDER_NAME)
     people = rows.where(is_person)
     seats = on_shared_departures(people)
+    seats = seats.unionByName(materialize(_misspelt_seats(seats, max_edits)).select(*seats.columns))
     evidence = union_all(
         [
             _tickets(people),
             _evidence(people, "member", "frequent_flyer_number"),
             _evidence(seats, "seat", *DEPARTURE, "name"),
-            _evidence(materialize(_misspelt_seats(seats, max_edits)), "seat", *DEPARTURE, "name"),
+            _evidence(seats, "seat", *DEPARTURE, "name", "passenger_type"),
+            _circumstances(people),
         ]
     )
     records = _with_group(rows.select(*PASSENGER_RECORD, "node", "name").distinct(), evidence)
-    return records.select(*PASSENGER_RECORD, F.when(is_person, F.md5("component")).alias("traveller_id"))
+    return records.select(*PASSENGER_RECORD, F.when(is_person, F.col("component")).alias("traveller_id"))
 
 
 def route_travellers(segments: DataFrame, identities: DataFrame) -> DataFrame:
     """Per route, its live seats with the distinct names on them and the people those really are."""
+    record = F.struct(*PASSENGER_RECORD).alias("record")
     return (
         segments.where("is_live")
-        .join(identities, list(PASSENGER_RECORD))
+        .select(*ROUTE, "passenger_name", record)
+        .join(identities.select(record, "traveller_id"), "record")
         .groupBy(*ROUTE)
         .agg(
             F.count("*").alias("seats"),

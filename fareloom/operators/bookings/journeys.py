@@ -16,11 +16,12 @@ def _legs(segments: DataFrame) -> DataFrame:
     leg of the day leads to, last one that leads to none. Only distinct legs are brought together,
     so the calendar and the route network bound a passenger's rows, not the size of the feeds.
     """
-    legs = segments.where("is_live").select(*PASSENGER, "departure_date", *ROUTE).distinct().repartition(*PASSENGER)
+    routes = segments.where("is_live").groupBy(*PASSENGER, "departure_date", *ROUTE)
+    legs = routes.agg(F.min("flight_number").alias("flight_number")).repartition(*PASSENGER)
     day = Window.partitionBy(*PASSENGER, "departure_date")
     is_fed = F.array_contains(F.collect_set("destination").over(day), F.col("origin"))
     is_final = ~F.array_contains(F.collect_set("origin").over(day), F.col("destination"))
-    leg = F.struct("departure_date", is_fed.alias("is_fed"), is_final.alias("is_final"), *ROUTE)
+    leg = F.struct("departure_date", is_fed.alias("is_fed"), is_final.alias("is_final"), *ROUTE, "flight_number")
     return legs.select(*PASSENGER, leg.alias("leg"))
 
 
@@ -76,6 +77,14 @@ def passenger_journeys(segments: DataFrame, max_layover_days: int = 1) -> DataFr
     )
 
 
+def booked_connections(segments: DataFrame, max_layover_days: int = 1) -> DataFrame:
+    """Each ``inbound`` and ``onward`` leg that follow each other in a journey, with the ``passengers`` who fly both."""
+    journeys = _chains(_legs(segments), max_layover_days).select(F.explode(_out_and_back(F.col("chain"))).alias("chain"))
+    legs, changes = F.transform("chain", lambda leg: leg.dropFields("is_fed", "is_final")), F.size("chain") - 1
+    pairs = F.arrays_zip(F.slice(legs, 1, changes).alias("inbound"), F.slice(legs, 2, changes).alias("onward"))
+    return journeys.select(F.inline(pairs)).groupBy("inbound", "onward").agg(F.count("*").alias("passengers"))
+
+
 def origin_destination_demand(journeys: DataFrame) -> DataFrame:
     """Journeys per true origin and destination, how many connect, and the most used way to connect."""
     return journeys.groupBy(*ROUTE).agg(

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.operators.bookings import dimensions, identity, journeys, matching, pricing, traffic
+from fareloom.operators.bookings import dimensions, identity, journeys, matching, pricing, timetable, traffic
 from fareloom.operators.bookings.segments import SEGMENT, SEGMENT_COLUMNS
 from fareloom.operators.bookings.segments import current_segments as latest_states
 from fareloom.operators.bookings.staging import BOOKING_COLUMNS
@@ -14,6 +14,7 @@ from fareloom.plans.build import build_bookings
 from fareloom.queries import inputs
 from fareloom.sources.feeds import AMADEUS, BOOKING_FEEDS, SABRE, VUELING
 from fareloom.sources.scratch import materialize, scratch_path
+from fareloom.sources.store import LandingStore
 from fareloom.sources.warehouse import ANALYTICS, Warehouse
 
 
@@ -41,7 +42,7 @@ def vueling_flat(spark: SparkSession, store: str) -> DataFrame:
 def stg_bookings(spark: SparkSession, store: str) -> DataFrame:
     """Store the three feeds as one table of booking, passenger and flight."""
     staged = {feed: inputs.staged(spark, store, feed) for feed in BOOKING_FEEDS}
-    return models.write_bookings(Warehouse.temporary(spark), staged).drop("loaded_at")
+    return models.write_bookings(Warehouse.temporary(spark), staged).drop(*models.STORAGE_COLUMNS)
 
 
 def dim_bookings(spark: SparkSession, store: str) -> DataFrame:
@@ -154,7 +155,7 @@ def traveller_identity(spark: SparkSession, store: str) -> DataFrame:
 
 
 def route_travellers(spark: SparkSession, store: str) -> DataFrame:
-    """The people who fly each route, beside the count of distinct names that overstates them."""
+    """The people who fly each route, beside the count of distinct names that stands in for them."""
     rows = materialize(inputs.standardized(spark, store))
     return identity.route_travellers(latest_states(rows), identity.traveller_identity(rows))
 
@@ -172,3 +173,17 @@ def origin_destination_demand(spark: SparkSession, store: str) -> DataFrame:
 def connecting_airports(spark: SparkSession, store: str) -> DataFrame:
     """The airports where passengers change planes, and the markets each one serves that way."""
     return journeys.connecting_airports(passenger_journeys(spark, store))
+
+
+def flight_times(spark: SparkSession, store: str) -> DataFrame:
+    """When each booked departure leaves and lands, by the timetable that was published last."""
+    return timetable.flight_times(inputs.segments(spark, store), _periods(spark, store))
+
+
+def missed_connections(spark: SparkSession, store: str) -> DataFrame:
+    """Booked connections that the timetable makes too short or impossible, with the passengers to rebook."""
+    return timetable.missed_connections(journeys.booked_connections(inputs.segments(spark, store)), _periods(spark, store))
+
+
+def _periods(spark: SparkSession, store: str) -> DataFrame:
+    return timetable.timetable_periods(LandingStore(spark, store).schedule())

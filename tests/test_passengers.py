@@ -2,16 +2,17 @@
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pytest
 
-from fareloom.operators.bookings import identity, journeys, matching
+from fareloom.operators.bookings import identity, journeys, matching, timetable
 from fareloom.operators.bookings.segments import current_segments
 from fareloom.queries import inputs
+from fareloom.sources.feeds import SCHEDULE_SCHEMA
 from tests.support.compare import assert_same_rows
-from tests.support.feeds import booking_rows, values
+from tests.support.feeds import booking_rows, frame, values
 
 
 def edit_distance(a, b):
@@ -60,11 +61,11 @@ def test_clusters_follow_chains_of_tickets_and_shared_seats(spark):
 def test_travellers_are_joined_by_evidence_and_namesakes_stay_apart(spark):
     rows = booking_rows(
         spark,
-        record("ana1", "ANA LIMA", frequent_flyer_number="M1"),
+        record("ana1", "ANA LIMA", frequent_flyer_number="M1", flight="F"),
         record("ana2", "ANA LMA", frequent_flyer_number="M1", ticket_number="77"),
         record("ana3", "A LIMA MRS", "Amadeus", ticket_number="77"),
         record("ana4", "ÁNA LÍMA", "Vueling", flight="F"),
-        record("ana5", "АНА ЛИМА", "Vueling"),
+        record("ana5", "АНА ЛИМА", "Vueling", flight="F"),
         record("ana6", "ANNA LIMA MS", "Amadeus", flight="F"),
         record("elder1", "JON DOE", frequent_flyer_number="M2", flight="G"),
         record("elder2", "JON DOE MR", "Amadeus", flight="G"),
@@ -86,6 +87,66 @@ def test_travellers_are_joined_by_evidence_and_namesakes_stay_apart(spark):
     assert values(counts, "seats", "unnamed_seats", "names", "travellers") == [(13, 1, 12, 5)]
 
 
+def test_a_parent_a_child_and_a_stranger_of_one_name_are_three_people(spark):
+    rows = booking_rows(
+        spark,
+        record("A", "JOHN SMITH", "Amadeus", passenger_type="ADULT", ticket_number="1"),
+        record("A", "JOHN SMITH", "Amadeus", passenger_type="CHILD", ticket_number="2"),
+        record("B", "JOHN SMITH", "Amadeus", passenger_type="ADULT", ticket_number="3", origin="XXX"),
+        record("C", "JOHN SMITH", "Vueling", flight="A", passenger_type="CHILD"),
+    )
+    parent, child, stranger, child_again = (row[-1] for row in values(identity.traveller_identity(rows), "booking_id", "passenger_type", "traveller_id"))
+    assert len({parent, child, stranger}) == 3 and child_again == child
+
+
+def _planted_trips(draw):
+    """Three trips of each of 600 people, of whom two thirds draw their names from 100 common ones."""
+    letters = "BDFGKLMNPRSTVZ"
+    for person in range(600):
+        surname = draw.choice(letters[:10]) + "ONES" if person % 3 else "".join(draw.choices(letters, k=7))
+        name, home, member = f"{draw.choice(letters[:10])}ANA {surname}", f"H{draw.randrange(40)}", draw.random() < 0.4
+        for trip in range(3):
+            yield record(
+                f"{person}-{trip}",
+                name,
+                origin=home if draw.random() < 0.9 else "AWAY",
+                departure_date=date(2025, 1, 1) + timedelta(days=100 * trip + draw.randrange(100)),
+                ticket_number=f"1{person:04d}{trip}",
+                frequent_flyer_number=f"M{person}" if member else None,
+            )
+
+
+def test_planted_people_are_found_more_precisely_than_by_name(spark):
+    found = values(identity.traveller_identity(booking_rows(spark, *_planted_trips(random.Random(5)))), "booking_id", "passenger_name", "traveller_id")
+
+    def pairs(key):
+        return {(a[0], b[0]) for a, b in combinations(found, 2) if key(a) == key(b)}
+
+    true, by_name, resolved = pairs(lambda row: row[0].split("-")[0]), pairs(lambda row: row[1]), pairs(lambda row: row[2])
+    assert len(true & resolved) >= 0.9 * len(resolved) and len(true & resolved) >= 0.7 * len(true)
+    assert len(true ^ resolved) < len(true ^ by_name) / 5
+
+
+def test_a_retiming_that_landed_later_breaks_a_connection(spark):
+    first, second = date(2025, 5, 1), date(2025, 5, 2)
+    legs = [("IN", "A", "H"), ("ON", "H", "Z")]
+    rows = [
+        {"booking_id": str(day), "passenger_name": name, "departure_date": day, **dict(zip(("flight_number", "origin", "destination"), leg))}
+        for day in (first, second)
+        for name in ("ANA", "BEA")
+        for leg in legs
+    ]
+    periods = [
+        (1, datetime(2025, 1, 1), "in ", "a", "H", first, date(2099, 12, 31), 600, 60),
+        (2, datetime(2025, 1, 1), *legs[1], first, date(2099, 12, 31), 690, 60),
+        (3, datetime(2025, 4, 1), *legs[1], second, second, 650, 60),
+        (4, datetime(2025, 4, 2), *legs[1], second, second, 1440, 60),
+    ]
+    connections = journeys.booked_connections(current_segments(booking_rows(spark, *rows)))
+    missed = timetable.missed_connections(connections, timetable.timetable_periods(frame(spark, SCHEDULE_SCHEMA, periods)))
+    assert missed.collect() == [("H", "A", "IN", datetime(2025, 5, 2, 11), "Z", "ON", datetime(2025, 5, 2, 10, 50), -10, 2)]
+
+
 def test_journeys_chain_connections_and_break_at_turnarounds_and_stopovers(spark):
     trips = {
         "via hub and back": [("Z", "H", 1), ("H", "A", 1), ("A", "H", 2), ("H", "Z", 3)],
