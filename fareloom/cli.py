@@ -99,7 +99,11 @@ def _cool(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move all but each hub's two latest catalog versions to cold storage."""
     tiers = CatalogTiers(spark, args.landing)
     tiers.cool()
-    print(f"the hot archive is now {tiers.hot_zone().root}", *(f"superseded: {path}" for path in tiers.superseded()), sep="\n")
+    print(
+        f"the hot archive is now {tiers.hot_zone().root}",
+        *(f"superseded: {path}" for path in tiers.superseded()),
+        sep="\n",
+    )
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,7 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--database-prefix", help="also publish sources, tables and views as PREFIX_<layer>.<name>")
 
     capture = command(_capture, "polls", "landing").add_mutually_exclusive_group()
-    capture.add_argument("--batch", help="a name for this set of polls; without it, only files not seen before are read")
+    capture.add_argument(
+        "--batch", help="a name for this set of polls; without it, only files not seen before are read"
+    )
     capture.add_argument("--every", help="keep running at this interval, like '1 minute'")
 
     command(_cool, "landing")

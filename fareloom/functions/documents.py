@@ -40,10 +40,14 @@ def quote_fractions(text: Column, unless_key: str | None = None) -> Column:
 
 def _plain_number(token: Column) -> Column:
     """A number without exponent or needless zeros. Any other token stays as it is."""
-    sign, whole, fraction, exponent = (F.regexp_extract(token, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", part) for part in range(1, 5))
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(token, r"(-?)(\d+)\.?(\d*)[eE]?(.*)", part) for part in range(1, 5)
+    )
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
     zeros = F.lit("0" * _MAX_SHIFT)
-    pointed = F.overlay(F.concat(zeros, whole, fraction, zeros), F.lit("."), _MAX_SHIFT + F.length(whole) + shift + 1, 0)
+    pointed = F.overlay(
+        F.concat(zeros, whole, fraction, zeros), F.lit("."), _MAX_SHIFT + F.length(whole) + shift + 1, 0
+    )
     plain = F.concat(sign, F.regexp_replace(pointed, r"\A0+(?=\d)|\.?0*+\z", ""))
     return F.when(token.rlike(rf"\A{_NUMBER}\z") & shift.between(-_MAX_SHIFT, _MAX_SHIFT), plain).otherwise(token)
 
@@ -65,7 +69,7 @@ def _seal(text: Column) -> Column:
 
 
 def json_envelope(text: Column, schema: str) -> Column:
-    """Read an object with a declared schema, for ``envelope_body``. As a step of its own, it stays in generated code."""
+    """Read an object with a declared schema, for ``envelope_body``. As a separate step it stays in generated code."""
     sealed = F.concat(F.lit('{"body":['), quote_fractions(text), F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
     element = schema.replace("struct<", "struct<_seal:string,", 1)
     return F.from_json(sealed, f"body array<{element}>, corrupt string", _STANDARD_JSON)
@@ -82,10 +86,14 @@ def parse_document(text: Column, respelt: Column | None = None) -> Column:
 
     Numbers are read as in ``respelt``, by default the ``plain_numbers`` of the text. See ``allow_repeated_keys``.
     """
-    sealed = F.concat(F.lit("["), plain_numbers(text) if respelt is None else respelt, F.lit(","), _seal(text), F.lit("]"))
+    sealed = F.concat(
+        F.lit("["), plain_numbers(text) if respelt is None else respelt, F.lit(","), _seal(text), F.lit("]")
+    )
 
     def body(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == _seal(text), F.try_variant_get(pair, "$[0]", "variant"))
+        return F.when(
+            F.try_variant_get(pair, "$[1]", "string") == _seal(text), F.try_variant_get(pair, "$[0]", "variant")
+        )
 
     return F.transform(F.array(F.try_parse_json(sealed)), body)[0]
 

@@ -98,8 +98,12 @@ def _uncontested(people: DataFrame) -> DataFrame:
     It has if it comes with two membership numbers or passenger types, or if on one day it leaves from
     two airports under two tickets.
     """
-    by_day = people.groupBy("name", "departure_date").agg((_varies("ticket_number") & _varies("origin")).alias("clashes"))
-    by_name = people.groupBy("name").agg((_varies("frequent_flyer_number") | _varies("passenger_type")).alias("clashes"))
+    by_day = people.groupBy("name", "departure_date").agg(
+        (_varies("ticket_number") & _varies("origin")).alias("clashes")
+    )
+    by_name = people.groupBy("name").agg(
+        (_varies("frequent_flyer_number") | _varies("passenger_type")).alias("clashes")
+    )
     return people.join(union_all([by_day, by_name]).where("clashes").select("name"), "name", "left_anti")
 
 
@@ -120,12 +124,18 @@ def _circumstances(people: DataFrame) -> DataFrame:
     homes = records.groupBy("home").agg((F.count("*") / records.count()).alias("home_share"))
     parties = people.groupBy(*BOOKING).agg(F.min("name").alias("first"), F.max("name").alias("last"))
     companion = F.coalesce(F.nullif(F.col("first"), F.col("name")), F.nullif(F.col("last"), F.col("name")))
-    described = records.join(parties, list(BOOKING)).join(_expected_namesakes(people), "name").join(homes, "home", "left")
+    described = (
+        records.join(parties, list(BOOKING))
+        .join(_expected_namesakes(people), "name")
+        .join(homes, "home", "left")
+    )
     described = materialize(described.withColumn("companion", companion))
     return union_all(
         [
             _evidence(described.where(F.col("namesakes") < _MAX_NAMESAKES), "name", "name"),
-            _evidence(described.where(F.col("namesakes") * F.col("home_share") < _MAX_NAMESAKES), "home", "name", "home"),
+            _evidence(
+                described.where(F.col("namesakes") * F.col("home_share") < _MAX_NAMESAKES), "home", "name", "home"
+            ),
             _evidence(described, "party", "name", "companion"),
         ]
     )
@@ -140,7 +150,9 @@ def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame
     the name is rare, or rare at its home airport, or travels with the same companion. The larger the
     population, the fewer names are rare. Placeholders name nobody and get a null id.
     """
-    distinct = standardized.select(*PASSENGER_RECORD, *DEPARTURE, "origin", "ticket_number", "frequent_flyer_number").distinct()
+    distinct = standardized.select(
+        *PASSENGER_RECORD, *DEPARTURE, "origin", "ticket_number", "frequent_flyer_number"
+    ).distinct()
     keys = {
         "name": name_key(without_title(F.col("passenger_name"))),
         "node": F.md5(F.to_json(F.array(*PASSENGER_RECORD))),

@@ -79,7 +79,9 @@ def passenger_journeys(segments: DataFrame, max_layover_days: int = 1) -> DataFr
 
 def booked_connections(segments: DataFrame, max_layover_days: int = 1) -> DataFrame:
     """Each ``inbound`` and ``onward`` leg that follow each other in a journey, with the ``passengers`` who fly both."""
-    journeys = _chains(_legs(segments), max_layover_days).select(F.explode(_out_and_back(F.col("chain"))).alias("chain"))
+    journeys = _chains(_legs(segments), max_layover_days).select(
+        F.explode(_out_and_back(F.col("chain"))).alias("chain")
+    )
     legs, changes = F.transform("chain", lambda leg: leg.dropFields("is_fed", "is_final")), F.size("chain") - 1
     pairs = F.arrays_zip(F.slice(legs, 1, changes).alias("inbound"), F.slice(legs, 2, changes).alias("onward"))
     return journeys.select(F.inline(pairs)).groupBy("inbound", "onward").agg(F.count("*").alias("passengers"))

@@ -45,7 +45,9 @@ def missed_connections(connections: DataFrame, periods: DataFrame, min_minutes:
     times = materialize(flight_times(connections.select(F.inline(F.array("inbound", "onward"))), periods))
     for side in ("inbound", "onward"):
         timed = times.select(F.struct("*").alias(f"{side}_times"))
-        connections = connections.join(timed, [F.col(side)[name] == F.col(f"{side}_times")[name] for name in _DEPARTURE])
+        connections = connections.join(
+            timed, [F.col(side)[name] == F.col(f"{side}_times")[name] for name in _DEPARTURE]
+        )
     lands, leaves = F.col("inbound_times.arrives_at"), F.col("onward_times.departs_at")
     return connections.select(
         F.col("onward.origin").alias("airport"),

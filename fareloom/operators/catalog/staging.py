@@ -89,7 +89,8 @@ def _with_items(documents: DataFrame) -> DataFrame:
 def versions_and_items(documents: DataFrame, *item_columns: str | Column) -> tuple[DataFrame, DataFrame]:
     """The versions, and the name, position and given columns of their items, stored after a single parse."""
     stored = materialize(_with_items(documents).select(*VERSION_COLUMNS, "item_position", "item_name", *item_columns))
-    return catalog_versions(stored.where("item_position IS NULL OR item_position = 1")), stored.where("item_position > 0")
+    versions = catalog_versions(stored.where("item_position IS NULL OR item_position = 1"))
+    return versions, stored.where("item_position > 0")
 
 
 def catalog_items(documents: DataFrame) -> DataFrame:

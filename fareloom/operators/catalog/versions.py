@@ -58,7 +58,11 @@ def catalog_diff(versions: DataFrame, prices: DataFrame) -> DataFrame:
     tasks, and each of those makes the rows for the current side's copies.
     """
     content, key = ["hub", "catalog_hash"], ["hub", *PRICE_KEY]
-    recent = prices.join(latest_versions(versions, 2).select(*content, "rn"), content).groupBy("rn", *key, "amount").count()
+    recent = (
+        prices.join(latest_versions(versions, 2).select(*content, "rn"), content)
+        .groupBy("rn", *key, "amount")
+        .count()
+    )
 
     def side(rank: int, name: str) -> DataFrame:
         return recent.where(F.col("rn") == rank).drop("rn").toDF(*key, f"{name}_amount", f"{name}_copies")

@@ -71,7 +71,9 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         sized = rows.dropna(subset=list(keys)).join(crowded, list(keys), "left")
         striped = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.greatest(own, F.lit(1))))
-        return spread(striped.withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))), *cell)
+        return spread(
+            striped.withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))), *cell
+        )
 
     paired = in_cells(left, "_down", "_across").join(in_cells(right, "_across", "_down").hint("merge"), cell)
     return paired.drop("_down", "_across")

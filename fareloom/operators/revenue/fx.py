@@ -64,11 +64,14 @@ def with_daily_fx(renewals: DataFrame, rates: DataFrame) -> DataFrame:
     """
     renewals = materialize(renewals)
     currencies = F.explode(F.array("currency_native", "reporting_currency"))
-    lookup = materialize(quotes_in_force(renewals.select(currencies, "recognition_date").toDF("currency", "day"), rates))
+    lookup = materialize(
+        quotes_in_force(renewals.select(currencies, "recognition_date").toDF("currency", "day"), rates)
+    )
 
     def with_quote(rows: DataFrame, currency: str, date_name: str, rate_name: str) -> DataFrame:
         key = [currency, "recognition_date"]
-        return rows.join(lookup.toDF(*key, date_name, rate_name), key, "left").select(*rows.columns, date_name, rate_name)
+        quoted = rows.join(lookup.toDF(*key, date_name, rate_name), key, "left")
+        return quoted.select(*rows.columns, date_name, rate_name)
 
     native = with_quote(renewals, "currency_native", "rate_date", "eur_per_unit_native")
     return _converted(with_quote(native, "reporting_currency", "reporting_rate_date", "eur_per_unit_reporting"))

@@ -58,7 +58,9 @@ class CatalogTiers:
         implied = zone.read(CATALOGS).select("file_path", "hub", "row_id") if register is None else register
         found = materialize(self._hot_files(zone).join(implied, "file_path", "left"))
         versions = catalog_documents(found.withColumn("payload", F.col("content").cast("string")))
-        latest = latest_versions(versions, _HOT_VERSIONS).select(F.col("filename").alias("file_path"), F.lit(HOT).alias("tier"))
+        latest = latest_versions(versions, _HOT_VERSIONS).select(
+            F.col("filename").alias("file_path"), F.lit(HOT).alias("tier")
+        )
         placed = found.join(materialize(latest), "file_path", "left").fillna({"tier": COLD})
 
         leaving = placed.where(F.col("tier") == COLD).select(*_COPY, "content")
@@ -77,10 +79,12 @@ class CatalogTiers:
         self._manifests.replace(manifest.withMetadata("tier", {"hot_archive": name}))
 
     def restore(self, root: str, paths: DataFrame | None = None) -> None:
-        """Write cold documents back to their own paths below ``root``: all, or those with a ``file_path`` in ``paths``."""
+        """Write cold documents back to their own paths below ``root``: all, or each ``file_path`` in ``paths``."""
         wanted = self._manifests.read().where(F.col("tier") == COLD)
         wanted = wanted if paths is None else wanted.join(paths, "file_path", "left_semi")
-        files.write_documents(self._cold.read().join(wanted, _COPY, "left_semi").withColumnRenamed("content", "payload"), root)
+        files.write_documents(
+            self._cold.read().join(wanted, _COPY, "left_semi").withColumnRenamed("content", "payload"), root
+        )
 
     def audit(self) -> DataFrame:
         """Every file of the manifest that reads back intact from its tier, with its size and digest."""

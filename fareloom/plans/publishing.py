@@ -58,7 +58,9 @@ def _publish_source(warehouse: Warehouse, zone: LandingZone, feed: Feed, prefix:
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
     else:
-        spark.catalog.createTable(table, location, options.pop("format"), StructType().add("value", "string"), **options)
+        spark.catalog.createTable(
+            table, location, options.pop("format"), StructType().add("value", "string"), **options
+        )
     copy = "0" if feed.layout is Layout.DOCUMENTS else "row_number() OVER (PARTITION BY row_id ORDER BY row_id) - 1"
     spark.sql(
         rf"""CREATE OR REPLACE VIEW {warehouse.database(RAW, prefix)}.{feed.name} AS

@@ -26,7 +26,11 @@ def _recipient(code: Column) -> Column:
 
 def _hub_owners(events: DataFrame) -> DataFrame:
     """The hubs that the events of exactly one ``tenant`` name."""
-    claims = events.dropna(subset="tenant").groupBy("hub").agg(F.min("tenant").alias("tenant"), F.max("tenant").alias("last"))
+    claims = (
+        events.dropna(subset="tenant")
+        .groupBy("hub")
+        .agg(F.min("tenant").alias("tenant"), F.max("tenant").alias("last"))
+    )
     return claims.where("tenant = last").drop("last")
 
 
@@ -40,7 +44,9 @@ def _count_delivered(delivery: str, dataset: str, like: DataFrame) -> DataFrame:
     reader = like.sparkSession.read.schema(f"{like.schema.toDDL()}, recipient string, dataset string")
     written = reader.option("basePath", delivery).parquet(f"{files.literal(delivery)}/*/dataset={dataset}")
     records = F.count_distinct("row_id") if "row_id" in like.columns else F.lit(None).cast("bigint")
-    return materialize(written.groupBy("dataset", "recipient").agg(F.count("*").alias("rows"), records.alias("records")))
+    return materialize(
+        written.groupBy("dataset", "recipient").agg(F.count("*").alias("rows"), records.alias("records"))
+    )
 
 
 def export_tenant_data(
@@ -56,19 +62,28 @@ def export_tenant_data(
     a dataset is. So a recipient sees the old delivery or the new one, and never a mix.
     """
     spark, delivery = events.sparkSession, f"{root}/delivery-{uuid.uuid4().hex}"
-    events, clients = run_together(spark, [partial(materialize, rows) for rows in (events.select(*EVENT_COLUMNS), clients)])
+    events, clients = run_together(
+        spark, [partial(materialize, rows) for rows in (events.select(*EVENT_COLUMNS), clients)]
+    )
     tenants = clients.select("client_code", F.col("client_code").alias("tenant")).dropna().distinct()
     fact = mrr_fact(events, clients, monthly_rates)
     by_code = {"stg_subscription_events": events, "fct_mrr_alloc": fact, "tenant_mrr_report": tenant_monthly_mrr(fact)}
-    datasets = {name: rows.join(tenants, "client_code", "left").select(*rows.columns, "tenant") for name, rows in by_code.items()}
+    datasets = {
+        name: rows.join(tenants, "client_code", "left").select(*rows.columns, "tenant")
+        for name, rows in by_code.items()
+    }
     owners = materialize(_hub_owners(datasets["stg_subscription_events"]))
     datasets["stg_catalog_prices"] = prices.join(owners, "hub", "left").select(*prices.columns, "tenant")
     for name, rows in datasets.items():
         _deliver(delivery, name, rows)
 
-    counts = union_all(run_together(spark, [partial(_count_delivered, delivery, *dataset) for dataset in datasets.items()]))
+    counts = union_all(
+        run_together(spark, [partial(_count_delivered, delivery, *dataset) for dataset in datasets.items()])
+    )
     codes = tenants.select("client_code").union(spark.range(1).select(F.lit(None)))
-    entries = codes.withColumns({"recipient": _recipient(F.col("client_code")), "dataset": F.explode(F.lit(list(datasets)))})
+    entries = codes.withColumns(
+        {"recipient": _recipient(F.col("client_code")), "dataset": F.explode(F.lit(list(datasets)))}
+    )
     has_records = F.col("dataset").isin([name for name, rows in datasets.items() if "row_id" in rows.columns])
     manifest = entries.join(counts, ["dataset", "recipient"], "left").select(
         "dataset",

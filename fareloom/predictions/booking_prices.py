@@ -83,9 +83,13 @@ def _fit(examples: DataFrame, numbers: list[str], model_path: str) -> tuple[Pipe
     levels, labelled = spark.createDataFrame([], "route string, level double"), examples.withColumn("label", log_price)
     for _ in range(_TURNS if count else 0):
         levels = materialize(_refit_levels(Pipeline(stages=stages).fit(labelled).transform(labelled), levels))
-        labelled = materialize(_with_route_level(examples, levels).withColumn("label", log_price - F.col("route_level")))
+        labelled = materialize(
+            _with_route_level(examples, levels).withColumn("label", log_price - F.col("route_level"))
+        )
     levels.write.parquet(f"{model_path}/route_levels")
-    regression = fit_and_store(stages, labelled if count else with_blank_examples(labelled, [0.0]), f"{model_path}/regression")
+    regression = fit_and_store(
+        stages, labelled if count else with_blank_examples(labelled, [0.0]), f"{model_path}/regression"
+    )
     return regression, spark.read.parquet(f"{model_path}/route_levels")
 
 

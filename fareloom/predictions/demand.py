@@ -52,7 +52,9 @@ def forecast_route_demand(known_segments: DataFrame, first_month: date, horizon_
         "pickup_lately": seats(departs.between(-_FALLBACK_MONTHS, -1) & (departs - booked <= ahead)),
     }
     routes = materialize(sales.groupBy(*ROUTE, "ahead").agg(*named(measures)))
-    totals = materialize(routes.groupBy("ahead").agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias("network")))
+    totals = materialize(
+        routes.groupBy("ahead").agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias("network"))
+    )
     network = F.col("network").getField
 
     growth = F.when(network("sold_even_earlier") > 0, F.try_divide(network("sold_lately"), network("sold_a_year_ago")))

@@ -182,7 +182,9 @@ def flight_times(spark: SparkSession, store: str) -> DataFrame:
 
 def missed_connections(spark: SparkSession, store: str) -> DataFrame:
     """Booked connections that the timetable makes too short or impossible, with the passengers to rebook."""
-    return timetable.missed_connections(journeys.booked_connections(inputs.segments(spark, store)), _periods(spark, store))
+    return timetable.missed_connections(
+        journeys.booked_connections(inputs.segments(spark, store)), _periods(spark, store)
+    )
 
 
 def _periods(spark: SparkSession, store: str) -> DataFrame:

@@ -19,8 +19,8 @@ def renewal_failure_model(spark: SparkSession, store: str, cutoff: date = inputs
 
 def churn_model(spark: SparkSession, store: str, month: date = date(2025, 9, 1)) -> DataFrame:
     """The chance that each subscription active in the month is gone three months later."""
-    events, clients = materialize(inputs.events(spark, store).select(*churn.INPUT_COLUMNS)), inputs.clients(spark, store)
-    return churn.score_subscriptions(events, clients, month, scratch_path(spark, "model"))
+    events = materialize(inputs.events(spark, store).select(*churn.INPUT_COLUMNS))
+    return churn.score_subscriptions(events, inputs.clients(spark, store), month, scratch_path(spark, "model"))
 
 
 def cancellation_model(spark: SparkSession, store: str, cutoff: date = inputs.HALF_YEAR_CLOSE) -> DataFrame:
@@ -32,7 +32,9 @@ def cancellation_model(spark: SparkSession, store: str, cutoff: date = inputs.HA
 def booking_price_model(spark: SparkSession, store: str, cutoff: date = inputs.HALF_YEAR_CLOSE) -> DataFrame:
     """The estimated value of every booking, also of those from the two feeds without prices."""
     rows = materialize(inputs.standardized(spark, store).select(*booking_prices.INPUT_COLUMNS))
-    return booking_prices.estimate_prices(rows, inputs.monthly_rates(spark, store), cutoff, scratch_path(spark, "model"))
+    return booking_prices.estimate_prices(
+        rows, inputs.monthly_rates(spark, store), cutoff, scratch_path(spark, "model")
+    )
 
 
 def route_demand_forecast(spark: SparkSession, store: str, first_month: date = date(2025, 10, 1)) -> DataFrame:

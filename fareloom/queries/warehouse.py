@@ -46,18 +46,21 @@ def source_registration(spark: SparkSession, store: str, cutoff: date = inputs.H
 def warehouse_publish(spark: SparkSession, store: str, cutoff: date = inputs.HALF_YEAR_CLOSE) -> DataFrame:
     """Publish the warehouse in the catalog, load it again, and count each object from another session both times."""
     zone, warehouse = LandingZone(spark, scratch_path(spark, "landing")), Warehouse.temporary(spark)
-    source, early, prefix = LandingStore(spark, store), inputs.landed_before(cutoff), f"fareloom_{uuid.uuid4().hex[:12]}"
+    source, early = LandingStore(spark, store), inputs.landed_before(cutoff)
+    prefix = f"fareloom_{uuid.uuid4().hex[:12]}"
     zone.land_from(source, WAREHOUSE_FEEDS, early)
     build_warehouse(spark, zone.root, warehouse.root, rules=(), database_prefix=prefix)
-    before = publishing.census(spark.newSession(), prefix).select("object_name", F.col("row_count").alias("rows_before"))
-    before = warehouse.table(AUDIT, "first_load").replace(before)
+    before = materialize(publishing.census(spark.newSession(), prefix))
 
     zone.land_from(source, WAREHOUSE_FEEDS, ~early)
     build_warehouse(spark, zone.root, warehouse.root, rules=())
     publishing.refresh(warehouse, [BOOKINGS, REVENUE], prefix)
-    after = warehouse.table(AUDIT, "second_load").replace(publishing.census(spark.newSession(), prefix))
-    counts = ["rows_before", F.col("row_count").alias("rows_after")]
-    return before.join(after, "object_name").select("object_name", "layer", "kind", *counts, "mrr_eur")
+    after = materialize(publishing.census(spark.newSession(), prefix))
+    counts = before["row_count"].alias("rows_before"), after["row_count"].alias("rows_after")
+    compared = before.join(after, ["object_name", "layer", "kind"])
+    return warehouse.table(AUDIT, "published_objects").replace(
+        compared.select("object_name", "layer", "kind", *counts, after["mrr_eur"])
+    )
 
 
 def tenant_data_export(spark: SparkSession, store: str) -> DataFrame:

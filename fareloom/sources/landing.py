@@ -65,7 +65,9 @@ class LandingZone:
 
     def stream(self, feed: Feed, **options: str) -> DataFrame:
         """The records of a feed as its files arrive. Jobs apply ``number_copies`` to each batch."""
-        raw = self.spark.readStream.load(self.folder(feed), schema="value string", **self.reader_options(feed), **options)
+        raw = self.spark.readStream.load(
+            self.folder(feed), schema="value string", **self.reader_options(feed), **options
+        )
         return raw.selectExpr(*self.record_columns(feed))
 
     def read_effective(self, feed: Feed, first: date, last: date) -> DataFrame:
@@ -94,7 +96,8 @@ class LandingZone:
         if feed.layout is Layout.DOCUMENTS:
             row_id = rf"coalesce(try_cast(regexp_extract({path}, r'/(-?\d+)~[^/]*\z') AS BIGINT), xxhash64({path}))"
         else:
-            text = f"if(startswith(value, chr({ord(_ESCAPE)})), coalesce(try_url_decode(substr(value, 2)), value), value)"
+            unescaped = "coalesce(try_url_decode(substr(value, 2)), value)"
+            text = f"if(startswith(value, chr({ord(_ESCAPE)})), {unescaped}, value)"
             row_id = f"xxhash64({path}, {text})"
         columns = {"row_id": row_id, "file_path": path, "landed_at": _FILE_TIME}
         if feed.origin_column:
@@ -111,7 +114,8 @@ class LandingZone:
             files.make_folder(self.spark, self.folder(feed))
             files.write_documents(documents, self.root)
             return
-        line = F.when(text.rlike(f"[\r\n{_ESCAPE}\ufeff]"), F.concat(F.lit(_ESCAPE), F.url_encode(text))).otherwise(text)
+        is_unsafe = text.rlike(f"[\r\n{_ESCAPE}\ufeff]")
+        line = F.when(is_unsafe, F.concat(F.lit(_ESCAPE), F.url_encode(text))).otherwise(text)
         lines = records.select(line.alias("value")).write.mode("append")
         if feed.layout is Layout.CSV_LINES:
             lines.options(**_CSV_OPTIONS).csv(
@@ -145,9 +149,11 @@ class LandingZone:
         return listing.select(feed.alias("feed"), "file_path", "size_bytes", "modified_at")
 
     def contents(self, folder: str) -> DataFrame:
-        """The ``file_path``, ``size_bytes``, ``modified_at`` and exact ``content`` of the files in a folder of the zone."""
+        """The ``file_path``, ``size_bytes``, ``modified_at`` and exact ``content`` of each file in a folder."""
         listing = self._load([folder], format="binaryFile", recursiveFileLookup="true")
-        columns = [f"{self._relative_path()} AS file_path", "length AS size_bytes", f"{_FILE_TIME} AS modified_at", "content"]
+        columns = [
+            f"{self._relative_path()} AS file_path", "length AS size_bytes", f"{_FILE_TIME} AS modified_at", "content"
+        ]
         return listing.selectExpr(*columns).coalesce(self._document_tasks(listing))
 
     def _load(self, folders: Iterable[str], **options: str) -> DataFrame:

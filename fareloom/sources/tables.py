@@ -58,7 +58,9 @@ class StoredTable:
         """All completed writes, oldest first."""
         names = files.folders_with(self.spark, self.path, "_SUCCESS")
         matches = filter(None, (re.fullmatch(r"(\d+)-[0-9a-f]+(?:-(.+)|_since(\d+))?", name) for name in names))
-        return [Commit(int(match[1]), match[2] or "", f"{self.path}/{match[0]}", int(match[3] or 0)) for match in matches]
+        return [
+            Commit(int(match[1]), match[2] or "", f"{self.path}/{match[0]}", int(match[3] or 0)) for match in matches
+        ]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -138,7 +140,8 @@ class StoredTable:
         return Commit(number, batch, path, since)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        reader, declared = self.spark.read.option("ignoreInvalidPartitionPaths", "true"), f"{commits[-1].path}/{_SCHEMA_FILE}"
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
+        declared = f"{commits[-1].path}/{_SCHEMA_FILE}"
         if files.exists(self.spark, declared):
             schema = StructType.fromJson(json.loads(files.read_text(self.spark, declared)))
             return reader.schema(schema).parquet(*(commit.path for commit in commits)).select(*schema.names)

@@ -75,7 +75,9 @@ class Warehouse:
         partitions = f"PARTITIONED BY ({', '.join(LAYOUTS[name])})" if name in LAYOUTS else ""
         # Readers find the partitions below the location, so one change of location switches them all at once.
         with default_settings(self.spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
-            self.spark.sql(f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {partitions} LOCATION :location", names)
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {partitions} LOCATION :location", names
+            )
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables it feeds, so the two stay in step."""

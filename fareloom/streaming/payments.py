@@ -119,7 +119,9 @@ class SubscriptionStanding:
     def __init__(self, warehouse: Warehouse, buckets: int = 32):
         self._warehouse = warehouse
         self._bucket = F.pmod(F.hash(*SUBSCRIPTION), F.lit(buckets))
-        self._signals = warehouse.table(STATE, "payment_signals", combine=lambda rows: self._filed(combine_signals(rows)))
+        self._signals = warehouse.table(
+            STATE, "payment_signals", combine=lambda rows: self._filed(combine_signals(rows))
+        )
         self.table = warehouse.keyed_table(LIVE, "subscription_standing", SUBSCRIPTION)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:

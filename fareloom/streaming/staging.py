@@ -125,7 +125,9 @@ class CatalogStaging:
         """Start on a stream of archive files."""
         if self.table.exists():
             self._publish()
-        return start_stream(intake.screen(CATALOGS, archive_files), self._warehouse, "catalog_staging", self._write, every)
+        return start_stream(
+            intake.screen(CATALOGS, archive_files), self._warehouse, "catalog_staging", self._write, every
+        )
 
     def _write(self, screened: DataFrame, batch: str) -> None:
         """Versions are added last, so that a reader never finds one without its items and prices."""

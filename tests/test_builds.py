@@ -125,7 +125,9 @@ def test_the_command_line_builds_queries_and_streams(spark, landing, warehouse,
 def test_the_command_line_captures_exports_and_cools(spark, landing, warehouse, tmp_path, capsys):
     frame(spark, POLLS_SCHEMA, [(1, "H1", datetime(2025, 8, 1), catalog())]).write.parquet(str(tmp_path / "polls"))
     assert cli.main(["capture", "--polls", str(tmp_path / "polls"), "--landing", str(landing)]) == 0
-    assert cli.main(["build", "--landing", str(landing), "--output", warehouse.root, "--subjects", "revenue", "catalog"]) == 0
+    assert cli.main(
+        ["build", "--landing", str(landing), "--output", warehouse.root, "--subjects", "revenue", "catalog"]
+    ) == 0
     assert cli.main(["export", "--output", warehouse.root, "--deliveries", str(tmp_path / "out")]) == 0
     assert cli.main(["cool", "--landing", str(landing)]) == 0
     printed = capsys.readouterr().out

@@ -49,7 +49,9 @@ def test_numbers_compare_by_value_and_the_last_of_a_repeated_key_wins(spark, arc
     hashes = values(archived(*texts), "catalog_hash")
     assert hashes == hashes[:1] * 3
     assert changes.catalog_rule_changes(archived(*texts)).isEmpty()
-    assert values(polls.distinct_snapshots(poll_log(spark, *texts)), "poll_id", "polls", "reason") == [(1, 3, None), (4, 1, "BAD_JSON")]
+    assert values(
+        polls.distinct_snapshots(poll_log(spark, *texts)), "poll_id", "polls", "reason"
+    ) == [(1, 3, None), (4, 1, "BAD_JSON")]
 
 
 def test_detection_time_comes_from_the_first_ts_folder(archived):

@@ -35,25 +35,38 @@ def test_published_objects_follow_a_second_load(spark, awkward_store):
     census, connection = queries.warehouse_publish(spark, awkward_store), compare.connect(awkward_store)
     sources = census.where("kind = 'source' AND layer = 'raw'").withColumnRenamed("object_name", "source_name")
     compare.assert_holds(sources, awkward_store, "source_registration")
-    models = census.where("kind != 'source'").toDF("model", "layer", "materialization", "before", "row_count", "mrr_eur")
+    models = census.where("kind != 'source'").toDF(
+        "model", "layer", "materialization", "before", "row_count", "mrr_eur"
+    )
     compare.assert_holds(models, awkward_store, "warehouse_full_refresh")
     [(total,)] = connection.sql(expected.sql("mrr_build")).sum("mrr_eur").fetchall()
-    assert values(models.dropna(), "model", "mrr_eur") == [("fct_mrr_alloc", total), ("mart_internal__mrr_monthly_eur", total)]
-    assert values(models.where("model = 'stg_bookings'").selectExpr("before BETWEEN 1 AND row_count - 1 AS grew"), "grew") == [True]
+    assert values(models.dropna(), "model", "mrr_eur") == [
+        ("fct_mrr_alloc", total), ("mart_internal__mrr_monthly_eur", total)
+    ]
+    assert values(
+        models.where("model = 'stg_bookings'").selectExpr("before BETWEEN 1 AND row_count - 1 AS grew"), "grew"
+    ) == [True]
 
 
 def test_each_tenant_gets_a_folder_of_its_own_and_a_rerun_leaves_no_stale_rows(spark, tmp_path):
     codes = ["AA", "aa", "../A A", "", "é" * 300]
-    lines = [event(clientCode=code, hub="shared") for code in [*codes, "stranger"]] + [event(hub="own"), event(clientCode="stranger", hub="own")]
+    lines = [event(clientCode=code, hub="shared") for code in [*codes, "stranger"]] + [
+        event(hub="own"), event(clientCode="stranger", hub="own")
+    ]
     store = write_store(tmp_path, renewal_lines=lines, tenant_lines=[tenant(code) for code in codes])
     prices = frame(spark, "row_id bigint, hub string", [(1, "own"), (2, "shared")])
 
     def export(events):
-        return export_tenant_data(f"{store}/out", events, inputs.clients(spark, store), inputs.monthly_rates(spark, store), prices)
+        return export_tenant_data(
+            f"{store}/out", events, inputs.clients(spark, store), inputs.monthly_rates(spark, store), prices
+        )
 
     export(inputs.events(spark, store))
     manifest = export(inputs.events(spark, store).where("row_id != 2")).where("row_count > 0 AND dataset LIKE 'stg%'")
-    delivered = {(row.dataset, row.client_code): values(spark.read.parquet(row.folder), "row_id", "tenant") for row in manifest.collect()}
+    delivered = {
+        (row.dataset, row.client_code): values(spark.read.parquet(row.folder), "row_id", "tenant")
+        for row in manifest.collect()
+    }
     assert delivered == {
         ("stg_subscription_events", "AA"): [(1, "AA"), (7, "AA")],
         **{("stg_subscription_events", code): [(row_id, code)] for row_id, code in enumerate(codes[2:], start=3)},
@@ -67,7 +80,7 @@ def test_each_tenant_gets_a_folder_of_its_own_and_a_rerun_leaves_no_stale_rows(s
 def archive(tmp_path):
     """Three made-up versions and an error page."""
     texts = {f"catalog/hub=H1/{month}.json": catalog(plan("é"), effective=f"2025-0{month}-01") for month in (1, 2, 3)}
-    texts["catalog/hub=H1/ts=09:30/error.json"] = "﻿<html>\r\n"
+    texts["catalog/hub=H1/ts=09:30/error.json"] = "\ufeff<html>\r\n"
     for path, text in texts.items():
         write_file(tmp_path, path, text)
     return texts

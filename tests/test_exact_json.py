@@ -22,7 +22,11 @@ def test_anything_after_the_value_is_bad_json(spark, feed):
 
 
 def test_amounts_and_rates_are_rounded_once_from_all_their_digits(spark):
-    amounts = {"1234567890123456.78": "1234567890123456.78", "1.00499999999999999999": "1.00", "100.499999999999999999e-2": "1.00"}
+    amounts = {
+        "1234567890123456.78": "1234567890123456.78",
+        "1.00499999999999999999": "1.00",
+        "100.499999999999999999e-2": "1.00",
+    }
     events = staged(spark, RENEWALS, *(f'{{"amount": {written}}}' for written in amounts))
     assert values(events, "amount_native") == list(map(Decimal, amounts.values()))
     rates = staged(spark, FX_QUOTES, '{"date": "2025-07-31", "eur_per_unit": 0.12345649999999999999}')
@@ -31,6 +35,8 @@ def test_amounts_and_rates_are_rounded_once_from_all_their_digits(spark):
 
 def test_numbers_in_text_fields_read_as_written(spark):
     assert values(staged(spark, RENEWALS, '{"eventId": 12345678.50}'), "event_id") == ["12345678.50"]
-    assert values(staged(spark, TENANTS, '{"clientCode": 1e2, "client_name": 7}'), "client_code", "client_name") == [("1e2", "7")]
+    assert values(
+        staged(spark, TENANTS, '{"clientCode": 1e2, "client_name": 7}'), "client_code", "client_name"
+    ) == [("1e2", "7")]
     document = json.dumps([vueling("X")]).replace('"X"', '"first", "booking_reference": 12345678.50')
     assert values(staged(spark, VUELING, document), "booking_reference", "price_total") == [("12345678.50", 45.99)]

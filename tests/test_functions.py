@@ -70,7 +70,7 @@ def test_only_one_final_title_is_removed(check):
 
 
 def test_name_keys_ignore_accents_script_and_punctuation(check):
-    spellings = ["SASHA LE-ON", "SÁSHA LEÓN", "SÁSHA LEON", "САША ЛЕОН"]
+    spellings = ["SASHA LE-ON", "SÁSHA LEÓN", "SA\u0301SHA LEON", "САША ЛЕОН"]
     check(text.name_key, dict.fromkeys(spellings, "SASHALEON"))
 
 
@@ -108,7 +108,8 @@ def test_schema_bound_json_must_be_one_complete_value_of_that_shape(check):
 
 def test_only_fractions_outside_strings_are_quoted(check):
     cases = {
-        r'{"a": 12345678.50, "b": "x\": 1.5,", "c": [7, -1e-05]}': r'{"a": "12345678.50", "b": "x\": 1.5,", "c": [7, "-1e-05"]}',
+        r'{"a": 12345678.50, "b": "x\": 1.5,", "c": 7}': r'{"a": "12345678.50", "b": "x\": 1.5,", "c": 7}',
+        '{"a": 1E2, "b": [7, -1e-05]}': '{"a": "1E2", "b": [7, "-1e-05"]}',
         '{"a": 01.5}': '{"a": 01.5}',
         '{"a": 1.5, 2.5: 1}': '{"a": "1.5", 2.5: 1}',
     }

@@ -63,7 +63,9 @@ def test_many_stored_copies_of_one_catalog(spark):
 
 def test_an_open_ended_quota_is_filed_once_and_still_meets_later_charges(spark, monkeypatch):
     sizes = []
-    monkeypatch.setattr(billing, "spread_join", lambda *join: sizes.append(join[0].count()) or grouping.spread_join(*join))
+    monkeypatch.setattr(
+        billing, "spread_join", lambda *join: sizes.append(join[0].count()) or grouping.spread_join(*join)
+    )
     periods = [("2025-07-01", "9999-12-31"), ("2025-06-01", "2025-06-30"), ("9999-01-01", "9999-01-31")]
     events = staged(spark, *(event(eventId=start, quotaFromDate=start, quotaToDate=end) for start, end in periods))
     assert values(billing.double_billing(events), "first_row_id", "second_row_id", "overlap_days") == [(1, 3, 31)]

@@ -95,7 +95,9 @@ def test_a_parent_a_child_and_a_stranger_of_one_name_are_three_people(spark):
         record("B", "JOHN SMITH", "Amadeus", passenger_type="ADULT", ticket_number="3", origin="XXX"),
         record("C", "JOHN SMITH", "Vueling", flight="A", passenger_type="CHILD"),
     )
-    parent, child, stranger, child_again = (row[-1] for row in values(identity.traveller_identity(rows), "booking_id", "passenger_type", "traveller_id"))
+    parent, child, stranger, child_again = (
+        row[-1] for row in values(identity.traveller_identity(rows), "booking_id", "passenger_type", "traveller_id")
+    )
     assert len({parent, child, stranger}) == 3 and child_again == child
 
 
@@ -117,12 +119,19 @@ def _planted_trips(draw):
 
 
 def test_planted_people_are_found_more_precisely_than_by_name(spark):
-    found = values(identity.traveller_identity(booking_rows(spark, *_planted_trips(random.Random(5)))), "booking_id", "passenger_name", "traveller_id")
+    found = values(
+        identity.traveller_identity(booking_rows(spark, *_planted_trips(random.Random(5)))),
+        "booking_id",
+        "passenger_name",
+        "traveller_id",
+    )
 
     def pairs(key):
         return {(a[0], b[0]) for a, b in combinations(found, 2) if key(a) == key(b)}
 
-    true, by_name, resolved = pairs(lambda row: row[0].split("-")[0]), pairs(lambda row: row[1]), pairs(lambda row: row[2])
+    true, by_name, resolved = pairs(lambda row: row[0].split("-")[0]), pairs(lambda row: row[1]), pairs(
+        lambda row: row[2]
+    )
     assert len(true & resolved) >= 0.9 * len(resolved) and len(true & resolved) >= 0.7 * len(true)
     assert len(true ^ resolved) < len(true ^ by_name) / 5
 
@@ -131,7 +140,12 @@ def test_a_retiming_that_landed_later_breaks_a_connection(spark):
     first, second = date(2025, 5, 1), date(2025, 5, 2)
     legs = [("IN", "A", "H"), ("ON", "H", "Z")]
     rows = [
-        {"booking_id": str(day), "passenger_name": name, "departure_date": day, **dict(zip(("flight_number", "origin", "destination"), leg))}
+        {
+            "booking_id": str(day),
+            "passenger_name": name,
+            "departure_date": day,
+            **dict(zip(("flight_number", "origin", "destination"), leg)),
+        }
         for day in (first, second)
         for name in ("ANA", "BEA")
         for leg in legs
@@ -143,8 +157,12 @@ def test_a_retiming_that_landed_later_breaks_a_connection(spark):
         (4, datetime(2025, 4, 2), *legs[1], second, second, 1440, 60),
     ]
     connections = journeys.booked_connections(current_segments(booking_rows(spark, *rows)))
-    missed = timetable.missed_connections(connections, timetable.timetable_periods(frame(spark, SCHEDULE_SCHEMA, periods)))
-    assert missed.collect() == [("H", "A", "IN", datetime(2025, 5, 2, 11), "Z", "ON", datetime(2025, 5, 2, 10, 50), -10, 2)]
+    missed = timetable.missed_connections(
+        connections, timetable.timetable_periods(frame(spark, SCHEDULE_SCHEMA, periods))
+    )
+    assert missed.collect() == [
+        ("H", "A", "IN", datetime(2025, 5, 2, 11), "Z", "ON", datetime(2025, 5, 2, 10, 50), -10, 2)
+    ]
 
 
 def test_journeys_chain_connections_and_break_at_turnarounds_and_stopovers(spark):

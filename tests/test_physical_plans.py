@@ -64,11 +64,20 @@ def test_a_store_is_scanned_without_a_shuffle(spark, sample_store, plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["catalog_change_feed", "catalog_quality_report", "catalog_price_history", "catalog_rule_changes", "catalog_schema_drift", "dim_plan"],
+    [
+        "catalog_change_feed",
+        "catalog_quality_report",
+        "catalog_price_history",
+        "catalog_rule_changes",
+        "catalog_schema_drift",
+        "dim_plan",
+    ],
 )
 def test_the_archive_is_scanned_once_over_all_steps_of_a_report(spark, small_store, plan_of, monkeypatch, name):
     plans, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *to: plans.append(plan_of(writer._df)) or write(writer, *to))
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda writer, *to: plans.append(plan_of(writer._df)) or write(writer, *to)
+    )
     plans.append(plan_of(QUERIES[name](spark, small_store)))
     assert len(re.findall(r"FileScan parquet \[[^]]*payload", "".join(plans))) == 1
 

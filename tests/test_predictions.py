@@ -94,7 +94,13 @@ def test_most_held_out_prices_are_estimated_within_a_quarter(spark, sample_store
 def test_the_rarest_of_thousands_of_routes_has_its_own_price_level(spark, tmp_path):
     priced = {"source_system": "Vueling", "booking_created_at": datetime(2025, 3, 1), "currency": "EUR"}
     fares = [(f"D{route}", 50.0) for route in range(4500)] * 2 + [("RARE", 800.0)]
-    rows = booking_rows(spark, *(priced | {"booking_id": f"{n}", "destination": to, "price_total": fare} for n, (to, fare) in enumerate(fares)))
+    rows = booking_rows(
+        spark,
+        *(
+            priced | {"booking_id": f"{n}", "destination": to, "price_total": fare}
+            for n, (to, fare) in enumerate(fares)
+        ),
+    )
     rates = frame(spark, "currency string, fx_month date, eur_per_unit bigint", [("EUR", date(2025, 3, 1), 1)])
     estimates = booking_prices.estimate_prices(materialize(rows), rates, date(2025, 7, 1), str(tmp_path / "model"))
     *usual, rare = values(estimates, "actual_eur", "estimated_eur")

@@ -25,7 +25,7 @@ def zone(spark, root):
 
 
 def test_csv_records_may_be_quoted_whole_or_not_with_any_line_ending(zone, root):
-    write_file(root, "csv/amadeus/windows.csv", '﻿"h1,h2"\r\n"a,""b"","\r\n')
+    write_file(root, "csv/amadeus/windows.csv", '\ufeff"h1,h2"\r\n"a,""b"","\r\n')
     write_file(root, "csv/amadeus/2025/unix.csv", "h1,h2\n c,007\n")
     assert sorted(values(zone.read(AMADEUS), "c1", "file_path")) == [
         (" c,007", "csv/amadeus/2025/unix.csv"),
@@ -51,8 +51,12 @@ def test_a_line_keeps_an_id_of_its_own_however_files_are_split_and_whatever_else
 
 
 def test_a_range_of_effective_dates_lists_and_opens_no_other_folder(zone, root, monkeypatch):
-    inside = ["hub=A[1]/effective_date=2025-01-01/ts=09:30/a", "x/y/effective_date=2025-06-30/effective_date=2020-01-01/b"]
-    outside = [f"hub=A[1]/effective_date={day}/effective_date=2025-02-02/c" for day in ("2025-07-01", "2025-02-30", "20250202")]
+    inside = [
+        "hub=A[1]/effective_date=2025-01-01/ts=09:30/a", "x/y/effective_date=2025-06-30/effective_date=2020-01-01/b"
+    ]
+    outside = [
+        f"hub=A[1]/effective_date={day}/effective_date=2025-02-02/c" for day in ("2025-07-01", "2025-02-30", "20250202")
+    ]
     for path in [*inside, *outside, "undated"]:
         write_file(root, f"catalog/{path}", "{}")
     listed, list_folders = [], files.subfolders

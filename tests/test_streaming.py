@@ -108,7 +108,9 @@ def test_a_running_stream_picks_up_raw_files_while_another_feed_stays_quiet(spar
 
 def test_bookings_resume_after_a_stop_without_losing_or_repeating_rows(source, warehouse):
     job = staging.BookingStaging(warehouse)
-    replay_with_crash(list(map(source.read, BOOKING_FEEDS)), F.hash("row_id"), job.start, stop_after_writing("stg_bookings"))
+    replay_with_crash(
+        list(map(source.read, BOOKING_FEEDS)), F.hash("row_id"), job.start, stop_after_writing("stg_bookings")
+    )
     assert_holds(job.table.read(), source.root, "stg_bookings")
 
 
@@ -137,12 +139,21 @@ def test_a_stream_gives_equal_lines_the_ids_that_a_build_does(spark, warehouse,
         (payments.RetryMatches, "invoice_attempts", "invoice_id", ["i0", "i5"]),
     ],
 )
-def test_a_small_batch_opens_only_the_state_that_it_touches(spark, warehouse, tmp_path, monkeypatch, job_type, state, column, wanted):
-    zone, job, stored = LandingZone(spark, str(tmp_path / "landing")), job_type(warehouse), warehouse.table("state", state)
+def test_a_small_batch_opens_only_the_state_that_it_touches(
+    spark, warehouse, tmp_path, monkeypatch, job_type, state, column, wanted
+):
+    zone, job, stored = LandingZone(
+        spark, str(tmp_path / "landing")
+    ), job_type(warehouse), warehouse.table("state", state)
 
     def deliver(success, *numbers):
         lines = (
-            event(success=success, subscriptionId=f"s{n}", invoiceId=f"i{n}", eventDateTime=f"09/Jul/202{n}:12:00:00 +0000")
+            event(
+                success=success,
+                subscriptionId=f"s{n}",
+                invoiceId=f"i{n}",
+                eventDateTime=f"09/Jul/202{n}:12:00:00 +0000",
+            )
             for n in numbers
         )
         write_file(tmp_path / "landing", f"json/mrr/events/{success}{len(stored.commits())}.jsonl", "\n".join(lines))

@@ -24,7 +24,15 @@ def attempt(ids, success, amount, at, first_day, delay_minutes, hub="H1"):
     """A payment attempt in dollars for thirty days of plan A."""
     keys = dict(zip(("eventId", "clientCode", "subscriptionId", "invoiceId"), ids.split()))
     period = {"quotaFromDate": str(first_day), "quotaToDate": str(first_day + timedelta(days=29))}
-    text = event(**keys, **period, success=success, amount=amount, eventDateTime=f"{at:%d/%b/%Y:%T} +0000", hub=hub, baseProduct="A")
+    text = event(
+        **keys,
+        **period,
+        success=success,
+        amount=amount,
+        eventDateTime=f"{at:%d/%b/%Y:%T} +0000",
+        hub=hub,
+        baseProduct="A",
+    )
     return {"payload": text, "sender": keys["clientCode"], "landed_at": at + timedelta(minutes=delay_minutes)}
 
 
@@ -39,7 +47,9 @@ ON_TIME_QUOTES = [
 TABLES = {
     "tenant_lines": [tenant("AA"), tenant("BB", "Mars/Base", "GBP")],
     # The closing quote of June lands in August.
-    "fx_lines": [*({"payload": text, "landed_at": noon(6, 28)} for text in ON_TIME_QUOTES), quote("USD", 0.6, "2025-06-30")],
+    "fx_lines": [
+        *({"payload": text, "landed_at": noon(6, 28)} for text in ON_TIME_QUOTES), quote("USD", 0.6, "2025-06-30")
+    ],
     "renewal_lines": [
         attempt("e1 AA s1 i1", "true", "100", noon(5, 1), MAY, 60),
         attempt("e2 AA s2 i2", "true", "80", noon(5, 2), MAY, 120),
@@ -59,7 +69,9 @@ TABLES = {
             products=[{"name": "P1", "category": "BASE", "network": "ALL", "tripType": "RT"}],
         ),
     ],
-    "amadeus_lines": [amadeus("A1", "ANA"), amadeus("A1", "BEA"), amadeus("A2", "CY"), amadeus("A2", "CY", status="XX")],
+    "amadeus_lines": [
+        amadeus("A1", "ANA"), amadeus("A1", "BEA"), amadeus("A2", "CY"), amadeus("A2", "CY", status="XX")
+    ],
     "sabre_lines": [
         sabre("S1", "DI", status="HL", member="M1"),
         sabre("S2", "DI", day="2025-02-03", member="M1"),
@@ -71,13 +83,18 @@ TABLES = {
 
 def weeks(code, first_start, days, attempts, failures):
     """The sliding weeks that start on consecutive days and hold the same attempts."""
-    return [(code, datetime(2025, *first_start) + timedelta(days=n), attempts, failures, failures / attempts) for n in range(days)]
+    return [
+        (code, datetime(2025, *first_start) + timedelta(days=n), attempts, failures, failures / attempts)
+        for n in range(days)
+    ]
 
 
 EXPECTED = {
     "at_risk_mrr": [("AA", "EUR", JUN, 2, 2, 120, 120)],
     "subscription_churn": [("AA", JUN, 2, 1, 0.5, 72), ("AA", JUL, 1, 1, 1.0, 72)],
-    "mrr_late_restatement": [("AA", MAY, 162, 162, 0, False), ("AA", JUN, 60, 144, 1, True), ("ZZ", JUL, None, None, 1, False)],
+    "mrr_late_restatement": [
+        ("AA", MAY, 162, 162, 0, False), ("AA", JUN, 60, 144, 1, True), ("ZZ", JUL, None, None, 1, False)
+    ],
     "mrr_rollup": [
         (level, month, *[code, "MONTHLY", "A"][:level], *[None] * (3 - level), *totals)
         for month, code, *totals in [(MAY, "AA", 2, 2, 162), (JUN, "AA", 2, 1, 144), (JUL, "ZZ", 1, 1, None)]
@@ -94,7 +111,9 @@ EXPECTED = {
         for code, mean, moment in [("AA", 25, 3.5 * 180 + 4.5 * 120), ("ZZ", 2.5, 5.5 * 30)]
         for ahead in range(3)
     ],
-    "fx_coverage_gaps": [("NATIVE", "USD", JUL, "NO_QUOTE", 1, 1, 30), ("REPORTING", None, JUL, "NO_CURRENCY", 1, 1, None)],
+    "fx_coverage_gaps": [
+        ("NATIVE", "USD", JUL, "NO_QUOTE", 1, 1, 30), ("REPORTING", None, JUL, "NO_CURRENCY", 1, 1, None)
+    ],
     "renewal_reconciliation": [
         ("AA", MAY, 2, 0, 0, 2, 0, 0, 2, 0, 0),
         ("AA", JUN, 4, 1, 0, 1, 2, 0, 1, 0, 0),
@@ -164,7 +183,11 @@ EXPECTED = {
         ("Vueling", JAN, 1, "BCN", "SVQ", 1, 1.0),
     ],
     "passenger_mix": [
-        *[(0, "Amadeus", "ADULT", None, 2, 1), (0, "Sabre", None, "ECONOMY", 3, 2), (0, "Vueling", "ADULT", None, 1, 1)],
+        *[
+            (0, "Amadeus", "ADULT", None, 2, 1),
+            (0, "Sabre", None, "ECONOMY", 3, 2),
+            (0, "Vueling", "ADULT", None, 1, 1),
+        ],
         *[(1, "Amadeus", "ADULT", None, 2, 1), (1, "Sabre", None, None, 3, 2), (1, "Vueling", "ADULT", None, 1, 1)],
         *[(2, "Amadeus", None, None, 2, 1), (2, "Sabre", None, "ECONOMY", 3, 2), (2, "Vueling", None, None, 1, 1)],
         *[(3, "Amadeus", None, None, 2, 1), (3, "Sabre", None, None, 3, 2), (3, "Vueling", None, None, 1, 1)],
