@@ -17,7 +17,8 @@ from fareloom.sources.scratch import materialize
 
 def _like(docs: DataFrame, rewritten: DataFrame) -> DataFrame:
     """Rewritten texts in the columns of the documents, with any ``n_chars`` brought up to date."""
-    return rewritten.withColumn("n_chars", F.length("text").cast("long")).select(*(f"`{name}`" for name in docs.columns))
+    counted = rewritten.withColumn("n_chars", F.length("text").cast("long"))
+    return counted.select(*("`" + name.replace("`", "``") + "`" for name in docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
