@@ -1,6 +1,8 @@
 """Comparing texts with excerpts of other texts, shingle by shingle, for a whole batch at once."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from fareloom.llm.arrays import find, mix, owners, ranges, run_bounds
 
@@ -32,13 +34,15 @@ def similar_stretches(
     runs from one match to the next that is ``width`` shingles on. It counts if its matches are in order on
     both sides and make up ``similarity`` of the union. Overlapping passages merge into a stretch.
     """
+    wanted = pc.indices_nonzero(pc.is_in(ours, pa.array(theirs))).to_numpy().astype(np.int64)
+    ours, our_bounds = ours[wanted], np.searchsorted(wanted, our_bounds)
     our_keys = ours ^ mix(owners(our_bounds) << 32 | _occurrence_numbers(ours, our_bounds))
     excerpts = owners(excerpt_bounds)
     their_keys = theirs ^ mix(excerpt_texts[excerpts] << 32 | _occurrence_numbers(theirs, excerpt_bounds))
     order = np.argsort(our_keys)
     matched, found_at = find(our_keys[order], their_keys)
 
-    here = excerpts[matched] << 32 | order[found_at]
+    here = excerpts[matched] << 32 | wanted[order[found_at]]
     in_order = np.argsort(here)
     here, there = here[in_order], their_places[matched[in_order]]
     ascending = np.cumsum(np.append(0, (np.diff(there) <= 0) | (np.diff(here >> 32) != 0)))

@@ -48,10 +48,10 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of ``size`` positions lie in any of the half-open intervals."""
+def covered(size: int, starts: np.ndarray, ends: np.ndarray, depth: int = 1) -> np.ndarray:
+    """Which of ``size`` positions lie in at least ``depth`` of the half-open intervals."""
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps)[:size] > 0
+    return np.cumsum(steps)[:size] >= depth
 
 
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,3 +92,13 @@ def from_binary(rows: pa.Array | pa.ChunkedArray, dtype: type | str = np.uint8)
     bounds = np.frombuffer(offsets, np.int64)[rows.offset : rows.offset + len(rows) + 1]
     values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def to_parcels(lots: np.ndarray, buckets: int, *fields: np.ndarray) -> list:
+    """Pack records for a shuffle: a column of the buckets that their hashed lots fall in, and one of bytes per field."""
+    homes = (lots % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(homes, kind="stable")
+    cuts = run_bounds(homes[order])
+    return [
+        homes[order[cuts[:-1]]].astype(np.int64), *(to_binary(field[order], cuts).cast(pa.binary()) for field in fields)
+    ]

@@ -5,11 +5,13 @@ of the text's Cartesian tree describes them all at once. So a text of n words ne
 2n / ``min_words`` rows per hash function, and no passage is ever listed on its own.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.alignment import similar_stretches
@@ -27,13 +29,21 @@ from fareloom.llm.arrays import (
     to_records,
 )
 from fareloom.llm.batches import map_batches
-from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, repeated_rows, replace_spans
+from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans
+from fareloom.llm.occurrences import repeated_spans
 from fareloom.llm.words import Words
+from fareloom.session import default_settings
 from fareloom.sources.scratch import materialize
 
 # Earlier documents are fetched for verification in blocks of this many shingles.
 _BLOCK = 128
 
+# The windows of this much text, about a million, meet in one bucket.
+_TEXT_BYTES_PER_BUCKET = 24 << 20
+
+# Every step here is stored, so its shuffle files can go at once. Several steps shuffle the texts.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Multiplying by these scatters 32-bit positions, and brings them back.
 _SCATTER = np.uint32(0x9E3779B1)
 _GATHER = np.uint32(pow(int(_SCATTER), -1, 1 << 32))
@@ -81,40 +91,42 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
     return np.concatenate(nodes, axis=1)
 
 
-def _windows(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Rows that say: the shortest passages that start from word ``first`` up to ``until`` have the min-hash ``key``."""
-
-    def windows_of(batch: pa.RecordBatch) -> list:
-        shingles, bounds = Words.of(batch["text"]).shingles(rules.shingle_words)
-        found = []
-        for seed in mix(np.arange(rules.hashes)):
-            hashes = mix(shingles ^ seed)
-            nodes = compact_windows(hashes, bounds, rules.width)
-            left, centre, right = nodes[:, np.argsort(nodes[1])]
-            texts, keys = np.searchsorted(bounds, centre, "right") - 1, hashes[centre].view(np.int64)
-            first = np.maximum(left, centre - rules.width + 1) - bounds[texts]
-            until = np.minimum(centre, right - rules.width) + 1 - bounds[texts]
-            runs = run_bounds(texts, keys)
-            found.append([keys[runs[:-1]], texts[runs[:-1]], first[runs[:-1]], until[runs[1:] - 1]])
-        keys, texts, first, until = np.concatenate(found, axis=1)
-        return [keys, batch["doc_id"].take(texts), first, until]
-
-    return map_batches(docs, windows_of, "key long, doc_id long, first int, until int")
-
-
-def _overlaps(links: DataFrame, within: list[str], depth: int) -> DataFrame:
-    """An interval join by sweeping: the links at whose start ``depth`` of them overlap, and up to where all those do."""
-    edges = F.expr("inline(array(struct(first AS at, 1 AS step), struct(until AS at, -1 AS step)))")
-    sweep = Window.partitionBy(*within).orderBy("at", "step", "key")
-    open_links = F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, 0))
-    swept = links.select("*", edges).withColumns({"depth": open_links, "next_edge": F.lead("at").over(sweep)})
-    return swept.where((F.col("step") == 1) & (F.col("depth") >= depth))
-
-
-def _source_blocks(docs: DataFrame, candidates: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the ``blocks`` of shingles that its candidates point to. Each block is cut out only once."""
-    touched = F.expr(f"sequence(source_first div {_BLOCK}, (source_first + {2 * rules.width}) div {_BLOCK})")
-    wanted = materialize(candidates.select("doc_id", "source_id", F.explode(touched).alias("block")).distinct())
+def _windows(batch: pa.RecordBatch, rules: PassageRules) -> np.ndarray:
+    """Each min-hash with the text and the range of words at which the shortest passages that have it start."""
+    shingles, bounds = Words.of(batch["text"]).shingles(rules.shingle_words)
+    found = []
+    for seed in mix(np.arange(rules.hashes)):
+        hashes = mix(shingles ^ seed)
+        nodes = compact_windows(hashes, bounds, rules.width)
+        left, centre, right = nodes[:, np.argsort(nodes[1])]
+        texts, keys = np.searchsorted(bounds, centre, "right") - 1, hashes[centre].view(np.int64)
+        starts = np.maximum(left, centre - rules.width + 1) - bounds[texts]
+        ends = np.minimum(centre, right - rules.width) + 1 - bounds[texts]
+        runs = run_bounds(texts, keys)
+        found.append([keys[runs[:-1]], texts[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]])
+    return np.concatenate(found, axis=1)
+
+
+def _links(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The text of every link in the batch, followed by the links' fields."""
+    links, bounds = from_lists(batch["links"])
+    return [owners(bounds), *(field.to_numpy() for field in links.flatten())]
+
+
+def _candidates(batch: pa.RecordBatch, rules: PassageRules) -> list:
+    """The interval join: wherever enough links to one source overlap, the blocks of the source that they point to."""
+    texts, sources, starts, ends, source_starts, _ = _links(batch)
+    pairs = run_bounds(texts, sources)
+    opening, closing = (owners(pairs) << 32 | edges for edges in (starts, ends))
+    depths = np.searchsorted(opening, opening, "right") - np.searchsorted(np.sort(closing), opening, "right")
+    agreed = depths >= rules.min_agreeing
+    first, last = source_starts[agreed] // _BLOCK, (source_starts[agreed] + 2 * rules.width) // _BLOCK
+    wanted = np.unique(ranges(owners(pairs)[agreed] << 32 | first, last - first + 1))
+    return [batch["doc_id"].take(texts[pairs[wanted >> 32]]), sources[pairs[wanted >> 32]], wanted & 0xFFFFFFFF]
+
+
+def _source_blocks(docs: DataFrame, wanted: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per document, the ``blocks`` of shingles that it wants from its sources. Each block is cut out only once."""
     per_source = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
 
     def cut_out(batch: pa.RecordBatch) -> list:
@@ -131,7 +143,10 @@ def _source_blocks(docs: DataFrame, candidates: DataFrame, rules: PassageRules)
 
 
 def _verify(batch: pa.RecordBatch, rules: PassageRules) -> list:
-    """Per text: the spans that are like a source's, and the keys of suspect passages that those do not cover."""
+    """Per text: the spans that are like a source's, and the keys of passages that may yet be exact repeats.
+
+    Those are the passages not wholly in a span, although all their min-hashes occurred earlier.
+    """
     words = Words.of(batch["text"])
     shingles, bounds = words.shingles(rules.shingle_words)
     blocks, block_bounds = from_lists(batch["blocks"])
@@ -140,43 +155,42 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> list:
     places = ranges(blocks.field("block").to_numpy() * _BLOCK, np.diff(their_bounds))
     excerpts = run_bounds(block_texts, sources)
     excerpt, first, last = similar_stretches(
-        shingles, bounds, theirs, places, their_bounds[excerpts], block_texts[excerpts[:-1]], rules.width, rules.similarity
+        shingles,
+        bounds,
+        theirs,
+        places,
+        their_bounds[excerpts],
+        block_texts[excerpts[:-1]],
+        rules.width,
+        rules.similarity,
     )
     to_words = (words.bounds - bounds)[block_texts[excerpts[excerpt]]]
     first, last = first + to_words, last + to_words + rules.shingle_words - 1
     texts, starts, ends = words.character_spans(first, last)
 
-    suspects, suspect_bounds = from_lists(batch["suspects"])
-    keys, suspect_first, suspect_until = (field.to_numpy() for field in suspects.flatten())
-    suspect_texts = owners(suspect_bounds)
-    origins = words.bounds[suspect_texts]
+    link_texts, _, link_starts, link_ends, _, keys = _links(batch)
+    link_starts, link_ends = words.bounds[link_texts] + link_starts, words.bounds[link_texts] + link_ends
+    suspects = np.flatnonzero(covered(len(words.codes), link_starts, link_ends, rules.hashes))
     spared = bounds_of(~covered(len(words.codes), first, last + 1))
-    is_open = spared[origins + suspect_until - 1 + rules.min_words] > spared[origins + suspect_first]
+    suspects = suspects[spared[suspects + rules.min_words] > spared[suspects]]
+    is_open = np.searchsorted(suspects, link_ends) > np.searchsorted(suspects, link_starts)
     rows = np.arange(len(batch) + 1)
     return [
         batch["doc_id"],
         to_records(np.searchsorted(texts, rows), start=starts, end=ends, source_id=sources[excerpts[excerpt]]),
-        to_lists(keys[is_open], np.searchsorted(suspect_texts[is_open], rows)),
+        to_lists(keys[is_open], np.searchsorted(link_texts[is_open], rows)),
     ]
 
 
-def _exact_repeats(docs: DataFrame, windows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Among the passages of these windows, those that an earlier document has word for word."""
-
-    def digests(batch: pa.RecordBatch) -> list:
-        words = Words.of(batch["text"])
-        passages, bounds = words.shingles(rules.min_words)
-        spans, span_bounds = from_lists(batch["spans"])
-        origins = bounds[owners(span_bounds)]
-        chosen = np.flatnonzero(covered(len(passages), *(origins + edge.to_numpy() for edge in spans.flatten())))
-        first = chosen + (words.bounds - bounds)[owners(bounds)[chosen]]
-        texts, starts, ends = words.character_spans(first, first + rules.min_words - 1)
-        return [passages[chosen].view(np.int64), batch["doc_id"].take(texts), starts, ends]
-
-    per_doc = windows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "until")).alias("spans"))
-    listed = materialize(map_batches(docs.join(per_doc, "doc_id"), digests, "digest long, doc_id long, start int, end int"))
-    later = repeated_rows(listed, ["digest"], F.col("doc_id")).where("earliest < doc_id")
-    return later.select("doc_id", "start", "end", F.col("earliest").alias("source_id"))
+def _digests(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, ...]:
+    """A hash of the words, and the place, of each passage whose windows are all among its text's ``windows``."""
+    words = Words.of(batch["text"])
+    passages, bounds = words.shingles(rules.min_words)
+    windows, window_bounds = from_lists(batch["windows"])
+    starts, ends = (bounds[owners(window_bounds)] + edges.to_numpy() for edges in windows.flatten())
+    chosen = np.flatnonzero(covered(len(passages), starts, ends, rules.hashes))
+    first = chosen + (words.bounds - bounds)[owners(bounds)[chosen]]
+    return passages[chosen].view(np.int64), *words.character_spans(first, first + rules.min_words - 1)
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -195,20 +209,30 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     an id are left out and rows that share one count once.
     """
     docs = one_row_per_id(ids_and_texts(docs))
-    place = F.struct(F.col("doc_id").alias("source_id"), F.col("first").alias("source_first"))
-    shared = repeated_rows(materialize(_windows(docs, rules)), ["key"], place)
-    shared = materialize(shared.select("key", "doc_id", "first", "until", "earliest.*"))
-    links = shared.where("source_id < doc_id")
-
-    blocks = _source_blocks(docs, _overlaps(links, ["doc_id", "source_id"], rules.min_agreeing), rules)
-    seen_before = _overlaps(links, ["doc_id"], rules.hashes)
-    suspects = seen_before.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "next_edge")).alias("suspects"))
-    cases = docs.join(blocks, "doc_id", "left").join(suspects, "doc_id", "left").dropna(how="all", subset=["blocks", "suspects"])
-    schema = "doc_id long, spans array<struct<start: int, end: int, source_id: long>>, open_keys array<long>"
-    verdicts = materialize(map_batches(cases, lambda batch: _verify(batch, rules), schema))
-
-    undecided = shared.join(verdicts.select(F.explode("open_keys").alias("key")).distinct(), "key", "left_semi")
-    spans = verdicts.select("doc_id", F.inline("spans")).union(_exact_repeats(docs, undecided, rules))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(partitions, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    in_order = F.sort_array(F.collect_list(F.struct("source_id", "start", "end", "source_start", "key")))
+    verdict = "doc_id long, spans array<struct<start: int, end: int, source_id: long>>, open_keys array<long>"
+
+    with default_settings(docs.sparkSession, _DISCARD_SHUFFLES):
+        shared = repeated_spans(docs, partial(_windows, rules=rules), buckets)
+        links = materialize(
+            shared.where("source_id < doc_id").repartition("doc_id").groupBy("doc_id").agg(in_order.alias("links"))
+        )
+        wanted = map_batches(links, partial(_candidates, rules=rules), "doc_id long, source_id long, block long")
+        cases = docs.join(links, "doc_id").join(_source_blocks(docs, materialize(wanted), rules), "doc_id", "left")
+        verdicts = materialize(map_batches(cases, partial(_verify, rules=rules), verdict))
+
+        undecided = shared.join(verdicts.select(F.explode("open_keys").alias("key")).distinct(), "key", "left_semi")
+        windows = (
+            undecided.repartition("doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("start", "end")).alias("windows"))
+        )
+        suspects = docs.join(windows.where(F.size("windows") >= rules.hashes), "doc_id")
+        exact = repeated_spans(suspects, partial(_digests, rules=rules), buckets).where("source_id < doc_id")
+    spans = verdicts.select("doc_id", F.inline("spans")).union(exact.select("doc_id", "start", "end", "source_id"))
     return merge_spans(spans, F.min("source_id").alias("source_id"))
 
 
