@@ -1,6 +1,7 @@
 """Running array code over a table in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,13 @@ def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.concat_batches(waiting)
 
 
-def map_batches(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, gather_bytes: int = 0
+def map_partitions(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
+    schema: str,
+    gather_bytes: int = 0,
 ) -> DataFrame:
-    """The rows that ``compute`` makes of each non-empty batch; it returns one array per column of ``schema``.
+    """The rows that ``compute`` makes of each task's non-empty batches; it yields one array per column of ``schema``.
 
     Batches are joined until they hold ``gather_bytes``, for work that gets cheaper per row as they grow.
     """
@@ -42,8 +46,15 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches, gather_bytes):
-            result = pa.table(list(compute(batch)), schema=arrow_schema)
+        for columns in compute(_gathered(batches, gather_bytes)):
+            result = pa.table(list(columns), schema=arrow_schema)
             yield from result.to_batches(1 + len(result) * BATCH_BYTES // (1 + result.nbytes))
 
     return rows.mapInArrow(compute_partition, schema)
+
+
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], schema: str, gather_bytes: int = 0
+) -> DataFrame:
+    """``map_partitions`` for work that carries nothing from one batch to the next."""
+    return map_partitions(rows, partial(map, compute), schema, gather_bytes)

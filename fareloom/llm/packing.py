@@ -1,22 +1,38 @@
 """Packing documents into training sequences: concatenate all their tokens, and cut at fixed intervals."""
 
 import json
-from itertools import chain
+from collections.abc import Iterator
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fareloom.llm.arrays import bounds_of, from_binary, to_binary, to_lists
-from fareloom.llm.batches import map_batches
+from fareloom.llm.arrays import from_binary, to_binary
+from fareloom.llm.batches import map_partitions
 from fareloom.llm.corpus import ids_and_texts, one_row_per_id
-from fareloom.llm.fragments import ID_BYTES, ID_TYPE, SHARD_BYTES, encode_by_fragments
+from fareloom.llm.fragments import ID_BYTES, ID_TYPE, encode_by_fragments
 from fareloom.sources.scratch import materialize
 
-_FRAGMENTS_PER_CALL = 512
+# A task encodes this much text at a time; the more, the smaller the share of distinct fragments.
+_SHARD_BYTES = 12 << 20
+
+# The offsets of up to this many partitions are broadcast, so that the ids never move. More are joined by shuffle.
+_BROADCAST_PARTS = 4_000_000
+
+# Only this many lists of ids are Python objects at a time.
+_FRAGMENTS_PER_STEP = 512
+
+# A word in Latin, Greek or Cyrillic letters, which the byte-level pattern never splits.
+_ONE_WORD = r"^ ?[^\PL\x{0500}-\x{10FFFF}]+$"
+
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+_BYTE_SPELLINGS = {byte: 256 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -24,14 +40,16 @@ def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and (
+            splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")
+        ) == ("ByteLevel", True, False)
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(token["special"] for token in definition["added_tokens"])
     )
 
 
 class _Encoder:
-    """A tokenizer of the ``tokenizers`` library, loaded by each task on first use."""
+    """A tokenizer of the ``tokenizers`` library that neither truncates, pads nor reads special tokens."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -39,40 +57,45 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = True
 
-    def _ids(self, text: str | list[str]) -> list[int]:
-        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
-        return self.tokenizer.encode_batch_fast([text], **options)[0].ids
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def texts(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
 
     def fragments(self, fragments: pa.Array) -> pa.ListArray:
-        """Encode many fragments per call, and tell their ids apart by the number of bytes that each id spells."""
-        strings = fragments.to_numpy(zero_copy_only=False).tolist()
-        calls = (strings[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(strings), _FRAGMENTS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.uint32)
-        widths = np.bincount(ids)
-        used = np.flatnonzero(widths)
-        widths[used] = [len(self.tokenizer.id_to_token(token)) for token in used]
-        return to_lists(ids, np.searchsorted(bounds_of(widths[ids]), from_binary(fragments)[1]))
+        """A fragment that is one word goes straight to the tokenizer's model, which takes a third of the time."""
+        data, bounds = from_binary(fragments)
+        spelt, merge = data.tobytes().decode("latin-1").translate(_BYTE_SPELLINGS), self.tokenizer.model.tokenize
+        is_word = pc.match_substring_regex(fragments, _ONE_WORD).to_numpy(zero_copy_only=False)
+        ids = (
+            [token.id for token in merge(spelt[start:end])] if word else self._ids(data[start:end].tobytes().decode())
+            for word, (start, end) in zip(is_word.tolist(), pairwise(bounds.tolist()))
+        )
+        steps = range(0, len(fragments) + 1, _FRAGMENTS_PER_STEP)
+        return pa.concat_arrays([pa.array(islice(ids, _FRAGMENTS_PER_STEP), pa.list_(pa.uint32())) for _ in steps])
 
 
 def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Each document's ids, and the tokens ``before`` it in its ``shard``, which is named by its first document."""
+    """Each document's ids, and the tokens ``before`` it in its partition, the ``part`` of its first ``doc_id``."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     cut = _is_plain_byte_level(json.loads(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def tokenize(shard: pa.RecordBatch) -> list:
-        encoder = _Encoder(shared.value)
-        packed = encode_by_fragments(shard["text"], encoder.fragments if cut else encoder.texts, cut)
-        ids, bounds = from_binary(packed, ID_TYPE)
-        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-        doc_ids = shard["doc_id"].to_numpy()
-        return [doc_ids, np.full(len(shard), doc_ids[0]), bounds[:-1], np.diff(bounds), to_binary(ids, bounds)]
+    def tokenize(shards: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        encoder, part, total = None, None, 0
+        for shard in shards:
+            if encoder is None:
+                encoder, part = _Encoder(shared.value), shard["doc_id"][0].as_py()
+            packed = encode_by_fragments(shard["text"], encoder.fragments if cut else encoder.texts, cut)
+            ids, bounds = from_binary(packed, ID_TYPE)
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            places = [np.full(len(shard), part), total + bounds[:-1], np.diff(bounds)]
+            yield [shard["doc_id"], *places, to_binary(ids, bounds)]
+            total += len(ids)
 
-    schema = "doc_id long, shard long, before long, doc_tokens long, ids binary"
-    return map_batches(docs, tokenize, schema, SHARD_BYTES)
+    schema = "doc_id long, part long, before long, doc_tokens long, ids binary"
+    return map_partitions(docs, tokenize, schema, _SHARD_BYTES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int = 1024, end_id: int = 0) -> DataFrame:
@@ -83,9 +106,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
     ends with ``end_id``, and the names of special tokens in a text are ordinary text. All sequences
     but the last are full.
 
-    The first pass stores the ids shard by shard, with running totals inside each shard. The second
-    adds the totals of the earlier shards. Documents keep the order of the scan within a shard, so sort
-    or shuffle them beforehand to choose it. A retried task cannot move a piece once the ids are stored.
+    The first pass stores the ids, with running totals inside each partition. The second adds the totals
+    of the earlier partitions. Documents keep their order within a partition, so sort or shuffle them
+    beforehand to choose it. A retried task cannot move a piece once the ids are stored.
 
     A null or empty text is a piece of just ``end_id``, and a long one spans many sequences. Rows
     without an id are left out and rows that share one count once. No rows give no pieces.
@@ -93,12 +116,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
     if sequence_length < 1:
         raise ValueError("a sequence needs at least one token")
     tokens = materialize(_tokenize(one_row_per_id(ids_and_texts(docs)), tokenizer_path, end_id))
-    totals = tokens.groupBy("shard").agg(F.sum("doc_tokens").alias("total"))
-    earlier = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
-    bases = materialize(totals.select("shard", earlier.alias("base")))
+    totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
+    earlier = F.sum("total").over(Window.orderBy("part")) - F.col("total")
+    bases = materialize(totals.select("part", earlier.alias("base")))
+    if bases.count() <= _BROADCAST_PARTS:
+        bases = F.broadcast(bases)
 
     doc_start = F.col("base") + F.col("before")
-    placed = tokens.join(bases, "shard").withColumns({"first": doc_start, "end": doc_start + F.col("doc_tokens")})
+    placed = tokens.join(bases, "part").withColumns({"first": doc_start, "end": doc_start + F.col("doc_tokens")})
     touched = F.expr(f"sequence(first div {sequence_length}, (end - 1) div {sequence_length})")
     window_start = F.col("sequence_id") * sequence_length
     piece_start = F.greatest("first", window_start)
