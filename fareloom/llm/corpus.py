@@ -1,5 +1,6 @@
 """Steps on tables of documents that several operators share. All use Spark's built-in functions only."""
 
+import codecs
 import math
 from collections.abc import Sequence
 
@@ -74,13 +75,19 @@ def merge_spans(spans: DataFrame, *totals: Column) -> DataFrame:
 
 
 def replace_spans(text: Column, spans: Column, filler: str) -> Column:
-    """The text with ``filler`` in place of each span. Spans are ordered, disjoint and in code points; null is none."""
-    kept = F.zip_with(
-        F.array_prepend(spans["end"], 0),
-        F.array_append(spans["start"], F.length(text)),
-        lambda start, end: text.substr(start + 1, end - start),
-    )
-    return F.when(spans.isNull(), text).otherwise(F.array_join(kept, filler))
+    """The text with ``filler`` in place of each span. Spans are ordered, disjoint and in code points; null is none.
+
+    Pieces are cut from UTF-32, in which finding an offset does not take a scan from the start of the text.
+    """
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text))
+    byte_order_mark = F.lit(codecs.BOM_UTF32_BE)
+
+    def kept(wide: Column) -> Column:
+        pieces = F.zip_with(starts, ends, lambda start, end: wide.substr(4 * start + 1, 4 * (end - start)))
+        return F.transform(pieces, lambda piece: F.decode(F.concat(byte_order_mark, piece), "UTF-32"))
+
+    encoded_once = F.array(F.encode(text, "UTF-32"))
+    return F.when(spans.isNull(), text).otherwise(F.array_join(F.transform(encoded_once, kept)[0], filler))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> pa.Table:

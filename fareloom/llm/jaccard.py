@@ -51,7 +51,8 @@ class _Join:
 
     def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes link if they share so many shingles, in exact integer arithmetic."""
-        return overlap.cast("long") * self.threshold.denominator >= (size + other_size - overlap) * self.threshold.numerator
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return overlap.cast("long") * denominator >= (size + other_size - overlap) * numerator
 
     def postings(self) -> DataFrame:
         """The inverted lists over prefixes.
@@ -65,20 +66,23 @@ class _Join:
         commonness = F.aggregate("tokens", F.lit(0.0), lambda total, token: total + F.shiftright(token, HASH_BITS))
         measured = self.sets.withColumns({"typical": commonness / F.col("size"), "shared": F.size("tokens")})
         listed = measured.select("doc_id", "size", "typical", "shared", F.posexplode(prefix).alias("place", "token"))
-        return listed.select("token", "doc_id", "size", "typical", (F.col("shared") - F.col("place") + 1).alias("at_most"))
+        at_most = F.col("shared") - F.col("place") + 1
+        return listed.select("token", "doc_id", "size", "typical", at_most.alias("at_most"))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Those pairs ``a``, ``b`` that link, with their ``similarity``."""
         left, right = self.sets.toDF("a", "size", "tokens"), self.sets.toDF("b", "other_size", "other_tokens")
-        overlap, size, other_size = F.size(F.array_intersect("tokens", "other_tokens")), F.col("size"), F.col("other_size")
+        overlap = F.size(F.array_intersect("tokens", "other_tokens"))
+        size, other_size = F.col("size"), F.col("other_size")
         linked = pairs.join(left, "a").join(right, "b").where(self.suffices(overlap, size, other_size))
         return linked.select("a", "b", (overlap / (size + other_size - overlap)).alias("similarity"))
 
     def crowd_links(self) -> DataFrame:
         """Links from each set ``a`` on a crowded list to the most typical set ``b`` of its crowded lists."""
-        totals = {"length": F.count("*"), "centre": F.max(F.struct("typical", "doc_id"))}
         postings = self.postings()
-        crowded = materialize(postings.groupBy("token").agg(*(c.alias(n) for n, c in totals.items())).where(F.col("length") > _CROWD))
+        centre = F.max(F.struct("typical", "doc_id")).alias("centre")
+        lists = postings.groupBy("token").agg(F.count("*").alias("length"), centre)
+        crowded = materialize(lists.where(F.col("length") > _CROWD))
         chosen = postings.join(crowded, "token").groupBy("doc_id").agg(F.max("centre")["doc_id"]).toDF("a", "b")
         return materialize(self.verify(chosen.where("a != b")))
 
@@ -87,19 +91,8 @@ class _Join:
         prefixes = materialize(self._useful_prefixes(postings))
         heavy = F.size("prefix") > size_boundary(prefixes)
         entries = prefixes.select("*", heavy.alias("heavy"), F.posexplode("prefix").alias("place", "entry"))
-        later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
-        subsets = F.transform(later, lambda entry: F.struct(entry["token"].alias("second"), entry["at_most"].alias("at_most")))
-
-        def on(*lists: int) -> Column:
-            names = (F.lit(name).cast("long").alias("second") for name in lists)
-            return F.array(*(F.struct(name, F.col("entry.at_most")) for name in names))
-
-        def keyed(rows: DataFrame, name: str, if_heavy: Column, if_light: Column) -> DataFrame:
-            keys = rows.select("*", F.inline(F.when(F.col("heavy"), if_heavy).otherwise(F.concat(if_light, subsets))))
-            return keys.select("entry.token", "second", F.struct("doc_id", "size", "cluster", "entry.settled", "at_most").alias(name))
-
-        probes = keyed(entries.where(~F.col("entry.settled")), "probe", on(_ALL_SETS), on(_HEAVY_SETS))
-        listed = keyed(entries, "listed", on(_ALL_SETS, _HEAVY_SETS), on(_ALL_SETS))
+        probes = _keyed(entries.where("NOT entry.settled"), "probe", if_heavy=[_ALL_SETS], if_light=[_HEAVY_SETS])
+        listed = _keyed(entries, "listed", if_heavy=[_ALL_SETS, _HEAVY_SETS], if_light=[_ALL_SETS])
         probe, other = F.col("probe"), F.col("listed")
         met = spread_join(probes, listed, ["token", "second"]).where(
             (probe["cluster"] != other["cluster"])
@@ -117,7 +110,9 @@ class _Join:
         """
         clusters = postings.groupBy("token", "cluster").agg(F.count("*").alias("sets"), F.min("size").alias("smallest"))
         lists = clusters.groupBy("token").agg(
-            F.sum("sets").alias("length"), F.min("smallest").alias("smallest"), F.max(F.struct("sets", "cluster")).alias("main")
+            F.sum("sets").alias("length"),
+            F.min("smallest").alias("smallest"),
+            F.max(F.struct("sets", "cluster")).alias("main"),
         )
         mixed = postings.join(lists.where("length > main.sets"), "token")
         useful = mixed.where(self.suffices(F.col("at_most"), F.col("size"), F.col("smallest")))
@@ -129,6 +124,22 @@ class _Join:
         return prefixes.where(F.size("prefix") >= 2)
 
 
+def _keyed(entries: DataFrame, side: str, if_heavy: list[int], if_light: list[int]) -> DataFrame:
+    """The keys under which prefix tokens are joined: the named lists and, in a light set, each later token."""
+
+    def key(second: Column, entry: Column) -> Column:
+        return F.struct(second.cast("long").alias("second"), entry["at_most"].alias("at_most"))
+
+    def on(lists: list[int]) -> Column:
+        return F.array(*(key(F.lit(name), F.col("entry")) for name in lists))
+
+    later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
+    subsets = F.transform(later, lambda entry: key(entry["token"], entry))
+    keys = F.when(F.col("heavy"), on(if_heavy)).otherwise(F.concat(on(if_light), subsets))
+    holder = F.struct("doc_id", "size", "cluster", "entry.settled", "at_most")
+    return entries.select("*", F.inline(keys)).select("entry.token", "second", holder.alias(side))
+
+
 def size_boundary(prefixes: DataFrame) -> int:
     """The power of two up to which a ``prefix`` counts as light, such that subsets and scans cost least in all."""
     length = F.size("prefix").cast("double")

@@ -172,7 +172,9 @@ class VoteModel:
         """Add ``base_failed``, ``kept``, the posterior ``probability`` of being good, and the rules' ``objections``."""
         votes = [rule.vote() for rule in self.rules]
         weights = (F.get(F.lit(row), vote) for row, vote in zip(self.vote_weights.tolist(), votes))
-        objections = F.array_compact(F.array(*(F.when(vote == BAD, rule.name) for rule, vote in zip(self.rules, votes))))
+        objections = F.array_compact(
+            F.array(*(F.when(vote == BAD, rule.name) for rule, vote in zip(self.rules, votes)))
+        )
         posterior = 1 / (1 + F.exp(-sum(weights, F.lit(self.prior_log_odds))))
         probability = F.when(F.size(objections) == 0, 1.0).otherwise(posterior)
         kept = ~_base_failed() & (probability >= min_probability)

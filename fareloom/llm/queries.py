@@ -16,8 +16,12 @@ RANKS = "byte_bpe_50k.tiktoken"
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every text without the passages of 50 words that are like an earlier document's, and what was removed."""
     cleaned = passages.remove_repeated_passages(read_table(spark, folder).select("doc_id", "text"))
-    removed = F.aggregate("removed_passages", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    listed = F.transform("removed_passages", lambda span: F.concat_ws(":", span["source_id"], span["start"], span["end"]))
+    removed = F.aggregate(
+        "removed_passages", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    listed = F.transform(
+        "removed_passages", lambda span: F.concat_ws(":", span["source_id"], span["start"], span["end"])
+    )
     return cleaned.select(
         "doc_id",
         "text",
@@ -50,7 +54,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out)).score(docs)
     spans = F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"])), ",")
     predicted = (F.col("score") >= 0.7).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), spans.alias("spans"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), spans.alias("spans")
+    )
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from fareloom.llm.words import NOT_PUNCTUATION, Words
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # Punctuation beyond ASCII that clings to words.
-_MARKS = "«»‹›‘’‚“”„¡¿…–— "
+_MARKS = "«»‹›‘’‚“”„¡¿…–—\u00a0"
 
 # A feature marks toxic words if toxic texts have it this many times as often as others, beyond doubt.
 _CUE_RATIO = 6.0
@@ -40,7 +40,8 @@ def _chain(words: Words) -> np.ndarray:
 def _without_copies(sample: pa.Table) -> pa.Table:
     """One text per min-hash, so that the harmless words of a much copied toxic text do not look toxic."""
     shingles, bounds = Words.of(sample["text"]).shingles(5)
-    return sample.take(np.unique(np.minimum.reduceat(np.append(shingles, ~np.uint64(0)), bounds[:-1]), return_index=True)[1])
+    least = np.minimum.reduceat(np.append(shingles, ~np.uint64(0)), bounds[:-1])
+    return sample.take(np.unique(least, return_index=True)[1])
 
 
 def _cue_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
@@ -55,10 +56,11 @@ def _cue_words(words: Words, toxic_texts: np.ndarray) -> np.ndarray:
     toxic, clean = (np.bincount(each >> 32, minlength=len(words.vocabulary)) for each in distinct)
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     cues = np.zeros(len(words.vocabulary), bool)
-    for is_stem, form in enumerate(_forms(words)):
+    spellings, *stems = _forms(words)
+    for form in (spellings, *stems):
         groups = form.dictionary_encode().indices.to_numpy()
         hits, others = np.bincount(groups, toxic), np.bincount(groups, clean)
-        if is_stem:
+        if form is not spellings:
             np.minimum.at(hits, groups, hits[groups] - toxic)
         evidence = sum(
             seen * np.log(np.maximum(seen, 1) / (chance * np.maximum(hits + others, 1)))
@@ -119,7 +121,8 @@ class _Tagger:
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is toxic, given its whole text."""
         chain = _chain(words)
-        inside, _ = crf.forward_backward(crf.token_scores(self.features.of(words), chain, self.weights), self.transitions)
+        scores = crf.token_scores(self.features.of(words), chain, self.weights)
+        inside, _ = crf.forward_backward(scores, self.transitions)
         return inside[chain >= 0]
 
 
@@ -139,7 +142,7 @@ class ToxicityModel:
         max_rows: int = 4000,
         max_chars: int = 3_000_000,
     ) -> "ToxicityModel":
-        """Learn from ``labels`` with ``doc_id`` and ``toxic``: per class, at most ``max_rows`` texts of ``max_chars`` in all.
+        """Learn from ``toxic`` in ``labels``: per class, at most ``max_rows`` texts of ``max_chars`` in all.
 
         Tokens are labelled first. In a toxic text, those are toxic that are in ``lexicon`` or whose spelling
         or stem is typical of toxic texts; all others are clean. Null labels are ignored, and a document

@@ -12,9 +12,9 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "One two three",
+    "One\u00a0two\u2003three",
     "\n\nline\r\n\r\n  indented\n",
-    "😀 naïve 𝔘nicode é 中文 \x00 \x1c\x85 İß",
+    "😀 naïve 𝔘nicode e\u0301 中文 \x00 \x1c\x85 İß",
     "it's  they'll   <|endoftext|> 12,345.67 ...!!!",
     "z" * 5000,
     "ha " * 3000,

@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
 def _similarity(left, right):
     ours, theirs = (
-        Counter({word: 1 + math.log(count) for word, count in Counter(text.lower().split()).items()}) for text in (left, right)
+        Counter({word: 1 + math.log(count) for word, count in Counter(text.lower().split()).items()})
+        for text in (left, right)
     )
     return (ours & theirs).total() / (ours | theirs).total()
 
@@ -29,7 +30,9 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
 
 def test_a_fingerprint_depends_on_its_text_alone(spark):
     texts = ODD_TEXTS + [prose(seed, 50) for seed in range(20)]
-    together, apart = ([row.fingerprint for row in by_id(with_fingerprint(documents(spark, texts, parts)))] for parts in (1, 30))
+    together, apart = (
+        [row.fingerprint for row in by_id(with_fingerprint(documents(spark, texts, parts)))] for parts in (1, 30)
+    )
     assert together == apart and {len(each) for each in together} == {256}
     assert together[:3] == ["0" * 256] * 3 and len(set(together)) == len(texts) - 2
 

@@ -63,7 +63,9 @@ def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
-    texts = [" ".join(f"{prefix}{n}" for n in range(size)) for prefix, size in [("a", 20), ("a", 17), ("b", 20), ("b", 16)]]
+    texts = [
+        " ".join(f"{prefix}{n}" for n in range(size)) for prefix, size in [("a", 20), ("a", 17), ("b", 20), ("b", 16)]
+    ]
     kept = jaccard.drop_near_duplicates(documents(spark, texts), shingle_words=1, threshold=0.85)
     assert [row.doc_id for row in by_id(kept)] == [0, 2, 3]
 

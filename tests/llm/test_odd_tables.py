@@ -14,8 +14,16 @@ from fareloom.llm.toxicity import ToxicityModel
 from fareloom.sources.scratch import materialize
 from tests.llm.corpora import prose, table
 
-ROWS = [(1, prose(1, 80)), (1, prose(1, 80)), (2, "a"), (2, prose(2, 80)), (None, prose(3, 80)), (-4, None), (2**62, prose(5, 80))]
-CLASHING = "doc rest start end size key salt count lines spans removed signals n_words kept score ids shard a.b _row".split()
+ROWS = [
+    (1, prose(1, 80)),
+    (1, prose(1, 80)),
+    (2, "a"),
+    (2, prose(2, 80)),
+    (None, prose(3, 80)),
+    (-4, None),
+    (2**62, prose(5, 80)),
+]
+CLASHING = "doc rest start end size key salt count lines spans removed signals n_words kept ids part a.b _row".split()
 
 EVERY_ROW = [doc_id for doc_id, _ in ROWS]
 EVERY_ID = [1, 2, -4, 2**62]
@@ -32,7 +40,11 @@ OPERATORS = {
     "lines": (lines.remove_repeated_lines, EVERY_ID, True),
     "packing": (lambda docs: packing.pack_documents(docs, tokenizer_file(queries.TOKENIZER), 4096), EVERY_ID, False),
     "jaccard": (jaccard.near_duplicate_groups, EVERY_ID, False),
-    "toxicity": (lambda docs: ToxicityModel.fit(docs, docs.withColumn("toxic", F.col("doc_id") % 2)).score(docs), EVERY_ROW, False),
+    "toxicity": (
+        lambda docs: ToxicityModel.fit(docs, docs.withColumn("toxic", F.col("doc_id") % 2)).score(docs),
+        EVERY_ROW,
+        False,
+    ),
     "bpe": (lambda docs: bpe.encode(docs, tokenizer_file(queries.RANKS)), EVERY_ROW, False),
     "secrets": (secrets.find_secrets, EVERY_ID, False),
     "fingerprints": (with_fingerprint, EVERY_ROW, True),
@@ -51,7 +63,11 @@ def odd_docs(spark):
     # The last text is deliberately corrupted for the test: it ends in a byte that is not UTF-8.
     text = F.when(F.col("doc_id") == 2**62, F.concat("text", F.lit(b"\xff").cast("string"))).otherwise(F.col("text"))
     lang = F.when(F.col("doc_id") == 1, "en")
-    return materialize(table(spark, ROWS).select("doc_id", text.alias("text"), lang.alias("lang"), *(F.lit(name).alias(name) for name in CLASHING)))
+    return materialize(
+        table(spark, ROWS).select(
+            "doc_id", text.alias("text"), lang.alias("lang"), *(F.lit(name).alias(name) for name in CLASHING)
+        )
+    )
 
 
 @pytest.fixture(scope="module")

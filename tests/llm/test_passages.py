@@ -31,7 +31,11 @@ def _exact_repeats(texts):
     for number, text in enumerate(texts):
         matches = list(re.finditer(r"[^\x20\x09-\x0D]+", text or ""))
         spelled = [match[0] for match in matches]
-        repeated = (at for at in range(len(matches) - 49) if first_seen.setdefault(hash(tuple(spelled[at : at + 50])), number) < number)
+        repeated = (
+            at
+            for at in range(len(matches) - 49)
+            if first_seen.setdefault(hash(tuple(spelled[at : at + 50])), number) < number
+        )
         found.append([(matches[at].start(), matches[at + 49].end()) for at in repeated])
     return found
 
@@ -56,7 +60,9 @@ def test_the_sample_corpus_loses_every_exact_repeat_and_only_text_seen_before(sp
 
 def test_a_passage_is_cut_from_later_documents_only_and_a_shorter_one_stays(spark):
     passage, short = prose("passage", 50), prose("short", 49)
-    texts = [f"{prose(0, 70)} {passage} {short}", f"😀 é\n{passage}\nend", f"x {short} y", f"{prose(3, 60)} " * 2, *ODD_TEXTS]
+    texts = [
+        f"{prose(0, 70)} {passage} {short}", f"😀 é\n{passage}\nend", f"x {short} y", f"{prose(3, 60)} " * 2, *ODD_TEXTS
+    ]
     rows = by_id(remove_repeated_passages(documents(spark, texts)))
     assert [row.text for row in rows] == [texts[0], "😀 é\n\nend", *texts[2:]]
     assert [tuple(span) for row in rows for span in row.removed_passages] == [(4, 4 + len(passage), 0)]
@@ -67,7 +73,9 @@ def test_near_repeats_are_found_though_no_fifty_words_are_equal(spark):
     for seed in range(60):
         passage = words(f"passage {seed}", 80)
         changed = passage[:40] + [["other"], [], ["one", passage[40]]][seed % 3] + passage[41:]
-        texts += [" ".join(words(f"a{seed}", 90) + passage), " ".join(words(f"b{seed}", 30) + changed + words(f"c{seed}", 30))]
+        texts += [
+            " ".join(words(f"a{seed}", 90) + passage), " ".join(words(f"b{seed}", 30) + changed + words(f"c{seed}", 30))
+        ]
     found = find_repeated_passages(documents(spark, texts)).collect()
     assert all(row.doc_id == row.source_id + 1 for row in found)
     assert len(found) >= 59
@@ -87,7 +95,9 @@ def test_a_repeat_is_found_when_earlier_documents_hold_all_its_shingles_in_short
 def test_a_passage_in_hundreds_of_documents_stays_in_the_first(spark):
     passage = prose("shared", 60)
     found = by_id(find_repeated_passages(documents(spark, [f"start{n} {passage} end{n}" for n in range(400)])))
-    assert [(row.doc_id, row.end - row.start, row.source_id) for row in found] == [(n, len(passage), 0) for n in range(1, 400)]
+    assert [(row.doc_id, row.end - row.start, row.source_id) for row in found] == [
+        (n, len(passage), 0) for n in range(1, 400)
+    ]
 
 
 def test_impossible_rules_are_refused():

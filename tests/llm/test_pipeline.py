@@ -22,9 +22,14 @@ def test_junk_repeats_and_secrets_are_gone_from_what_is_packed(spark, tmp_path):
         "buy now " * 100,
         None,
     ]
-    documents(spark, texts).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, texts).withColumn("n_chars", F.length("text").cast("long")).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     pieces = sorted(bpe.decode(corpus_pipeline.run(spark, str(tmp_path)), tokenizer_file(queries.RANKS)).collect())
-    packed = {doc_id: b"".join(piece.decoded for piece in own)[:-1].decode() for doc_id, own in groupby(pieces, lambda piece: piece.doc_id)}
+    packed = {
+        doc_id: b"".join(piece.decoded for piece in own)[:-1].decode()
+        for doc_id, own in groupby(pieces, lambda piece: piece.doc_id)
+    }
     assert packed == {0: texts[0], 1: prose(1, 900), 4: f"{prose(4, 100)} [REDACTED] end"}
 
 

@@ -25,7 +25,7 @@ def _counts(text):
 
 
 def test_counts_match_plain_python(spark):
-    bits = ["a", "A", "é", "😀#", "<>", " ", " ", " ", "\n", "\r\n", " ", "\x0c"]
+    bits = ["a", "A", "é", "😀#", "<>", " ", " ", " ", "\n", "\r\n", "\u00a0", "\x0c"]
     texts = ODD_TEXTS + ["".join(random.Random(seed).choices(bits, k=seed % 300)) for seed in range(900)]
     rows = by_id(assess_quality(documents(spark, texts)))
     assert [[row[name] for name in COUNTS] for row in rows] == list(map(_counts, texts))
@@ -35,14 +35,20 @@ def test_verdicts_on_the_sample_corpus_agree_with_its_labels(spark, sample_store
     rows = by_id(queries.quality_verdicts(spark, sample_store))
     assert [[row[name] for name in COUNTS] for row in rows] == list(map(_counts, sample_texts))
     assert not any(row.kept for row in rows if row.base_failed)
-    judged = [row.kept == sample_labels[row.doc_id]["quality"] for row in rows if row.doc_id in sample_labels and not row.base_failed]
+    judged = [
+        row.kept == sample_labels[row.doc_id]["quality"]
+        for row in rows
+        if row.doc_id in sample_labels and not row.base_failed
+    ]
     assert sum(judged) >= 0.95 * len(judged)
 
 
 def test_accuracies_are_recovered_without_labels_and_an_unreliable_rule_is_outvoted(spark):
     chance, accuracies = random.Random(0), {"a": 0.97, "b": 0.9, "c": 0.85, "d": 0.6}
     truths = [chance.random() < 0.75 for _ in range(6000)]
-    rows = [(100, 0, *(int((chance.random() < accuracy) == good) for accuracy in accuracies.values())) for good in truths]
+    rows = [
+        (100, 0, *(int((chance.random() < accuracy) == good) for accuracy in accuracies.values())) for good in truths
+    ]
     signals = spark.createDataFrame(rows, ["n_words", "n_repeat_words", *accuracies])
     model = VoteModel.fit(signals, [Rule(name, name, good=1, bad=0) for name in accuracies])
     assert model.accuracies == pytest.approx(accuracies, abs=0.02) and model.good_share == pytest.approx(0.75, abs=0.02)

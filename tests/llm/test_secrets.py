@@ -11,27 +11,60 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents
 ACCESS, KEY, HEX = "AKIA" + "MADEUP12" * 2, "MadeUp/Key" * 4, "0a1b" * 8
 
 _STRONG = [
-    ("assign", re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 2, 8),
+    (
+        "assign",
+        re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
+        2,
+        8,
+    ),
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile("[0-9a-f]+"), 0, 32),
 ]
 
 
 def _strong(text):
-    matches = ((kind, match, len(match[group]) >= least) for kind, pattern, group, least in _STRONG for match in pattern.finditer(text or ""))
+    matches = (
+        (kind, match, len(match[group]) >= least)
+        for kind, pattern, group, least in _STRONG
+        for match in pattern.finditer(text or "")
+    )
     return sorted(((kind, *match.span()) for kind, match, counts in matches if counts), key=lambda found: found[1])
 
 
 def _found(spark, texts):
     rows = by_id(find_secrets(documents(spark, texts)))
-    return [[(each.kind, text[each.start : each.end]) for each in row.findings] for row, text in zip(rows, texts, strict=True)]
+    return [
+        [(each.kind, text[each.start : each.end]) for each in row.findings]
+        for row, text in zip(rows, texts, strict=True)
+    ]
 
 
 def test_strong_findings_match_pythons_regular_expressions(spark):
-    bits = ["token", "PassWord", "api_key", "ſecret", "=", " = ", ":", '"', " ", "\n", "\n\n", "😀", "é", "abc", "AKIA", ACCESS, HEX, HEX[1:]]
+    bits = [
+        "token",
+        "PassWord",
+        "api_key",
+        "ſecret",
+        "=",
+        " = ",
+        ":",
+        '"',
+        " ",
+        "\n",
+        "\n\n",
+        "😀",
+        "é",
+        "abc",
+        "AKIA",
+        ACCESS,
+        HEX,
+        HEX[1:],
+    ]
     texts = ODD_TEXTS + ["".join(random.Random(seed).choices(bits, k=seed % 30)) for seed in range(1500)]
     rows = by_id(find_secrets(documents(spark, texts)))
-    assert [[(each.kind, each.start, each.end) for each in row.findings if each.strong] for row in rows] == list(map(_strong, texts))
+    assert [
+        [(each.kind, each.start, each.end) for each in row.findings if each.strong] for row in rows
+    ] == list(map(_strong, texts))
 
 
 def test_the_sample_corpus_has_the_right_counts_and_digests(spark, sample_store, sample_texts):
@@ -61,10 +94,18 @@ def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
 
 
 def test_a_dump_of_thousands_of_credentials_is_reported_whole(spark):
-    assert _found(spark, ["user=ann pwd=abcd\n" * 5000]) == [[("account", "user=ann"), ("passphrase", "pwd=abcd")] * 5000]
+    assert _found(spark, ["user=ann pwd=abcd\n" * 5000]) == [
+        [("account", "user=ann"), ("passphrase", "pwd=abcd")] * 5000
+    ]
 
 
 def test_redaction_merges_overlapping_findings_and_leaves_other_texts_alone(spark):
     texts = [f'é😀 token = "{HEX}" and {ACCESS}', "user=ann pwd=abcd", *ODD_TEXTS]
     wanted = ['é😀 [REDACTED]" and [REDACTED]', "[REDACTED] [REDACTED]", *ODD_TEXTS]
     assert [row.text for row in by_id(redact_secrets(documents(spark, texts)))] == wanted
+
+
+def test_a_long_text_with_very_many_findings_is_redacted_in_one_pass(spark):
+    line = "\ufeffé😀 " + "and so on " * 10
+    [row] = redact_secrets(documents(spark, [f"{line}{ACCESS}" * 30_000])).collect()
+    assert row.text == f"{line}[REDACTED]" * 30_000

@@ -15,7 +15,7 @@ from fareloom.llm.fragments import ID_TYPE, SPLIT_PATTERN, tokenizer_file
 from fareloom.llm.packing import assemble_sequences, pack_documents
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
-_BITS = [*"abst'19.,-!_é中😀\n\t\r\x0b\x1c\x85  ́²", " ", " ", " ", "ll", "re", "the", "aa"]
+_BITS = [*"abst'19.,-!_é中😀\n\t\r\x0b\x1c\x85\u00a0\u2028\u0301²", " ", " ", " ", "ll", "re", "the", "aa"]
 JUMBLES = ["".join(random.Random(seed).choices(_BITS, k=seed % 40)) for seed in range(3000)]
 
 
@@ -24,7 +24,9 @@ def _packed(ids):
 
 
 def _tiktoken(name, pattern=SPLIT_PATTERN):
-    return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=bpe.read_ranks(tokenizer_file(name)), special_tokens={})
+    return tiktoken.Encoding(
+        name, pat_str=pattern, mergeable_ranks=bpe.read_ranks(tokenizer_file(name)), special_tokens={}
+    )
 
 
 def _document_ids(texts, name=queries.TOKENIZER):
@@ -48,7 +50,9 @@ def test_the_round_trip_of_the_sample_corpus_has_the_right_digests(spark, sample
     encoding = _tiktoken(queries.RANKS)
     for row, text in zip(by_id(queries.bpe_round_trip(spark, sample_store)), sample_texts, strict=True):
         ids = encoding.encode_ordinary(text)
-        assert row[1:] == (len(ids), hashlib.sha256(_packed(ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        assert row[1:] == (
+            len(ids), hashlib.sha256(_packed(ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+        )
 
 
 def test_decoding_an_unknown_id_fails(spark):
@@ -66,7 +70,10 @@ def _assert_tiles(pieces, ids_of, length):
     assert list(covered.values()) == list(map(len, ids_of))
     position = 0
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        assert (piece.sequence_id, piece.offset) == divmod(position, length) and 0 < piece.length <= length - piece.offset
+        assert (
+            (piece.sequence_id, piece.offset) == divmod(position, length)
+            and 0 < piece.length <= length - piece.offset
+        )
         position += piece.length
 
 
@@ -80,7 +87,9 @@ def test_the_sample_corpus_is_packed_without_gaps(spark, sample_store, sample_te
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_pieces_from_many_shards_join_up_to_the_ids_of_each_text(spark, name):
     texts = ODD_TEXTS + JUMBLES
-    pieces, ids_of = pack_documents(documents(spark, texts, 7), tokenizer_file(name), 16).collect(), _document_ids(texts, name)
+    pieces, ids_of = pack_documents(
+        documents(spark, texts, 7), tokenizer_file(name), 16
+    ).collect(), _document_ids(texts, name)
     _assert_tiles(pieces, ids_of, 16)
     joined = [b"".join(piece.ids for piece in own) for _, own in groupby(sorted(pieces), lambda piece: piece.doc_id)]
     assert joined == list(map(_packed, ids_of))
@@ -92,5 +101,7 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark,
     texts += [None] * ((left_over - len(_document_ids(texts)[0])) % 10)
     pieces = pack_documents(documents(spark, texts, 1), tokenizer_file(queries.TOKENIZER), 10)
     sequences = sorted(assemble_sequences(pieces, 10, pad_id=7).collect())
-    assert b"".join(each.ids for each in sequences) == _packed(sum(_document_ids(texts), []) + [7] * (padded_to - left_over))
+    assert b"".join(each.ids for each in sequences) == _packed(
+        sum(_document_ids(texts), []) + [7] * (padded_to - left_over)
+    )
     assert all(sum(piece.length for piece in each.boundaries) == each.n_tokens for each in sequences)

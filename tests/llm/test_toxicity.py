@@ -17,7 +17,9 @@ def test_marginals_equal_the_sums_over_all_taggings(seed):
     scores, transitions = chance.normal(0, 3, 12), chance.normal(0, 2, (2, 2))
     scores[[0, 5, -1]] = -np.inf
     taggings = np.array(list(product((0, 1), repeat=len(scores))))
-    weights = np.exp(np.where(taggings, scores, 0).sum(axis=1) + transitions[taggings[:, :-1], taggings[:, 1:]].sum(axis=1))
+    weights = np.exp(
+        np.where(taggings, scores, 0).sum(axis=1) + transitions[taggings[:, :-1], taggings[:, 1:]].sum(axis=1)
+    )
     inside, both = crf.forward_backward(scores, transitions)
     assert inside == pytest.approx(weights @ taggings / weights.sum(), abs=1e-9)
     assert both == pytest.approx(weights @ (taggings[:, :-1] * taggings[:, 1:]) / weights.sum(), abs=1e-9)
@@ -39,7 +41,9 @@ def _insulting(seed):
 
 def test_unseen_endings_of_a_toxic_stem_are_tagged_with_their_offsets(spark):
     texts = [_insulting(seed) if seed % 5 == 0 else prose(seed, 100) for seed in range(200)]
-    labels = spark.createDataFrame([(seed, int(seed % 5 == 0)) for seed in range(200)] + [(1, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [(seed, int(seed % 5 == 0)) for seed in range(200)] + [(1, None)], "doc_id long, toxic int"
+    )
     model = ToxicityModel.fit(documents(spark, texts), labels)
     unseen = "😀 ñi ba, “Groxzzz” de fi groxqq groxyy! go"
     toxic, *clean = by_id(model.score(documents(spark, [unseen, prose("long", 50_000), *ODD_TEXTS])))
@@ -50,7 +54,10 @@ def test_unseen_endings_of_a_toxic_stem_are_tagged_with_their_offsets(spark):
 def test_a_lexicon_labels_words_that_are_too_rare_to_stand_out(spark):
     docs = documents(spark, [f"{prose(0, 40)} zork", f"zork {prose(1, 40)}", prose(2, 40)])
     labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0)], "doc_id long, toxic int")
-    tagged = [[len(row.spans) for row in by_id(ToxicityModel.fit(docs, labels, known).score(docs))] for known in ([], ["Zork"])]
+    tagged = [
+        [len(row.spans) for row in by_id(ToxicityModel.fit(docs, labels, known).score(docs))]
+        for known in ([], ["Zork"])
+    ]
     assert tagged == [[0, 0, 0], [1, 1, 0]]
 
 
@@ -64,6 +71,10 @@ def test_held_out_sample_documents_are_told_apart(spark, sample_store, sample_la
     rows = by_id(queries.toxicity_scores(spark, sample_store))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
-    judged = [(sample_labels[row.doc_id]["toxic"], row.predicted) for row in rows if row.held_out and row.doc_id in sample_labels]
+    judged = [
+        (sample_labels[row.doc_id]["toxic"], row.predicted)
+        for row in rows
+        if row.held_out and row.doc_id in sample_labels
+    ]
     caught = judged.count((1, 1))
     assert caught >= 0.75 * (caught + judged.count((1, 0))) and caught >= 0.9 * (caught + judged.count((0, 1)))

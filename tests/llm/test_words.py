@@ -13,7 +13,7 @@ from fareloom.llm.corpus import training_sample
 from fareloom.llm.words import Words
 from tests.llm.corpora import documents, prose
 
-TEXTS = st.lists(st.none() | st.text("ab é😀\n\t\x1c ", max_size=20), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab é😀\n\t\x1c\u00a0", max_size=20), max_size=6)
 
 
 def _split(text):
@@ -35,7 +35,9 @@ def test_words_and_their_offsets_match_a_regular_expression(texts):
 def test_shingles_are_equal_exactly_when_their_words_are(texts, width):
     hashes, bounds = Words.of(pa.array(texts, pa.string())).shingles(width)
     split = [tuple(match[0] for match in _split(text)) for text in texts]
-    runs = [[words[at : at + width] for at in range(max(len(words) - width + 1, 1))] if words else [] for words in split]
+    runs = [
+        [words[at : at + width] for at in range(max(len(words) - width + 1, 1))] if words else [] for words in split
+    ]
     assert np.diff(bounds).tolist() == list(map(len, runs))
     flat = [run for each in runs for run in each]
     assert len(set(flat)) == len(set(hashes)) == len(set(zip(flat, hashes)))
