@@ -12,14 +12,27 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import bounds_of, find, from_binary, from_lists, ranges, row_sums, run_bounds, to_binary, to_lists
+from fareloom.llm.arrays import (
+    bounds_of,
+    find,
+    from_binary,
+    from_lists,
+    ranges,
+    row_sums,
+    run_bounds,
+    to_binary,
+    to_lists,
+)
 from fareloom.llm.batches import bound_batches, map_batches
 from fareloom.llm.corpus import ids_and_texts
-from fareloom.llm.fragments import ID_TYPE, SHARD_BYTES, SPLIT_PATTERN, encode_by_fragments
+from fareloom.llm.fragments import ID_TYPE, SPLIT_PATTERN, encode_by_fragments
 
 # Marks the gap between two words, and a position whose token has merged into its left neighbour.
 _NO_TOKEN = -1
 
+# Merges are replayed over the words of this much text at a time, which takes some thirty times the memory.
+_SHARD_BYTES = 5 << 20
+
 _POSITIONS_PER_STEP = 1 << 18
 _STRINGS_PER_STEP = 1 << 14
 
@@ -157,7 +170,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
         ids = encode_by_fragments(shard["text"], lambda strings: _encode_strings(merges, pattern, strings), cut)
         return [shard["doc_id"], ids]
 
-    return map_batches(ids_and_texts(docs), encode_shard, "doc_id long, ids binary", SHARD_BYTES)
+    return map_batches(ids_and_texts(docs), encode_shard, "doc_id long, ids binary", _SHARD_BYTES)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
