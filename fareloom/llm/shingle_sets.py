@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import find, from_binary, mix, owners, row_sums, run_bounds, to_binary, to_lists, to_records
+from fareloom.llm.arrays import find, from_binary, mix, owners, row_sums, run_bounds, to_lists, to_parcels, to_records
 from fareloom.llm.batches import map_batches
 from fareloom.llm.words import Words
 from fareloom.sources.scratch import materialize
@@ -21,6 +21,7 @@ from fareloom.sources.scratch import materialize
 HASH_BITS = 57
 
 _SHINGLES_PER_BUCKET = 1_000_000
+_PARCELS = "bucket long, doc_ids binary, values binary"
 
 # A shingle is hot if this many documents of one batch have it. Only the hottest are listed; any
 # others are counted like all the rest.
@@ -56,8 +57,15 @@ def _summaries(docs: DataFrame, width: int) -> DataFrame:
     return materialize(map_batches(docs, summarize, schema))
 
 
+def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
+    return [from_binary(parcels[column], np.int64)[0] for column in ("doc_ids", "values")]
+
+
 def _shared_tokens(docs: DataFrame, width: int, buckets: int, hot: pa.Table) -> DataFrame:
-    """Count shingles bucket by bucket. A hot one has its count already, so it is spread by document instead."""
+    """Deal shingles to buckets, count them there, and deal the shared ones back to their documents.
+
+    A hot shingle has its count already, so it goes to its document's bucket, and no bucket overflows.
+    """
     hot_shingles, hot_counts = hot["shingle"].to_numpy(), hot["documents"].to_numpy()
 
     def deal(batch: pa.RecordBatch) -> list:
@@ -65,25 +73,27 @@ def _shared_tokens(docs: DataFrame, width: int, buckets: int, hot: pa.Table) ->
         doc_ids, lots = batch["doc_id"].to_numpy()[owners(bounds)], hashes.copy()
         listed, _ = find(hot_shingles, hashes.view(np.int64))
         lots[listed] = mix(doc_ids[listed])
-        homes = (lots % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(homes, kind="stable")
-        cuts = run_bounds(homes[order])
-        return [homes[order[cuts[:-1]]], to_binary(doc_ids[order], cuts), to_binary(hashes[order], cuts)]
+        return to_parcels(lots, buckets, doc_ids, hashes)
 
-    def count(bucket: pa.Table) -> pa.Table:
-        doc_ids, hashes = from_binary(bucket["doc_ids"], np.int64)[0], from_binary(bucket["hashes"], np.int64)[0]
+    def count(parcels: pa.Table) -> pa.Table:
+        doc_ids, hashes = _unpacked(parcels)
         shingles, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         listed, places = find(hot_shingles, shingles)
         counts[listed] = hot_counts[places]
         tokens = np.log2(counts).astype(np.int64) << HASH_BITS | shingles & (1 << HASH_BITS) - 1
         shared = np.flatnonzero((counts > 1)[which])
-        shared = shared[np.argsort(doc_ids[shared], kind="stable")]
-        cuts = run_bounds(doc_ids[shared])
-        return pa.table({"doc_id": doc_ids[shared[cuts[:-1]]], "tokens": to_lists(tokens[which[shared]], cuts)})
-
-    dealt = map_batches(docs, deal, "bucket long, doc_ids binary, hashes binary")
-    counted = dealt.groupBy("bucket").applyInArrow(count, "doc_id long, tokens array<long>")
-    return counted.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        return pa.table(
+            to_parcels(mix(doc_ids[shared]), buckets, doc_ids[shared], tokens[which[shared]]), schema=parcels.schema
+        )
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        doc_ids, tokens = _unpacked(parcels)
+        order = np.lexsort([tokens, doc_ids])
+        cuts = run_bounds(doc_ids[order])
+        return pa.table({"doc_id": doc_ids[order[cuts[:-1]]], "tokens": to_lists(tokens[order], cuts)})
+
+    counted = map_batches(docs, deal, _PARCELS).groupBy("bucket").applyInArrow(count, _PARCELS)
+    return counted.groupBy("bucket").applyInArrow(gather, "doc_id long, tokens array<long>")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
