@@ -4,8 +4,11 @@ Some patterns are telling on their own. Others, like a user name, an address or
 everywhere, and matter only where they add up to something that one could log in with.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,29 +21,39 @@ SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern for one part of a credential. A match counts if its ``group`` has ``min_length`` characters."""
+    """A pattern for one part of a credential. A match counts if its ``group`` has ``min_length`` characters.
+
+    ``hint`` is a far cheaper pattern that every match contains. Texts without it are not searched.
+    """
 
     kind: str
     role: str
     pattern: str
+    hint: str = ""
     strong: bool = False
     min_length: int = 1
     group: int = 0
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_WORD_START = "(?i)(?<![a-z])"
+_VALUE = r"""[^\s"',;]"""
 _BASE64 = "[A-Za-z0-9+/]"
+_MIXED_CASE = "(?=[^A-Z]{0,39}[A-Z])(?=[^a-z]{0,39}[a-z])"
+_HOST_NAME = "[a-z0-9][a-z0-9.-]++(?!://)(?::[0-9]+)?"
+_ASSIGNMENT = f"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
+_SIGN, _LONG_RUN = "[:=]", f"{_BASE64}{{32}}"
 
 # Findings that start at the same offset are reported in this order.
 DETECTORS = (
-    Detector("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", True, 8, 2),
-    Detector("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", True),
-    Detector("hex", SECRET, r"[0-9a-f]{32,}", True),
-    Detector("passphrase", SECRET, rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret(?:_key)?){_IS}[^\s"',;]{{4,}}"""),
-    Detector("key", SECRET, rf"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64}))(?=[^A-Z]{{0,39}}[A-Z])(?=[^a-z]{{0,39}}[a-z]).{{40}}"),
-    Detector("account", IDENTIFIER, rf"""(?i)(?<![a-z])(?:user(?:_?name)?|login|(?:client|key|account)_?id){_IS}[^\s"',;]+"""),
-    Detector("url", ENDPOINT, r"""(?i)(?<![a-z])[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""),
-    Detector("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}[a-z0-9][a-z0-9.-]++(?!://)(?::[0-9]+)?"),
+    Detector("assign", SECRET, _ASSIGNMENT, _SIGN, strong=True, min_length=8, group=2),
+    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", "AKIA", strong=True),
+    Detector("hex", SECRET, "[0-9a-f]{32,}", _LONG_RUN, strong=True),
+    Detector("passphrase", SECRET, f"{_WORD_START}(?:pass(?:word|wd|phrase)?|pwd|secret){_IS}{_VALUE}{{4,}}", _SIGN),
+    Detector("key", SECRET, f"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64})){_MIXED_CASE}.{{40}}", _LONG_RUN),
+    Detector("account", IDENTIFIER, f"{_WORD_START}(?:user(?:_?name)?|login|(?:client|key)_?id){_IS}{_VALUE}+", _SIGN),
+    Detector("url", ENDPOINT, _WORD_START + r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", _SIGN),
+    Detector("host", ENDPOINT, f"{_WORD_START}(?:host(?:name)?|server|endpoint){_IS}{_HOST_NAME}", _SIGN),
 )
 
 # A blank line ends a scope: parts on either side of it do not belong together.
@@ -54,14 +67,23 @@ def _matches(number: int, detector: Detector) -> Column:
     values = F.regexp_extract_all("text", pattern, detector.group)
     zipped = F.arrays_zip(F.split("text", pattern).alias("gap"), matches.alias("match"), values.alias("value"))
     traits = {"number": number, **{name: getattr(detector, name) for name in ("kind", "role", "strong", "min_length")}}
-    return F.struct(*(F.lit(value).alias(name) for name, value in traits.items()), zipped.alias("matches"))
+    found = F.when(_occurs(detector), zipped).alias("matches")
+    return F.struct(*(F.lit(value).alias(name) for name, value in traits.items()), found)
+
+
+def _occurs(detector: Detector) -> Column:
+    return F.col("text").rlike(detector.hint) & F.col("text").rlike(detector.pattern)
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Every candidate with its offsets and scope. Only a text with a strong match or a secret can have a finding."""
-    needed = "|".join(f"(?:{each.pattern})" for each in detectors if each.strong or each.role == SECRET)
+    by_hint = defaultdict(list)
+    for each in detectors:
+        if each.strong or each.role == SECRET:
+            by_hint[each.hint].append(F.col("text").rlike(each.pattern))
+    is_suspect = reduce(or_, (F.col("text").rlike(hint) & reduce(or_, tests) for hint, tests in by_hint.items()))
     scans = F.array(*(_matches(number, each) for number, each in enumerate([*detectors, _SCOPE_END])))
-    scanned = docs.where(F.col("text").rlike(needed)).select("doc_id", F.inline(scans))
+    scanned = docs.where(is_suspect).select("doc_id", F.inline(scans))
     matches = scanned.select(*scanned.columns[:-1], F.posexplode("matches")).withColumns(
         {name: F.length(F.col("col")[name]) for name in ("gap", "match", "value")}
     )
@@ -118,7 +140,9 @@ def redact_secrets(
     """
     docs = one_row_per_id(docs)
     spans = merge_spans(_findings(docs.select("doc_id", "text"), detectors, reach))
-    per_doc = materialize(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    per_doc = materialize(
+        spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(per_doc, "doc_id", "left")
     redacted = replace_spans(F.col("doc.text"), F.col("spans"), placeholder)
     return joined.select(F.col("doc").withField("text", redacted).alias("doc")).select("doc.*")
