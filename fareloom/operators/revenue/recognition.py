@@ -35,6 +35,12 @@ RECOGNITION_COLUMNS = (
 )
 FACT_COLUMNS = (*_RENEWAL, "billing_period", "recognition_month", *_AMOUNTS, *_CONVERSIONS)
 
+# The columns of staged events that the fact is made from.
+FACT_INPUTS = (
+    *("row_id", "client_code", "subscription_id", "invoice_id", "base_product", "hub", "is_success", "event_ts_utc"),
+    *("currency_native", "amount_native", *RECOGNITION_DATES, "quota_to_date", "billing_period_hint"),
+)
+
 
 def with_tenant(events: DataFrame, clients: DataFrame) -> DataFrame:
     """Add the tenant's settings. An unknown tenant gives nulls; a repeated one repeats the event."""

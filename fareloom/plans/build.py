@@ -91,8 +91,11 @@ def build_warehouse(
     feeds = [feed for subject in subjects for feed in subject.feeds]
     screened = dict(zip(feeds, run_together(spark, [partial(_screen_once, zone, feed) for feed in feeds])))
     staged = {feed: intake.staged_rows(feed, rows) for feed, rows in screened.items()}
-    intake.write_quarantine(warehouse, screened, strict)
-    tables = write_tables(warehouse, staged, subjects)
+    writes = [
+        partial(intake.write_quarantine, warehouse, screened, strict),
+        partial(write_tables, warehouse, staged, subjects),
+    ]
+    _, tables = [write() for write in writes] if strict else run_together(spark, writes)
 
     if database_prefix:
         publishing.publish(warehouse, zone, subjects, database_prefix)

@@ -39,7 +39,7 @@ def booking_price_model(spark: SparkSession, store: str, cutoff: date = inputs.H
 
 def route_demand_forecast(spark: SparkSession, store: str, first_month: date = date(2025, 10, 1)) -> DataFrame:
     """Three months of seats on every route, forecast from what had landed when the first began."""
-    rows = materialize(inputs.standardized(spark, store))
+    rows = materialize(inputs.standardized(spark, store).drop("fare_basis", "currency", "price_total"))
     known = current_segments(rows.where(inputs.landed_before(first_month)))
     return demand.with_actual_seats(demand.forecast_route_demand(known, first_month), current_segments(rows))
 

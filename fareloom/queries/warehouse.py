@@ -2,21 +2,24 @@
 
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.operators.bookings.dimensions import booking_dimension
+from fareloom.operators.bookings.segments import SEGMENT
 from fareloom.operators.catalog.staging import catalog_items, catalog_prices
 from fareloom.operators.frames import union_all
 from fareloom.operators.quality import anomalies, audits, checks
 from fareloom.operators.revenue.fx import monthly_fx_rates
-from fareloom.operators.revenue.recognition import mrr_fact, successful_renewals, with_billing_period
+from fareloom.operators.revenue.recognition import FACT_INPUTS, mrr_fact, successful_renewals, with_billing_period
 from fareloom.plans import intake, publishing
 from fareloom.plans.build import build_warehouse, write_tables
-from fareloom.plans.models import BOOKINGS, REVENUE, STORAGE_COLUMNS, Models
+from fareloom.plans.models import BOOKINGS, REVENUE, STORAGE_COLUMNS
 from fareloom.plans.tenant_export import export_tenant_data
 from fareloom.queries import inputs
+from fareloom.session import run_together
 from fareloom.sources import registry
 from fareloom.sources.feeds import ALL_FEEDS, CATALOGS, FX_QUOTES, RENEWALS, VUELING, WAREHOUSE_FEEDS
 from fareloom.sources.landing import LandingZone
@@ -86,26 +89,31 @@ def feed_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return intake.write_quarantine(Warehouse.temporary(spark), screened).select("feed", "row_id", "reason")
 
 
-def _stored_tables(spark: SparkSession, store: str) -> Models:
-    staged = {feed: inputs.staged(spark, store, feed) for feed in WAREHOUSE_FEEDS}
-    return write_tables(Warehouse.temporary(spark), staged, [BOOKINGS, REVENUE])
-
-
 def warehouse_profile(spark: SparkSession, store: str) -> DataFrame:
     """Store the six tables and describe their columns, types, row counts and nulls."""
-    tables = _stored_tables(spark, store)
+    staged = {feed: inputs.staged(spark, store, feed) for feed in WAREHOUSE_FEEDS}
+    tables = write_tables(Warehouse.temporary(spark), staged, [BOOKINGS, REVENUE])
     return checks.profile_tables({name: rows.drop(*STORAGE_COLUMNS) for name, rows in tables.items()})
 
 
 def warehouse_quality_report(spark: SparkSession, store: str) -> DataFrame:
     """The outcome of every declared assertion on the built models."""
-    tables = _stored_tables(spark, store)
+    asserted = {
+        "stg_bookings": inputs.bookings(spark, store).select(*SEGMENT, "booking_created_at"),
+        "stg_subscription_events": inputs.events(spark, store).select("event_id", "event_name", *FACT_INPUTS),
+        "stg_clients": inputs.clients(spark, store),
+        "stg_fx_rates": inputs.daily_rates(spark, store),
+    }
+    tables = dict(zip(asserted, run_together(spark, [partial(materialize, rows) for rows in asserted.values()])))
+    tables["dim_bookings"] = booking_dimension(tables["stg_bookings"])
+    tables["stg_fx_rates_monthly"] = monthly_fx_rates(tables["stg_fx_rates"])
     return checks.quality_report(tables | REVENUE.views(tables))
 
 
 def quality_null_rows(spark: SparkSession, store: str) -> DataFrame:
     """Every failed not-null assertion on a row-level model, traced to the landed record behind it."""
-    events, rates = materialize(inputs.events(spark, store)), inputs.daily_rates(spark, store)
+    events = materialize(inputs.events(spark, store).select("event_id", *FACT_INPUTS))
+    rates = inputs.daily_rates(spark, store)
     fact = mrr_fact(events, inputs.clients(spark, store), monthly_fx_rates(rates))
     feed_names = {system: feed.name for feed, system in intake.SOURCE_SYSTEMS.items()}
     bookings = inputs.bookings(spark, store).withColumn("feed", F.col("source_system"))
@@ -152,7 +160,8 @@ def fx_coverage_gaps(spark: SparkSession, store: str) -> DataFrame:
 
 def renewal_reconciliation(spark: SparkSession, store: str) -> DataFrame:
     """Every landed renewal line accounted for, by sender and month, from the file to the revenue fact."""
-    screened = materialize(intake.screen(RENEWALS, LandingStore(spark, store).read(RENEWALS)))
+    screened = intake.screen(RENEWALS, LandingStore(spark, store).read(RENEWALS))
+    screened = materialize(screened.select("sender", "landed_at", "reason", "event_id", *FACT_INPUTS))
     return audits.renewal_reconciliation(screened, inputs.clients(spark, store), inputs.monthly_rates(spark, store))
 
 

@@ -122,12 +122,13 @@ class CatalogStaging:
         self.quarantine = warehouse.table(LIVE, f"quarantine_{CATALOGS.name}")
 
     def start(self, archive_files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of archive files."""
-        if self.table.exists():
-            self._publish()
-        return start_stream(
-            intake.screen(CATALOGS, archive_files), self._warehouse, "catalog_staging", self._write, every
-        )
+        """Start on a stream of archive files. Tables and views exist from now on, even if no file arrives."""
+        if not self.table.exists():
+            no_files = archive_files.sparkSession.createDataFrame([], archive_files.schema).limit(0)
+            self._write(intake.screen(CATALOGS, no_files), "created")
+        self._publish()
+        screened = intake.screen(CATALOGS, archive_files)
+        return start_stream(screened, self._warehouse, "catalog_staging", self._write, every)
 
     def _write(self, screened: DataFrame, batch: str) -> None:
         """Versions are added last, so that a reader never finds one without its items and prices."""
