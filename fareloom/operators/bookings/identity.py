@@ -93,18 +93,16 @@ def _misspelt_seats(seats: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _uncontested(people: DataFrame) -> DataFrame:
-    """The rows whose name is not known to have namesakes.
+    """The rows of records for which nothing speaks against linking by name.
 
-    It has if it comes with two membership numbers or passenger types, or if on one day it leaves from
-    two airports under two tickets.
+    A name that comes with two membership numbers or passenger types has namesakes. Records that put one
+    name on two tickets from two airports on one day cannot both be its usual bearer's.
     """
-    by_day = people.groupBy("name", "departure_date").agg(
-        (_varies("ticket_number") & _varies("origin")).alias("clashes")
-    )
-    by_name = people.groupBy("name").agg(
-        (_varies("frequent_flyer_number") | _varies("passenger_type")).alias("clashes")
-    )
-    return people.join(union_all([by_day, by_name]).where("clashes").select("name"), "name", "left_anti")
+    is_shared = _varies("frequent_flyer_number") | _varies("passenger_type")
+    shared = people.groupBy("name").agg(is_shared.alias("is_shared")).where("is_shared")
+    clashes = {"clashes": _varies("ticket_number") & _varies("origin") & _varies("node")}
+    clashing = with_key_totals(people, ["name", "departure_date"], clashes, F.col("node")).where("clashes")
+    return people.join(shared, "name", "left_anti").join(clashing.select("node"), "node", "left_anti")
 
 
 def _expected_namesakes(people: DataFrame) -> DataFrame:

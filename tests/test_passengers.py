@@ -101,6 +101,11 @@ def test_a_parent_a_child_and_a_stranger_of_one_name_are_three_people(spark):
     assert len({parent, child, stranger}) == 3 and child_again == child
 
 
+def test_one_name_that_leaves_two_airports_on_one_day_is_two_people(spark):
+    trips = record("A", "JOHN SMITH", ticket_number="1"), record("B", "JOHN SMITH", ticket_number="2", origin="XXX")
+    assert len(set(values(identity.traveller_identity(booking_rows(spark, *trips)), "traveller_id"))) == 2
+
+
 def _planted_trips(draw):
     """Three trips of each of 600 people, of whom two thirds draw their names from 100 common ones."""
     letters = "BDFGKLMNPRSTVZ"
