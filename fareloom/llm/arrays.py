@@ -95,7 +95,7 @@ def from_binary(rows: pa.Array | pa.ChunkedArray, dtype: type | str = np.uint8)
 
 
 def to_parcels(lots: np.ndarray, buckets: int, *fields: np.ndarray) -> list:
-    """Pack records for a shuffle: a column of the buckets that their hashed lots fall in, and one of bytes per field."""
+    """Pack records for a shuffle: a column of the buckets that their lots fall in, and one of bytes per field."""
     homes = (lots % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(homes, kind="stable")
     cuts = run_bounds(homes[order])

@@ -29,7 +29,7 @@ from fareloom.llm.arrays import (
     to_records,
 )
 from fareloom.llm.batches import map_batches
-from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans
+from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans, stored_lookup
 from fareloom.llm.occurrences import repeated_spans
 from fareloom.llm.words import Words
 from fareloom.session import default_settings
@@ -224,13 +224,11 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         cases = docs.join(links, "doc_id").join(_source_blocks(docs, materialize(wanted), rules), "doc_id", "left")
         verdicts = materialize(map_batches(cases, partial(_verify, rules=rules), verdict))
 
-        undecided = shared.join(verdicts.select(F.explode("open_keys").alias("key")).distinct(), "key", "left_semi")
-        windows = (
-            undecided.repartition("doc_id")
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "end")).alias("windows"))
-        )
-        suspects = docs.join(windows.where(F.size("windows") >= rules.hashes), "doc_id")
+        open_keys = materialize(verdicts.select(F.explode("open_keys").alias("key")).distinct())
+        undecided = shared.join(open_keys, "key", "left_semi").repartition("doc_id").groupBy("doc_id")
+        windows = undecided.agg(F.collect_list(F.struct("start", "end")).alias("windows"))
+        windows = materialize(windows.where(F.size("windows") >= rules.hashes))
+        suspects = docs.join(stored_lookup(windows.select("doc_id")), "doc_id", "left_semi").join(windows, "doc_id")
         exact = repeated_spans(suspects, partial(_digests, rules=rules), buckets).where("source_id < doc_id")
     spans = verdicts.select("doc_id", F.inline("spans")).union(exact.select("doc_id", "start", "end", "source_id"))
     return merge_spans(spans, F.min("source_id").alias("source_id"))
@@ -244,7 +242,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     """
     docs = one_row_per_id(docs)
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "source_id")))
-    per_doc = materialize(find_repeated_passages(docs, rules).groupBy("doc_id").agg(in_order.alias("spans")))
+    per_doc = stored_lookup(find_repeated_passages(docs, rules).groupBy("doc_id").agg(in_order.alias("spans")))
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(per_doc, "doc_id", "left")
     doc = F.col("doc").withField("text", replace_spans(F.col("doc.text"), F.col("spans"), ""))
     return joined.select(doc.withField("removed_passages", F.coalesce("spans", F.array())).alias("doc")).select("doc.*")
