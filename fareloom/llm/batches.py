@@ -1,6 +1,7 @@
 """Running array code over a table in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 import pyarrow as pa
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fareloom.session import default_settings
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Working arrays take some thirty times the memory of the text that they describe.
@@ -20,6 +23,11 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def discarding_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark removes a job's shuffle files as soon as it ends, for steps whose results are stored."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     waiting, waiting_bytes = [], 0
     for batch in filter(len, batches):

@@ -28,11 +28,10 @@ from fareloom.llm.arrays import (
     to_lists,
     to_records,
 )
-from fareloom.llm.batches import map_batches
+from fareloom.llm.batches import discarding_shuffles, map_batches
 from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans, stored_lookup
 from fareloom.llm.occurrences import repeated_spans
 from fareloom.llm.words import Words
-from fareloom.session import default_settings
 from fareloom.sources.scratch import materialize
 
 # Earlier documents are fetched for verification in blocks of this many shingles.
@@ -41,9 +40,6 @@ _BLOCK = 128
 # The windows of this much text, about a million, meet in one bucket.
 _TEXT_BYTES_PER_BUCKET = 24 << 20
 
-# Every step here is stored, so its shuffle files can go at once. Several steps shuffle the texts.
-_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # Multiplying by these scatters 32-bit positions, and brings them back.
 _SCATTER = np.uint32(0x9E3779B1)
 _GATHER = np.uint32(pow(int(_SCATTER), -1, 1 << 32))
@@ -64,8 +60,8 @@ class PassageRules:
     min_agreeing: int = 2
 
     def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.min_agreeing <= self.hashes):
-            raise ValueError("need 1 <= shingle_words <= min_words and 1 <= min_agreeing <= hashes")
+        if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_agreeing <= self.hashes):
+            raise ValueError("need 1 <= shingle_words < min_words and 1 <= min_agreeing <= hashes")
 
     @property
     def width(self) -> int:
@@ -171,8 +167,8 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> list:
     link_texts, _, link_starts, link_ends, _, keys = _links(batch)
     link_starts, link_ends = words.bounds[link_texts] + link_starts, words.bounds[link_texts] + link_ends
     suspects = np.flatnonzero(covered(len(words.codes), link_starts, link_ends, rules.hashes))
-    spared = bounds_of(~covered(len(words.codes), first, last + 1))
-    suspects = suspects[spared[suspects + rules.min_words] > spared[suspects]]
+    seams = bounds_of(~covered(len(words.codes), first, last))
+    suspects = suspects[seams[suspects + rules.min_words - 1] > seams[suspects]]
     is_open = np.searchsorted(suspects, link_ends) > np.searchsorted(suspects, link_starts)
     rows = np.arange(len(batch) + 1)
     return [
@@ -215,7 +211,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     in_order = F.sort_array(F.collect_list(F.struct("source_id", "start", "end", "source_start", "key")))
     verdict = "doc_id long, spans array<struct<start: int, end: int, source_id: long>>, open_keys array<long>"
 
-    with default_settings(docs.sparkSession, _DISCARD_SHUFFLES):
+    with discarding_shuffles(docs.sparkSession):
         shared = repeated_spans(docs, partial(_windows, rules=rules), buckets)
         links = materialize(
             shared.where("source_id < doc_id").repartition("doc_id").groupBy("doc_id").agg(in_order.alias("links"))

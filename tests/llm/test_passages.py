@@ -92,6 +92,12 @@ def test_a_repeat_is_found_when_earlier_documents_hold_all_its_shingles_in_short
     assert sorted(map(tuple, find_repeated_passages(documents(spark, texts)).collect())) == wanted
 
 
+def test_a_repeat_across_the_seam_of_two_passages_makes_them_one(spark):
+    halves = prose("left", 60), prose("right", 60)
+    found = find_repeated_passages(documents(spark, [*halves, " ".join(halves), " ".join(halves)])).collect()
+    assert sorted(row.doc_id for row in found) == [2, 2, 3]
+
+
 def test_a_passage_in_hundreds_of_documents_stays_in_the_first(spark):
     passage = prose("shared", 60)
     found = by_id(find_repeated_passages(documents(spark, [f"start{n} {passage} end{n}" for n in range(400)])))
