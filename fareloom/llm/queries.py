@@ -71,7 +71,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's credentials as ``kind:start:end``, with counts and a digest of the strong ones."""
+    """Every document's credentials as ``kind:start:end``, with counts and digests of the strong ones.
+
+    ``base_sha256`` is of their whole matches, and ``values_sha256`` of the values without the names before them.
+    """
 
     def count(kind: str) -> Column:
         return F.size(F.filter("findings", lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -80,11 +83,18 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
         return F.array_join(spans, ",")
 
+    def of_value(found: Column, place: Column) -> Column:
+        return F.struct(
+            found["value_start"].alias("start"), place, *(found[name].alias(name) for name in ("kind", "end"))
+        )
+
+    strong = F.filter("findings", lambda found: found["strong"])
     return secrets.find_secrets(read_table(spark, folder)).select(
         "doc_id",
         *(count(detector.kind) for detector in secrets.DETECTORS if detector.strong),
-        F.sha2(listed(F.filter("findings", lambda found: found["strong"])), 256).alias("base_sha256"),
+        F.sha2(listed(strong), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
+        F.sha2(listed(F.array_sort(F.transform(strong, of_value))), 256).alias("values_sha256"),
     )
 
 

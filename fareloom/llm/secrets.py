@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.llm.corpus import merge_spans, one_row_per_id, replace_spans
+from fareloom.llm.corpus import merge_spans, one_row_per_id, replace_spans, stored_lookup
 from fareloom.sources.scratch import materialize
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
@@ -21,8 +21,9 @@ SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
 @dataclass(frozen=True)
 class Detector:
-    """A pattern for one part of a credential. A match counts if its ``group`` has ``min_length`` characters.
+    """A pattern for one part of a credential.
 
+    A match ends with its value, in ``group``, and counts if that has ``min_length`` characters.
     ``hint`` is a far cheaper pattern that every match contains. Texts without it are not searched.
     """
 
@@ -42,6 +43,8 @@ _BASE64 = "[A-Za-z0-9+/]"
 _MIXED_CASE = "(?=[^A-Z]{0,39}[A-Z])(?=[^a-z]{0,39}[a-z])"
 _HOST_NAME = "[a-z0-9][a-z0-9.-]++(?!://)(?::[0-9]+)?"
 _ASSIGNMENT = f"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
+_PASSPHRASE_IS = f"{_WORD_START}(?:pass(?:word|wd|phrase)?|pwd|secret(?:_key)?){_IS}"
+_ACCOUNT_IS = f"{_WORD_START}(?:user(?:_?name)?|login|(?:client|key|account)_?id){_IS}"
 _SIGN, _LONG_RUN = "[:=]", f"{_BASE64}{{32}}"
 
 # Findings that start at the same offset are reported in this order.
@@ -49,11 +52,11 @@ DETECTORS = (
     Detector("assign", SECRET, _ASSIGNMENT, _SIGN, strong=True, min_length=8, group=2),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", "AKIA", strong=True),
     Detector("hex", SECRET, "[0-9a-f]{32,}", _LONG_RUN, strong=True),
-    Detector("passphrase", SECRET, f"{_WORD_START}(?:pass(?:word|wd|phrase)?|pwd|secret){_IS}{_VALUE}{{4,}}", _SIGN),
+    Detector("passphrase", SECRET, f"{_PASSPHRASE_IS}({_VALUE}{{4,}})", _SIGN, group=1),
     Detector("key", SECRET, f"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64})){_MIXED_CASE}.{{40}}", _LONG_RUN),
-    Detector("account", IDENTIFIER, f"{_WORD_START}(?:user(?:_?name)?|login|(?:client|key)_?id){_IS}{_VALUE}+", _SIGN),
+    Detector("account", IDENTIFIER, f"{_ACCOUNT_IS}({_VALUE}+)", _SIGN, group=1),
     Detector("url", ENDPOINT, _WORD_START + r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]+""", _SIGN),
-    Detector("host", ENDPOINT, f"{_WORD_START}(?:host(?:name)?|server|endpoint){_IS}{_HOST_NAME}", _SIGN),
+    Detector("host", ENDPOINT, f"{_WORD_START}(?:host(?:name)?|server|endpoint){_IS}({_HOST_NAME})", _SIGN, group=1),
 )
 
 # A blank line ends a scope: parts on either side of it do not belong together.
@@ -92,7 +95,8 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     scope = F.count_if(F.col("kind") == _SCOPE_END.kind).over(Window.partitionBy("doc_id").orderBy("start"))
     scoped = located.withColumn("start", F.col("end") - F.col("match")).withColumn("scope", scope)
     counted = scoped.where((F.col("kind") != _SCOPE_END.kind) & (F.col("value") >= F.col("min_length")))
-    return counted.select("doc_id", "scope", "start", "end", "number", "kind", "role", "strong")
+    value_start = (F.col("end") - F.col("value")).alias("value_start")
+    return counted.select("doc_id", "scope", "start", "end", value_start, "number", "kind", "role", "strong")
 
 
 def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
@@ -110,11 +114,11 @@ def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> Dat
     hides = other["strong"] & (other["start"] <= part["start"]) & (part["end"] <= other["end"])
     judged = near.groupBy("part").agg(F.bool_or(completes).alias("linked"), F.bool_or(hides).alias("hidden"))
     reported = judged.where(part["strong"] | F.col("linked") & ~F.col("hidden"))
-    return reported.select("part.doc_id", "part.start", "part.number", "part.end", "part.kind", "part.strong", "linked")
+    return reported.select("part.*", "linked")
 
 
 def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 200) -> DataFrame:
-    """Each ``doc_id`` with its ``findings``: structs of ``kind``, ``start``, ``end``, ``strong`` and ``linked``.
+    """Each ``doc_id`` with its ``findings``: ``kind``, ``start``, ``value_start``, ``end``, ``strong``, ``linked``.
 
     Each detector takes its leftmost matches that do not overlap. Offsets count code points and ends are
     exclusive. A secret and an identifier or endpoint are ``linked`` if they lie in one paragraph, at
@@ -124,7 +128,9 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     A null or empty text has no findings. Rows without an id are left out and rows that share one count once.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    in_order = F.array_sort(F.collect_list(F.struct("start", "number", "end", "kind", "strong", "linked")))
+    in_order = F.array_sort(
+        F.collect_list(F.struct("start", "number", "end", "value_start", "kind", "strong", "linked"))
+    )
     findings = F.transform(in_order, lambda finding: finding.dropFields("number")).alias("findings")
     found = _findings(docs, detectors, reach).groupBy("doc_id").agg(findings)
     return docs.select("doc_id").join(found, "doc_id", "left").withColumn("findings", F.coalesce("findings", F.array()))
@@ -133,14 +139,15 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
 def redact_secrets(
     docs: DataFrame, placeholder: str = "[REDACTED]", detectors: Sequence[Detector] = DETECTORS, reach: int = 200
 ) -> DataFrame:
-    """The documents with ``placeholder`` in place of each stretch that ``find_secrets`` reports.
+    """The documents with ``placeholder`` in place of each value that ``find_secrets`` reports.
 
     All columns are kept, and a null text stays null. Rows without an id are left out and rows that
     share one count once.
     """
     docs = one_row_per_id(docs)
-    spans = merge_spans(_findings(docs.select("doc_id", "text"), detectors, reach))
-    per_doc = materialize(
+    findings = _findings(docs.select("doc_id", "text"), detectors, reach)
+    spans = merge_spans(findings.withColumn("start", F.col("value_start")))
+    per_doc = stored_lookup(
         spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(per_doc, "doc_id", "left")

@@ -30,7 +30,7 @@ def test_junk_repeats_and_secrets_are_gone_from_what_is_packed(spark, tmp_path):
         doc_id: b"".join(piece.decoded for piece in own)[:-1].decode()
         for doc_id, own in groupby(pieces, lambda piece: piece.doc_id)
     }
-    assert packed == {0: texts[0], 1: prose(1, 900), 4: f"{prose(4, 100)} [REDACTED] end"}
+    assert packed == {0: texts[0], 1: prose(1, 900), 4: f"{prose(4, 100)} password=[REDACTED] end"}
 
 
 def test_rewriting_stages_keep_the_character_count_true(spark):

@@ -76,6 +76,13 @@ def test_the_sample_corpus_has_the_right_counts_and_digests(spark, sample_store,
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_one_digest_is_of_whole_matches_and_one_of_values(spark, tmp_path):
+    documents(spark, [f"token={HEX}"]).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = queries.secret_findings(spark, str(tmp_path)).collect()
+    listings = b"assign:0:38,hex:6:38", b"assign:6:38,hex:6:38"
+    assert [row.base_sha256, row.values_sha256] == [hashlib.sha256(listing).hexdigest() for listing in listings]
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_part(spark):
     cases = {
         "pwd=abcd": [],
@@ -101,7 +108,7 @@ def test_a_dump_of_thousands_of_credentials_is_reported_whole(spark):
 
 def test_redaction_merges_overlapping_findings_and_leaves_other_texts_alone(spark):
     texts = [f'é😀 token = "{HEX}" and {ACCESS}', "user=ann pwd=abcd", *ODD_TEXTS]
-    wanted = ['é😀 [REDACTED]" and [REDACTED]', "[REDACTED] [REDACTED]", *ODD_TEXTS]
+    wanted = ['é😀 token = "[REDACTED]" and [REDACTED]', "user=[REDACTED] pwd=[REDACTED]", *ODD_TEXTS]
     assert [row.text for row in by_id(redact_secrets(documents(spark, texts)))] == wanted
 
 
