@@ -162,6 +162,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     order, so nothing is shuffled and the ids do not depend on how the corpus is divided.
 
     A null or empty text has no ids. Every row is encoded, whatever its id and however long its words.
+    Letters and digits are those of the Unicode version that the ``regex`` library knows.
     """
     merges = _Merges.of(read_ranks(ranks_path))
 

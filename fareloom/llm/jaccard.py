@@ -86,10 +86,10 @@ class _Join:
         chosen = postings.join(crowded, "token").groupBy("doc_id").agg(F.max("centre")["doc_id"]).toDF("a", "b")
         return materialize(self.verify(chosen.where("a != b")))
 
-    def candidates(self, postings: DataFrame) -> DataFrame:
+    def candidates(self, postings: DataFrame, boundary: int | None) -> DataFrame:
         """Every pair ``a``, ``b`` from different ``cluster`` values whose prefixes share two tokens."""
         prefixes = materialize(self._useful_prefixes(postings))
-        heavy = F.size("prefix") > size_boundary(prefixes)
+        heavy = F.size("prefix") > (boundary or size_boundary(prefixes))
         entries = prefixes.select("*", heavy.alias("heavy"), F.posexplode("prefix").alias("place", "entry"))
         probes = _keyed(entries.where("NOT entry.settled"), "probe", if_heavy=[_ALL_SETS], if_light=[_HEAVY_SETS])
         listed = _keyed(entries, "listed", if_heavy=[_ALL_SETS, _HEAVY_SETS], if_light=[_ALL_SETS])
@@ -151,20 +151,24 @@ def size_boundary(prefixes: DataFrame) -> int:
     return max(saved, key=saved.get)
 
 
-def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """All links between different shingle sets, and the documents that each set stands for.
 
     The first table has ``doc_id``, a greater ``other_id`` and their ``similarity``. The second has every
-    ``doc_id`` with its ``n_shingles`` and ``representative_id``, the smallest id with the same set. Sets
+    ``doc_id`` with its ``n_shingles`` and ``representative_id``, the smallest id with the same set. Options
     and odd rows are as in ``near_duplicate_groups``, which is far cheaper where near copies abound.
     """
     join = _Join.of(docs, shingle_words, threshold)
-    links = join.verify(join.candidates(join.postings().withColumn("cluster", F.col("doc_id"))))
+    links = join.verify(join.candidates(join.postings().withColumn("cluster", F.col("doc_id")), boundary))
     pairs = links.select(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"), "similarity")
     return pairs, join.members.withColumnRenamed("size", "n_shingles")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, boundary: int | None = None
+) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case; a
@@ -172,7 +176,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 
     Equal sets are joined once. The sets of a crowd are first compared with its most typical one, and
     those that link to it are not paired with each other, since that could connect nothing new. No other
-    pair is skipped.
+    pair is skipped. ``boundary``, the longest light prefix, is chosen by cost unless given; it changes no result.
 
     A null text or one without words has an empty set and links with nothing. Rows without an id are
     left out and rows that share one count once.
@@ -180,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     join = _Join.of(docs, shingle_words, threshold)
     crowd_links = join.crowd_links()
     clustered = join.postings().join(crowd_links.select(F.col("a").alias("doc_id"), "b"), "doc_id", "left")
-    links = join.verify(join.candidates(clustered.withColumn("cluster", F.coalesce("b", "doc_id"))))
+    links = join.verify(join.candidates(clustered.withColumn("cluster", F.coalesce("b", "doc_id")), boundary))
     components = connected_components(links.union(crowd_links)).withColumnRenamed("node", "representative_id")
     return join.members.join(components, "representative_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "representative_id").alias("component_id")

@@ -1,6 +1,7 @@
 """The Jaccard join, against comparing every two documents."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import combinations
 
@@ -27,9 +28,10 @@ def _brute_force(texts, width, threshold):
     for text in texts:
         words = tuple(re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()))
         sets.append({words[at : at + width] for at in range(max(len(words) - width + 1, 1))} - {()})
-    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and sets[b])
-    scored = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in pairs)
-    return sets, [link for link in scored if link[2] >= Fraction(str(threshold))]
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
+    scored = ((a, b, Fraction(shared, len(sets[a]) + len(sets[b]) - shared)) for a, b, shared in overlaps if shared)
+    least = Fraction(str(threshold))
+    return sets, [link for link in scored if link[2] >= least]
 
 
 def _components(size, links):
@@ -40,22 +42,30 @@ def _components(size, links):
     return labels
 
 
-@pytest.mark.parametrize("boundary, width, threshold", [(None, 4, 0.85), (1, 5, 0.8), (16, 4, 0.85), (10**6, 2, 0.9)])
-def test_groups_are_exact_wherever_the_size_boundary_lies(spark, monkeypatch, boundary, width, threshold):
-    if boundary:
-        monkeypatch.setattr(jaccard, "size_boundary", lambda prefixes: boundary)
-    texts = _corpus()
+# Words per shingle, threshold and size boundary: chosen by cost, all sets heavy, some light, and nearly all light.
+OPTIONS = [(4, 0.85, None), (5, 0.8, 1), (4, 0.85, 16), (2, 0.9, 100)]
+
+
+@pytest.fixture(scope="module")
+def groups(spark):
+    """The joins run side by side, because on a few rows each one leaves most cores idle."""
+    docs = documents(spark, _corpus())
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(OPTIONS, pool.map(lambda each: by_id(jaccard.near_duplicate_groups(docs, *each)), OPTIONS)))
+
+
+@pytest.mark.parametrize("width, threshold, boundary", OPTIONS)
+def test_groups_are_exact_wherever_the_size_boundary_lies(groups, width, threshold, boundary):
+    texts, rows = _corpus(), groups[width, threshold, boundary]
     sets, links = _brute_force(texts, width, threshold)
-    rows = by_id(jaccard.near_duplicate_groups(documents(spark, texts), width, threshold))
     assert [row.n_shingles for row in rows] == list(map(len, sets))
     assert [row.component_id for row in rows] == _components(len(texts), links)
 
 
-def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "size_boundary", lambda prefixes: 12)
+def test_every_link_between_different_sets_is_listed_once(spark):
     texts = _corpus()
     sets, links = _brute_force(texts, 4, 0.85)
-    pairs, members = jaccard.similar_pairs(documents(spark, texts), 4, 0.85)
+    pairs, members = jaccard.similar_pairs(documents(spark, texts), 4, 0.85, boundary=12)
     firsts = [sets.index(own) if own else number for number, own in enumerate(sets)]
     assert [row.representative_id for row in by_id(members)] == firsts
     wanted = [(a, b, float(similarity)) for a, b, similarity in links if (firsts[a], firsts[b]) == (a, b)]
