@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.arrays import find, from_binary, mix, owners, row_sums, run_bounds, to_lists, to_parcels, to_records
-from fareloom.llm.batches import map_batches
+from fareloom.llm.batches import discarding_shuffles, map_batches
 from fareloom.llm.words import Words
 from fareloom.sources.scratch import materialize
 
@@ -92,7 +92,8 @@ def _shared_tokens(docs: DataFrame, width: int, buckets: int, hot: pa.Table) ->
         cuts = run_bounds(doc_ids[order])
         return pa.table({"doc_id": doc_ids[order[cuts[:-1]]], "tokens": to_lists(tokens[order], cuts)})
 
-    counted = map_batches(docs, deal, _PARCELS).groupBy("bucket").applyInArrow(count, _PARCELS)
+    with discarding_shuffles(docs.sparkSession):
+        counted = materialize(map_batches(docs, deal, _PARCELS).groupBy("bucket").applyInArrow(count, _PARCELS))
     return counted.groupBy("bucket").applyInArrow(gather, "doc_id long, tokens array<long>")
 
 
