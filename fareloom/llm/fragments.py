@@ -16,14 +16,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-# A task encodes this much text at a time; the more, the smaller the share of distinct fragments.
-SHARD_BYTES = 14 << 20
-
 _LETTER = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
 _NOT_LETTER = bytes(byte < 128 and not chr(byte).isalpha() for byte in range(256))
 _VISIBLE = bytes(32 < byte < 127 for byte in range(256))
 _BLANK = bytes(chr(byte) in WHITE_SPACE for byte in range(256))
 
+# The characters from U+00C0 to U+07FF take two bytes, and none of them is white space.
+_OPENS_VISIBLE = bytes(0xC3 <= byte <= 0xDF for byte in range(256))
+_IS_LATIN_LETTER = np.array([point < 0x250 and chr(point).isalpha() for point in range(0x800)]).reshape(32, 64)
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -32,11 +33,18 @@ def tokenizer_file(name: str) -> str:
 
 def _certain_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Offsets at which ``SPLIT_PATTERN`` ends a match, and matches each side as it would that side alone."""
+    visible, opens_two_bytes = bytes_in(data, _VISIBLE), bytes_in(data, _OPENS_VISIBLE)
+    ends_visible, ends_letter = visible.copy(), bytes_in(data, _LETTER).copy()
+    second_bytes = np.flatnonzero(opens_two_bytes) + 1
+    ends_visible[second_bytes] = True
+    ends_letter[second_bytes] = _IS_LATIN_LETTER[data[second_bytes - 1] & 0x1F, data[second_bytes] & 0x3F]
+
     cuts = np.zeros(len(data) + 1, bool)
-    visible = bytes_in(data, _VISIBLE)
-    cuts[1:-1] = bytes_in(data, _LETTER)[:-1] & bytes_in(data, _NOT_LETTER)[1:]
-    cuts[1:-1] |= visible[:-1] & bytes_in(data, _BLANK)[1:]
-    cuts[:-2] |= (data[:-1] == ord(" ")) & visible[1:]
+    cuts[1:-1] = ends_letter[:-1] & bytes_in(data, _NOT_LETTER)[1:]
+    cuts[1:-1] |= ends_visible[:-1] & bytes_in(data, _BLANK)[1:]
+    starts_visible = visible | opens_two_bytes
+    cuts[:-2] |= (data[:-1] == ord(" ")) & starts_visible[1:]
+    cuts[2:-1] |= ends_visible[:-2] & (data[1:-1] == ord("\n")) & starts_visible[2:]
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 

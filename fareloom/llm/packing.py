@@ -40,9 +40,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and (
-            splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")
-        ) == ("ByteLevel", True, False)
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(token["special"] for token in definition["added_tokens"])
     )
@@ -56,6 +54,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = True
+        self._last_fragments, self._last_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,6 +63,15 @@ class _Encoder:
         return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
 
     def fragments(self, fragments: pa.Array) -> pa.ListArray:
+        """Only the fragments that the previous shard lacked are encoded."""
+        places = pc.index_in(fragments, self._last_fragments)
+        is_new = places.is_null()
+        ids = pa.concat_arrays([self._last_ids, self._new_fragments(fragments.filter(is_new))])
+        places = pc.replace_with_mask(places, is_new, pa.array(np.arange(len(self._last_ids), len(ids)), places.type))
+        self._last_fragments, self._last_ids = fragments, ids.take(places)
+        return self._last_ids
+
+    def _new_fragments(self, fragments: pa.Array) -> pa.ListArray:
         """A fragment that is one word goes straight to the tokenizer's model, which takes a third of the time."""
         data, bounds = from_binary(fragments)
         spelt, merge = data.tobytes().decode("latin-1").translate(_BYTE_SPELLINGS), self.tokenizer.model.tokenize
