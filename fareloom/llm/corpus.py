@@ -1,7 +1,6 @@
 """Steps on tables of documents that several operators share. All use Spark's built-in functions only."""
 
 import codecs
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -14,9 +13,6 @@ from fareloom.sources.scratch import materialize
 # The repeats of one key are joined in up to this many tasks: one per bit of a long.
 _SALTS = 64
 
-# Up to this rank, Spark picks the leading rows of a window in each task before it shuffles them.
-_RANKS_BEFORE_SHUFFLE = 1000
-
 # A lookup of up to this much Parquet is worth broadcasting where that saves shuffling every text.
 _LOOKUP_BYTES = 16 << 20
 
@@ -112,11 +108,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars
     texts = one_row_per_id(ids_and_texts(docs))
     sizes = texts.select("doc_id", F.length("text").alias("size")).where(F.col("size").between(1, max_chars // 10))
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    lot = F.xxhash64("doc_id")
-    urns = math.ceil(max_rows / _RANKS_BEFORE_SHUFFLE)
-    in_urn = Window.partitionBy("label", F.pmod(lot, F.lit(urns))).orderBy(lot)
-    drawn = sizes.join(known, "doc_id").withColumn("rank", F.row_number().over(in_urn))
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(lot))
-    chosen = drawn.where(F.col("rank") <= max_rows // urns).withColumn("so_far", so_far)
-    fitting = chosen.where(F.col("so_far") <= max_chars).select("doc_id", "label")
-    return texts.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
+    eligible = materialize(sizes.join(known, "doc_id"))
+    counts = materialize(eligible.groupBy("label").count())
+    # Each task drops the lots that are hopelessly high, so a few times max_rows per label are left to rank.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    hopeful = eligible.join(counts, "label").where(lot * F.col("count") < 2 * max_rows + 50)
+    drawn = hopeful.select("doc_id", "label", "size", lot.alias("lot")).toArrow().sort_by("lot")
+    per_label = drawn.to_pandas().groupby("label")["size"]
+    fitting = drawn.filter(((per_label.cumcount() < max_rows) & (per_label.cumsum() <= max_chars)).to_numpy())
+    chosen = docs.sparkSession.createDataFrame(fitting.select(["doc_id", "label"]))
+    return texts.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
