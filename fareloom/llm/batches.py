@@ -57,6 +57,8 @@ def map_partitions(
         for columns in compute(_gathered(batches, gather_bytes)):
             result = pa.table(list(columns), schema=arrow_schema)
             yield from result.to_batches(1 + len(result) * BATCH_BYTES // (1 + result.nbytes))
+        # Spark keeps idle workers alive, and each would hold on to the most memory that it ever used.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(compute_partition, schema)
 

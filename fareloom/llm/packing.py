@@ -19,7 +19,7 @@ from fareloom.llm.fragments import ID_BYTES, ID_TYPE, encode_by_fragments
 from fareloom.sources.scratch import materialize
 
 # A task encodes this much text at a time; the more, the smaller the share of distinct fragments.
-_SHARD_BYTES = 12 << 20
+_SHARD_BYTES = 7 << 20
 
 # The offsets of up to this many partitions are broadcast, so that the ids never move. More are joined by shuffle.
 _BROADCAST_PARTS = 4_000_000
