@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import month_of
 from fareloom.operators.catalog.versions import PRICE_KEY
+from fareloom.operators.grouping import salt_of
 from fareloom.operators.revenue.coverage import SUBSCRIPTION, with_covered_months
 
 PLAN_COLUMNS = ("hub", "base_product")
@@ -23,19 +24,22 @@ def with_list_price(offers: DataFrame, price_history: DataFrame, time_column: st
     """Add the list price that was in force for each row's offer at its time, null if there was none.
 
     Intervals are first assigned to the months in which their offer is asked for. A row then meets
-    only its own month's intervals, however long the history is.
+    only its own month's intervals, however long the history is. They are copied to the salts that the
+    month's rows have by their ``row_id``, so a best-selling offer is priced in many tasks.
     """
     month, moment, ends = F.col("month"), F.col(time_column), F.col("valid_to")
-    dated = offers.withColumn("month", month_of(time_column))
+    dated = offers.withColumns({"month": month_of(time_column), "salt": salt_of("row_id")})
     by_month = (
-        dated.select(*OFFER, month)
-        .distinct()
+        dated.groupBy(*OFFER, month)
+        .agg(F.collect_set("salt").alias("salts"))
         .join(price_history, list(OFFER))
         .where((month_of("valid_from") <= month) & (ends.isNull() | (month_of("valid_to") >= month)))
+        .withColumn("salt", F.explode("salts"))
     )
-    same_month = [F.col(f"asked.{key}") == F.col(f"listed.{key}") for key in (*OFFER, "month")]
+    same_month = [F.col(f"asked.{key}") == F.col(f"listed.{key}") for key in (*OFFER, "month", "salt")]
     in_force = [F.col("valid_from") <= moment, ends.isNull() | (moment < ends)]
-    priced = dated.alias("asked").join(by_month.alias("listed"), same_month + in_force, "left")
+    # Spark does not count the salted copies when it judges what is small enough to broadcast.
+    priced = dated.alias("asked").join(by_month.hint("merge").alias("listed"), same_month + in_force, "left")
     return priced.select(*(f"asked.{column}" for column in offers.columns), F.col("listed.list_price").alias(name))
 
 

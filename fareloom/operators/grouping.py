@@ -36,13 +36,18 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFra
     return _one_per_key(rows, keys, F.max_by, order, {})
 
 
+def salt_of(spread_by: str | Column) -> Column:
+    """A number that deals one key's rows out over tasks, and is the same when a lost task runs again."""
+    return F.pmod(F.hash(spread_by), F.lit(SALTS))
+
+
 def with_key_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], spread_by: Column) -> DataFrame:
     """Add aggregates over each non-null key to all its rows.
 
     Rows are salted by a hash of ``spread_by``, and a key's totals are copied only to the salts that
     its rows have. So a hot key is joined in many tasks, and a rare key costs nothing extra.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt_of(spread_by))
     per_key = salted.groupBy(*keys).agg(*named(totals), F.collect_set("_salt").alias("_salts"))
     per_salt = per_key.select(*keys, *totals, F.explode("_salts").alias("_salt"))
     return salted.join(per_salt, [*keys, "_salt"]).select(*rows.columns, *totals)

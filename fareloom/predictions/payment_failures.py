@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import moment
 from fareloom.functions.expressions import named
+from fareloom.operators.grouping import salt_of
 from fareloom.operators.revenue.coverage import SUBSCRIPTION
 from fareloom.operators.revenue.recognition import with_billing_period
 from fareloom.operators.revenue.staging import deduplicate_events
@@ -20,11 +21,15 @@ _TYPICAL_FAILURE_RATE = 0.1
 
 
 def _daily_history(attempts: DataFrame, keys: tuple[str, ...], name: str) -> DataFrame:
-    """Per key and day, a struct of what came before. Summing by day first bounds the windows."""
+    """Per key and day, a struct of what came before. Summing by day first bounds the windows.
+
+    A day is listed once for each ``salt`` of its attempts, so a busy day is joined back in many tasks.
+    """
     days = attempts.dropna(subset=list(keys)).groupBy(*keys, "day").agg(
         F.count("*").alias("attempts"),
         F.count_if("failed").alias("failures"),
         F.min(F.when(F.col("failed"), F.col("event_ts_utc"))).alias("first_failure_of_day"),
+        F.collect_set("salt").alias("salts"),
     )
     in_order = Window.partitionBy(*keys).orderBy("day")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -34,7 +39,7 @@ def _daily_history(attempts: DataFrame, keys: tuple[str, ...], name: str) -> Dat
         F.lag(F.col("failures") == F.col("attempts")).over(in_order).alias("last_day_failed"),
         "first_failure_of_day",
     )
-    return days.select(*keys, "day", history.alias(name))
+    return days.withColumn(name, history).select(*keys, "day", name, F.explode("salts").alias("salt")).hint("merge")
 
 
 def _log_odds(history: Column, prior_attempts: int) -> Column:
@@ -48,7 +53,8 @@ def attempt_features(events: DataFrame) -> DataFrame:
     details = ("phase", "billing_period_hint", "paid_from_date", "quota_from_date", "quota_to_date")
     once = deduplicate_events(events, "is_success", *SUBSCRIPTION, *details)
     dated = once.withColumns({"failed": ~F.col("is_success"), "day": F.col("event_ts_utc").cast("date")})
-    attempts = materialize(dated.dropna(subset=["failed", "day"]).drop("event_id"))
+    known = dated.dropna(subset=["failed", "day"]).drop("event_id")
+    attempts = materialize(known).withColumn("salt", salt_of("row_id"))
     own, period = F.col("own"), F.col("billing_period")
     features = {
         "is_annual": flag(period == "ANNUAL"),
@@ -63,8 +69,8 @@ def attempt_features(events: DataFrame) -> DataFrame:
     }
     return (
         with_billing_period(attempts)
-        .join(_daily_history(attempts, ("client_code",), "tenant"), ["client_code", "day"], "left")
-        .join(_daily_history(attempts, SUBSCRIPTION, "own"), [*SUBSCRIPTION, "day"], "left")
+        .join(_daily_history(attempts, ("client_code",), "tenant"), ["client_code", "day", "salt"], "left")
+        .join(_daily_history(attempts, SUBSCRIPTION, "own"), [*SUBSCRIPTION, "day", "salt"], "left")
         .select(*_ATTEMPT, *named(features))
     )
 

@@ -1,6 +1,6 @@
-"""Reports that return pairs make one key's pairs in many tasks, and far-off dates multiply no rows."""
+"""One key's pairs and lookups are made in many tasks, and far-off dates multiply no rows."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from fareloom.operators import grouping
 from fareloom.operators.bookings.matching import cross_source_matches
 from fareloom.operators.catalog import staging as catalogs
+from fareloom.operators.catalog.pricing import OFFER, with_list_price
 from fareloom.operators.catalog.versions import catalog_diff
 from fareloom.operators.revenue import billing, fx
 from fareloom.operators.revenue.payments import retry_matches
 from fareloom.operators.revenue.staging import stage_events, stage_fx_rates
+from fareloom.predictions.payment_failures import attempt_features
 from fareloom.sources.feeds import CATALOGS, FX_QUOTES, RENEWALS
 from fareloom.sources.scratch import materialize
 from tests.support.compare import assert_same_rows
@@ -61,6 +63,23 @@ def test_many_stored_copies_of_one_catalog(spark):
     assert_spread(catalog_diff(documents, catalogs.catalog_prices(catalogs.catalog_items(documents))), CROWD**2)
 
 
+def test_charges_of_one_offer_at_one_moment_are_priced_in_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    offer, change = dict.fromkeys(OFFER, F.lit("A")), datetime(2025, 7, 10)
+    charges = spark.range(CROWD).selectExpr("id AS row_id", "TIMESTAMP_NTZ '2025-07-15' AS at").withColumns(offer)
+    intervals = [(datetime(2025, 1, 1), change, 10), (change, None, 12)]
+    history = frame(spark, "valid_from timestamp_ntz, valid_to timestamp_ntz, list_price int", intervals)
+    priced = with_list_price(materialize(charges), materialize(history.withColumns(offer)), "at", "price")
+    assert_spread(priced.where("price = 12"), CROWD)
+
+
+def test_attempts_of_one_subscription_on_one_day_meet_their_history_in_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    first = event(eventId="first", success="false", eventDateTime="01/Jan/2024:09:00:00 +0000")
+    features = attempt_features(staged(spark, first, *(event(eventId=f"e{n}") for n in range(CROWD))))
+    assert_spread(features.where("last_day_failed = 1"), CROWD)
+
+
 def test_an_open_ended_quota_is_filed_once_and_still_meets_later_charges(spark, monkeypatch):
     sizes = []
     monkeypatch.setattr(
