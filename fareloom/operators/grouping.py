@@ -58,6 +58,20 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def with_copy_number(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from zero, where a key has few different rows but any number of copies.
+
+    Copies are counted before the shuffle, and made again afterwards in stripes that go to many tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    placed = counted.withColumn("_end", F.sum("_copies").over(Window.partitionBy(*keys).orderBy(*rows.columns)))
+    first, end = F.col("_first"), F.col("_end")
+    firsts = F.sequence(end - F.col("_copies"), end - 1, F.lit(ROWS_PER_STRIPE))
+    stripes = spread(placed.withColumn("_first", F.explode(firsts)), *keys, "_first")
+    numbers = F.sequence(first, F.least(first + ROWS_PER_STRIPE, end) - 1)
+    return stripes.select(*rows.columns, F.explode(numbers).alias(name))
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which the pairs of one key are made by many tasks. It reads each side twice.
 

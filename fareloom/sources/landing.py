@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import percent_encode
-from fareloom.operators.grouping import last_per_key
+from fareloom.operators.grouping import last_per_key, with_copy_number
 from fareloom.session import default_settings, run_together
 from fareloom.sources import files
 from fareloom.sources.feeds import ALL_FEEDS, Feed, FeedSource, Layout
@@ -188,10 +188,16 @@ def number_copies(records: DataFrame) -> DataFrame:
 
 
 def number_stored_copies(records: DataFrame) -> DataFrame:
-    """``number_copies`` for rows that are cheap to read again. Only ids and repeated lines are shuffled."""
+    """``number_copies`` for rows that are cheap to read again.
+
+    Only repeated lines are numbered, and a line that fills a whole file is numbered in many tasks.
+    """
     repeated = materialize(records.groupBy("row_id").count().where("count > 1").select("row_id"))
+    if repeated.isEmpty():
+        return records
     single, copies = (records.join(repeated, "row_id", how) for how in ("left_anti", "left_semi"))
-    return records if repeated.isEmpty() else single.union(number_copies(copies))
+    numbered = with_copy_number(copies, ["row_id"], "_copy")
+    return single.union(numbered.withColumn("row_id", F.col("row_id").bitwiseXOR(F.col("_copy"))).drop("_copy"))
 
 
 def _percent_decoded(text: str) -> str:

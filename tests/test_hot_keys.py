@@ -1,5 +1,6 @@
 """One key's pairs and lookups are made in many tasks, and far-off dates multiply no rows."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -13,11 +14,13 @@ from fareloom.operators.catalog.versions import catalog_diff
 from fareloom.operators.revenue import billing, fx
 from fareloom.operators.revenue.payments import retry_matches
 from fareloom.operators.revenue.staging import stage_events, stage_fx_rates
+from fareloom.plans import intake
 from fareloom.predictions.payment_failures import attempt_features
-from fareloom.sources.feeds import CATALOGS, FX_QUOTES, RENEWALS
+from fareloom.sources.feeds import CATALOGS, FX_QUOTES, RENEWALS, VUELING
+from fareloom.sources.landing import number_stored_copies
 from fareloom.sources.scratch import materialize
 from tests.support.compare import assert_same_rows
-from tests.support.feeds import booking_rows, catalog, event, frame, plan, quote, records, values
+from tests.support.feeds import booking_rows, catalog, event, frame, plan, quote, records, values, vueling
 
 CROWD = 200
 
@@ -43,6 +46,21 @@ def test_a_spread_join_equals_a_plain_one(spark):
     assert_same_rows(grouping.spread_join(left, right, ["key"]).collect(), left.join(right, "key").collect())
 
 
+def test_a_line_that_fills_a_file_is_numbered_in_many_tasks(spark):
+    lines = spark.range(2000).selectExpr("if(id < 1990, 0, id) AS row_id", "if(id % 3 = 0, 'other', NULL) AS payload")
+    numbered = number_stored_copies(lines)
+    assert_spread(numbered, 2000)
+    assert sorted(values(numbered, "row_id")) == list(range(2000))
+    assert_same_rows(numbered.select("payload").collect(), lines.select("payload").collect())
+
+
+def test_copies_with_nested_values_are_numbered_unchanged(spark):
+    once = materialize(intake.screen(VUELING, records(spark, VUELING, json.dumps([vueling("X")]))))
+    numbered = number_stored_copies(once.union(once)).collect()
+    assert len({row.row_id for row in numbered}) == 2
+    assert [row.bookings for row in numbered] == [once.first().bookings] * 2
+
+
 def test_overlapping_charges_of_one_subscription(spark):
     events = staged(spark, *(event(eventId=f"e{n}") for n in range(CROWD)))
     assert_spread(billing.double_billing(events), CROWD * (CROWD - 1) // 2)
