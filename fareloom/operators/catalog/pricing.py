@@ -3,7 +3,7 @@
 These functions take a stored copy of ``recognition.charges`` that includes ``PLAN_COLUMNS``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import month_of
@@ -20,15 +20,17 @@ def with_offer(charges: DataFrame) -> DataFrame:
     return charges.withColumns({"item_name": F.col("base_product"), "currency": F.col("currency_native")})
 
 
-def with_list_price(offers: DataFrame, price_history: DataFrame, time_column: str, name: str) -> DataFrame:
+def with_list_price(
+    offers: DataFrame, price_history: DataFrame, time_column: str, name: str, spread_by: str | Column = "row_id"
+) -> DataFrame:
     """Add the list price that was in force for each row's offer at its time, null if there was none.
 
     Intervals are first assigned to the months in which their offer is asked for. A row then meets
     only its own month's intervals, however long the history is. They are copied to the salts that the
-    month's rows have by their ``row_id``, so a best-selling offer is priced in many tasks.
+    month's rows have by ``spread_by``, so a best-selling offer is priced in many tasks.
     """
     month, moment, ends = F.col("month"), F.col(time_column), F.col("valid_to")
-    dated = offers.withColumns({"month": month_of(time_column), "salt": salt_of("row_id")})
+    dated = offers.withColumns({"month": month_of(time_column), "salt": salt_of(spread_by)})
     by_month = (
         dated.groupBy(*OFFER, month)
         .agg(F.collect_set("salt").alias("salts"))

@@ -35,7 +35,7 @@ def renewal_decisions(charges: DataFrame, price_history: DataFrame) -> DataFrame
     due_month = F.add_months("recognition_month", months_in(F.col("billing_period")))
     previous_price = F.lag(price).over(Window.partitionBy(*series).orderBy("mrr_month"))
     bills = (
-        with_list_price(paid, price_history, "event_ts_utc", "price")
+        with_list_price(paid, price_history, "event_ts_utc", "price", F.struct("subscription_id", "event_ts_utc"))
         .where(price > 0)
         .groupBy(*series, due_month.alias("mrr_month"))
         .agg(F.max(price).alias("price"))
