@@ -100,7 +100,9 @@ class _Join:
             & self.suffices(F.least(probe["at_most"], other["at_most"]), probe["size"], other["size"])
         )
         tokens_met = F.sum(F.when(F.col("second") < 0, 1).otherwise(2)).alias("tokens_met")
-        counted = met.groupBy(probe["doc_id"].alias("a"), other["doc_id"].alias("b")).agg(tokens_met)
+        # Which of two sets probes depends on the list, so a pair's meetings can run in both directions.
+        ids = probe["doc_id"], other["doc_id"]
+        counted = met.groupBy(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).agg(tokens_met)
         return counted.where("tokens_met >= 2").select("a", "b")
 
     def _useful_prefixes(self, postings: DataFrame) -> DataFrame:

@@ -80,6 +80,17 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert [row.doc_id for row in by_id(kept)] == [0, 2, 3]
 
 
+def test_a_pair_links_when_its_two_shared_prefix_tokens_have_different_settled_clusters(spark):
+    """Text 0 belongs to the crowd around text 2. It is settled on the list of "p", and text 3 on that of "q"."""
+    common, rarer, apart = (" ".join(f"{stem}{n}" for n in range(size)) for stem, size in zip("cra", (14, 4, 15)))
+    texts = [f"p q {rarer} {common}", f"p q {common}", f"{rarer} {common}", f"q {apart}", apart]
+    texts += [f"own{n} {rarer} {common}" for n in range(40)]
+    texts += [" ".join([common, *(f"filler{n}x{k}" for k in range(20))]) for n in range(30)]
+    wanted = _components(len(texts), _brute_force(texts, 1, 0.8)[1])
+    rows = by_id(jaccard.near_duplicate_groups(documents(spark, texts), 1, 0.8, boundary=1))
+    assert wanted[1] == 0 and [row.component_id for row in rows] == wanted
+
+
 def test_the_boundary_grows_while_subsets_are_cheaper_than_scans(spark):
     def boundary(*costs):
         rows = [([0] * length, cost) for length, cost in zip((2, 8, 64), costs)]
