@@ -1,51 +1,65 @@
-"""Comparing texts with excerpts of other texts, shingle by shingle, for a whole batch at once."""
+"""Comparing excerpts of texts in pairs, shingle by shingle, for a whole batch at once."""
+
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from fareloom.llm.arrays import find, mix, owners, ranges, run_bounds
 
 
-def _occurrence_numbers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How often each hash has already occurred in its row."""
-    keys = hashes ^ mix(owners(bounds))
-    order = np.argsort(keys, kind="stable")
-    lengths = np.diff(run_bounds(keys[order]))
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = ranges(np.zeros_like(lengths), lengths)
-    return numbers
+class Excerpts(NamedTuple):
+    """Runs of shingles. Each begins at its ``origin``, on a scale on which the two excerpts of a pair line up."""
+
+    shingles: np.ndarray
+    bounds: np.ndarray
+    origins: np.ndarray
+
+    def places(self) -> np.ndarray:
+        """For each shingle: its excerpt in the upper 32 bits, and its place on the scale in the lower."""
+        return ranges((np.arange(len(self.origins)) << 32) + (1 << 30) + self.origins, np.diff(self.bounds))
+
+
+def _matches(ours: Excerpts, theirs: Excerpts, slack: int) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of equal shingles of a pair, one to one: at the same place, or else the nearest within ``slack``."""
+    our_places, their_places = ours.places(), theirs.places()
+    here, there = find(their_places, our_places)
+    equal = ours.shingles[here] == theirs.shingles[there]
+    partners, is_free = np.full(len(our_places), -1), np.ones(len(their_places), bool)
+    partners[here[equal]], is_free[there[equal]] = there[equal], False
+
+    here, there = np.flatnonzero(partners < 0), np.flatnonzero(is_free)
+    if len(here) and len(there):
+        places = np.append(our_places[here], their_places[there])
+        hashes = np.append(ours.shingles[here], theirs.shingles[there]) ^ mix(places >> 32)
+        keys = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.int64) << 32 | places & 0xFFFFFFFF
+        our_keys, order = keys[: len(here)], np.argsort(keys[len(here) :])
+        their_keys, there = keys[len(here) :][order], there[order]
+        above = np.minimum(np.searchsorted(their_keys, our_keys), len(there) - 1)
+        below = np.maximum(above - 1, 0)
+        nearest = np.where(abs(their_keys[below] - our_keys) < abs(their_keys[above] - our_keys), below, above)
+        distances = abs(their_keys[nearest] - our_keys)
+        close = np.flatnonzero(distances <= slack)
+        close = close[np.argsort(nearest[close] << 32 | distances[close], kind="stable")]
+        close = close[run_bounds(nearest[close])[:-1]]
+        partners[here[close]] = there[nearest[close]]
+    here = np.flatnonzero(partners >= 0)
+    return here, partners[here]
 
 
 def similar_stretches(
-    ours: np.ndarray,
-    our_bounds: np.ndarray,
-    theirs: np.ndarray,
-    their_places: np.ndarray,
-    excerpt_bounds: np.ndarray,
-    excerpt_texts: np.ndarray,
-    width: int,
-    similarity: float,
+    ours: Excerpts, theirs: Excerpts, width: int, similarity: float, slack: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stretches of our shingles that are like part of an excerpt: that excerpt, and the first and last shingle.
+    """The stretches of our excerpts that are like part of theirs: the pair, and our first and last shingle in it.
 
-    Excerpt ``i`` is compared with our text ``excerpt_texts[i]``, and ``their_places`` says where its shingles
-    stand in their own text. The n-th occurrence of a shingle here is matched with the n-th there. A passage
-    runs from one match to the next that is ``width`` shingles on. It counts if its matches are in order on
-    both sides and make up ``similarity`` of the union. Overlapping passages merge into a stretch.
+    Each pair is compared by itself, so nothing else in either text can take a match away. A passage runs
+    from one match to the next that is ``width`` shingles on. It counts if its matches are in order on both
+    sides and make up ``similarity`` of the union. Overlapping passages merge into a stretch.
     """
-    wanted = pc.indices_nonzero(pc.is_in(ours, pa.array(theirs))).to_numpy().astype(np.int64)
-    ours, our_bounds = ours[wanted], np.searchsorted(wanted, our_bounds)
-    our_keys = ours ^ mix(owners(our_bounds) << 32 | _occurrence_numbers(ours, our_bounds))
-    excerpts = owners(excerpt_bounds)
-    their_keys = theirs ^ mix(excerpt_texts[excerpts] << 32 | _occurrence_numbers(theirs, excerpt_bounds))
-    order = np.argsort(our_keys)
-    matched, found_at = find(our_keys[order], their_keys)
-
-    here = excerpts[matched] << 32 | wanted[order[found_at]]
-    in_order = np.argsort(here)
-    here, there = here[in_order], their_places[matched[in_order]]
-    ascending = np.cumsum(np.append(0, (np.diff(there) <= 0) | (np.diff(here >> 32) != 0)))
+    here, there = _matches(ours, theirs, slack)
+    pairs = owners(ours.bounds)[here]
+    here = pairs << 32 | here - ours.bounds[pairs]
+    ascending = np.cumsum(np.append(0, (np.diff(there) <= 0) | (np.diff(pairs) != 0)))
     last = np.searchsorted(here, here + width - 1)
     first = np.flatnonzero(last < len(here))
     last = last[first]

@@ -15,7 +15,7 @@ from fareloom.sources.scratch import materialize
 # A key is hot if one batch has it this often.
 _HOT_IN_BATCH = 4
 
-_FIELDS = {"key": np.int64, "doc_id": np.int64, "start": np.int32, "end": np.int32, "hot": np.bool_}
+_FIELDS = {"key": np.int64, "doc_id": np.int64, "start": np.int32, "end": np.int32, "lead": np.int32, "hot": np.bool_}
 
 
 def _elect(parcels: pa.Table) -> pa.Table:
@@ -26,30 +26,32 @@ def _elect(parcels: pa.Table) -> pa.Table:
     spans = {name: values[kept] for name, values in spans.items()}
     groups = run_bounds(spans["key"])
     earliest, is_hot = groups[owners(groups)], (row_sums(spans["hot"], groups) > 0)[owners(groups)]
-    return pa.table(
-        spans | {"hot": is_hot, "source_id": spans["doc_id"][earliest], "source_start": spans["start"][earliest]}
-    )
+    anchors = spans["start"] + spans["lead"]
+    return pa.table(spans | {"hot": is_hot, "source_id": spans["doc_id"][earliest], "source_anchor": anchors[earliest]})
 
 
 def repeated_spans(docs: DataFrame, list_spans: Callable[[pa.RecordBatch], tuple], buckets: int) -> DataFrame:
-    """The spans whose key occurs more than once, each with the ``source_id`` and ``source_start`` of the earliest.
+    """The spans whose key occurs more than once, each with the ``source_id`` and ``source_anchor`` of the earliest.
 
-    ``list_spans`` gives four arrays for a batch: the ``key``, the row, the ``start`` and the ``end`` of each span.
-    They travel packed to the bucket of their key, which must fit a task. Of a hot key, a batch sends only
+    ``list_spans`` gives five arrays for a batch: the ``key``, the row, the ``start``, the ``end`` and the ``lead``
+    of each span. A span's anchor, the place that its key stands for, lies ``lead`` after its start.
+
+    Spans travel packed to the bucket of their key, which must fit a task. Of a hot key, a batch sends only
     one span there and scatters the others; those keys are settled afterwards by a salted join.
     """
 
     def deal(batch: pa.RecordBatch) -> list:
-        keys, rows, starts, ends = list_spans(batch)
+        keys, rows, starts, ends, leads = list_spans(batch)
         doc_ids, codes = batch["doc_id"].to_numpy()[rows], pa.array(keys).dictionary_encode().indices.to_numpy()
         is_hot = np.bincount(codes)[codes] >= _HOT_IN_BATCH
         is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
         lots = mix(np.where(is_hot & ~is_first, doc_ids, keys))
-        fields = zip((keys, doc_ids, starts, ends, is_hot), _FIELDS.values())
+        fields = zip((keys, doc_ids, starts, ends, leads, is_hot), _FIELDS.values())
         return to_parcels(lots, buckets, *(values.astype(dtype, copy=False) for values, dtype in fields))
 
     dealt = map_batches(docs, deal, "bucket long, " + ", ".join(f"{name} binary" for name in _FIELDS))
-    schema = "key long, doc_id long, start int, end int, hot boolean, source_id long, source_start int"
+    schema = "key long, doc_id long, start int, end int, lead int, hot boolean, source_id long, source_anchor int"
     elected = materialize(dealt.groupBy("bucket").applyInArrow(_elect, schema))
-    hot = repeated_rows(elected.where("hot"), ["key"], F.struct("doc_id", "start"))
-    return elected.where("NOT hot").drop("hot").union(hot.select("key", "doc_id", "start", "end", "earliest.*"))
+    hot = repeated_rows(elected.where("hot"), ["key"], F.struct("doc_id", F.col("start") + F.col("lead")))
+    settled = hot.select("key", "doc_id", "start", "end", "lead", "earliest.*")
+    return elected.where("NOT hot").drop("hot").union(settled)

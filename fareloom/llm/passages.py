@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.alignment import similar_stretches
+from fareloom.llm.alignment import Excerpts, similar_stretches
 from fareloom.llm.arrays import (
     bounds_of,
     covered,
@@ -62,12 +62,19 @@ class PassageRules:
     def __post_init__(self):
         if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_agreeing <= self.hashes):
             raise ValueError("need 1 <= shingle_words < min_words and 1 <= min_agreeing <= hashes")
+        if self.similarity <= 0:
+            raise ValueError("the similarity must be positive")
 
     @property
     def width(self) -> int:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def slack(self) -> int:
+        """The most shingles by which edits can stretch or shift a passage that stays alike."""
+        return math.ceil(self.width / self.similarity) - self.width
+
 
 def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
     """The rows ``left``, ``centre`` and ``right`` of each Cartesian tree node that spans ``width`` hashes or more.
@@ -88,39 +95,82 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 
 
 def _windows(batch: pa.RecordBatch, rules: PassageRules) -> np.ndarray:
-    """Each min-hash with the text and the range of words at which the shortest passages that have it start."""
+    """Each min-hash with the text, the range of words at which the shortest passages that have it start, and a lead.
+
+    The lead is the distance from the start to the anchor: the first shingle in those passages with that hash.
+    Where that shingle recurs at a fixed interval, one window stands for all its turns.
+    """
     shingles, bounds = Words.of(batch["text"]).shingles(rules.shingle_words)
     found = []
     for seed in mix(np.arange(rules.hashes)):
         hashes = mix(shingles ^ seed)
         nodes = compact_windows(hashes, bounds, rules.width)
         left, centre, right = nodes[:, np.argsort(nodes[1])]
-        texts, keys = np.searchsorted(bounds, centre, "right") - 1, hashes[centre].view(np.int64)
-        starts = np.maximum(left, centre - rules.width + 1) - bounds[texts]
-        ends = np.minimum(centre, right - rules.width) + 1 - bounds[texts]
+        texts, keys = np.searchsorted(bounds, centre, "right") - 1, hashes[centre]
+        starts, ends = np.maximum(left, centre - rules.width + 1), np.minimum(centre, right - rules.width) + 1
         runs = run_bounds(texts, keys)
-        found.append([keys[runs[:-1]], texts[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]])
+        texts, keys, starts, ends = texts[runs[:-1]], keys[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
+
+        lengths = ends - starts + rules.width - 1
+        places = ranges(starts, lengths)
+        hits = np.flatnonzero(hashes[places] == np.repeat(keys, lengths))
+        run, anchors = np.searchsorted(bounds_of(lengths), hits, "right") - 1, places[hits]
+        starts = np.where(np.diff(run, prepend=-1) > 0, starts[run], np.roll(anchors, 1) + 1)
+        ends = np.minimum(anchors + 1, ends[run])
+        run, anchors, starts, ends = np.stack([run, anchors, starts, ends])[:, starts < ends]
+        turns = run_bounds(run, ends - starts)
+        run, anchors, starts, ends = run[turns[:-1]], anchors[turns[:-1]], starts[turns[:-1]], ends[turns[1:] - 1]
+        origins = bounds[texts[run]]
+        found.append([keys[run].view(np.int64), texts[run], starts - origins, ends - origins, anchors - starts])
     return np.concatenate(found, axis=1)
 
 
-def _links(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The text of every link in the batch, followed by the links' fields."""
-    links, bounds = from_lists(batch["links"])
-    return [owners(bounds), *(field.to_numpy() for field in links.flatten())]
+def _records(lists: pa.ListArray) -> list[np.ndarray]:
+    """The row of every record in the lists, followed by the records' fields."""
+    records, bounds = from_lists(lists)
+    return [owners(bounds), *(field.to_numpy().astype(np.int64) for field in records.flatten())]
 
 
-def _candidates(batch: pa.RecordBatch, rules: PassageRules) -> list:
-    """The interval join: wherever enough links to one source overlap, the blocks of the source that they point to."""
-    texts, sources, starts, ends, source_starts, _ = _links(batch)
-    pairs = run_bounds(texts, sources)
-    opening, closing = (owners(pairs) << 32 | edges for edges in (starts, ends))
+def _agreed_intervals(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, ...]:
+    """The interval join: the text, source, shift, start and end of the shingles on which enough links overlap.
+
+    Adding the shift to a place gives its counterpart in the source. Links merge only if their shifts are equal.
+    """
+    texts, sources, starts, ends, shifts, _ = _records(batch["links"])
+    pairs = owners(run_bounds(texts, sources))
+    opening, closing = pairs << 32 | starts, pairs << 32 | ends
     depths = np.searchsorted(opening, opening, "right") - np.searchsorted(np.sort(closing), opening, "right")
-    agreed = depths >= rules.min_agreeing
-    first, last = source_starts[agreed] // _BLOCK, (source_starts[agreed] + 2 * rules.width) // _BLOCK
-    wanted = np.unique(ranges(owners(pairs)[agreed] << 32 | first, last - first + 1))
+    deep = opening[depths >= rules.min_agreeing]
+    agreed = np.flatnonzero(np.searchsorted(deep, closing) > np.searchsorted(deep, opening))
+    agreed = agreed[np.lexsort([shifts[agreed], pairs[agreed]])]
+    lines = owners(run_bounds(pairs[agreed], shifts[agreed])) << 32
+    reached = np.maximum.accumulate(lines | ends[agreed] + rules.width - 1 + rules.slack)
+    merged = run_bounds(np.cumsum((lines | starts[agreed]) > np.roll(reached, 1)))
+    first = agreed[merged[:-1]]
+    return texts[first], sources[first], shifts[first], starts[first], reached[merged[1:] - 1] & 0xFFFFFFFF
+
+
+def _counterparts(shifts: np.ndarray, starts: np.ndarray, ends: np.ndarray, slack: int) -> tuple[np.ndarray, ...]:
+    """The starts and ends of the source intervals that these are compared with."""
+    return np.maximum(starts + shifts - slack, 0), ends + shifts + slack
+
+
+def _candidates(batch: pa.RecordBatch, rules: PassageRules) -> list:
+    """The blocks of the sources that the agreed intervals point to."""
+    texts, sources, *intervals = _agreed_intervals(batch, rules)
+    starts, ends = _counterparts(*intervals, rules.slack)
+    pairs, first, last = run_bounds(texts, sources), starts // _BLOCK, (ends - 1) // _BLOCK
+    wanted = np.unique(ranges(owners(pairs) << 32 | first, last - first + 1))
     return [batch["doc_id"].take(texts[pairs[wanted >> 32]]), sources[pairs[wanted >> 32]], wanted & 0xFFFFFFFF]
 
 
+def _cut(shingles: np.ndarray, bounds: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Excerpts:
+    """The shingles of those intervals, as far as they lie in their texts."""
+    starts = np.maximum(starts, 0)
+    lengths = np.minimum(ends, np.diff(bounds)[texts]) - starts
+    return Excerpts(shingles[ranges(bounds[texts] + starts, lengths)], bounds_of(lengths), starts)
+
+
 def _source_blocks(docs: DataFrame, wanted: DataFrame, rules: PassageRules) -> DataFrame:
     """Per document, the ``blocks`` of shingles that it wants from its sources. Each block is cut out only once."""
     per_source = wanted.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
@@ -145,26 +195,23 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> list:
     """
     words = Words.of(batch["text"])
     shingles, bounds = words.shingles(rules.shingle_words)
+    texts, sources, shifts, starts, ends = _agreed_intervals(batch, rules)
     blocks, block_bounds = from_lists(batch["blocks"])
-    block_texts, sources = owners(block_bounds), blocks.field("source_id").to_numpy()
-    theirs, their_bounds = from_binary(blocks.field("shingles"), np.uint64)
-    places = ranges(blocks.field("block").to_numpy() * _BLOCK, np.diff(their_bounds))
-    excerpts = run_bounds(block_texts, sources)
-    excerpt, first, last = similar_stretches(
-        shingles,
-        bounds,
-        theirs,
-        places,
-        their_bounds[excerpts],
-        block_texts[excerpts[:-1]],
-        rules.width,
-        rules.similarity,
-    )
-    to_words = (words.bounds - bounds)[block_texts[excerpts[excerpt]]]
+    fetched, fetched_bounds = from_binary(blocks.field("shingles"), np.uint64)
+    # Blocks and intervals list the same pairs of text and source, in the same order.
+    block_pairs = owners(run_bounds(owners(block_bounds), blocks.field("source_id").to_numpy())) << 32
+    pairs = owners(run_bounds(texts, sources)) << 32
+    places = ranges(block_pairs | blocks.field("block").to_numpy() * _BLOCK, np.diff(fetched_bounds))
+    their_starts, their_ends = _counterparts(shifts, starts, ends, rules.slack)
+    low, high = np.searchsorted(places, pairs | their_starts), np.searchsorted(places, pairs | their_ends)
+    theirs = Excerpts(fetched[ranges(low, high - low)], bounds_of(high - low), their_starts - shifts)
+    ours = _cut(shingles, bounds, texts, starts, ends)
+    interval, first, last = similar_stretches(ours, theirs, rules.width, rules.similarity, rules.slack)
+    to_words = (words.bounds[texts] + starts)[interval]
     first, last = first + to_words, last + to_words + rules.shingle_words - 1
     texts, starts, ends = words.character_spans(first, last)
 
-    link_texts, _, link_starts, link_ends, _, keys = _links(batch)
+    link_texts, _, link_starts, link_ends, _, keys = _records(batch["links"])
     link_starts, link_ends = words.bounds[link_texts] + link_starts, words.bounds[link_texts] + link_ends
     suspects = np.flatnonzero(covered(len(words.codes), link_starts, link_ends, rules.hashes))
     seams = bounds_of(~covered(len(words.codes), first, last))
@@ -173,7 +220,7 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> list:
     rows = np.arange(len(batch) + 1)
     return [
         batch["doc_id"],
-        to_records(np.searchsorted(texts, rows), start=starts, end=ends, source_id=sources[excerpts[excerpt]]),
+        to_records(np.searchsorted(texts, rows), start=starts, end=ends, source_id=sources[interval]),
         to_lists(keys[is_open], np.searchsorted(link_texts[is_open], rows)),
     ]
 
@@ -186,7 +233,8 @@ def _digests(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, ..
     starts, ends = (bounds[owners(window_bounds)] + edges.to_numpy() for edges in windows.flatten())
     chosen = np.flatnonzero(covered(len(passages), starts, ends, rules.hashes))
     first = chosen + (words.bounds - bounds)[owners(bounds)[chosen]]
-    return passages[chosen].view(np.int64), *words.character_spans(first, first + rules.min_words - 1)
+    spans = words.character_spans(first, first + rules.min_words - 1)
+    return passages[chosen].view(np.int64), *spans, np.zeros_like(chosen)
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -208,7 +256,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(partitions, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
-    in_order = F.sort_array(F.collect_list(F.struct("source_id", "start", "end", "source_start", "key")))
+    shift = (F.col("source_anchor") - F.col("start") - F.col("lead")).alias("shift")
+    in_order = F.sort_array(F.collect_list(F.struct("source_id", "start", "end", shift, "key")))
     verdict = "doc_id long, spans array<struct<start: int, end: int, source_id: long>>, open_keys array<long>"
 
     with discarding_shuffles(docs.sparkSession):

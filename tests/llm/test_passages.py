@@ -92,6 +92,18 @@ def test_a_repeat_is_found_when_earlier_documents_hold_all_its_shingles_in_short
     assert sorted(map(tuple, find_repeated_passages(documents(spark, texts)).collect())) == wanted
 
 
+def test_every_edited_copy_in_a_long_document_is_cut_whatever_stands_higher_up(spark):
+    texts, wanted = [], []
+    for seed in range(12):
+        passage = words(f"passage {seed}", 80)
+        first, second = (" ".join([*passage[:40], word, *passage[41:]]) for word in ("one", "two"))
+        above, gap = prose(f"above {seed}", 400), prose(f"gap {seed}", [300, 20, 1][seed % 3])
+        quote = " ".join(passage[28:38])
+        texts += [" ".join(passage), f"{above} {quote if seed % 2 else first} {gap} {second} end"]
+        wanted += [texts[-2], f"{above} {quote if seed % 2 else ''} {gap}  end"]
+    assert [row.text for row in by_id(remove_repeated_passages(documents(spark, texts)))] == wanted
+
+
 def test_a_repeat_across_the_seam_of_two_passages_makes_them_one(spark):
     halves = prose("left", 60), prose("right", 60)
     found = find_repeated_passages(documents(spark, [*halves, " ".join(halves), " ".join(halves)])).collect()
