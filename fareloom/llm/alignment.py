@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from fareloom.llm.arrays import find, mix, owners, ranges, run_bounds
+from fareloom.llm.arrays import bounds_of, find, mix, owners, ranges, run_bounds
 
 
 class Excerpts(NamedTuple):
@@ -19,6 +19,11 @@ class Excerpts(NamedTuple):
         """For each shingle: its excerpt in the upper 32 bits, and its place on the scale in the lower."""
         return ranges((np.arange(len(self.origins)) << 32) + (1 << 30) + self.origins, np.diff(self.bounds))
 
+    def take(self, rows: np.ndarray) -> "Excerpts":
+        """Those excerpts, in that order."""
+        lengths = self.bounds[rows + 1] - self.bounds[rows]
+        return Excerpts(self.shingles[ranges(self.bounds[rows], lengths)], bounds_of(lengths), self.origins[rows])
+
 
 def _matches(ours: Excerpts, theirs: Excerpts, slack: int) -> tuple[np.ndarray, np.ndarray]:
     """The indices of equal shingles of a pair, one to one: at the same place, or else the nearest within ``slack``."""
@@ -47,6 +52,41 @@ def _matches(ours: Excerpts, theirs: Excerpts, slack: int) -> tuple[np.ndarray,
     return here, partners[here]
 
 
+def possible_passages(
+    ours: Excerpts, theirs: Excerpts, width: int, similarity: float, slack: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all our excerpts against all theirs: the first and last shingle of passages, and a flag per excerpt of theirs.
+
+    The flag is off only if ``similar_stretches`` cannot accept the passage, even if every shingle that the
+    other excerpt has is matched and the two ends lie as close together there as they can.
+    """
+    distinct, codes = np.unique(ours.shingles, return_inverse=True)
+    held, rows = find(distinct, theirs.shingles)
+    cells, shape = (rows, owners(theirs.bounds)[held]), (len(distinct), len(theirs.origins))
+    earliest, latest = np.full(shape, len(theirs.shingles), np.int32), np.full(shape, -1, np.int32)
+    np.minimum.at(earliest, cells, held.astype(np.int32))
+    np.maximum.at(latest, cells, held.astype(np.int32))
+    present = (latest >= 0)[codes]
+    running = np.cumsum(present, axis=0, dtype=np.int32)
+    room = ours.bounds[owners(ours.bounds) + 1] - np.arange(len(codes))
+    first = np.flatnonzero(room >= width)
+    shared = (running[first + width - 2] - running[first] + 2) * present[first]
+    rows, others = np.nonzero(shared >= similarity * width)
+    first, shared, found = first[rows], shared[rows, others], []
+    for length in range(width, width + slack + 1):
+        kept = (room[first] >= length) & (shared >= similarity * length)
+        first, shared, others = first[kept], shared[kept], others[kept]
+        last = first + length - 1
+        their_length = earliest[codes[last], others] - latest[codes[first], others] + 1
+        possible = present[last, others] & (shared >= similarity * (length + np.maximum(their_length - shared, 0)))
+        starts = first[possible]
+        runs = run_bounds(starts)
+        flags = np.zeros((len(runs) - 1, shape[1]), bool)
+        flags[owners(runs), others[possible]] = True
+        found.append((starts[runs[:-1]], starts[runs[:-1]] + length - 1, flags))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def similar_stretches(
     ours: Excerpts, theirs: Excerpts, width: int, similarity: float, slack: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -30,6 +30,7 @@ from fareloom.llm.arrays import (
 )
 from fareloom.llm.batches import discarding_shuffles, map_batches
 from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans, stored_lookup
+from fareloom.llm.excerpt_join import alike_stretches
 from fareloom.llm.occurrences import repeated_spans
 from fareloom.llm.words import Words
 from fareloom.sources.scratch import materialize
@@ -189,9 +190,9 @@ def _source_blocks(docs: DataFrame, wanted: DataFrame, rules: PassageRules) -> D
 
 
 def _verify(batch: pa.RecordBatch, rules: PassageRules) -> list:
-    """Per text: the spans that are like a source's, and the keys of passages that may yet be exact repeats.
+    """Per text: the spans that are like a source's, and the keys of passages that may yet be like another.
 
-    Those are the passages not wholly in a span, although all their min-hashes occurred earlier.
+    Those are the passages not wholly in a span, although enough of their min-hashes occurred earlier.
     """
     words = Words.of(batch["text"])
     shingles, bounds = words.shingles(rules.shingle_words)
@@ -213,7 +214,7 @@ def _verify(batch: pa.RecordBatch, rules: PassageRules) -> list:
 
     link_texts, _, link_starts, link_ends, _, keys = _records(batch["links"])
     link_starts, link_ends = words.bounds[link_texts] + link_starts, words.bounds[link_texts] + link_ends
-    suspects = np.flatnonzero(covered(len(words.codes), link_starts, link_ends, rules.hashes))
+    suspects = np.flatnonzero(covered(len(words.codes), link_starts, link_ends, rules.min_agreeing))
     seams = bounds_of(~covered(len(words.codes), first, last))
     suspects = suspects[seams[suspects + rules.min_words - 1] > seams[suspects]]
     is_open = np.searchsorted(suspects, link_ends) > np.searchsorted(suspects, link_starts)
@@ -229,14 +230,138 @@ def _digests(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, ..
     """A hash of the words, and the place, of each passage whose windows are all among its text's ``windows``."""
     words = Words.of(batch["text"])
     passages, bounds = words.shingles(rules.min_words)
-    windows, window_bounds = from_lists(batch["windows"])
-    starts, ends = (bounds[owners(window_bounds)] + edges.to_numpy() for edges in windows.flatten())
-    chosen = np.flatnonzero(covered(len(passages), starts, ends, rules.hashes))
+    texts, starts, ends, _, _ = _records(batch["windows"])
+    chosen = np.flatnonzero(covered(len(passages), bounds[texts] + starts, bounds[texts] + ends, rules.hashes))
     first = chosen + (words.bounds - bounds)[owners(bounds)[chosen]]
     spans = words.character_spans(first, first + rules.min_words - 1)
     return passages[chosen].view(np.int64), *spans, np.zeros_like(chosen)
 
 
+def _overlaps(batch: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray, rules: PassageRules) -> tuple:
+    """Every ``min_agreeing`` of a text's ``windows`` that overlap: the text, their keys, and a start, end and anchor.
+
+    Two passages agree in enough min-hashes just if they start in overlaps with the same keys. The anchor
+    is that of the least key, and places count through the whole batch.
+    """
+    texts, starts, ends, leads, keys = _records(batch["windows"])
+    starts, ends = bounds[texts] + starts, bounds[texts] + ends
+    members = np.arange(len(keys))[:, None]
+    for _ in range(rules.min_agreeing - 1):
+        following = members[:, -1] + 1
+        counts = np.searchsorted(starts, ends[members].min(axis=1)) - following
+        members = np.column_stack([np.repeat(members, counts, axis=0), ranges(following, counts)])
+    least = members[np.arange(len(members)), keys[members].argmin(axis=1)]
+    anchors, starts, ends = (starts + leads)[least], starts[members[:, -1]], ends[members].min(axis=1)
+    past = np.flatnonzero(anchors < starts)
+    recurs = shingles[starts[past, None] + np.arange(rules.width)] == shingles[anchors[past, None]]
+    anchors[past] = starts[past] + recurs.argmax(axis=1)
+    return texts[least], keys[members], starts, ends, anchors
+
+
+def _reach(bounds: np.ndarray, texts: np.ndarray, ends: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Where the passages that start before ``ends`` end at the latest."""
+    return np.minimum(ends + rules.width - 1 + rules.slack, bounds[texts + 1])
+
+
+def _overlap_shingles(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, ...]:
+    """The hash and the place of each shingle of the passages that start in an overlap."""
+    shingles, bounds = Words.of(batch["text"]).shingles(rules.shingle_words)
+    texts, _, starts, ends, _ = _overlaps(batch, shingles, bounds, rules)
+    chosen = np.flatnonzero(covered(len(shingles), starts, _reach(bounds, texts, ends, rules)))
+    texts = owners(bounds)[chosen]
+    places = chosen - bounds[texts]
+    return shingles[chosen].view(np.int64), texts, places, places + 1, np.zeros_like(places)
+
+
+def _probes(batch: pa.RecordBatch, rules: PassageRules) -> list:
+    """Per overlap, the passages not wholly in ``spans`` that would be alike if all shingles seen earlier matched."""
+    words = Words.of(batch["text"])
+    shingles, bounds = words.shingles(rules.shingle_words)
+    to_words, every_word = words.bounds - bounds, np.arange(len(words.codes))
+    word_texts, word_starts, word_ends = words.character_spans(every_word, every_word)
+    texts, *edges = _records(batch["spans"])
+    edges = (np.searchsorted(word_texts << 32 | word_starts, texts << 32 | edge) for edge in edges)
+    seams = bounds_of(~covered(len(every_word), *edges))
+
+    texts, places, earlier = _records(batch["repeats"])
+    seen = (texts << 32 | bounds[texts] + places)[earlier > 0]
+    last = np.searchsorted(seen, seen + rules.width - 1)
+    first = np.flatnonzero(last < len(seen))
+    last = last[first]
+    hopeful = seen[first[last - first + 1 >= rules.similarity * (seen[last] - seen[first] + 1)]]
+    first_words = (hopeful & 0xFFFFFFFF) + to_words[hopeful >> 32]
+    hopeful = hopeful[seams[first_words + rules.min_words] > seams[first_words]] & 0xFFFFFFFF
+
+    texts, keys, starts, ends, anchors = _overlaps(batch, shingles, bounds, rules)
+    low, high = np.searchsorted(hopeful, starts), np.searchsorted(hopeful, ends)
+    kept = np.flatnonzero(high > low)
+    texts, keys, starts = texts[kept], keys[kept], hopeful[low[kept]]
+    lengths = _reach(bounds, texts, hopeful[high[kept] - 1] + 1, rules) - starts
+    cuts, first_words = bounds_of(lengths), ranges(starts + to_words[texts], lengths)
+    return [
+        keys.sum(axis=1),
+        batch["doc_id"].take(texts),
+        starts - anchors[kept],
+        to_binary(shingles[ranges(starts, lengths)], cuts),
+        starts - bounds[texts],
+        to_lists(keys.ravel(), np.arange(len(keys) + 1) * rules.min_agreeing),
+        to_lists(word_starts[first_words], cuts),
+        to_lists(word_ends[first_words + rules.shingle_words - 1], cuts),
+    ]
+
+
+def _offers(batch: pa.RecordBatch, rules: PassageRules) -> list:
+    """Per overlap, the shingles that later passages are compared with.
+
+    Those that occur nowhere else are blanked, and dropped at both ends, so that texts which differ only
+    in them make the same offer. An offer too short to be like any passage is left out.
+    """
+    shingles, bounds = Words.of(batch["text"]).shingles(rules.shingle_words)
+    texts, places, _ = _records(batch["repeats"])
+    repeated, blanked = bounds[texts] + places, np.zeros_like(shingles)
+    blanked[repeated] = shingles[repeated]
+    texts, keys, starts, ends, anchors = _overlaps(batch, shingles, bounds, rules)
+    low, high = np.searchsorted(repeated, starts), np.searchsorted(repeated, _reach(bounds, texts, ends, rules))
+    kept = np.flatnonzero(high - low >= rules.similarity * rules.width)
+    starts = repeated[low[kept]]
+    lengths = repeated[high[kept] - 1] + 1 - starts
+    offered = to_binary(blanked[ranges(starts, lengths)], bounds_of(lengths))
+    return [keys[kept].sum(axis=1), batch["doc_id"].take(texts[kept]), starts - anchors[kept], offered]
+
+
+def _holders(docs: DataFrame, shared: DataFrame, keys: DataFrame, rules: PassageRules) -> DataFrame:
+    """The documents with enough ``windows`` whose ``key`` is one of these, and those windows in order."""
+    held = shared.join(materialize(keys.distinct()), "key", "left_semi").repartition("doc_id").groupBy("doc_id")
+    windows = held.agg(F.sort_array(F.collect_list(F.struct("start", "end", "lead", "key"))).alias("windows"))
+    windows = materialize(windows.where(F.size("windows") >= rules.min_agreeing))
+    return docs.join(stored_lookup(windows.select("doc_id")), "doc_id", "left_semi").join(windows, "doc_id")
+
+
+def _near_repeats(
+    suspects: DataFrame, shared: DataFrame, found: DataFrame, rules: PassageRules, buckets: int
+) -> DataFrame:
+    """The spans of passages not wholly ``found`` that are like any earlier one which agrees in enough min-hashes."""
+    in_order = F.sort_array(F.collect_list(F.struct("start", "earlier")))
+    repeats = repeated_spans(suspects, partial(_overlap_shingles, rules=rules), buckets)
+    repeats = repeats.select("doc_id", "start", (F.col("source_id") < F.col("doc_id")).cast("int").alias("earlier"))
+    repeats = materialize(repeats.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("repeats")))
+    # Runs of places take far more room in memory than stored, so their stored size must not get them broadcast.
+    marked = suspects.join(repeats.hint("merge"), "doc_id")
+
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    excerpt = "key long, doc_id long, origin int, shingles binary"
+    probe = f"{excerpt}, place int, keys array<long>, starts array<int>, ends array<int>"
+    probes = materialize(map_batches(marked.join(spans, "doc_id", "left"), partial(_probes, rules=rules), probe))
+    sources = _holders(marked.drop("windows"), shared, probes.select(F.explode("keys").alias("key")), rules)
+    offers = map_batches(sources, partial(_offers, rules=rules), excerpt)
+    offers = offers.join(stored_lookup(probes.select("key").distinct()), "key", "left_semi")
+    offers = materialize(offers.groupBy("key", "origin", "shingles").agg(F.min("doc_id").alias("doc_id")))
+
+    alike = alike_stretches(probes, offers, rules.width, rules.similarity, rules.slack)
+    located = alike.join(probes, ["key", "doc_id", "place"])
+    return located.selectExpr("doc_id", "starts[first] AS start", "ends[last] AS end", "source_id")
+
+
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Stretches of text made of passages that are like one in a document with a smaller id.
 
@@ -244,10 +369,10 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     document. Words are what white space separates, and compare exactly.
 
     Each window is linked to the earliest with its min-hash, so a passage that a million documents share
-    makes a million links. Where enough links to one source overlap, the texts are compared. A passage
-    all of whose min-hashes occurred earlier, but which is like none of those sources, is then compared
-    with every passage that shares one of them. So no exact repeat is missed and no false one reported;
-    a near repeat is found with high probability.
+    makes a million links. Where enough links to one source overlap, the two intervals are compared. A
+    passage that this leaves is compared with every distinct earlier one that agrees in ``min_agreeing``
+    min-hashes, unless too few of its shingles occurred earlier for any to be alike. So no exact repeat
+    is missed and no false one reported; a near repeat is found with high probability.
 
     Null and short texts have no passages, and repeats inside one document do not count. Rows without
     an id are left out and rows that share one count once.
@@ -269,14 +394,12 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         cases = docs.join(links, "doc_id").join(_source_blocks(docs, materialize(wanted), rules), "doc_id", "left")
         verdicts = materialize(map_batches(cases, partial(_verify, rules=rules), verdict))
 
-        open_keys = materialize(verdicts.select(F.explode("open_keys").alias("key")).distinct())
-        undecided = shared.join(open_keys, "key", "left_semi").repartition("doc_id").groupBy("doc_id")
-        windows = undecided.agg(F.collect_list(F.struct("start", "end")).alias("windows"))
-        windows = materialize(windows.where(F.size("windows") >= rules.hashes))
-        suspects = docs.join(stored_lookup(windows.select("doc_id")), "doc_id", "left_semi").join(windows, "doc_id")
+        suspects = materialize(_holders(docs, shared, verdicts.select(F.explode("open_keys").alias("key")), rules))
         exact = repeated_spans(suspects, partial(_digests, rules=rules), buckets).where("source_id < doc_id")
-    spans = verdicts.select("doc_id", F.inline("spans")).union(exact.select("doc_id", "start", "end", "source_id"))
-    return merge_spans(spans, F.min("source_id").alias("source_id"))
+        spans = verdicts.select("doc_id", F.inline("spans")).union(exact.select("doc_id", "start", "end", "source_id"))
+        found = materialize(merge_spans(spans, F.min("source_id").alias("source_id")))
+        near = materialize(_near_repeats(suspects, shared, found, rules, buckets))
+    return merge_spans(found.union(near), F.min("source_id").alias("source_id"))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

@@ -104,6 +104,23 @@ def test_every_edited_copy_in_a_long_document_is_cut_whatever_stands_higher_up(s
     assert [row.text for row in by_id(remove_repeated_passages(documents(spark, texts)))] == wanted
 
 
+def test_a_near_repeat_is_found_when_earlier_documents_quote_its_source_in_short_pieces(spark):
+    passages = [words(f"passage {seed}", 80) for seed in range(20)]
+    texts = [
+        " ".join(words(f"a{seed} {at}", 50) + passage[at : at + 20] + words(f"b{seed} {at}", 50))
+        for seed, passage in enumerate(passages)
+        for at in range(0, 64, 4)
+    ]
+    wanted = []
+    for seed, passage in enumerate(passages):
+        changed = passage[:40] + [["other"], [], ["one", passage[40]]][seed % 3] + passage[41:]
+        texts += [" ".join(passage), " ".join(changed)]
+        wanted.append((len(texts) - 1, len(texts) - 2))
+    found = by_id(find_repeated_passages(documents(spark, texts)))
+    assert [(row.doc_id, row.source_id) for row in found] == wanted
+    assert all((row.start, row.end) == (0, len(texts[row.doc_id])) for row in found)
+
+
 def test_a_repeat_across_the_seam_of_two_passages_makes_them_one(spark):
     halves = prose("left", 60), prose("right", 60)
     found = find_repeated_passages(documents(spark, [*halves, " ".join(halves), " ".join(halves)])).collect()
