@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fareloom.llm.alignment import Excerpts, possible_passages, similar_stretches
 from fareloom.llm.arrays import bounds_of, covered, from_binary, from_lists, owners, ranges, row_sums
 from fareloom.llm.batches import map_batches
+from fareloom.llm.corpus import stored_lookup
 from fareloom.operators.grouping import ROWS_PER_STRIPE, spread
-from fareloom.sources.scratch import materialize
 
 # Comparing up to this many pairs of a cell is cheaper than ruling some out first. It changes no stretch.
 _FEW_PAIRS = 64
@@ -70,14 +70,14 @@ def alike_stretches(probes: DataFrame, offers: DataFrame, width: int, similarity
         F.ceil(F.count_if(is_probe) / ROWS_PER_STRIPE).alias("down"),
         F.ceil(F.count_if(~is_probe) / ROWS_PER_STRIPE).alias("across"),
     )
-    rows = rows.join(materialize(stripes.where(F.greatest("down", "across") > 1)), "key", "left")
+    rows = rows.join(stored_lookup(stripes.where(F.greatest("down", "across") > 1)), "key", "left")
     for side, is_own in (("down", is_probe), ("across", ~is_probe)):
         count = F.greatest(side, F.lit(1))
         own = F.array(F.pmod(F.xxhash64(*columns, "place"), count))
         rows = rows.withColumn(side, F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), count - 1))))
     cell = ["key", "down", "across"]
     members = F.sort_array(F.collect_list(F.struct(is_probe, "doc_id", "place", "origin", "shingles")))
-    cells = spread(rows, *cell).groupBy(*cell).agg(members.alias("members"))
+    cells = spread(rows, *cell).groupBy(*cell).agg(members.alias("members")).where("members[0].place < 0")
     schema = "key long, doc_id long, place int, first int, last int, source_id long"
     alike = map_batches(cells, partial(_compare, likeness=(width, similarity, slack)), schema)
     return alike.groupBy("key", "doc_id", "place", "first", "last").agg(F.min("source_id").alias("source_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareloom.llm.arrays import from_binary, mix, owners, row_sums, run_bounds, to_parcels
 from fareloom.llm.batches import map_batches
 from fareloom.llm.corpus import repeated_rows
-from fareloom.sources.scratch import materialize
+from fareloom.sources.scratch import Store, materialize
 
 # A key is hot if one batch has it this often.
 _HOT_IN_BATCH = 4
@@ -30,7 +30,9 @@ def _elect(parcels: pa.Table) -> pa.Table:
     return pa.table(spans | {"hot": is_hot, "source_id": spans["doc_id"][earliest], "source_anchor": anchors[earliest]})
 
 
-def repeated_spans(docs: DataFrame, list_spans: Callable[[pa.RecordBatch], tuple], buckets: int) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, list_spans: Callable[[pa.RecordBatch], tuple], buckets: int, store: Store = materialize
+) -> DataFrame:
     """The spans whose key occurs more than once, each with the ``source_id`` and ``source_anchor`` of the earliest.
 
     ``list_spans`` gives five arrays for a batch: the ``key``, the row, the ``start``, the ``end`` and the ``lead``
@@ -38,6 +40,7 @@ def repeated_spans(docs: DataFrame, list_spans: Callable[[pa.RecordBatch], tuple
 
     Spans travel packed to the bucket of their key, which must fit a task. Of a hot key, a batch sends only
     one span there and scatters the others; those keys are settled afterwards by a salted join.
+    The result can be read for as long as the tables of ``store`` last.
     """
 
     def deal(batch: pa.RecordBatch) -> list:
@@ -51,7 +54,7 @@ def repeated_spans(docs: DataFrame, list_spans: Callable[[pa.RecordBatch], tuple
 
     dealt = map_batches(docs, deal, "bucket long, " + ", ".join(f"{name} binary" for name in _FIELDS))
     schema = "key long, doc_id long, start int, end int, lead int, hot boolean, source_id long, source_anchor int"
-    elected = materialize(dealt.groupBy("bucket").applyInArrow(_elect, schema))
+    elected = store(dealt.groupBy("bucket").applyInArrow(_elect, schema))
     hot = repeated_rows(elected.where("hot"), ["key"], F.struct("doc_id", F.col("start") + F.col("lead")))
     settled = hot.select("key", "doc_id", "start", "end", "lead", "earliest.*")
     return elected.where("NOT hot").drop("hot").union(settled)

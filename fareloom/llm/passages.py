@@ -33,7 +33,8 @@ from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, repl
 from fareloom.llm.excerpt_join import alike_stretches
 from fareloom.llm.occurrences import repeated_spans
 from fareloom.llm.words import Words
-from fareloom.sources.scratch import materialize
+from fareloom.operators.frames import union_all
+from fareloom.sources.scratch import Store, materialize, working_tables
 
 # Earlier documents are fetched for verification in blocks of this many shingles.
 _BLOCK = 128
@@ -41,10 +42,15 @@ _BLOCK = 128
 # The windows of this much text, about a million, meet in one bucket.
 _TEXT_BYTES_PER_BUCKET = 24 << 20
 
+# Excerpts are compared in slices that take about as much room as the corpus, or this much for a small one.
+_LEAST_SLICE_BYTES = 64 << 20
+
 # Multiplying by these scatters 32-bit positions, and brings them back.
 _SCATTER = np.uint32(0x9E3779B1)
 _GATHER = np.uint32(pow(int(_SCATTER), -1, 1 << 32))
 
+_EXCERPT = "key long, doc_id long, origin int, shingles binary"
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -237,6 +243,25 @@ def _digests(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, ..
     return passages[chosen].view(np.int64), *spans, np.zeros_like(chosen)
 
 
+def _overlapping(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """A row of indices for every ``count`` intervals that overlap. The intervals are in order of their starts."""
+    members = np.arange(len(starts))[:, None]
+    for _ in range(count - 1):
+        following = members[:, -1] + 1
+        counts = np.searchsorted(starts, ends[members].min(axis=1)) - following
+        members = np.column_stack([np.repeat(members, counts, axis=0), ranges(following, counts)])
+    return members
+
+
+def _overlap_keys(batch: pa.RecordBatch, rules: PassageRules) -> list:
+    """The key of each overlap, with its document and its number there. This needs the ``windows`` but no text."""
+    texts, starts, ends, _, keys = _records(batch["windows"])
+    members = _overlapping(texts << 32 | starts, texts << 32 | ends, rules.min_agreeing)
+    texts = texts[members[:, 0]]
+    numbers = np.arange(len(texts)) - np.searchsorted(texts, texts)
+    return [keys[members].sum(axis=1), batch["doc_id"].take(texts), numbers]
+
+
 def _overlaps(batch: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray, rules: PassageRules) -> tuple:
     """Every ``min_agreeing`` of a text's ``windows`` that overlap: the text, their keys, and a start, end and anchor.
 
@@ -245,11 +270,7 @@ def _overlaps(batch: pa.RecordBatch, shingles: np.ndarray, bounds: np.ndarray, r
     """
     texts, starts, ends, leads, keys = _records(batch["windows"])
     starts, ends = bounds[texts] + starts, bounds[texts] + ends
-    members = np.arange(len(keys))[:, None]
-    for _ in range(rules.min_agreeing - 1):
-        following = members[:, -1] + 1
-        counts = np.searchsorted(starts, ends[members].min(axis=1)) - following
-        members = np.column_stack([np.repeat(members, counts, axis=0), ranges(following, counts)])
+    members = _overlapping(starts, ends, rules.min_agreeing)
     least = members[np.arange(len(members)), keys[members].argmin(axis=1)]
     anchors, starts, ends = (starts + leads)[least], starts[members[:, -1]], ends[members].min(axis=1)
     past = np.flatnonzero(anchors < starts)
@@ -273,6 +294,12 @@ def _overlap_shingles(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.nd
     return shingles[chosen].view(np.int64), texts, places, places + 1, np.zeros_like(places)
 
 
+def _repeats(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The text and place of each of the ``repeats``, and whether an earlier document has its shingle."""
+    marks, bounds = from_lists(batch["repeats"])
+    return owners(bounds), *np.divmod(marks.to_numpy().astype(np.int64), 2)
+
+
 def _probes(batch: pa.RecordBatch, rules: PassageRules) -> list:
     """Per overlap, the passages not wholly in ``spans`` that would be alike if all shingles seen earlier matched."""
     words = Words.of(batch["text"])
@@ -283,7 +310,7 @@ def _probes(batch: pa.RecordBatch, rules: PassageRules) -> list:
     edges = (np.searchsorted(word_texts << 32 | word_starts, texts << 32 | edge) for edge in edges)
     seams = bounds_of(~covered(len(every_word), *edges))
 
-    texts, places, earlier = _records(batch["repeats"])
+    texts, places, earlier = _repeats(batch)
     seen = (texts << 32 | bounds[texts] + places)[earlier > 0]
     last = np.searchsorted(seen, seen + rules.width - 1)
     first = np.flatnonzero(last < len(seen))
@@ -297,30 +324,30 @@ def _probes(batch: pa.RecordBatch, rules: PassageRules) -> list:
     kept = np.flatnonzero(high > low)
     texts, keys, starts = texts[kept], keys[kept], hopeful[low[kept]]
     lengths = _reach(bounds, texts, hopeful[high[kept] - 1] + 1, rules) - starts
-    cuts, first_words = bounds_of(lengths), ranges(starts + to_words[texts], lengths)
     return [
         keys.sum(axis=1),
         batch["doc_id"].take(texts),
         starts - anchors[kept],
-        to_binary(shingles[ranges(starts, lengths)], cuts),
+        to_binary(shingles[ranges(starts, lengths)], bounds_of(lengths)),
         starts - bounds[texts],
-        to_lists(keys.ravel(), np.arange(len(keys) + 1) * rules.min_agreeing),
-        to_lists(word_starts[first_words], cuts),
-        to_lists(word_ends[first_words + rules.shingle_words - 1], cuts),
     ]
 
 
-def _offers(batch: pa.RecordBatch, rules: PassageRules) -> list:
-    """Per overlap, the shingles that later passages are compared with.
+def _offers(batch: pa.RecordBatch, rules: PassageRules, part: int, slices: int) -> list:
+    """Per ``wanted`` overlap in one slice of the keys, the shingles that later passages are compared with.
 
     Those that occur nowhere else are blanked, and dropped at both ends, so that texts which differ only
     in them make the same offer. An offer too short to be like any passage is left out.
     """
     shingles, bounds = Words.of(batch["text"]).shingles(rules.shingle_words)
-    texts, places, _ = _records(batch["repeats"])
+    texts, places, _ = _repeats(batch)
     repeated, blanked = bounds[texts] + places, np.zeros_like(shingles)
     blanked[repeated] = shingles[repeated]
-    texts, keys, starts, ends, anchors = _overlaps(batch, shingles, bounds, rules)
+    overlaps = _overlaps(batch, shingles, bounds, rules)
+    numbers, number_bounds = from_lists(batch["wanted"])
+    wanted = np.searchsorted(overlaps[0], owners(number_bounds)) + numbers.to_numpy()
+    wanted = wanted[overlaps[1][wanted].sum(axis=1) % slices == part]
+    texts, keys, starts, ends, anchors = (values[wanted] for values in overlaps)
     low, high = np.searchsorted(repeated, starts), np.searchsorted(repeated, _reach(bounds, texts, ends, rules))
     kept = np.flatnonzero(high - low >= rules.similarity * rules.width)
     starts = repeated[low[kept]]
@@ -329,37 +356,95 @@ def _offers(batch: pa.RecordBatch, rules: PassageRules) -> list:
     return [keys[kept].sum(axis=1), batch["doc_id"].take(texts[kept]), starts - anchors[kept], offered]
 
 
-def _holders(docs: DataFrame, shared: DataFrame, keys: DataFrame, rules: PassageRules) -> DataFrame:
-    """The documents with enough ``windows`` whose ``key`` is one of these, and those windows in order."""
-    held = shared.join(materialize(keys.distinct()), "key", "left_semi").repartition("doc_id").groupBy("doc_id")
-    windows = held.agg(F.sort_array(F.collect_list(F.struct("start", "end", "lead", "key"))).alias("windows"))
-    windows = materialize(windows.where(F.size("windows") >= rules.min_agreeing))
-    return docs.join(stored_lookup(windows.select("doc_id")), "doc_id", "left_semi").join(windows, "doc_id")
+def _located(batch: pa.RecordBatch, rules: PassageRules) -> list:
+    """The ``stretches`` of each text, which count shingles, as spans of code points."""
+    words = Words.of(batch["text"])
+    texts, first, last, sources = _records(batch["stretches"])
+    first, last = words.bounds[texts] + first, words.bounds[texts] + last + rules.shingle_words - 1
+    _, starts, ends = words.character_spans(first, last)
+    return [batch["doc_id"].take(texts), starts, ends, sources]
+
+
+def _with_texts(per_doc: DataFrame, docs: DataFrame) -> DataFrame:
+    """Stored rows about some of the documents, joined to those documents."""
+    return docs.join(stored_lookup(per_doc.select("doc_id")), "doc_id", "left_semi").join(per_doc, "doc_id")
+
 
+def _compare_with_earliest(
+    docs: DataFrame, rules: PassageRules, buckets: int, keep: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The spans that are like the earliest holder of their min-hashes, and the suspects.
 
-def _near_repeats(
-    suspects: DataFrame, shared: DataFrame, found: DataFrame, rules: PassageRules, buckets: int
-) -> DataFrame:
-    """The spans of passages not wholly ``found`` that are like any earlier one which agrees in enough min-hashes."""
-    in_order = F.sort_array(F.collect_list(F.struct("start", "earlier")))
-    repeats = repeated_spans(suspects, partial(_overlap_shingles, rules=rules), buckets)
-    repeats = repeats.select("doc_id", "start", (F.col("source_id") < F.col("doc_id")).cast("int").alias("earlier"))
-    repeats = materialize(repeats.repartition("doc_id").groupBy("doc_id").agg(in_order.alias("repeats")))
+    Those are the documents with enough ``windows`` whose key belongs to a passage that this leaves open.
+    """
+    shift = (F.col("source_anchor") - F.col("start") - F.col("lead")).alias("shift")
+    in_order = F.sort_array(F.collect_list(F.struct("source_id", "start", "end", shift, "key")))
+    verdict = "doc_id long, spans array<struct<start: int, end: int, source_id: long>>, open_keys array<long>"
+    with working_tables(docs.sparkSession) as store:
+        shared = repeated_spans(docs, partial(_windows, rules=rules), buckets, store)
+        links = store(
+            shared.where("source_id < doc_id").repartition("doc_id").groupBy("doc_id").agg(in_order.alias("links"))
+        )
+        wanted = map_batches(links, partial(_candidates, rules=rules), "doc_id long, source_id long, block long")
+        cases = docs.join(links, "doc_id").join(_source_blocks(docs, store(wanted), rules), "doc_id", "left")
+        verdicts = keep(map_batches(cases, partial(_verify, rules=rules), verdict))
+
+        open_keys = store(verdicts.select(F.explode("open_keys").alias("key")).distinct())
+        held = shared.join(open_keys, "key", "left_semi").repartition("doc_id").groupBy("doc_id")
+        windows = held.agg(F.sort_array(F.collect_list(F.struct("start", "end", "lead", "key"))).alias("windows"))
+        suspects = keep(_with_texts(store(windows.where(F.size("windows") >= rules.min_agreeing)), docs))
+    return verdicts.select("doc_id", F.inline("spans")), suspects
+
+
+def _with_exact_repeats(spans: DataFrame, suspects: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
+    """The spans, merged with the suspects' passages that an earlier document has word for word."""
+    with working_tables(spans.sparkSession) as store:
+        exact = repeated_spans(suspects, partial(_digests, rules=rules), buckets, store).where("source_id < doc_id")
+        spans = spans.union(exact.select("doc_id", "start", "end", "source_id"))
+        return materialize(merge_spans(spans, F.min("source_id").alias("source_id")))
+
+
+def _repeated_shingles(suspects: DataFrame, rules: PassageRules, buckets: int, keep: Store) -> DataFrame:
+    """Per suspect, its ``repeats``: twice the place of each shingle that recurs, plus 1 if an earlier text has it."""
+    mark = F.col("start") * 2 + (F.col("source_id") < F.col("doc_id")).cast("int")
+    with working_tables(suspects.sparkSession) as store:
+        repeats = repeated_spans(suspects, partial(_overlap_shingles, rules=rules), buckets, store)
+        marks = repeats.select("doc_id", mark.alias("mark")).repartition("doc_id").groupBy("doc_id")
+        repeats = keep(marks.agg(F.sort_array(F.collect_list("mark")).alias("repeats")))
     # Runs of places take far more room in memory than stored, so their stored size must not get them broadcast.
-    marked = suspects.join(repeats.hint("merge"), "doc_id")
+    return repeats.hint("merge")
+
+
+def _wanted_overlaps(suspects: DataFrame, probes: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per suspect, the numbers of its overlaps that are ``wanted``: a later document has a probe with their key."""
+    schema = "key long, doc_id long, number int"
+    overlaps = map_batches(suspects.select("doc_id", "windows"), partial(_overlap_keys, rules=rules), schema)
+    latest = probes.groupBy("key").agg(F.max("doc_id").alias("latest"))
+    wanted = overlaps.join(latest, "key").where("doc_id < latest")
+    return wanted.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("number").alias("wanted"))
+
 
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    excerpt = "key long, doc_id long, origin int, shingles binary"
-    probe = f"{excerpt}, place int, keys array<long>, starts array<int>, ends array<int>"
-    probes = materialize(map_batches(marked.join(spans, "doc_id", "left"), partial(_probes, rules=rules), probe))
-    sources = _holders(marked.drop("windows"), shared, probes.select(F.explode("keys").alias("key")), rules)
-    offers = map_batches(sources, partial(_offers, rules=rules), excerpt)
-    offers = offers.join(stored_lookup(probes.select("key").distinct()), "key", "left_semi")
-    offers = materialize(offers.groupBy("key", "origin", "shingles").agg(F.min("doc_id").alias("doc_id")))
+def _slice_count(excerpts: int, text_bytes: int, rules: PassageRules) -> int:
+    excerpt_bytes = (rules.width + rules.slack) * np.dtype(np.uint64).itemsize
+    return 1 + excerpts * excerpt_bytes // max(text_bytes, _LEAST_SLICE_BYTES)
 
-    alike = alike_stretches(probes, offers, rules.width, rules.similarity, rules.slack)
-    located = alike.join(probes, ["key", "doc_id", "place"])
-    return located.selectExpr("doc_id", "starts[first] AS start", "ends[last] AS end", "source_id")
+
+def _near_repeats(sources: DataFrame, probes: DataFrame, rules: PassageRules, text_bytes: int) -> DataFrame:
+    """Per document, the ``stretches`` of its probes that are like an earlier offer, as a stored table.
+
+    Excerpts overlap, and together can be many times the size of their texts. So they are cut out,
+    compared and removed again one slice of the keys at a time.
+    """
+    excerpts = probes.count() + (sources.agg(F.sum(F.size("wanted"))).first()[0] or 0)
+    slices, found = _slice_count(excerpts, text_bytes, rules), []
+    for part in range(slices):
+        with working_tables(sources.sparkSession) as store:
+            offers = map_batches(sources, partial(_offers, rules=rules, part=part, slices=slices), _EXCERPT)
+            offers = store(offers.groupBy("key", "origin", "shingles").agg(F.min("doc_id").alias("doc_id")))
+            due = probes.where(F.pmod("key", F.lit(slices)) == part)
+            found.append(materialize(alike_stretches(due, offers, rules.width, rules.similarity, rules.slack)))
+    stretch = F.struct(F.col("place") + F.col("first"), F.col("place") + F.col("last"), "source_id")
+    return materialize(union_all(found).groupBy("doc_id").agg(F.collect_set(stretch).alias("stretches")))
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -381,25 +466,22 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(partitions, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
-    shift = (F.col("source_anchor") - F.col("start") - F.col("lead")).alias("shift")
-    in_order = F.sort_array(F.collect_list(F.struct("source_id", "start", "end", shift, "key")))
-    verdict = "doc_id long, spans array<struct<start: int, end: int, source_id: long>>, open_keys array<long>"
 
+    # Several of these tables are about as large as the corpus, so each goes as soon as its last reader is done.
     with discarding_shuffles(docs.sparkSession):
-        shared = repeated_spans(docs, partial(_windows, rules=rules), buckets)
-        links = materialize(
-            shared.where("source_id < doc_id").repartition("doc_id").groupBy("doc_id").agg(in_order.alias("links"))
-        )
-        wanted = map_batches(links, partial(_candidates, rules=rules), "doc_id long, source_id long, block long")
-        cases = docs.join(links, "doc_id").join(_source_blocks(docs, materialize(wanted), rules), "doc_id", "left")
-        verdicts = materialize(map_batches(cases, partial(_verify, rules=rules), verdict))
-
-        suspects = materialize(_holders(docs, shared, verdicts.select(F.explode("open_keys").alias("key")), rules))
-        exact = repeated_spans(suspects, partial(_digests, rules=rules), buckets).where("source_id < doc_id")
-        spans = verdicts.select("doc_id", F.inline("spans")).union(exact.select("doc_id", "start", "end", "source_id"))
-        found = materialize(merge_spans(spans, F.min("source_id").alias("source_id")))
-        near = materialize(_near_repeats(suspects, shared, found, rules, buckets))
-    return merge_spans(found.union(near), F.min("source_id").alias("source_id"))
+        with working_tables(docs.sparkSession) as until_compared:
+            with working_tables(docs.sparkSession) as until_probed:
+                spans, suspects = _compare_with_earliest(docs, rules, buckets, until_probed)
+                found = _with_exact_repeats(spans, suspects, rules, buckets)
+                marked = suspects.join(_repeated_shingles(suspects, rules, buckets, until_probed), "doc_id")
+                settled = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+                cases = marked.join(settled, "doc_id", "left")
+                probes = until_compared(map_batches(cases, partial(_probes, rules=rules), f"{_EXCERPT}, place int"))
+                sources = until_compared(_with_texts(until_probed(_wanted_overlaps(suspects, probes, rules)), marked))
+            stretches = _near_repeats(sources, probes, rules, text_bytes)
+        span = "doc_id long, start int, end int, source_id long"
+        near = map_batches(_with_texts(stretches, docs), partial(_located, rules=rules), span)
+        return materialize(merge_spans(found.union(near), F.min("source_id").alias("source_id")))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:

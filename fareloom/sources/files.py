@@ -3,7 +3,8 @@
 import posixpath
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder with a new random name in ``parent``, which is removed when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    filesystem, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     filesystem, location = _locate(spark, path)

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,9 @@ from fareloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them as stored, like ``materialize``.
+Store = Callable[[DataFrame], DataFrame]
+
 _own_folders: dict[str, str] = {}
 _first_use = threading.Lock()
 
@@ -40,6 +45,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table cuts the lineage, survives the loss of executors, lets each reader
     skip columns, and tells the optimizer its real size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A form of ``materialize`` whose tables are removed when the block ends, so that steps do not pile them up."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _stored_at(rows, f"{folder}/rows-{uuid.uuid4().hex}")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,12 +1,15 @@
 """Repeated passages, against trying every passage."""
 
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fareloom.llm import passages as passage_search
 from fareloom.llm import queries
 from fareloom.llm.arrays import bounds_of, mix
 from fareloom.llm.passages import PassageRules, compact_windows, find_repeated_passages, remove_repeated_passages
@@ -135,6 +138,22 @@ def test_a_passage_in_hundreds_of_documents_stays_in_the_first(spark):
     ]
 
 
+def test_comparing_in_slices_finds_every_near_repeat_and_leaves_no_text_or_excerpt_stored(spark, monkeypatch):
+    texts, wanted = [], []
+    for seed in range(6):
+        passage = words(f"passage {seed}", 80)
+        for at in range(0, 64, 4):
+            texts += [" ".join(words(f"a{seed} {at}", 50) + passage[at : at + 20] + words(f"b{seed} {at}", 50))]
+        texts += [" ".join(passage), " ".join([*passage[:40], "other", *passage[41:]])]
+        wanted.append((len(texts) - 1, 0, len(texts[-1]), len(texts) - 2))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    monkeypatch.setattr(passage_search, "_slice_count", lambda *sizes: 3)
+    assert sorted(map(tuple, find_repeated_passages(documents(spark, texts)).collect())) == wanted
+    stored = {name for path in set(shared.rglob("*.parquet")) - before for name in pq.read_schema(path).names}
+    assert stored and not stored & {"text", "shingles", "windows", "links"}
+
+
 def test_impossible_rules_are_refused():
     with pytest.raises(ValueError):
         PassageRules(hashes=2, min_agreeing=3)
