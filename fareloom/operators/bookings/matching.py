@@ -6,13 +6,17 @@ compares only names that share one (Pass-Join; Li, Deng, Wang and Feng, 2011).
 
 A piece that very many names share, such as a common first name, is split further: close names also
 become equal when as many letters as edits are deleted from each, so they meet on those variants.
+
+A name has over a dozen pieces to offer and look up. They are cut in the task that holds its departure,
+and travel through a shuffle only where the departure is too busy for one task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.text import without_title
-from fareloom.operators.grouping import spread, spread_join, with_key_totals
+from fareloom.operators.grouping import spread, spread_join
+from fareloom.session import default_settings
 from fareloom.sources.scratch import materialize
 
 DEPARTURE = ("flight_number", "departure_date")
@@ -23,6 +27,12 @@ PLACEHOLDER_NAME = "TBA"
 # A piece is split once it has this many times more names than a name has ways to lose letters.
 CROWD_FACTOR = 8
 
+# A task holds the pieces of about this many names in memory.
+NAMES_PER_TASK = 50_000
+
+# Lets Spark join two sides where they are, if both are partitioned by the same part of the join's key.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def named_passengers(segments: DataFrame) -> DataFrame:
     """The segments of real passengers, with their ``name`` stripped of its title."""
@@ -81,13 +91,19 @@ def _split_crowded(signatures: DataFrame, side: str, crowded: DataFrame, max_edi
     )
 
 
+def _is_crowd(name: str, max_edits: int) -> Column:
+    return F.count("*") > CROWD_FACTOR * F.pow(F.max(F.length(name)), max_edits)
+
+
+def _sides(max_edits: int) -> dict[str, list[tuple[int, int, int]]]:
+    return {"longer": [(0, piece, 0) for piece in range(max_edits + 1)], "shorter": _probes(max_edits)}
+
+
 def _join_sides(names: DataFrame, max_edits: int) -> list[DataFrame]:
     """Every name as the longer and as the shorter of a pair. Close names have a signature in common."""
-    pieces = max_edits + 1
-    sides = {"longer": [(0, piece, 0) for piece in range(pieces)], "shorter": _probes(max_edits)}
-    is_crowded = F.count("*") > CROWD_FACTOR * F.pow(F.max(F.length("longer.name")), max_edits)
+    pieces, sides = max_edits + 1, _sides(max_edits)
     by_piece = _signatures(names, sides["longer"], pieces, "longer").groupBy("signature")
-    crowded = materialize(by_piece.agg(is_crowded.alias("is_crowded")).where("is_crowded"))
+    crowded = materialize(by_piece.agg(_is_crowd("longer.name", max_edits).alias("is_crowded")).where("is_crowded"))
     if crowded.isEmpty():
         return [_signatures(names, probes, pieces, side) for side, probes in sides.items()]
 
@@ -104,18 +120,19 @@ def on_shared_departures(entries: DataFrame) -> DataFrame:
 
     The entries should be distinct and stored themselves, since they are read twice.
     """
-    sources = {"is_shared": F.min("source_system") != F.max("source_system")}
-    shared = with_key_totals(entries, DEPARTURE, sources, F.struct(*entries.columns)).where("is_shared")
-    return materialize(shared.drop("is_shared"))
+    is_shared = F.min("source_system") != F.max("source_system")
+    systems = entries.select(*DEPARTURE, "source_system").distinct()
+    shared = systems.groupBy(*DEPARTURE).agg(is_shared.alias("is_shared")).where("is_shared")
+    # With both sides stored, Spark is free to split a busy departure over tasks.
+    shared = materialize(shared.select(*DEPARTURE))
+    return materialize(entries.join(shared, list(DEPARTURE), "left_semi").select(*entries.columns))
 
 
-def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` of source and name, from different sources on one departure, with their distance."""
-    longer, shorter = _join_sides(entries.select(*DEPARTURE, "source_system", "name").distinct(), max_edits)
+def _close_pairs(longer: DataFrame, shorter: DataFrame, max_edits: int, strategy: str) -> DataFrame:
     distance = F.levenshtein("shorter.name", "longer.name", max_edits)
     # Both sides are many times larger than the names from which Spark would estimate them.
     return (
-        shorter.join(longer.hint("merge"), ["signature", *DEPARTURE])
+        shorter.join(longer.hint(strategy), ["signature", *DEPARTURE])
         .where((F.col("shorter.source_system") != F.col("longer.source_system")) & (distance >= 0))
         .select(
             *DEPARTURE,
@@ -127,11 +144,44 @@ def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _pairs_by_departure(names: DataFrame, count: int, max_edits: int) -> DataFrame:
+    """The stored pairs among at most ``count`` names, found with one shuffle of the names and none of their pieces."""
+    spark = names.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, count // NAMES_PER_TASK)
+    dealt = names.repartition(tasks, *DEPARTURE).distinct()
+    sides = [_signatures(dealt, probes, max_edits + 1, side) for side, probes in _sides(max_edits).items()]
+    with default_settings(spark, _JOIN_IN_PLACE):
+        return materialize(_close_pairs(*sides, max_edits, "shuffle_hash"))
+
+
+def similar_names(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Stored pairs ``a`` and ``b`` of source and name, from different sources on one departure, with their distance.
+
+    The entries should be stored themselves, since they are read repeatedly.
+    """
+    names = entries.select(*DEPARTURE, "source_system", "name")
+    is_busy = _is_crowd("name", max_edits) | (F.count("*") > NAMES_PER_TASK)
+    busy = materialize(names.groupBy(*DEPARTURE).agg(is_busy.alias("is_busy")).where("is_busy"))
+    if busy.isEmpty():
+        return _pairs_by_departure(names, names.count(), max_edits)
+    few, many = (names.join(busy, list(DEPARTURE), how) for how in ("left_anti", "left_semi"))
+    by_piece = materialize(_close_pairs(*_join_sides(many.distinct(), max_edits), max_edits, "merge"))
+    return _pairs_by_departure(few, names.count(), max_edits).union(by_piece)
+
+
+def under_paired_names(entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A stored copy of the entries, of any system, whose name is in one of the pairs on their departure."""
+    paired = pairs.select(*DEPARTURE, F.explode(F.array("a.name", "b.name")).alias("name"))
+    kept = entries.join(materialize(paired.distinct()), paired.columns, "left_semi")
+    return materialize(kept.select(*entries.columns))
+
+
 def cross_source_matches(segments: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair of bookings from different sources that list nearly the same name on one departure."""
     listed = named_passengers(segments).select(*DEPARTURE, "source_system", "booking_id", "name")
     entries = on_shared_departures(materialize(listed.distinct()))
     matches = similar_names(entries, max_edits)
+    entries = under_paired_names(entries, matches)
     described = []
     for side in "ab":
         source, booking, name = f"source_{side}", f"booking_id_{side}", f"name_{side}"
