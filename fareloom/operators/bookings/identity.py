@@ -7,6 +7,7 @@ the links grow with the rows even when thousands of bookings carry the same tick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.expressions import named
 from fareloom.functions.text import name_key, without_title
 from fareloom.operators.bookings.dimensions import BOOKING, booking_key
 from fareloom.operators.bookings.matching import (
@@ -15,12 +16,13 @@ from fareloom.operators.bookings.matching import (
     named_passengers,
     on_shared_departures,
     similar_names,
+    under_paired_names,
 )
 from fareloom.operators.bookings.segments import SEGMENT
 from fareloom.operators.bookings.traffic import ROUTE
 from fareloom.operators.frames import union_all
 from fareloom.operators.graphs import connected_components
-from fareloom.operators.grouping import with_key_totals
+from fareloom.operators.grouping import with_key_totals, with_rare_key_totals
 from fareloom.sources.scratch import materialize
 
 # A parent and a child of one name are two records of their booking.
@@ -32,13 +34,20 @@ _MAX_NAMESAKES = 0.05
 
 def _evidence(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
     """Each ``node`` with a clue that the columns make up, where none of them is null, and its ``passenger_type``."""
-    clue = F.array(*(F.col(name).cast("string") for name in columns))
+    parts = [F.col(name).cast("string") for name in columns]
+    # The lengths at the end keep clues apart whatever characters their parts hold.
+    clue = F.concat(*parts, F.lit("|"), F.concat_ws(",", *map(F.length, parts)))
     complete = rows.dropna(subset=list(columns))
     return complete.select(clue.alias("clue"), F.lit(kind).alias("kind"), "node", "source_system", "passenger_type")
 
 
+def _extremes(*columns: str) -> dict[str, Column]:
+    return {f"{end}_{name}": pick(name) for name in columns for end, pick in (("least", F.min), ("greatest", F.max))}
+
+
 def _varies(column: str) -> Column:
-    return F.coalesce(F.min(column) != F.max(column), F.lit(False))
+    """Whether a group has two values in the column, going by its ``_extremes``."""
+    return F.coalesce(F.col(f"least_{column}") != F.col(f"greatest_{column}"), F.lit(False))
 
 
 def _tickets(rows: DataFrame) -> DataFrame:
@@ -49,11 +58,10 @@ def _tickets(rows: DataFrame) -> DataFrame:
 def _links(evidence: DataFrame) -> DataFrame:
     """Link nodes with a common clue. A seat counts only if several systems report it, for one type of passenger."""
     corroborated = (F.col("kind") != "seat") | _varies("source_system") & ~_varies("passenger_type")
-    totals = {"anchor": F.min("node"), "is_link": _varies("node") & corroborated}
-    # The hash adds nothing to the key, but lets Spark's sorts compare numbers instead of arrays.
-    keyed = evidence.withColumn("clue_hash", F.xxhash64("clue"))
-    anchored = with_key_totals(keyed, ["clue_hash", "kind", "clue"], totals, F.col("node")).where("is_link")
-    return anchored.select("node", "anchor").toDF("a", "b").distinct()
+    totals = _extremes("node", "source_system", "passenger_type")
+    anchored = with_rare_key_totals(evidence, ["clue", "kind"], totals, F.col("node"))
+    links = anchored.where(corroborated & (F.col("node") != F.col("least_node")))
+    return links.select("node", "least_node").toDF("a", "b").distinct()
 
 
 def _with_group(nodes: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -78,13 +86,13 @@ def booking_clusters(standardized: DataFrame) -> DataFrame:
     )
 
 
-def _misspelt_seats(seats: DataFrame, max_edits: int) -> DataFrame:
+def _misspelt_seats(seats: DataFrame, pairs: DataFrame) -> DataFrame:
     """Seats under the name that another system most likely means by them.
 
     Two similar names are two people, such as siblings, if either system lists both.
     """
     listed = seats.select(*DEPARTURE, "source_system", "name")
-    near = similar_names(seats, max_edits).where(F.col("distance") > 0)
+    near = pairs.where(F.col("distance") > 0)
     for system, spelling in (("a", "b"), ("b", "a")):
         swapped = near.withColumns({"source_system": F.col(system)["source_system"], "name": F.col(spelling)["name"]})
         near = swapped.join(listed, listed.columns, "left_anti")
@@ -99,9 +107,10 @@ def _uncontested(people: DataFrame) -> DataFrame:
     name on two tickets from two airports on one day cannot both be its usual bearer's.
     """
     is_shared = _varies("frequent_flyer_number") | _varies("passenger_type")
-    shared = people.groupBy("name").agg(is_shared.alias("is_shared")).where("is_shared")
-    clashes = {"clashes": _varies("ticket_number") & _varies("origin") & _varies("node")}
-    clashing = with_key_totals(people, ["name", "departure_date"], clashes, F.col("node")).where("clashes")
+    shared = people.groupBy("name").agg(*named(_extremes("frequent_flyer_number", "passenger_type"))).where(is_shared)
+    totals = _extremes("ticket_number", "origin", "node")
+    days = with_rare_key_totals(people, ["name", "departure_date"], totals, F.col("node"))
+    clashing = days.where(_varies("ticket_number") & _varies("origin") & _varies("node"))
     return people.join(shared, "name", "left_anti").join(clashing.select("node"), "node", "left_anti")
 
 
@@ -128,13 +137,14 @@ def _circumstances(people: DataFrame) -> DataFrame:
         .join(homes, "home", "left")
     )
     described = materialize(described.withColumn("companion", companion))
+    # A name that is rare enough alone already links all its records, so other clues would add nothing.
+    is_rare = F.coalesce(F.col("namesakes") < _MAX_NAMESAKES, F.lit(False))
+    common = described.where(~is_rare)
     return union_all(
         [
-            _evidence(described.where(F.col("namesakes") < _MAX_NAMESAKES), "name", "name"),
-            _evidence(
-                described.where(F.col("namesakes") * F.col("home_share") < _MAX_NAMESAKES), "home", "name", "home"
-            ),
-            _evidence(described, "party", "name", "companion"),
+            _evidence(described.where(is_rare), "name", "name"),
+            _evidence(common.where(F.col("namesakes") * F.col("home_share") < _MAX_NAMESAKES), "home", "name", "home"),
+            _evidence(common, "party", "name", "companion"),
         ]
     )
 
@@ -148,19 +158,18 @@ def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame
     the name is rare, or rare at its home airport, or travels with the same companion. The larger the
     population, the fewer names are rare. Placeholders name nobody and get a null id.
     """
-    distinct = standardized.select(
-        *PASSENGER_RECORD, *DEPARTURE, "origin", "ticket_number", "frequent_flyer_number"
-    ).distinct()
-    keys = {
-        "name": name_key(without_title(F.col("passenger_name"))),
-        "node": F.md5(F.to_json(F.array(*PASSENGER_RECORD))),
-        "ticket_number": F.when(F.col("ticket_number").rlike("[^0]"), F.col("ticket_number")),
-    }
-    rows = materialize(distinct.dropna(subset=["booking_id", "passenger_name"]).withColumns(keys))
+    ticket = F.when(F.col("ticket_number").rlike("[^0]"), F.col("ticket_number")).alias("ticket_number")
+    flights = F.collect_set(F.struct(*DEPARTURE, "origin", ticket, "frequent_flyer_number")).alias("flights")
+    records = standardized.dropna(subset=["booking_id", "passenger_name"]).groupBy(*PASSENGER_RECORD).agg(flights)
+    # Records are linked under numbers, which are far cheaper to shuffle than digests. Storing them fixes the numbers.
+    keys = {"name": name_key(without_title(F.col("passenger_name"))), "node": F.monotonically_increasing_id()}
+    records = materialize(records.withColumns(keys))
     is_person = ~F.col("name").isin("", PLACEHOLDER_NAME)
-    people = rows.where(is_person)
-    seats = on_shared_departures(people)
-    seats = seats.unionByName(materialize(_misspelt_seats(seats, max_edits)).select(*seats.columns))
+    people = records.where(is_person).select(*PASSENGER_RECORD, *keys, F.inline("flights"))
+    seats = on_shared_departures(people.select(*DEPARTURE, "source_system", "name", "passenger_type", "node"))
+    pairs = similar_names(seats, max_edits)
+    seats = under_paired_names(seats, pairs)
+    seats = seats.unionByName(materialize(_misspelt_seats(seats, pairs)).select(*seats.columns))
     evidence = union_all(
         [
             _tickets(people),
@@ -170,8 +179,12 @@ def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame
             _circumstances(people),
         ]
     )
-    records = _with_group(rows.select(*PASSENGER_RECORD, "node", "name").distinct(), evidence)
-    return records.select(*PASSENGER_RECORD, F.when(is_person, F.col("component")).alias("traveller_id"))
+    nodes = records.select(*PASSENGER_RECORD, "node", is_person.alias("is_person"))
+    grouped = materialize(_with_group(nodes, evidence).drop("node", "component_size"))
+    least = {"digest": F.min(F.unhex(F.md5(F.to_json(F.array(*PASSENGER_RECORD)))))}
+    resolved = with_rare_key_totals(grouped, ["component"], least, F.struct(*PASSENGER_RECORD))
+    traveller_id = F.when(F.col("is_person"), F.lower(F.hex("digest")))
+    return resolved.select(*PASSENGER_RECORD, traveller_id.alias("traveller_id"))
 
 
 def route_travellers(segments: DataFrame, identities: DataFrame) -> DataFrame:

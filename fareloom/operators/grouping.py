@@ -53,6 +53,22 @@ def with_key_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, C
     return salted.join(per_salt, [*keys, "_salt"]).select(*rows.columns, *totals)
 
 
+def with_rare_key_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], spread_by: Column
+) -> DataFrame:
+    """``with_key_totals`` for rows that are cheap to read again, where most keys have few. Each total is one aggregate.
+
+    Keys are counted by their hash. Only the crowded ones are salted; all other rows take a single shuffle.
+    """
+    hashed = rows.dropna(subset=list(keys)).withColumn("_hash", F.xxhash64(*keys))
+    crowded = materialize(hashed.groupBy("_hash").count().where(F.col("count") > ROWS_PER_STRIPE).select("_hash"))
+    in_window = named({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+    if crowded.isEmpty():
+        return hashed.select(*rows.columns, *in_window)
+    few, many = (hashed.join(crowded, "_hash", how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return few.select("*", *in_window).union(with_key_totals(many, keys, totals, spread_by))
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal rows out over all shuffle partitions. Spark does not merge those again, however few bytes they hold."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

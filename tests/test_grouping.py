@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fareloom.operators.grouping import OrderedRows, first_per_key, last_per_key, with_key_totals
+from fareloom.operators.grouping import OrderedRows, first_per_key, last_per_key, with_key_totals, with_rare_key_totals
 from tests.support.compare import assert_same_rows
 
 
@@ -25,6 +25,11 @@ def test_key_totals_equal_a_window_over_the_key(rows):
     assert_same_rows(salted.collect(), rows.select("*", F.sum("value").over(Window.partitionBy("key"))).collect())
 
 
+def test_totals_of_rare_keys_beside_a_crowded_one_equal_a_window_over_the_key(rows):
+    found = with_rare_key_totals(rows, ["key"], {"total": F.sum("value")}, F.col("id"))
+    assert_same_rows(found.collect(), rows.select("*", F.sum("value").over(Window.partitionBy("key"))).collect())
+
+
 def test_key_totals_spread_a_hot_key_over_tasks(rows, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     hot = with_key_totals(rows, ["key"], {"total": F.sum("value")}, F.col("id")).where("key = 20")
