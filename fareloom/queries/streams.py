@@ -19,6 +19,7 @@ from fareloom.sources.scratch import scratch_path
 from fareloom.sources.store import LandingStore
 from fareloom.sources.warehouse import Warehouse
 from fareloom.streaming import payments, staging
+from fareloom.streaming.inbox import DocumentInbox
 from fareloom.streaming.replay import replay
 
 
@@ -59,9 +60,11 @@ def stream_catalog_capture(spark: SparkSession, store: str) -> DataFrame:
 def stream_catalog_staging(spark: SparkSession, store: str, cutoff: date = inputs.HALF_YEAR_CLOSE) -> DataFrame:
     """Stage catalog versions, items and prices as archive files arrive, and list each price with its version."""
     zone, job = LandingZone(spark, scratch_path(spark, "landing")), staging.CatalogStaging(Warehouse.temporary(spark))
+    inbox = DocumentInbox(zone, CATALOGS, scratch_path(spark, "inbox"))
     for due in (inputs.landed_before(cutoff), ~inputs.landed_before(cutoff)):
         zone.land_from(LandingStore(spark, store), [CATALOGS], due)
-        job.start(zone.stream(CATALOGS)).awaitTermination()
+        inbox.pick_up()
+        job.start(inbox.stream()).awaitTermination()
     return price_listing(*(table.read() for table in job.tables.values()))
 
 

@@ -27,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path in the form in which tasks open it through Arrow."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _locate(spark, path)
@@ -113,7 +118,7 @@ def write_documents(documents: DataFrame, root: str) -> None:
     Spark's writers choose their own file names, so the tasks write these files themselves. Each
     file appears through a rename, so a repeated or lost task never leaves half a document.
     """
-    root_uri = _locate(documents.sparkSession, root)[1].toUri().toASCIIString()
+    root_uri = uri(documents.sparkSession, root)
 
     def write(batches):
         filesystem, base = pyarrow.fs.FileSystem.from_uri(root_uri)

@@ -30,7 +30,7 @@ _READER_OPTIONS = {
 # files can be split at any line, and it reads back unchanged.
 _ESCAPE = "\x1b"
 
-_FILE_TIME = "TIMESTAMP_NTZ '1970-01-01' + unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND"
+_FILE_MILLIS = "unix_millis(_metadata.file_modification_time)"
 
 _DATE_FOLDER = "effective_date=([^/]*)"
 
@@ -85,21 +85,24 @@ class LandingZone:
         pattern = {"pathGlobFilter": self.file_pattern} if self.file_pattern else {}
         return {**_READER_OPTIONS[feed.layout], "recursiveFileLookup": "true", **pattern}
 
-    def record_columns(self, feed: Feed) -> list[str]:
+    def record_columns(self, feed: Feed, path: str | None = None, millis: str = _FILE_MILLIS) -> list[str]:
         """SQL for a landed record's columns, from the ``value`` and the metadata of its file.
 
         A line's ``row_id`` is ``xxhash64(file_path, text)``, whatever else has landed and however files are
         split. A document's is the number that landing put before its name, else a hash of its path. The
         sender is in the path's first ``key=value`` folder; files without one share the empty value.
+
+        For files that Spark's readers did not open, ``path`` and ``millis`` are SQL for the path below the root
+        and the time of the last change.
         """
-        path, text = self._relative_path(), "value"
+        path, text = path or self._relative_path(), "value"
         if feed.layout is Layout.DOCUMENTS:
             row_id = rf"coalesce(try_cast(regexp_extract({path}, r'/(-?\d+)~[^/]*\z') AS BIGINT), xxhash64({path}))"
         else:
             unescaped = "coalesce(try_url_decode(substr(value, 2)), value)"
             text = f"if(startswith(value, chr({ord(_ESCAPE)})), {unescaped}, value)"
             row_id = f"xxhash64({path}, {text})"
-        columns = {"row_id": row_id, "file_path": path, "landed_at": _FILE_TIME}
+        columns = {"row_id": row_id, "file_path": path, "landed_at": _file_time(millis)}
         if feed.origin_column:
             columns[feed.origin_column] = _percent_decoded(f"regexp_extract({path}, '/{feed.origin_column}=([^/]*)/')")
         return [f"{sql} AS {name}" for name, sql in (columns | {feed.text_column: text}).items()]
@@ -152,7 +155,7 @@ class LandingZone:
         """The ``file_path``, ``size_bytes``, ``modified_at`` and exact ``content`` of each file in a folder."""
         listing = self._load([folder], format="binaryFile", recursiveFileLookup="true")
         columns = [
-            f"{self._relative_path()} AS file_path", "length AS size_bytes", f"{_FILE_TIME} AS modified_at", "content"
+            f"{self._relative_path()} AS file_path", "length AS size_bytes", f"{_file_time()} AS modified_at", "content"
         ]
         return listing.selectExpr(*columns).coalesce(self._document_tasks(listing))
 
@@ -200,6 +203,10 @@ def number_stored_copies(records: DataFrame) -> DataFrame:
     return single.union(numbered.withColumn("row_id", F.col("row_id").bitwiseXOR(F.col("_copy"))).drop("_copy"))
 
 
+def _file_time(millis: str = _FILE_MILLIS) -> str:
+    return f"TIMESTAMP_NTZ '1970-01-01' + {millis} * INTERVAL 1 MILLISECOND"
+
+
 def _percent_decoded(text: str) -> str:
     """SQL that undoes the ``%XX`` escapes of a path. A plus sign stays, and so does a malformed escape."""
     return f"if(contains({text}, '%'), coalesce(try_url_decode(replace({text}, '+', '%2B')), {text}), {text})"
