@@ -10,12 +10,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareloom.functions.parsing import parse_date
 from fareloom.functions.text import percent_encode
 from fareloom.operators.grouping import last_per_key, with_copy_number
 from fareloom.session import default_settings, run_together
 from fareloom.sources import files
 from fareloom.sources.feeds import ALL_FEEDS, Feed, FeedSource, Layout
-from fareloom.sources.scratch import materialize
+from fareloom.sources.listing import can_walk, walk
+from fareloom.sources.scratch import materialize, working_tables
 
 # A separator that never occurs keeps a record in one column, whether or not it is quoted whole.
 _CSV_OPTIONS = {"header": "true", "sep": "\x01", "escape": '"'}
@@ -75,8 +77,8 @@ class LandingZone:
 
         The folders of other dates are neither listed nor opened.
         """
-        dated = self._dated_folders(self.folder(feed)) if files.exists(self.spark, self.folder(feed)) else ()
-        folders = [folder for folder, day in dated if first <= day <= last]
+        top = self.folder(feed)
+        folders = self._folders_between(top, first, last) if files.exists(self.spark, top) else []
         records = self.scan(feed, *folders) if folders else self.spark.createDataFrame([], feed.schema)
         return records.withColumn("folder_date", F.regexp_extract("file_path", _DATE_FOLDER, 1).cast("date"))
 
@@ -174,6 +176,16 @@ class LandingZone:
         prefix = f"substring_index({uri}, '/', {depth} + if(contains({uri}, '://'), 2, 0))"
         return _percent_decoded(f"substr({uri}, length({prefix}) + 2)")
 
+    def _folders_between(self, top: str, first: date, last: date) -> list[str]:
+        """The ``_dated_folders`` in a range. Tasks search for them, wherever they can reach the file system."""
+        if not can_walk(self.spark, top):
+            return [folder for folder, day in self._dated_folders(top) if first <= day <= last]
+        day = parse_date(F.regexp_extract("name", _DATE_FOLDER, 1))
+        with working_tables(self.spark) as store:
+            entries = walk(self.spark, top, store, ~F.col("name").rlike(_DATE_FOLDER))
+            chosen = entries.where(F.col("is_folder") & day.between(first, last))
+            return [top + path for (path,) in chosen.select("path").collect()]
+
     def _dated_folders(self, parent: str) -> Iterator[tuple[str, date]]:
         """Walk down to the first folder on each path that claims a date, and yield those whose date is real."""
         for name in files.subfolders(self.spark, parent):

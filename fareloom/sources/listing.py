@@ -13,6 +13,15 @@ from fareloom.sources.scratch import Store
 _PATHS_PER_TASK = 5_000
 
 
+def can_walk(spark: SparkSession, root: str) -> bool:
+    """Whether tasks can list the folder. Some file systems are open to Hadoop's clients only."""
+    try:
+        FileSystem.from_uri(files.uri(spark, root))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def deal_paths(stored: DataFrame, count: int) -> DataFrame:
     """Deal that many rows out by ``path``. Each stands for far more work than its few bytes suggest to Spark."""
     tasks = max(min(count, stored.sparkSession.sparkContext.defaultParallelism), count // _PATHS_PER_TASK)

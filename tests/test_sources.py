@@ -70,6 +70,20 @@ def test_a_range_of_effective_dates_lists_and_opens_no_other_folder(zone, root,
     assert zone.read_effective(CATALOGS, date(2030, 1, 1), date(2030, 1, 1)).isEmpty()
 
 
+@pytest.mark.parametrize("tasks_can_list", [True, False])
+def test_tasks_search_the_hubs_for_dated_folders_where_they_can(zone, root, monkeypatch, tasks_can_list):
+    for hub in range(20):
+        for day in ("2024-12-31", "2025-01-01", "2025-02-30"):
+            write_file(root, f"catalog/hub={hub}/effective_date={day}/a", "{}")
+    if not tasks_can_list:
+        monkeypatch.setattr(files, "uri", lambda spark, path: "unknown://store/landing")
+    listed, list_folders = [], files.subfolders
+    monkeypatch.setattr(files, "subfolders", lambda spark, folder: listed.append(folder) or list_folders(spark, folder))
+    found = zone.read_effective(CATALOGS, date(2025, 1, 1), date(2025, 6, 30))
+    assert values(found, "folder_date") == [date(2025, 1, 1)] * 20
+    assert len(listed) == (0 if tasks_can_list else 21)
+
+
 def test_documents_keep_their_number_and_hub_even_when_paths_collide(spark, zone):
     path = "catalog/hub=old/../_hidden/ts=2025-01-01T00:00:00Z/_a b.json"
     zone.land(
