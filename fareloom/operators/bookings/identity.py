@@ -31,6 +31,9 @@ PASSENGER_RECORD = ("source_system", "booking_id", "passenger_name", "passenger_
 # A name is evidence only where fewer than this many other people are expected to share it.
 _MAX_NAMESAKES = 0.05
 
+# The least of these among a record's flights is where its trip starts.
+_START = ("departure_date", "origin")
+
 
 def _evidence(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
     """Each ``node`` with a clue that the columns make up, where none of them is null, and its ``passenger_type``."""
@@ -100,8 +103,8 @@ def _misspelt_seats(seats: DataFrame, pairs: DataFrame) -> DataFrame:
     return seats.join(corrections, listed.columns).withColumn("name", F.col("other_spelling"))
 
 
-def _uncontested(people: DataFrame) -> DataFrame:
-    """The rows of records for which nothing speaks against linking by name.
+def _uncontested(records: DataFrame, people: DataFrame) -> DataFrame:
+    """The records for which nothing in anyone's flights speaks against linking by name.
 
     A name that comes with two membership numbers or passenger types has namesakes. Records that put one
     name on two tickets from two airports on one day cannot both be its usual bearer's.
@@ -111,7 +114,8 @@ def _uncontested(people: DataFrame) -> DataFrame:
     totals = _extremes("ticket_number", "origin", "node")
     days = with_rare_key_totals(people, ["name", "departure_date"], totals, F.col("node"))
     clashing = days.where(_varies("ticket_number") & _varies("origin") & _varies("node"))
-    return people.join(shared, "name", "left_anti").join(clashing.select("node"), "node", "left_anti")
+    clashing = materialize(clashing.select("node"))
+    return records.join(clashing, "node", "left_anti").join(shared, "name", "left_anti")
 
 
 def _expected_namesakes(people: DataFrame) -> DataFrame:
@@ -124,26 +128,25 @@ def _expected_namesakes(people: DataFrame) -> DataFrame:
     return shares.groupBy("name").agg((count * F.product("share")).alias("namesakes"))
 
 
-def _circumstances(people: DataFrame) -> DataFrame:
+def _circumstances(records: DataFrame, people: DataFrame) -> DataFrame:
     """Clues from a name that is rare enough: alone, at the airport a trip starts from, or beside a companion's."""
-    start = F.min(F.struct("departure_date", "origin"))["origin"].alias("home")
-    records = materialize(_uncontested(people).groupBy(*BOOKING, "passenger_type", "name", "node").agg(start))
-    homes = records.groupBy("home").agg((F.count("*") / records.count()).alias("home_share"))
-    parties = people.groupBy(*BOOKING).agg(F.min("name").alias("first"), F.max("name").alias("last"))
+    starts = F.transform("flights", lambda flight: F.struct(*(flight[name].alias(name) for name in _START)))
+    parties = records.groupBy(*BOOKING).agg(F.min("name").alias("first"), F.max("name").alias("last"))
     companion = F.coalesce(F.nullif(F.col("first"), F.col("name")), F.nullif(F.col("last"), F.col("name")))
-    described = (
-        records.join(parties, list(BOOKING))
-        .join(_expected_namesakes(people), "name")
-        .join(homes, "home", "left")
+    placed = records.withColumn("home", F.array_min(starts)["origin"])
+    accompanied = placed.join(parties.where("first != last"), list(BOOKING), "left").select(
+        "source_system", "passenger_type", "name", "node", "home", companion.alias("companion")
     )
-    described = materialize(described.withColumn("companion", companion))
+    described = materialize(_uncontested(accompanied, people).join(_expected_namesakes(records), "name"))
+    homes = materialize(described.groupBy("home").agg((F.count("*") / described.count()).alias("home_share")))
     # A name that is rare enough alone already links all its records, so other clues would add nothing.
     is_rare = F.coalesce(F.col("namesakes") < _MAX_NAMESAKES, F.lit(False))
     common = described.where(~is_rare)
+    rare_at_home = common.join(homes, "home").where(F.col("namesakes") * F.col("home_share") < _MAX_NAMESAKES)
     return union_all(
         [
             _evidence(described.where(is_rare), "name", "name"),
-            _evidence(common.where(F.col("namesakes") * F.col("home_share") < _MAX_NAMESAKES), "home", "name", "home"),
+            _evidence(rare_at_home, "home", "name", "home"),
             _evidence(common, "party", "name", "companion"),
         ]
     )
@@ -176,7 +179,7 @@ def traveller_identity(standardized: DataFrame, max_edits: int = 2) -> DataFrame
             _evidence(people, "member", "frequent_flyer_number"),
             _evidence(seats, "seat", *DEPARTURE, "name"),
             _evidence(seats, "seat", *DEPARTURE, "name", "passenger_type"),
-            _circumstances(people),
+            _circumstances(records.where(is_person), people),
         ]
     )
     nodes = records.select(*PASSENGER_RECORD, "node", is_person.alias("is_person"))

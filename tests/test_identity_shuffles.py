@@ -23,3 +23,7 @@ def shuffles(spark, settings, monkeypatch, capsys):
 
 def test_clues_that_few_records_share_take_one_shuffle(shuffles):
     assert sum("clue" in columns for columns in shuffles) == 1
+
+
+def test_a_records_home_is_found_without_shuffling_its_single_flights(shuffles):
+    assert shuffles and not any({"booking_id", "origin", "node"} <= set(columns) for columns in shuffles)
