@@ -28,7 +28,10 @@ class Excerpts(NamedTuple):
 def _matches(ours: Excerpts, theirs: Excerpts, slack: int) -> tuple[np.ndarray, np.ndarray]:
     """The indices of equal shingles of a pair, one to one: at the same place, or else the nearest within ``slack``."""
     our_places, their_places = ours.places(), theirs.places()
-    here, there = find(their_places, our_places)
+    starts = np.maximum(ours.origins, theirs.origins)
+    ends = np.minimum(ours.origins + np.diff(ours.bounds), theirs.origins + np.diff(theirs.bounds))
+    common = np.maximum(ends - starts, 0)
+    here, there = (ranges(side.bounds[:-1] + starts - side.origins, common) for side in (ours, theirs))
     equal = ours.shingles[here] == theirs.shingles[there]
     partners, is_free = np.full(len(our_places), -1), np.ones(len(their_places), bool)
     partners[here[equal]], is_free[there[equal]] = there[equal], False
@@ -79,12 +82,14 @@ def possible_passages(
         last = first + length - 1
         their_length = earliest[codes[last], others] - latest[codes[first], others] + 1
         possible = present[last, others] & (shared >= similarity * (length + np.maximum(their_length - shared, 0)))
-        starts = first[possible]
-        runs = run_bounds(starts)
-        flags = np.zeros((len(runs) - 1, shape[1]), bool)
-        flags[owners(runs), others[possible]] = True
-        found.append((starts[runs[:-1]], starts[runs[:-1]] + length - 1, flags))
-    return tuple(map(np.concatenate, zip(*found)))
+        found.append((first[possible], last[possible], others[possible]))
+        if not len(first):
+            break
+    first, last, others = map(np.concatenate, zip(*found))
+    runs = run_bounds(first, last)
+    flags = np.zeros((len(runs) - 1, shape[1]), bool)
+    flags[owners(runs), others] = True
+    return first[runs[:-1]], last[runs[:-1]], flags
 
 
 def similar_stretches(

@@ -38,39 +38,52 @@ def _compare(batch: pa.RecordBatch, likeness: tuple[int, float, int]) -> list:
 
     probes = np.flatnonzero((places >= 0) & ~is_large[cells])
     counts = offer_counts[cells[probes]]
-    found = [stretches(np.repeat(probes, counts), ranges(bounds[cells[probes]], counts))]
+    pairs, searches = [(np.repeat(probes, counts), ranges(bounds[cells[probes]], counts))], []
     for cell in np.flatnonzero(is_large):
         offers, probes = np.split(np.arange(bounds[cell], bounds[cell + 1]), [offer_counts[cell]])
-        ours = excerpts.take(probes)
+        ours, offset = excerpts.take(probes), excerpts.bounds[probes[0]]
         first, last, possible = possible_passages(ours, excerpts.take(offers), *likeness)
         seekers = probes[owners(ours.bounds)[first]]
         possible &= ids[offers] < ids[seekers, None]
         # Each passage tries its earliest possible source, and all the others unless that has covered it.
         hopeful = possible.any(axis=1)
-        found.append(stretches(seekers[hopeful], offers[possible[hopeful].argmax(axis=1)]))
-        settled, _, starts, ends = found[-1]
-        offsets = ours.bounds[settled - probes[0]]
-        gaps = bounds_of(~covered(len(ours.shingles), offsets + starts, offsets + ends + 1))
+        pairs.append((seekers[hopeful], offers[possible[hopeful].argmax(axis=1)]))
+        searches.append((seekers, offers, possible, offset + first, offset + last))
+    found = stretches(*np.concatenate(pairs, axis=1))
+    settled, _, starts, ends = found
+    offsets, pairs = excerpts.bounds[settled], [np.empty((2, 0), np.int64)]
+    gaps = bounds_of(~covered(len(excerpts.shingles), offsets + starts, offsets + ends + 1))
+    for seekers, offers, possible, first, last in searches:
         rows, others = np.nonzero(possible & (gaps[last + 1] > gaps[first])[:, None])
-        found.append(stretches(seekers[rows], offers[others]))
-    probes, offers, first, last = np.concatenate(found, axis=1)
+        pairs.append(np.divmod(np.unique(seekers[rows] << 32 | offers[others]), 1 << 32))
+    probes, offers, first, last = np.hstack([found, stretches(*np.concatenate(pairs, axis=1))])
     return [batch["key"].take(cells[probes]), ids[probes], places[probes], first, last, ids[offers]]
 
 
-def alike_stretches(probes: DataFrame, offers: DataFrame, width: int, similarity: float, slack: int) -> DataFrame:
+def crowded_keys(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """The keys that are too large for one cell, with the stripes ``down`` their probes and ``across`` their offers."""
+    keys = probes.select("key", F.lit(True).alias("is_probe")).union(offers.select("key", F.lit(False)))
+    stripes = keys.groupBy("key").agg(
+        F.ceil(F.count_if("is_probe") / ROWS_PER_STRIPE).alias("down"),
+        F.ceil(F.count_if(~F.col("is_probe")) / ROWS_PER_STRIPE).alias("across"),
+    )
+    return stored_lookup(stripes.where(F.greatest("down", "across") > 1))
+
+
+def alike_stretches(
+    probes: DataFrame, offers: DataFrame, width: int, similarity: float, slack: int, crowded: DataFrame | None = None
+) -> DataFrame:
     """The ``first`` and ``last`` shingle of each stretch of a probe that is like an offer, and that ``source_id``.
 
-    Both tables have a ``key``, ``doc_id``, ``origin`` and ``shingles``, and are read twice. A probe is named by
-    its ``key``, ``doc_id`` and ``place``, which is not negative. It meets every offer with its key and a smaller id.
-    Both sides of a crowded key are hashed into stripes, and every two stripes meet in a cell of their own.
+    Both tables have a ``key``, ``doc_id``, ``origin`` and ``shingles``. A probe is named by its ``key``, ``doc_id``
+    and ``place``, which is not negative. It meets every offer with its key and a smaller id. Both sides of a
+    crowded key are hashed into stripes, and every two stripes meet in a cell of their own.
+
+    The tables are read twice, unless ``crowded`` gives their ``crowded_keys``; it may hold other keys too.
     """
     columns = ["key", "doc_id", "origin", "shingles"]
     rows, is_probe = probes.select(*columns, "place").union(offers.select(*columns, F.lit(-1))), F.col("place") >= 0
-    stripes = rows.groupBy("key").agg(
-        F.ceil(F.count_if(is_probe) / ROWS_PER_STRIPE).alias("down"),
-        F.ceil(F.count_if(~is_probe) / ROWS_PER_STRIPE).alias("across"),
-    )
-    rows = rows.join(stored_lookup(stripes.where(F.greatest("down", "across") > 1)), "key", "left")
+    rows = rows.join(crowded_keys(probes, offers) if crowded is None else crowded, "key", "left")
     for side, is_own in (("down", is_probe), ("across", ~is_probe)):
         count = F.greatest(side, F.lit(1))
         own = F.array(F.pmod(F.xxhash64(*columns, "place"), count))

@@ -1,21 +1,39 @@
 """Finding the earliest occurrence of every repeated key, where there are many keys and most occur once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.arrays import from_binary, mix, owners, row_sums, run_bounds, to_parcels
+from fareloom.llm.arrays import from_binary, mix, owners, row_sums, run_bounds, to_binary, to_parcels
 from fareloom.llm.batches import map_batches
 from fareloom.llm.corpus import repeated_rows
 from fareloom.sources.scratch import Store, materialize
 
-# A key is hot if one batch has it this often.
-_HOT_IN_BATCH = 4
+# A key is hot if one batch has it as often as an average parcel has records, within these bounds.
+_HOT_IN_BATCH = 4, 64
 
 _FIELDS = {"key": np.int64, "doc_id": np.int64, "start": np.int32, "end": np.int32, "lead": np.int32, "hot": np.bool_}
+_PLACE_FIELDS = {"key": np.int64, "doc_id": np.int64, "place": np.int32, "hot": np.bool_}
+
+
+def _dealt(
+    docs: DataFrame, list_records: Callable[[pa.RecordBatch], tuple], dtypes: Mapping[str, type], buckets: int
+) -> DataFrame:
+    """Parcels of records for the bucket of their key. Of a hot key, a batch sends one there and scatters the others."""
+
+    def deal(batch: pa.RecordBatch) -> list:
+        keys, rows, *details = list_records(batch)
+        doc_ids, codes = batch["doc_id"].to_numpy()[rows], pa.array(keys).dictionary_encode().indices.to_numpy()
+        is_hot = np.bincount(codes)[codes] >= np.clip(len(keys) / buckets, *_HOT_IN_BATCH)
+        is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+        lots = mix(np.where(is_hot & ~is_first, doc_ids, keys))
+        fields = zip((keys, doc_ids, *details, is_hot), dtypes.values())
+        return to_parcels(lots, buckets, *(values.astype(dtype, copy=False) for values, dtype in fields))
+
+    return map_batches(docs, deal, "bucket long, " + ", ".join(f"{name} binary" for name in dtypes))
 
 
 def _elect(parcels: pa.Table) -> pa.Table:
@@ -42,19 +60,53 @@ def repeated_spans(
     one span there and scatters the others; those keys are settled afterwards by a salted join.
     The result can be read for as long as the tables of ``store`` last.
     """
-
-    def deal(batch: pa.RecordBatch) -> list:
-        keys, rows, starts, ends, leads = list_spans(batch)
-        doc_ids, codes = batch["doc_id"].to_numpy()[rows], pa.array(keys).dictionary_encode().indices.to_numpy()
-        is_hot = np.bincount(codes)[codes] >= _HOT_IN_BATCH
-        is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        lots = mix(np.where(is_hot & ~is_first, doc_ids, keys))
-        fields = zip((keys, doc_ids, starts, ends, leads, is_hot), _FIELDS.values())
-        return to_parcels(lots, buckets, *(values.astype(dtype, copy=False) for values, dtype in fields))
-
-    dealt = map_batches(docs, deal, "bucket long, " + ", ".join(f"{name} binary" for name in _FIELDS))
+    dealt = _dealt(docs, list_spans, _FIELDS, buckets)
     schema = "key long, doc_id long, start int, end int, lead int, hot boolean, source_id long, source_anchor int"
     elected = store(dealt.groupBy("bucket").applyInArrow(_elect, schema))
     hot = repeated_rows(elected.where("hot"), ["key"], F.struct("doc_id", F.col("start") + F.col("lead")))
     settled = hot.select("key", "doc_id", "start", "end", "lead", "earliest.*")
     return elected.where("NOT hot").drop("hot").union(settled)
+
+
+def _marks(doc_ids: np.ndarray, places: np.ndarray, earliest: np.ndarray, buckets: int) -> list:
+    """Parcels of marked places for the bucket of their document."""
+    return to_parcels(mix(doc_ids), buckets, doc_ids, places * 2 + (earliest < doc_ids))
+
+
+def _mark(parcels: pa.Table, buckets: int) -> pa.Table:
+    """The ``_marks`` of the repeated keys that a bucket holds whole, followed by a row for each place of a hot key."""
+    keys, doc_ids, places, hot = (from_binary(parcels[name], dtype)[0] for name, dtype in _PLACE_FIELDS.items())
+    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    counts = np.bincount(codes)
+    is_hot = (np.bincount(codes[hot], minlength=len(counts)) > 0)[codes]
+    earliest = np.full(len(counts), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, codes, doc_ids)
+    kept = np.flatnonzero((counts > 1)[codes] & ~is_hot)
+    marks = pa.table(_marks(doc_ids[kept], places[kept], earliest[codes[kept]], buckets), ["bucket", "ids", "marks"])
+    unsettled = pa.table({"key": keys[is_hot], "doc_id": doc_ids[is_hot], "place": places[is_hot]})
+    return pa.concat_tables([marks, unsettled], promote_options="default")
+
+
+def _per_document(parcels: pa.Table) -> pa.Table:
+    doc_ids = pa.array(from_binary(parcels["ids"], np.int64)[0]).dictionary_encode()
+    marks = np.sort(doc_ids.indices.to_numpy().astype(np.int64) << 32 | from_binary(parcels["marks"], np.int32)[0])
+    repeats = to_binary(marks.astype(np.int32), run_bounds(marks >> 32))
+    return pa.table({"doc_id": doc_ids.dictionary, "repeats": repeats.cast(pa.binary())})
+
+
+def repeated_places(
+    docs: DataFrame, list_places: Callable[[pa.RecordBatch], tuple], buckets: int, store: Store = materialize
+) -> DataFrame:
+    """Per document, its ``repeats``: twice each place whose key recurs, plus 1 if an earlier document has the key.
+
+    They are packed in ascending order as 32-bit integers. ``list_places`` gives three arrays for a batch: the
+    ``key``, the row and the ``place``. Places travel out like the spans of ``repeated_spans`` and come back
+    packed as well, so only those of hot keys ever become rows.
+    """
+    parcel = "bucket long, ids binary, marks binary"
+    dealt = _dealt(docs, list_places, _PLACE_FIELDS, buckets).groupBy("bucket")
+    marked = store(dealt.applyInArrow(lambda held: _mark(held, buckets), f"{parcel}, key long, doc_id long, place int"))
+    hot = repeated_rows(marked.where("key IS NOT NULL"), ["key"], F.col("doc_id")).select("doc_id", "place", "earliest")
+    settled = map_batches(hot, lambda batch: _marks(*(column.to_numpy() for column in batch.columns), buckets), parcel)
+    returned = marked.where("key IS NULL").select(*settled.columns).union(settled)
+    return returned.groupBy("bucket").applyInArrow(_per_document, "doc_id long, repeats binary")

@@ -23,6 +23,7 @@ from fareloom.llm.arrays import (
     mix,
     owners,
     ranges,
+    row_sums,
     run_bounds,
     to_binary,
     to_lists,
@@ -30,8 +31,8 @@ from fareloom.llm.arrays import (
 )
 from fareloom.llm.batches import discarding_shuffles, map_batches
 from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans, stored_lookup
-from fareloom.llm.excerpt_join import alike_stretches
-from fareloom.llm.occurrences import repeated_spans
+from fareloom.llm.excerpt_join import alike_stretches, crowded_keys
+from fareloom.llm.occurrences import repeated_places, repeated_spans
 from fareloom.llm.words import Words
 from fareloom.operators.frames import union_all
 from fareloom.sources.scratch import Store, materialize, working_tables
@@ -50,6 +51,7 @@ _SCATTER = np.uint32(0x9E3779B1)
 _GATHER = np.uint32(pow(int(_SCATTER), -1, 1 << 32))
 
 _EXCERPT = "key long, doc_id long, origin int, shingles binary"
+_OFFERS = "doc_id long, shingles binary, offers array<struct<key: long, origin: int, digest: long, at: int, size: int>>"
 
 
 @dataclass(frozen=True)
@@ -290,14 +292,13 @@ def _overlap_shingles(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.nd
     texts, _, starts, ends, _ = _overlaps(batch, shingles, bounds, rules)
     chosen = np.flatnonzero(covered(len(shingles), starts, _reach(bounds, texts, ends, rules)))
     texts = owners(bounds)[chosen]
-    places = chosen - bounds[texts]
-    return shingles[chosen].view(np.int64), texts, places, places + 1, np.zeros_like(places)
+    return shingles[chosen].view(np.int64), texts, chosen - bounds[texts]
 
 
 def _repeats(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """The text and place of each of the ``repeats``, and whether an earlier document has its shingle."""
-    marks, bounds = from_lists(batch["repeats"])
-    return owners(bounds), *np.divmod(marks.to_numpy().astype(np.int64), 2)
+    marks, bounds = from_binary(batch["repeats"], np.int32)
+    return owners(bounds), marks >> 1, marks & 1
 
 
 def _probes(batch: pa.RecordBatch, rules: PassageRules) -> list:
@@ -333,11 +334,11 @@ def _probes(batch: pa.RecordBatch, rules: PassageRules) -> list:
     ]
 
 
-def _offers(batch: pa.RecordBatch, rules: PassageRules, part: int, slices: int) -> list:
-    """Per ``wanted`` overlap in one slice of the keys, the shingles that later passages are compared with.
+def _offers(batch: pa.RecordBatch, rules: PassageRules) -> list:
+    """Per text, the shingles that later passages are compared with, and which of them each ``wanted`` overlap offers.
 
     Those that occur nowhere else are blanked, and dropped at both ends, so that texts which differ only
-    in them make the same offer. An offer too short to be like any passage is left out.
+    in them make offers with the same digest. An offer too short to be like any passage is left out.
     """
     shingles, bounds = Words.of(batch["text"]).shingles(rules.shingle_words)
     texts, places, _ = _repeats(batch)
@@ -346,14 +347,32 @@ def _offers(batch: pa.RecordBatch, rules: PassageRules, part: int, slices: int)
     overlaps = _overlaps(batch, shingles, bounds, rules)
     numbers, number_bounds = from_lists(batch["wanted"])
     wanted = np.searchsorted(overlaps[0], owners(number_bounds)) + numbers.to_numpy()
-    wanted = wanted[overlaps[1][wanted].sum(axis=1) % slices == part]
     texts, keys, starts, ends, anchors = (values[wanted] for values in overlaps)
     low, high = np.searchsorted(repeated, starts), np.searchsorted(repeated, _reach(bounds, texts, ends, rules))
     kept = np.flatnonzero(high - low >= rules.similarity * rules.width)
-    starts = repeated[low[kept]]
-    lengths = repeated[high[kept] - 1] + 1 - starts
-    offered = to_binary(blanked[ranges(starts, lengths)], bounds_of(lengths))
-    return [keys[kept].sum(axis=1), batch["doc_id"].take(texts[kept]), starts - anchors[kept], offered]
+    texts, starts = texts[kept], repeated[low[kept]]
+    sizes = repeated[high[kept] - 1] + 1 - starts
+    digests = row_sums(mix(blanked.view(np.int64)[ranges(starts, sizes)] + ranges(-sizes, sizes)), bounds_of(sizes))
+    offered = np.flatnonzero(covered(len(shingles), starts, starts + sizes))
+    offered_bounds = np.searchsorted(offered, bounds)
+    offers = to_records(
+        np.searchsorted(texts, np.arange(len(batch) + 1)),
+        key=keys[kept].sum(axis=1),
+        origin=starts - anchors[kept],
+        digest=digests.view(np.int64),
+        at=np.searchsorted(offered, starts) - offered_bounds[texts],
+        size=sizes,
+    )
+    return [batch["doc_id"], to_binary(blanked[offered], offered_bounds), offers]
+
+
+def _cut_offers(batch: pa.RecordBatch, part: int, slices: int) -> list:
+    """The ``offers`` in one slice of the keys, each as an excerpt with shingles of its own."""
+    shingles, bounds = from_binary(batch["shingles"], np.uint64)
+    offers = np.stack(_records(batch["offers"]))
+    texts, keys, origins, starts, sizes = offers[:, offers[1] % slices == part]
+    excerpts = to_binary(shingles[ranges(bounds[texts] + starts, sizes)], bounds_of(sizes))
+    return [keys, batch["doc_id"].take(texts), origins, excerpts]
 
 
 def _located(batch: pa.RecordBatch, rules: PassageRules) -> list:
@@ -406,11 +425,8 @@ def _with_exact_repeats(spans: DataFrame, suspects: DataFrame, rules: PassageRul
 
 def _repeated_shingles(suspects: DataFrame, rules: PassageRules, buckets: int, keep: Store) -> DataFrame:
     """Per suspect, its ``repeats``: twice the place of each shingle that recurs, plus 1 if an earlier text has it."""
-    mark = F.col("start") * 2 + (F.col("source_id") < F.col("doc_id")).cast("int")
     with working_tables(suspects.sparkSession) as store:
-        repeats = repeated_spans(suspects, partial(_overlap_shingles, rules=rules), buckets, store)
-        marks = repeats.select("doc_id", mark.alias("mark")).repartition("doc_id").groupBy("doc_id")
-        repeats = keep(marks.agg(F.sort_array(F.collect_list("mark")).alias("repeats")))
+        repeats = keep(repeated_places(suspects, partial(_overlap_shingles, rules=rules), buckets, store))
     # Runs of places take far more room in memory than stored, so their stored size must not get them broadcast.
     return repeats.hint("merge")
 
@@ -424,6 +440,17 @@ def _wanted_overlaps(suspects: DataFrame, probes: DataFrame, rules: PassageRules
     return wanted.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("number").alias("wanted"))
 
 
+def _distinct_offers(wanted: DataFrame, rules: PassageRules, keep: Store) -> DataFrame:
+    """Per source, its ``shingles`` and those of its ``offers`` that no earlier document makes as well."""
+    with working_tables(wanted.sparkSession) as store:
+        sources = store(map_batches(wanted, partial(_offers, rules=rules), _OFFERS))
+        equal = sources.select("doc_id", F.inline("offers")).groupBy("key", "origin", "digest", "size")
+        earliest = equal.agg(F.min(F.struct("doc_id", "at")).alias("first")).select("key", "origin", "size", "first.*")
+        listed = F.collect_list(F.struct("key", "origin", "at", "size")).alias("offers")
+        offers = earliest.repartition("doc_id").groupBy("doc_id").agg(listed)
+        return keep(sources.drop("offers").join(offers.hint("merge"), "doc_id"))
+
+
 def _slice_count(excerpts: int, text_bytes: int, rules: PassageRules) -> int:
     excerpt_bytes = (rules.width + rules.slack) * np.dtype(np.uint64).itemsize
     return 1 + excerpts * excerpt_bytes // max(text_bytes, _LEAST_SLICE_BYTES)
@@ -435,14 +462,13 @@ def _near_repeats(sources: DataFrame, probes: DataFrame, rules: PassageRules, te
     Excerpts overlap, and together can be many times the size of their texts. So they are cut out,
     compared and removed again one slice of the keys at a time.
     """
-    excerpts = probes.count() + (sources.agg(F.sum(F.size("wanted"))).first()[0] or 0)
-    slices, found = _slice_count(excerpts, text_bytes, rules), []
+    offered = sources.select(F.explode("offers.key").alias("key"))
+    crowded = crowded_keys(probes, offered)
+    slices, found = _slice_count(probes.count() + offered.count(), text_bytes, rules), []
     for part in range(slices):
-        with working_tables(sources.sparkSession) as store:
-            offers = map_batches(sources, partial(_offers, rules=rules, part=part, slices=slices), _EXCERPT)
-            offers = store(offers.groupBy("key", "origin", "shingles").agg(F.min("doc_id").alias("doc_id")))
-            due = probes.where(F.pmod("key", F.lit(slices)) == part)
-            found.append(materialize(alike_stretches(due, offers, rules.width, rules.similarity, rules.slack)))
+        offers = map_batches(sources, partial(_cut_offers, part=part, slices=slices), _EXCERPT)
+        due = probes.where(F.pmod("key", F.lit(slices)) == part)
+        found.append(materialize(alike_stretches(due, offers, rules.width, rules.similarity, rules.slack, crowded)))
     stretch = F.struct(F.col("place") + F.col("first"), F.col("place") + F.col("last"), "source_id")
     return materialize(union_all(found).groupBy("doc_id").agg(F.collect_set(stretch).alias("stretches")))
 
@@ -477,7 +503,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
                 settled = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
                 cases = marked.join(settled, "doc_id", "left")
                 probes = until_compared(map_batches(cases, partial(_probes, rules=rules), f"{_EXCERPT}, place int"))
-                sources = until_compared(_with_texts(until_probed(_wanted_overlaps(suspects, probes, rules)), marked))
+                wanted = _with_texts(until_probed(_wanted_overlaps(suspects, probes, rules)), marked)
+                sources = _distinct_offers(wanted, rules, until_compared)
             stretches = _near_repeats(sources, probes, rules, text_bytes)
         span = "doc_id long, start int, end int, source_id long"
         near = map_batches(_with_texts(stretches, docs), partial(_located, rules=rules), span)

@@ -14,6 +14,7 @@ from fareloom.llm import queries
 from fareloom.llm.arrays import bounds_of, mix
 from fareloom.llm.passages import PassageRules, compact_windows, find_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
+from tests.support.plans import record_shuffles
 
 
 @given(st.lists(st.lists(st.integers(0, 9), max_size=30), max_size=4), st.integers(1, 8))
@@ -154,6 +155,17 @@ def test_comparing_in_slices_finds_every_near_repeat_and_leaves_no_text_or_excer
     assert stored and not stored & {"text", "shingles", "windows", "links"}
 
 
+def test_excerpts_are_shuffled_once_and_repeated_shingles_travel_packed(spark, monkeypatch, capsys):
+    passage = words("passage 0", 80)
+    texts = [" ".join(words(f"a{at}", 50) + passage[at : at + 20] + words(f"b{at}", 50)) for at in range(0, 64, 4)]
+    texts += [" ".join(passage)] * 3 + [" ".join([*passage[:40], "other", *passage[41:]])]
+    shuffles = record_shuffles(monkeypatch, capsys)
+    found = by_id(find_repeated_passages(documents(spark, texts)))
+    assert list(map(tuple, found)) == [(number, 0, len(texts[number]), 16) for number in (17, 18, 19)]
+    assert sum({"origin", "shingles"} <= set(columns) for columns in shuffles) == 1
+    assert ["doc_id", "mark"] not in shuffles
+
+
 def test_impossible_rules_are_refused():
     with pytest.raises(ValueError):
         PassageRules(hashes=2, min_agreeing=3)
