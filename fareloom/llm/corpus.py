@@ -7,15 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareloom.sources import files
 from fareloom.sources.scratch import materialize
 
 # The repeats of one key are joined in up to this many tasks: one per bit of a long.
 _SALTS = 64
 
-# A lookup of up to this much Parquet is worth broadcasting where that saves shuffling every text.
-_LOOKUP_BYTES = 16 << 20
-
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The Parquet table of that name in a corpus folder."""
@@ -67,12 +63,6 @@ def repeated_rows(rows: DataFrame, keys: Sequence[str], place: Column) -> DataFr
     return salted.join(per_salt, [*keys, "salt"]).drop("salt")
 
 
-def stored_lookup(rows: DataFrame) -> DataFrame:
-    """Store rows that are to be joined to the texts. They are broadcast if their measured size allows it."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if files.bytes_to_scan(stored) <= _LOOKUP_BYTES else stored
-
-
 def merge_spans(spans: DataFrame, *totals: Column) -> DataFrame:
     """Merge each document's ``start`` to ``end`` spans that overlap or touch, with aggregates over the merged rows."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

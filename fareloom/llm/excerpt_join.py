@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fareloom.llm.alignment import Excerpts, possible_passages, similar_stretches
 from fareloom.llm.arrays import bounds_of, covered, from_binary, from_lists, owners, ranges, row_sums
 from fareloom.llm.batches import map_batches
-from fareloom.llm.corpus import stored_lookup
 from fareloom.operators.grouping import ROWS_PER_STRIPE, spread
+from fareloom.sources.scratch import stored_lookup
 
 # Comparing up to this many pairs of a cell is cheaper than ruling some out first. It changes no stretch.
 _FEW_PAIRS = 64

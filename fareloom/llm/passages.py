@@ -30,12 +30,12 @@ from fareloom.llm.arrays import (
     to_records,
 )
 from fareloom.llm.batches import discarding_shuffles, map_batches
-from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans, stored_lookup
+from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans
 from fareloom.llm.excerpt_join import alike_stretches, crowded_keys
 from fareloom.llm.occurrences import repeated_places, repeated_spans
 from fareloom.llm.words import Words
 from fareloom.operators.frames import union_all
-from fareloom.sources.scratch import Store, materialize, working_tables
+from fareloom.sources.scratch import Store, materialize, stored_lookup, working_tables
 
 # Earlier documents are fetched for verification in blocks of this many shingles.
 _BLOCK = 128

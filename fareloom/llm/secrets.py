@@ -13,8 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.llm.corpus import merge_spans, one_row_per_id, replace_spans, stored_lookup
-from fareloom.sources.scratch import materialize
+from fareloom.llm.corpus import merge_spans, one_row_per_id, replace_spans
+from fareloom.sources.scratch import materialize, stored_lookup
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 

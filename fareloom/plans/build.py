@@ -4,8 +4,8 @@ A build can be repeated at any time, also after it stopped halfway. Each table s
 contents only when they are complete.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +19,17 @@ from fareloom.plans.models import BOOKINGS, CATALOG, RAW_VIEWS, REVENUE, SUBJECT
 from fareloom.session import run_together
 from fareloom.sources.feeds import Feed, Layout
 from fareloom.sources.landing import LandingZone, number_stored_copies
-from fareloom.sources.scratch import materialize
+from fareloom.sources.scratch import materialize, stored_lookup
 from fareloom.sources.warehouse import ANALYTICS, AUDIT, QUARANTINE, RAW, Warehouse
 
 
 @dataclass(frozen=True)
 class Build:
-    """The published models of a finished build, by name."""
+    """The published models of a finished build, by name, and the records that it screened from a landing zone."""
 
     models: Models
+    zone: LandingZone | None = None
+    screened: Mapping[Feed, DataFrame] = field(default_factory=dict)
 
     def summary(self) -> DataFrame:
         """One row per model: its layer, whether it is a table or a view, and the rows a reader finds."""
@@ -63,12 +65,22 @@ def _write_quality_reports(warehouse: Warehouse, models_by_subject: dict[str, Mo
         warehouse.publish_view("quality_report", union_all(run_together(warehouse.spark, writes)))
 
 
-def _screen_once(zone: LandingZone, feed: Feed) -> DataFrame:
+def _screen_once(feed: Feed, records: DataFrame) -> DataFrame:
     """Parse a feed into shared storage, from where the quarantine and the tables each read their own columns."""
-    screened = materialize(intake.screen(feed, zone.scan(feed)))
+    screened = materialize(intake.screen(feed, records))
     return screened if feed.layout is Layout.DOCUMENTS else number_stored_copies(screened)
 
 
+def _screen_landed(zone: LandingZone, feed: Feed, earlier: DataFrame | None) -> DataFrame:
+    """All of a feed's screened records. The ``earlier`` ones are kept, unless one of their files changed or went."""
+    records = zone.scan(feed)
+    if earlier is not None:
+        parsed = stored_lookup(earlier.select("file_path", "landed_at").distinct())
+        if parsed.subtract(zone.contents(zone.folder(feed)).select("file_path", "modified_at")).isEmpty():
+            return earlier.unionByName(_screen_once(feed, records.join(parsed, "file_path", "left_anti")))
+    return _screen_once(feed, records)
+
+
 def build_warehouse(
     spark: SparkSession,
     landing_root: str,
@@ -79,6 +91,7 @@ def build_warehouse(
     file_pattern: str | None = None,
     rules: Sequence[Rule] = WAREHOUSE_RULES,
     database_prefix: str | None = None,
+    previous: Build | None = None,
 ) -> Build:
     """Rebuild the subjects from all landed files whose names match ``file_pattern``.
 
@@ -86,10 +99,15 @@ def build_warehouse(
     assertions do not stop the build; they are stored and published as ``feed_quarantine`` and
     ``quality_report``. With ``strict``, a rejected record stops it before any table is replaced.
     With ``database_prefix``, sources, tables and views also become lasting catalog objects, one database per layer.
+
+    Given a ``previous`` build of the same files in this session, only those that landed since are parsed. A feed
+    is parsed whole again if one of its earlier files is gone or has another modification time.
     """
     zone, warehouse = LandingZone(spark, landing_root, file_pattern), Warehouse(spark, output_root)
     feeds = [feed for subject in subjects for feed in subject.feeds]
-    screened = dict(zip(feeds, run_together(spark, [partial(_screen_once, zone, feed) for feed in feeds])))
+    earlier = previous.screened if previous and previous.zone == zone else {}
+    screenings = [partial(_screen_landed, zone, feed, earlier.get(feed)) for feed in feeds]
+    screened = dict(zip(feeds, run_together(spark, screenings)))
     staged = {feed: intake.staged_rows(feed, rows) for feed, rows in screened.items()}
     writes = [
         partial(intake.write_quarantine, warehouse, screened, strict),
@@ -103,7 +121,7 @@ def build_warehouse(
     if BOOKINGS in subjects:
         models[BOOKINGS.name] |= {name: warehouse.publish_view(name, staged[feed]) for feed, name in RAW_VIEWS.items()}
     _write_quality_reports(warehouse, models, rules)
-    return Build({name: rows for of_subject in models.values() for name, rows in of_subject.items()})
+    return Build({name: rows for of_subject in models.values() for name, rows in of_subject.items()}, zone, screened)
 
 
 def build_bookings(spark: SparkSession, landing_root: str, output_root: str, **options) -> Build:

@@ -24,6 +24,10 @@ from fareloom.sources.warehouse import ANALYTICS, RAW, STAGING, Warehouse
 # The database of the bare files behind the sources.
 _LANDING = "landing"
 
+# When it fills tasks, Spark counts 4 MB for opening a file, and so starts a task for every few landed documents.
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+_OPEN_COST = "128k"
+
 # Each subject's views with their layers, in an order in which they can be created.
 _VIEWS = {
     BOOKINGS.name: {"amadeus_flat": RAW, "sabre_flat": RAW, "vueling_flat": RAW, "vw_bookings_summary": ANALYTICS},
@@ -103,6 +107,14 @@ def publish(warehouse: Warehouse, zone: LandingZone, subjects: Sequence[Subject]
             _publish_view(warehouse, layer, name, prefix)
 
 
+def reader_session(spark: SparkSession) -> SparkSession:
+    """A fresh session on the same catalog that reads many small files per task, unless it is configured otherwise."""
+    reader = spark.newSession()
+    if reader.conf.get(_OPEN_COST_SETTING, None) is None:
+        reader.conf.set(_OPEN_COST_SETTING, _OPEN_COST)
+    return reader
+
+
 def census(spark: SparkSession, prefix: str) -> DataFrame:
     """Every published object that a session finds, with its kind, its rows and the sum of any ``mrr_eur``."""
     sources, counts = {feed.name for feed in ALL_FEEDS}, []

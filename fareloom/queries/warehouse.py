@@ -52,13 +52,13 @@ def warehouse_publish(spark: SparkSession, store: str, cutoff: date = inputs.HAL
     source, early = LandingStore(spark, store), inputs.landed_before(cutoff)
     prefix = f"fareloom_{uuid.uuid4().hex[:12]}"
     zone.land_from(source, WAREHOUSE_FEEDS, early)
-    build_warehouse(spark, zone.root, warehouse.root, rules=(), database_prefix=prefix)
-    before = materialize(publishing.census(spark.newSession(), prefix))
+    first = build_warehouse(spark, zone.root, warehouse.root, rules=(), database_prefix=prefix)
+    before = materialize(publishing.census(publishing.reader_session(spark), prefix))
 
     zone.land_from(source, WAREHOUSE_FEEDS, ~early)
-    build_warehouse(spark, zone.root, warehouse.root, rules=())
+    build_warehouse(spark, zone.root, warehouse.root, rules=(), previous=first)
     publishing.refresh(warehouse, [BOOKINGS, REVENUE], prefix)
-    after = materialize(publishing.census(spark.newSession(), prefix))
+    after = materialize(publishing.census(publishing.reader_session(spark), prefix))
     counts = before["row_count"].alias("rows_before"), after["row_count"].alias("rows_after")
     compared = before.join(after, ["object_name", "layer", "kind"])
     return warehouse.table(AUDIT, "published_objects").replace(

@@ -17,7 +17,7 @@ from fareloom.session import default_settings, run_together
 from fareloom.sources import files
 from fareloom.sources.feeds import ALL_FEEDS, Feed, FeedSource, Layout
 from fareloom.sources.listing import can_walk, walk
-from fareloom.sources.scratch import materialize, working_tables
+from fareloom.sources.scratch import materialize, stored_lookup, working_tables
 
 # A separator that never occurs keeps a record in one column, whether or not it is quoted whole.
 _CSV_OPTIONS = {"header": "true", "sep": "\x01", "escape": '"'}
@@ -207,7 +207,7 @@ def number_stored_copies(records: DataFrame) -> DataFrame:
 
     Only repeated lines are numbered, and a line that fills a whole file is numbered in many tasks.
     """
-    repeated = materialize(records.groupBy("row_id").count().where("count > 1").select("row_id"))
+    repeated = stored_lookup(records.groupBy("row_id").count().where("count > 1").select("row_id"))
     if repeated.isEmpty():
         return records
     single, copies = (records.join(repeated, "row_id", how) for how in ("left_anti", "left_semi"))

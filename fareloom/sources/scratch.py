@@ -7,12 +7,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareloom.session import is_local
 from fareloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A lookup of up to this much Parquet is worth broadcasting where that saves shuffling a table of wide rows.
+_LOOKUP_BYTES = 16 << 20
+
 # Computes rows once and returns them as stored, like ``materialize``.
 Store = Callable[[DataFrame], DataFrame]
 
@@ -48,6 +52,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_at(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Store rows that are to be joined to a large table. They are broadcast if their measured size allows it."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if files.bytes_to_scan(stored) <= _LOOKUP_BYTES else stored
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A form of ``materialize`` whose tables are removed when the block ends, so that steps do not pile them up."""
