@@ -1,51 +1,112 @@
-"""Finding the earliest occurrence of every repeated key, where there are many keys and most occur once."""
+"""Finding the earliest occurrence of every repeated key, where there are many keys and most occur once.
+
+Records travel packed to the bucket of their key, which must fit a task. Of a hot key, a batch sends only its
+earliest record there: the leader. The others, its followers, are scattered and learn the outcome from it.
+"""
 
 from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from fareloom.llm.arrays import from_binary, mix, owners, row_sums, run_bounds, to_binary, to_parcels
+from fareloom.llm.arrays import from_binary, mix, owners, run_bounds, to_binary, to_parcels
 from fareloom.llm.batches import map_batches
-from fareloom.llm.corpus import repeated_rows
 from fareloom.sources.scratch import Store, materialize
 
 # A key is hot if one batch has it as often as an average parcel has records, within these bounds.
 _HOT_IN_BATCH = 4, 64
 
-_FIELDS = {"key": np.int64, "doc_id": np.int64, "start": np.int32, "end": np.int32, "lead": np.int32, "hot": np.bool_}
-_PLACE_FIELDS = {"key": np.int64, "doc_id": np.int64, "place": np.int32, "hot": np.bool_}
+_RARE, _LEADER, _FOLLOWER = range(3)
+
+_Fields = Mapping[str, type]
+_Records = dict[str, np.ndarray]
+
+_SPAN = {"key": np.int64, "doc_id": np.int64, "start": np.int32, "end": np.int32, "lead": np.int32, "role": np.int8}
+_SALTED_SPAN = _SPAN | {"salt": np.uint16}
+_SOURCED_SPAN = _SPAN | {"source_id": np.int64, "source_anchor": np.int32}
+_STRETCH = {"doc_id": np.int64, "start": np.int32, "end": np.int32, "source_id": np.int64}
+_PLACE = {"key": np.int64, "doc_id": np.int64, "place": np.int32, "role": np.int8, "gap": np.int32}
+_MARK = {"doc_id": np.int64, "mark": np.int32, "gap": np.int32}
+
+
+def _parcel_schema(fields: _Fields) -> str:
+    return "bucket long, " + ", ".join(f"{name} binary" for name in fields)
+
+
+def _packed(records: _Records, fields: _Fields, lots: np.ndarray, buckets: int) -> pa.Table:
+    values = (records[name].astype(dtype, copy=False) for name, dtype in fields.items())
+    return pa.table(to_parcels(mix(lots), buckets, *values), ["bucket", *fields])
+
+
+def _unpacked(parcels: pa.Table, fields: _Fields) -> _Records:
+    return {name: from_binary(parcels[name], dtype)[0] for name, dtype in fields.items()}
+
+
+def _take(records: _Records, rows: np.ndarray) -> _Records:
+    return {name: values[rows] for name, values in records.items()}
+
+
+def _codes(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
+def _by_key(rows: np.ndarray, keys: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those rows sorted by key and then by ``order``, and for each the first row with its key."""
+    rows = rows[np.lexsort([values[rows] for values in (*reversed(order), keys)])]
+    groups = run_bounds(keys[rows])
+    return rows, rows[groups[owners(groups)]]
 
 
 def _dealt(
-    docs: DataFrame, list_records: Callable[[pa.RecordBatch], tuple], dtypes: Mapping[str, type], buckets: int
-) -> DataFrame:
-    """Parcels of records for the bucket of their key. Of a hot key, a batch sends one there and scatters the others."""
+    docs: DataFrame, list_records: Callable[[pa.RecordBatch], tuple], fields: _Fields, tie: Callable, buckets: int
+) -> GroupedData:
+    """Parcels of records by bucket. The last two ``fields`` are a record's role and its ``tie`` to its leader."""
 
     def deal(batch: pa.RecordBatch) -> list:
-        keys, rows, *details = list_records(batch)
-        doc_ids, codes = batch["doc_id"].to_numpy()[rows], pa.array(keys).dictionary_encode().indices.to_numpy()
-        is_hot = np.bincount(codes)[codes] >= np.clip(len(keys) / buckets, *_HOT_IN_BATCH)
-        is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        lots = mix(np.where(is_hot & ~is_first, doc_ids, keys))
-        fields = zip((keys, doc_ids, *details, is_hot), dtypes.values())
-        return to_parcels(lots, buckets, *(values.astype(dtype, copy=False) for values, dtype in fields))
+        keys, rows, places, *details = list_records(batch)
+        doc_ids, codes = batch["doc_id"].to_numpy()[rows], _codes(keys)
+        is_hot = np.bincount(codes) >= np.clip(len(keys) / buckets, *_HOT_IN_BATCH)
+        hot, leaders = _by_key(np.flatnonzero(is_hot[codes]), codes, doc_ids, places)
+        roles, ties = np.full(len(keys), _RARE, np.int8), np.zeros(len(keys), np.int32)
+        roles[hot], ties[hot] = np.where(hot == leaders, _LEADER, _FOLLOWER), tie(doc_ids, places, hot, leaders)
+        records = dict(zip(fields, (keys, doc_ids, places, *details, roles, ties)))
+        return _packed(records, fields, np.where(roles == _FOLLOWER, doc_ids, keys), buckets).columns
 
-    return map_batches(docs, deal, "bucket long, " + ", ".join(f"{name} binary" for name in dtypes))
+    return map_batches(docs, deal, _parcel_schema(fields)).groupBy("bucket")
 
 
-def _elect(parcels: pa.Table) -> pa.Table:
-    spans = {name: from_binary(parcels[name], dtype)[0] for name, dtype in _FIELDS.items()}
-    codes = pa.array(spans["key"]).dictionary_encode().indices.to_numpy()
-    kept = np.flatnonzero((np.bincount(codes)[codes] > 1) | spans["hot"])
-    kept = kept[np.lexsort([spans["start"][kept], spans["doc_id"][kept], codes[kept]])]
-    spans = {name: values[kept] for name, values in spans.items()}
-    groups = run_bounds(spans["key"])
-    earliest, is_hot = groups[owners(groups)], (row_sums(spans["hot"], groups) > 0)[owners(groups)]
-    anchors = spans["start"] + spans["lead"]
-    return pa.table(spans | {"hot": is_hot, "source_id": spans["doc_id"][earliest], "source_anchor": anchors[earliest]})
+def _salts(doc_ids: np.ndarray, places: np.ndarray, hot: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+    """A number that a leader shares with its followers, which with their key picks the bucket where they meet."""
+    return mix(doc_ids[leaders]).astype(np.uint16)
+
+
+def _elect(parcels: pa.Table, buckets: int) -> pa.Table:
+    """Parcels of the repeated spans, each with the earliest in this bucket as its source."""
+    spans = _unpacked(parcels, _SALTED_SPAN)
+    codes = _codes(spans["key"])
+    kept = np.flatnonzero((np.bincount(codes) > 1)[codes] | (spans["role"] != _RARE))
+    kept, earliest = _by_key(kept, codes, spans["doc_id"], spans["start"])
+    anchors = spans["start"][earliest] + spans["lead"][earliest]
+    spans = _take(spans, kept) | {"source_id": spans["doc_id"][earliest], "source_anchor": anchors}
+    lots = np.where(spans["role"] == _RARE, spans["doc_id"], spans["key"] ^ spans["salt"])
+    return _packed(spans, _SOURCED_SPAN, lots, buckets)
+
+
+def _elected(docs: DataFrame, list_spans: Callable[[pa.RecordBatch], tuple], buckets: int) -> GroupedData:
+    """Parcels of the repeated spans by bucket: rare ones with their document, followers with their leader."""
+    dealt = _dealt(docs, list_spans, _SALTED_SPAN, _salts, buckets)
+    return dealt.applyInArrow(lambda held: _elect(held, buckets), _parcel_schema(_SOURCED_SPAN)).groupBy("bucket")
+
+
+def _settle(parcels: pa.Table) -> _Records:
+    """The elected spans, where each follower has taken over the source of its leader."""
+    spans = _unpacked(parcels, _SOURCED_SPAN)
+    roles = spans.pop("role")
+    hot, leaders = _by_key(np.flatnonzero(roles != _RARE), spans["key"], roles)
+    informed = np.arange(len(roles))
+    informed[hot] = leaders
+    return spans | {name: spans[name][informed] for name in ("source_id", "source_anchor")}
 
 
 def repeated_spans(
@@ -56,57 +117,75 @@ def repeated_spans(
     ``list_spans`` gives five arrays for a batch: the ``key``, the row, the ``start``, the ``end`` and the ``lead``
     of each span. A span's anchor, the place that its key stands for, lies ``lead`` after its start.
 
-    Spans travel packed to the bucket of their key, which must fit a task. Of a hot key, a batch sends only
-    one span there and scatters the others; those keys are settled afterwards by a salted join.
     The result can be read for as long as the tables of ``store`` last.
     """
-    dealt = _dealt(docs, list_spans, _FIELDS, buckets)
-    schema = "key long, doc_id long, start int, end int, lead int, hot boolean, source_id long, source_anchor int"
-    elected = store(dealt.groupBy("bucket").applyInArrow(_elect, schema))
-    hot = repeated_rows(elected.where("hot"), ["key"], F.struct("doc_id", F.col("start") + F.col("lead")))
-    settled = hot.select("key", "doc_id", "start", "end", "lead", "earliest.*")
-    return elected.where("NOT hot").drop("hot").union(settled)
+    schema = "key long, doc_id long, start int, end int, lead int, source_id long, source_anchor int"
+    return store(_elected(docs, list_spans, buckets).applyInArrow(lambda held: pa.table(_settle(held)), schema))
 
 
-def _marks(doc_ids: np.ndarray, places: np.ndarray, earliest: np.ndarray, buckets: int) -> list:
-    """Parcels of marked places for the bucket of their document."""
-    return to_parcels(mix(doc_ids), buckets, doc_ids, places * 2 + (earliest < doc_ids))
+def _merged(spans: _Records) -> _Records:
+    """Each document's spans that overlap or touch as one, with the least of their sources."""
+    documents = _codes(spans["doc_id"]).astype(np.int64) << 32
+    opening, closing = documents | spans["start"], documents | spans["end"]
+    order = np.argsort(opening)
+    reached = np.maximum.accumulate(closing[order])
+    runs = run_bounds(np.cumsum(opening[order] > np.roll(reached, 1)))
+    ends, sources = reached[runs[1:] - 1].astype(np.int32), np.minimum.reduceat(spans["source_id"][order], runs[:-1])
+    return _take(spans, order[runs[:-1]]) | {"end": ends, "source_id": sources}
+
+
+def repeated_stretches(docs: DataFrame, list_spans: Callable[[pa.RecordBatch], tuple], buckets: int) -> DataFrame:
+    """The stretches covered by spans whose key an earlier document has, each with the least such ``source_id``.
+
+    ``list_spans`` is as for ``repeated_spans``. Spans that overlap or touch are merged while they are still
+    packed, so a copied text makes one row however long it is.
+    """
+
+    def send_back(parcels: pa.Table) -> pa.Table:
+        spans = _settle(parcels)
+        later = _merged(_take({name: spans[name] for name in _STRETCH}, spans["source_id"] < spans["doc_id"]))
+        return _packed(later, _STRETCH, later["doc_id"], buckets)
+
+    returned = _elected(docs, list_spans, buckets).applyInArrow(send_back, _parcel_schema(_STRETCH)).groupBy("bucket")
+    schema = "doc_id long, start int, end int, source_id long"
+    return returned.applyInArrow(lambda held: pa.table(_merged(_unpacked(held, _STRETCH))), schema)
+
+
+def _gaps(doc_ids: np.ndarray, places: np.ndarray, hot: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+    """How far each place lies after its leader, or zero if that is in an earlier document."""
+    return np.where(doc_ids[hot] == doc_ids[leaders], places[hot] - places[leaders], 0)
 
 
 def _mark(parcels: pa.Table, buckets: int) -> pa.Table:
-    """The ``_marks`` of the repeated keys that a bucket holds whole, followed by a row for each place of a hot key."""
-    keys, doc_ids, places, hot = (from_binary(parcels[name], dtype)[0] for name, dtype in _PLACE_FIELDS.items())
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    """Parcels of the repeated places for the bucket of their document. A mark is final unless it has a gap."""
+    keys, doc_ids, places, roles, gaps = _unpacked(parcels, _PLACE).values()
+    codes = _codes(keys)
     counts = np.bincount(codes)
-    is_hot = (np.bincount(codes[hot], minlength=len(counts)) > 0)[codes]
     earliest = np.full(len(counts), np.iinfo(np.int64).max)
     np.minimum.at(earliest, codes, doc_ids)
-    kept = np.flatnonzero((counts > 1)[codes] & ~is_hot)
-    marks = pa.table(_marks(doc_ids[kept], places[kept], earliest[codes[kept]], buckets), ["bucket", "ids", "marks"])
-    unsettled = pa.table({"key": keys[is_hot], "doc_id": doc_ids[is_hot], "place": places[is_hot]})
-    return pa.concat_tables([marks, unsettled], promote_options="default")
+    is_later = (earliest[codes] < doc_ids) | (roles == _FOLLOWER) & (gaps == 0)
+    kept = np.flatnonzero((counts > 1)[codes] | (roles != _RARE))
+    marks = _take({"doc_id": doc_ids, "mark": places * 2 + is_later, "gap": gaps}, kept)
+    return _packed(marks, _MARK, marks["doc_id"], buckets)
 
 
 def _per_document(parcels: pa.Table) -> pa.Table:
-    doc_ids = pa.array(from_binary(parcels["ids"], np.int64)[0]).dictionary_encode()
-    marks = np.sort(doc_ids.indices.to_numpy().astype(np.int64) << 32 | from_binary(parcels["marks"], np.int32)[0])
+    doc_ids, marks, gaps = _unpacked(parcels, _MARK).values()
+    doc_ids, waiting = pa.array(doc_ids).dictionary_encode(), np.flatnonzero(gaps)
+    marks = doc_ids.indices.to_numpy().astype(np.int64) << 32 | marks
+    followers, leaders = marks[waiting], (marks[waiting] & ~1) - 2 * gaps[waiting]
+    marks.sort()
+    marks[np.searchsorted(marks, followers)] |= marks[np.searchsorted(marks, leaders)] & 1
     repeats = to_binary(marks.astype(np.int32), run_bounds(marks >> 32))
     return pa.table({"doc_id": doc_ids.dictionary, "repeats": repeats.cast(pa.binary())})
 
 
-def repeated_places(
-    docs: DataFrame, list_places: Callable[[pa.RecordBatch], tuple], buckets: int, store: Store = materialize
-) -> DataFrame:
+def repeated_places(docs: DataFrame, list_places: Callable[[pa.RecordBatch], tuple], buckets: int) -> DataFrame:
     """Per document, its ``repeats``: twice each place whose key recurs, plus 1 if an earlier document has the key.
 
     They are packed in ascending order as 32-bit integers. ``list_places`` gives three arrays for a batch: the
-    ``key``, the row and the ``place``. Places travel out like the spans of ``repeated_spans`` and come back
-    packed as well, so only those of hot keys ever become rows.
+    ``key``, the row and the ``place``, which a document lists only once. No place ever becomes a row.
     """
-    parcel = "bucket long, ids binary, marks binary"
-    dealt = _dealt(docs, list_places, _PLACE_FIELDS, buckets).groupBy("bucket")
-    marked = store(dealt.applyInArrow(lambda held: _mark(held, buckets), f"{parcel}, key long, doc_id long, place int"))
-    hot = repeated_rows(marked.where("key IS NOT NULL"), ["key"], F.col("doc_id")).select("doc_id", "place", "earliest")
-    settled = map_batches(hot, lambda batch: _marks(*(column.to_numpy() for column in batch.columns), buckets), parcel)
-    returned = marked.where("key IS NULL").select(*settled.columns).union(settled)
+    dealt = _dealt(docs, list_places, _PLACE, _gaps, buckets)
+    returned = dealt.applyInArrow(lambda held: _mark(held, buckets), _parcel_schema(_MARK))
     return returned.groupBy("bucket").applyInArrow(_per_document, "doc_id long, repeats binary")

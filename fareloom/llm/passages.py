@@ -32,7 +32,7 @@ from fareloom.llm.arrays import (
 from fareloom.llm.batches import discarding_shuffles, map_batches
 from fareloom.llm.corpus import ids_and_texts, merge_spans, one_row_per_id, replace_spans
 from fareloom.llm.excerpt_join import alike_stretches, crowded_keys
-from fareloom.llm.occurrences import repeated_places, repeated_spans
+from fareloom.llm.occurrences import repeated_places, repeated_spans, repeated_stretches
 from fareloom.llm.words import Words
 from fareloom.operators.frames import union_all
 from fareloom.sources.scratch import Store, materialize, stored_lookup, working_tables
@@ -417,16 +417,13 @@ def _compare_with_earliest(
 
 def _with_exact_repeats(spans: DataFrame, suspects: DataFrame, rules: PassageRules, buckets: int) -> DataFrame:
     """The spans, merged with the suspects' passages that an earlier document has word for word."""
-    with working_tables(spans.sparkSession) as store:
-        exact = repeated_spans(suspects, partial(_digests, rules=rules), buckets, store).where("source_id < doc_id")
-        spans = spans.union(exact.select("doc_id", "start", "end", "source_id"))
-        return materialize(merge_spans(spans, F.min("source_id").alias("source_id")))
+    exact = repeated_stretches(suspects, partial(_digests, rules=rules), buckets)
+    return materialize(merge_spans(spans.union(exact), F.min("source_id").alias("source_id")))
 
 
 def _repeated_shingles(suspects: DataFrame, rules: PassageRules, buckets: int, keep: Store) -> DataFrame:
     """Per suspect, its ``repeats``: twice the place of each shingle that recurs, plus 1 if an earlier text has it."""
-    with working_tables(suspects.sparkSession) as store:
-        repeats = keep(repeated_places(suspects, partial(_overlap_shingles, rules=rules), buckets, store))
+    repeats = keep(repeated_places(suspects, partial(_overlap_shingles, rules=rules), buckets))
     # Runs of places take far more room in memory than stored, so their stored size must not get them broadcast.
     return repeats.hint("merge")
 

@@ -3,9 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from fareloom.llm.arrays import from_lists, owners
-from fareloom.llm.occurrences import repeated_places
+from fareloom.llm.occurrences import repeated_places, repeated_spans, repeated_stretches
+from fareloom.sources.scratch import materialize
+from tests.support.plans import record_shuffles
 
 
 def test_places_of_rare_and_hot_keys_are_marked_alike(spark):
@@ -23,3 +26,55 @@ def test_places_of_rare_and_hot_keys_are_marked_alike(spark):
     rows = spark.createDataFrame(list(docs.items()), "doc_id long, keys array<long>").repartition(3)
     found = repeated_places(rows, list_places, 5).collect()
     assert sorted((row.doc_id, np.frombuffer(row.repeats, np.int32).tolist()) for row in found) == list(wanted.items())
+
+
+@pytest.fixture
+def crowd(spark):
+    """Lists of keys with many copies, in no order of id: as a dict, as a table, and a function to list their spans."""
+
+    def list_spans(batch):
+        keys, bounds = from_lists(batch["keys"])
+        starts = np.arange(len(keys)) - bounds[owners(bounds)]
+        return keys.to_numpy(), owners(bounds), starts, starts + 2, np.ones_like(starts)
+
+    random = np.random.default_rng(1)
+    lists = [random.zipf(1.1, 40).tolist() for _ in range(60)] + [list(range(-60, -10))] * 200
+    lists += [[-1] * 300, [-1], [-1] * 300, [-2] * 300, [-3], []]
+    docs = dict(zip((random.permutation(len(lists)) - 30).tolist(), lists))
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, keys array<long>").repartition(3)
+    return dict(sorted(docs.items())), materialize(rows), list_spans
+
+
+def _sourced(docs):
+    """The key, document and place of every repeated key, and the document and place that have it first."""
+    counts, earliest = Counter(key for keys in docs.values() for key in keys), {}
+    places = ((key, doc_id, place) for doc_id, keys in docs.items() for place, key in enumerate(keys))
+    return [(key, *place, *earliest.setdefault(key, place)) for key, *place in places if counts[key] > 1]
+
+
+@pytest.mark.parametrize("buckets", [1, 5, 300])
+def test_hot_keys_find_their_earliest_holder_in_parcels_alone(crowd, buckets, monkeypatch, capsys):
+    docs, rows, list_spans = crowd
+    spans, marks = [], {}
+    for key, doc_id, place, source_id, source_place in _sourced(docs):
+        spans.append((key, doc_id, place, place + 2, 1, source_id, source_place + 1))
+        marks.setdefault(doc_id, []).append(2 * place + (source_id < doc_id))
+    shuffles = record_shuffles(monkeypatch, capsys)
+    assert sorted(map(tuple, materialize(repeated_spans(rows, list_spans, buckets)).collect())) == sorted(spans)
+    found = materialize(repeated_places(rows, lambda batch: list_spans(batch)[:3], buckets)).collect()
+    assert sorted((row.doc_id, np.frombuffer(row.repeats, np.int32).tolist()) for row in found) == list(marks.items())
+    assert {columns[0] for columns in shuffles} == {"bucket"}
+
+
+@pytest.mark.parametrize("buckets", [1, 5, 300])
+def test_spans_seen_earlier_merge_into_one_row_per_stretch(crowd, buckets):
+    docs, rows, list_spans = crowd
+    wanted = []
+    for _, doc_id, place, source_id, _ in _sourced(docs):
+        if source_id == doc_id:
+            continue
+        if wanted and wanted[-1][0] == doc_id and place <= wanted[-1][2]:
+            wanted[-1][2:] = place + 2, min(source_id, wanted[-1][3])
+        else:
+            wanted.append([doc_id, place, place + 2, source_id])
+    assert sorted(map(list, repeated_stretches(rows, list_spans, buckets).collect())) == wanted
